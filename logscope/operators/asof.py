@@ -1,0 +1,47 @@
+"""As-of joins: give every row the state of another table at the row's own position."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logscope.functions.times import period_start
+from logscope.operators.ordering import Ordering, Running, with_running
+
+
+def asof_join(
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    slice_length: int,
+    **totals: Running,
+) -> DataFrame:
+    """Add to each row `totals` over the events with its keys at or before its position.
+
+    `Running.max` of a struct that starts with the position yields the latest event. Rows are never
+    paired with events: both sides shrink to one row per key and position, share one sliced running
+    window, and the outcome is joined back. A row with a null key gets nulls.
+
+    Args:
+        position: An integer column of both tables, such as a time or a line number.
+        slice_length: How many positions one slice spans, which bounds its rows.
+    """
+    on = [*keys, position]
+    asked = rows.select(*on, F.lit(True).alias("_asked")).dropna()
+    moments = (
+        events.select(*on, *(total.value for total in totals.values()))
+        .toDF(*on, *(f"_own_{name}" for name in totals))
+        .unionByName(asked, allowMissingColumns=True)
+        .groupBy(*on)
+        .agg(
+            F.max("_asked").alias("_asked"),
+            *(t.aggregate(f"_own_{name}").alias(f"_own_{name}") for name, t in totals.items()),
+        )
+    )
+    states = with_running(
+        moments,
+        Ordering(keys, [position], [period_start(F.col(position), slice_length)]),
+        **{name: Running(f"_own_{name}", t.aggregate, t.combine) for name, t in totals.items()},
+    )
+    return rows.join(states.where("_asked").select(*on, *totals), on, "left")
