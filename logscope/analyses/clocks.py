@@ -14,7 +14,7 @@ from logscope.operators.ordering import (
     with_running,
 )
 from logscope.operators.timing import parse_true_times, thread_ordering, timeline, with_gaps
-from logscope.sources.tables import LINE, THREAD
+from logscope.sources.tables import LINE
 from logscope.workspace import materialize
 
 
@@ -42,11 +42,14 @@ def out_of_order_entries(entries: DataFrame) -> DataFrame:
 
     `within_thread` tells whether the entry's own thread had already logged a later time.
     """
-    latest = Running.max("time_ms")
-    timed = with_running(timeline(entries), line_ordering("file_name"), file_latest=latest)
-    timed = with_running(timed, line_ordering(*THREAD), thread_latest=latest)
     time = F.col("time_ms")
-    return timed.where(time < F.col("file_latest")).select(
+    compared = with_running(
+        timeline(entries),
+        line_ordering("file_name"),
+        file_latest=Running.max(time),
+        thread_latest=Running.max(time, per=("thread",)),
+    )
+    return compared.where(time < F.col("file_latest")).select(
         *LINE,
         F.timestamp_millis(time).alias("entry_time"),
         F.timestamp_millis("file_latest").alias("latest_before"),

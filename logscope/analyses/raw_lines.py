@@ -3,96 +3,93 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logscope.functions.bitmaps import (
+    LINES_PER_WORD,
+    line_bits,
+    line_word,
+    lines_before,
+    nearest_marked_line,
+)
 from logscope.functions.headers import header_fields, header_pieces, is_free_text, is_header
 from logscope.functions.levels import LEVELS
-from logscope.functions.names import rotation_age, unrotated_name
-from logscope.functions.times import parse_millis, period_start
-from logscope.operators.asof import asof_join
-from logscope.operators.counting import LINES_PER_WORD, line_bitmaps
-from logscope.operators.ordering import (
-    LINES_PER_BLOCK,
-    Ordering,
-    Running,
-    line_block,
-    line_ordering,
-    time_ordering,
-    with_nearby,
-)
-from logscope.operators.parsing import (
-    assemble_entries,
-    distinct_lines,
-    first_headers,
-    parse_headers,
-)
-from logscope.operators.timing import parse_timestamps, with_gaps
+from logscope.functions.names import rotation_rank, unrotated_name
+from logscope.functions.times import parse_millis
+from logscope.operators.counting import sums
+from logscope.operators.ordering import line_ordering, time_ordering, with_nearby
+from logscope.operators.parsing import assemble_entries, parse_headers, with_nearest_header
+from logscope.operators.timing import parse_timestamps, with_fields, with_gaps
 from logscope.sources.tables import LINE
 from logscope.workspace import materialize
 
-_OLDEST_AGE = 999_999_999
-_SEARCH_PAGE_LINES = 256
-
 
 def parse_quality(collected: DataFrame) -> DataFrame:
     """Per file, how many lines are of each kind, and how many headers have untrustworthy fields."""
-    text = F.col("line_text")
-    lines = (
-        collected.withColumn("pieces", F.when(is_header(text), header_pieces(text)))
-        .withColumns(header_fields(F.col("pieces")))
-        .join(first_headers(collected), "file_name", "left")
-    )
     header = F.col("pieces").isNotNull()
-    after_header = F.coalesce(F.col("line_number") > F.col("first_header"), F.lit(False))
     traits = {
         "header_lines": header,
-        "continuation_lines": is_free_text(text) & after_header,
-        "preamble_lines": is_free_text(text) & ~after_header,
-        "malformed_lines": ~is_free_text(text) & ~header,
+        "malformed_lines": ~is_free_text() & ~header,
         "bad_times": header & parse_millis("ts_text").isNull(),
         "odd_levels": header & ~F.col("log_level").isin(*LEVELS),
         "odd_class_lines": header & ~F.col("class_line").rlike(r"\A\d+\z"),
     }
+    words = materialize(
+        collected.withColumn("pieces", F.when(is_header(), header_pieces()))
+        .withColumns(header_fields("pieces"))
+        .groupBy("file_name", line_word())
+        .agg(
+            F.count("*").alias("rows"),
+            F.bit_count(line_bits()).alias("line_count"),
+            *(F.bit_count(line_bits(trait)).alias(name) for name, trait in traits.items()),
+            line_bits(is_free_text()).alias("free_text"),
+            F.min(F.when(header, F.col("line_number"))).alias("first_header"),
+            F.max(F.length("line_text")).cast("bigint").alias("longest_line"),
+        ),
+        "words",
+    )
+    files = words.groupBy("file_name").agg(F.min("first_header").alias("start"))
+    free_text = F.col("free_text")
+    preamble = lines_before(free_text, F.col("start"))
     return (
-        lines.withColumns({**traits, "length": F.length(text).cast("bigint")})
-        .groupBy(*LINE, *traits, "length")
-        .count()
+        words.join(files, "file_name")
         .groupBy("file_name")
         .agg(
-            F.count("*").alias("line_count"),
-            F.sum(F.col("count") - 1).alias("repeated_rows"),
-            *(F.count_if(trait).alias(trait) for trait in traits),
-            F.max("length").alias("longest_line"),
+            *sums("line_count"),
+            F.sum(F.col("rows") - F.col("line_count")).alias("repeated_rows"),
+            *sums("header_lines"),
+            F.sum(F.bit_count(free_text) - preamble).alias("continuation_lines"),
+            F.sum(preamble).alias("preamble_lines"),
+            *sums("malformed_lines", "bad_times", "odd_levels", "odd_class_lines"),
+            F.max("longest_line").alias("longest_line"),
         )
     )
 
 
 def missing_line_ranges(collected: DataFrame) -> DataFrame:
     """The runs of line numbers, between 1 and a file's highest, that never reached the collector."""
-    start, bits = F.col("word") * LINES_PER_WORD, F.col("bits")
-    complete = bits == -1
-    offsets = F.filter(F.lit(list(range(LINES_PER_WORD))), lambda at: F.bit_get(bits, at) == 1)
-    # A complete word of the bitmap goes on as one stretch, any other line by line.
-    stretches = (
-        line_bitmaps(collected.where("line_number >= 1"))
-        .withColumn("offset", F.explode(F.when(complete, F.lit([0])).otherwise(offsets)))
-        .select(
-            "file_name",
-            (start + F.col("offset")).alias("line_number"),
-            (start + F.when(complete, LINES_PER_WORD - 1).otherwise(F.col("offset"))).alias("last"),
-        )
+    word, bits, resumed = F.col("word"), F.col("bits"), F.col("resumed")
+    words = (
+        collected.where("line_number >= 1")
+        .groupBy("file_name", line_word())
+        .agg(line_bits().alias("bits"), F.max("line_number").alias("line_number"))
     )
-    previous, line_number = F.col("previous"), F.col("line_number")
+    after_a_hole = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
+    offsets = F.sequence(F.lit(0), F.lit(LINES_PER_WORD - 1))
+    in_word = F.when(resumed > word, nearest_marked_line(bits, resumed - 1))
+    first_missing = F.coalesce(in_word, "before_word") + 1
     return (
         with_nearby(
-            stretches,
+            words,
             line_ordering("file_name"),
-            lambda window: {"previous": F.lag("last", default=0).over(window)},
+            lambda window: {"before_word": F.lag("line_number", default=0).over(window)},
             reach=-1,
         )
+        .withColumn("at", F.explode(F.filter(offsets, lambda at: F.bit_get(after_a_hole, at) == 1)))
+        .withColumn("resumed", word + F.col("at"))
         .select(
             "file_name",
-            (previous + 1).alias("first_missing"),
-            (line_number - 1).alias("last_missing"),
-            (line_number - previous - 1).alias("missing_lines"),
+            first_missing.alias("first_missing"),
+            (resumed - 1).alias("last_missing"),
+            (resumed - first_missing).alias("missing_lines"),
         )
         .where("missing_lines > 0")
     )
@@ -106,43 +103,32 @@ def search_log_lines(collected: DataFrame, text: str, context: int = 2) -> DataF
     literal = "".join(f"\\x{{{ord(char):x}}}" for char in text)
     is_hit, line_number = F.col("line_text").rlike(f"(?i){literal}"), F.col("line_number")
     around = F.explode(F.sequence(line_number - context, line_number + context))
-    wanted = collected.where(is_hit).select("file_name", around.alias("line_number"))
-    wanted = materialize(wanted.distinct(), "hits")
-
-    # Away from the hits, only the last header of every page of lines can be the nearest one.
-    page = period_start(line_number, _SEARCH_PAGE_LINES).alias("page")
-    near_hits = wanted.select("file_name", page, F.lit(True).alias("near")).distinct()
-    headers = (
-        parse_headers(collected.join(wanted.select("file_name").distinct(), "file_name", "semi"))
-        .select(*LINE, "thread", page)
-        .join(near_hits, ["file_name", "page"], "left")
-        .groupBy("file_name", "page", F.when(F.col("near"), line_number))
-        .agg(F.max(F.struct(line_number.alias("header_line"), "thread")).alias("header"))
-        .select("file_name", F.col("header.header_line").alias("line_number"), "header")
-    )
-    located = asof_join(
-        wanted, headers, ["file_name"], "line_number", LINES_PER_BLOCK, header=Running.max("header")
+    wanted = collected.where(is_hit).select("file_name", around.alias("line_number")).distinct()
+    wanted = with_nearest_header(wanted, collected).select(
+        *LINE, F.col("header.line_number").alias("header_line")
     )
+    wanted = materialize(wanted, "hits")
+
+    # One more scan fetches the text of both the wanted lines and their headers.
+    either = F.explode(F.array("line_number", "header_line")).alias("line_number")
+    texts = with_fields(wanted.select("file_name", either).distinct(), collected, "line_text")
+    texts = materialize(texts, "texts")
+    threads = parse_headers(texts).select("file_name", line_number.alias("header_line"), "thread")
     return (
-        collected.join(wanted, LINE, "semi")
-        .transform(distinct_lines)
-        .join(located, LINE)
-        .select(*LINE, "line_text", is_hit.alias("is_hit"), "header.*")
+        wanted.join(texts, LINE)
+        .join(threads, ["file_name", "header_line"], "left")
+        .select(*LINE, "line_text", is_hit.alias("is_hit"), "header_line", "thread")
     )
 
 
 def stitch_rotated_logs(collected: DataFrame) -> DataFrame:
-    """Entries and gaps of logs whose rotated files (`app.log.2`, `app.log.1`, `app.log`) are read
-    as one, which recovers the stack traces and gaps that rotation cut in two."""
-    # A text that sorts a log's files from the oldest rotation to the newest, then by name.
-    rank = F.lpad((_OLDEST_AGE - rotation_age()).cast("string"), len(str(_OLDEST_AGE)), "0")
-    lines = distinct_lines(collected).withColumns({"log_name": unrotated_name(), "rank": rank})
-    files = ["rank", "file_name"]
-    written_order = Ordering(
-        ["log_name"], [*files, "line_number"], [*map(F.col, files), line_block()]
+    """Entries and gaps with each log's rotated files read as one, from the oldest to the newest.
+
+    This recovers the stack traces and gaps that rotation cut in two.
+    """
+    entries = parse_timestamps(assemble_entries(collected, across_rotations=True))
+    entries = entries.select("*", unrotated_name(), rotation_rank())
+    ordering = time_ordering(entries, ["log_name", "thread"], ties=["rotation_rank", "file_name"])
+    return with_gaps(entries, ordering).select(
+        *LINE, "log_name", "thread", "message", "time_diff_ms"
     )
-    headers = parse_timestamps(parse_headers(lines))
-    return with_gaps(
-        parse_timestamps(assemble_entries(lines, written_order)),
-        time_ordering(headers, ["log_name", "thread"], ties=files),
-    ).select(*LINE, "log_name", "thread", "message", "time_diff_ms")

@@ -91,7 +91,7 @@ def stall_bystanders(entries: DataFrame, min_gap_ms: int = 5 * SECOND_MS) -> Dat
         entries_before=Running.sum("entries"),
         errors_before=Running.sum("errors"),
         latest_before=Running.max(F.struct("time_ms", "last_line")),
-    )
+    ).fillna(0, ["entries_before", "errors_before"])
     ends = (
         with_gaps(timed)
         .where(F.col("time_diff_ms") >= max(min_gap_ms, 1))

@@ -32,31 +32,31 @@ _LEVEL_WIDTH = 5
 _MESSAGE_SEPARATOR = " - "
 _HEADER = r"(?s)\A\[[^ ]*+ [^ ]*+ [^ ]++ [^ ]{2,}+ [^ ]{2,}+ [^ ]{2,}+ (?=[^:]{6,}+:).*? - "
 
-# The space and the ASCII control characters below it.
-_PADDING = "".join(map(chr, range(0x21)))
+# A field without the spaces and ASCII control characters around it.
+_UNPADDED = r"(?s)[^\x00-\x20](?:.*[^\x00-\x20])?"
 
 
-def is_header(line: Column) -> Column:
+def is_header(line: Column | str = "line_text") -> Column:
     """Whether a line has every field of a header. The timestamp's content plays no part."""
-    return line.startswith(_OPENER) & line.rlike(_HEADER)
+    return ~is_free_text(line) & F.regexp_like(line, F.lit(_HEADER))
 
 
-def is_free_text(line: Column) -> Column:
+def is_free_text(line: Column | str = "line_text") -> Column:
     """Whether a line doesn't even start like a header, and so can continue an entry."""
-    return ~line.startswith(_OPENER)
+    return ~F.startswith(line, F.lit(_OPENER))
 
 
-def is_malformed(line: Column) -> Column:
+def is_malformed(line: Column | str = "line_text") -> Column:
     """Whether a line starts like a header but isn't one."""
-    return line.startswith(_OPENER) & ~line.rlike(_HEADER)
+    return ~is_free_text(line) & ~F.regexp_like(line, F.lit(_HEADER))
 
 
-def header_pieces(line: Column) -> Column:
+def header_pieces(line: Column | str = "line_text") -> Column:
     """Cut a line at its first six spaces, keeping empty pieces."""
     return F.split(line, " ", _PIECES)
 
 
-def rejection_reason(pieces: Column) -> Column:
+def rejection_reason(pieces: Column | str) -> Column:
     """The first rule of the header layout that a line's pieces break, or null if there is none."""
     zone, thread, ip, account, tail = (F.get(pieces, index) for index in range(2, _PIECES))
     shortest_bracketed = F.least(F.length(thread), F.length(ip), F.length(account))
@@ -70,7 +70,7 @@ def rejection_reason(pieces: Column) -> Column:
     )
 
 
-def header_fields(pieces: Column) -> dict[str, Column]:
+def header_fields(pieces: Column | str) -> dict[str, Column]:
     """The nine text fields of a valid header, from its pieces."""
     date, clock, zone, thread, ip, account, tail = (F.get(pieces, i) for i in range(_PIECES))
     before_colon = F.substring_index(tail, ":", 1)
@@ -96,4 +96,4 @@ def _unbracketed(piece: Column) -> Column:
 
 
 def _unpadded(text: Column) -> Column:
-    return F.btrim(text, F.lit(_PADDING))
+    return F.regexp_extract(text, _UNPADDED, 0)

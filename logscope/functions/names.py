@@ -21,15 +21,15 @@ def report_name_of(file_name: Column | str = "file_name") -> Column:
     return F.regexp_replace(file_name, r"\.[^.]*\z", "").alias("report_name")
 
 
-def rotation_age(file_name: Column | str = "file_name") -> Column:
-    """How often a file has been rotated: 2 for `app.log.2`, 0 for `app.log`."""
-    digits = F.regexp_extract(file_name, _ROTATION_SUFFIX, 1)
-    return F.coalesce(digits.try_cast("int"), F.lit(0))
+def rotation_rank(file_name: Column | str = "file_name") -> Column:
+    """A text that sorts a log's files from old to new: `app.log.2`, `app.log.1`, `app.log`."""
+    age = F.lpad(F.regexp_extract(file_name, _ROTATION_SUFFIX, 1), 9, "0")
+    return F.translate(age, "0123456789", "9876543210").alias("rotation_rank")
 
 
 def unrotated_name(file_name: Column | str = "file_name") -> Column:
     """The name a file had while it was being written: `app.log` for `app.log.2`."""
-    return F.regexp_replace(file_name, _ROTATION_SUFFIX, "")
+    return F.regexp_replace(file_name, _ROTATION_SUFFIX, "").alias("log_name")
 
 
 def non_empty(column: str) -> Column:

@@ -18,6 +18,7 @@ from logscope.analyses.releases import release_periods, with_live_release
 from logscope.functions.levels import is_error
 from logscope.functions.names import service_of
 from logscope.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, period_start, working_gap
+from logscope.operators.counting import sums
 from logscope.operators.sessions import chain_spans
 from logscope.operators.timing import parse_true_times, timeline, with_gaps
 from logscope.sources.tables import CALL_SITE
@@ -126,7 +127,7 @@ def _troubled_periods(cells: DataFrame, settings: IncidentSettings) -> DataFrame
     share = F.col("entries") / elsewhere("entries")
     return (
         cells.groupBy("service", "period")
-        .agg(*_sums("entries", "errors", "stalls"))
+        .agg(*sums("entries", "errors", "stalls"))
         .withColumns({f"expected_{name}": share * elsewhere(name) for name in ("errors", "stalls")})
         .withColumns(
             {
@@ -160,7 +161,7 @@ def _suspect_services(troubled: DataFrame, settings: IncidentSettings) -> DataFr
         troubled.groupBy(*_INCIDENT, "service")
         .agg(
             F.min("period").alias("onset_ms"),
-            *_sums("errors", "stalls", "expected", "evidence", "volume_share"),
+            *sums("errors", "stalls", "expected", "evidence", "volume_share"),
         )
         .withColumn("weight", F.col("evidence") * _halved(delay_ms, settings.onset_half_life_ms))
     )
@@ -177,7 +178,7 @@ def _suspect_sites(cells: DataFrame, troubled: DataFrame, services: DataFrame) -
     sites = (
         cells.join(troubled.select(*suspect, "period"), ["service", "period"])
         .groupBy("incident_id", *site)
-        .agg(*_sums("errors", "stalls"))
+        .agg(*sums("errors", "stalls"))
         .join(cells.groupBy(*site).agg(F.sum(symptoms).alias("overall")), site)
         .join(services.select(*_INCIDENT, "service", "volume_share", "score"), suspect)
         .withColumn("expected", F.col("overall") * F.col("volume_share"))
@@ -191,9 +192,5 @@ def _suspect_sites(cells: DataFrame, troubled: DataFrame, services: DataFrame) -
     )
 
 
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
-
-
 def _halved(elapsed_ms: Column, half_life_ms: int) -> Column:
     return F.pow(F.lit(0.5), elapsed_ms / half_life_ms)

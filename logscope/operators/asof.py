@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions.times import period_start
-from logscope.operators.ordering import Ordering, Running, with_running
+from logscope.operators.ordering import Ordering, Running, as_column, with_running
 
 
 def asof_join(
@@ -30,18 +30,17 @@ def asof_join(
     on = [*keys, position]
     asked = rows.select(*on, F.lit(True).alias("_asked")).dropna()
     moments = (
-        events.select(*on, *(total.value for total in totals.values()))
-        .toDF(*on, *(f"_own_{name}" for name in totals))
+        events.select(*on, *(as_column(total.value).alias(name) for name, total in totals.items()))
         .unionByName(asked, allowMissingColumns=True)
         .groupBy(*on)
         .agg(
             F.max("_asked").alias("_asked"),
-            *(t.aggregate(f"_own_{name}").alias(f"_own_{name}") for name, t in totals.items()),
+            *(total.aggregate(name).alias(name) for name, total in totals.items()),
         )
     )
     states = with_running(
         moments,
         Ordering(keys, [position], [period_start(F.col(position), slice_length)]),
-        **{name: Running(f"_own_{name}", t.aggregate, t.combine) for name, t in totals.items()},
+        **{name: Running(total.aggregate, name) for name, total in totals.items()},
     )
     return rows.join(states.where("_asked").select(*on, *totals), on, "left")

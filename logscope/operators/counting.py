@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logscope.functions.bitmaps import line_bits, line_word
 from logscope.sources.tables import LINE
 
-LINES_PER_WORD = 64
-
 
 def once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Every line or entry once, with only `columns` beside its key.
@@ -18,23 +17,21 @@ def once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(*LINE, *columns).distinct()
 
 
-def line_bitmaps(rows: DataFrame, *groups: Column | str) -> DataFrame:
-    """Which lines each `file_name` and group has, 64 consecutive line numbers to a row.
+def tally(rows: DataFrame, *groups: Column | str) -> DataFrame:
+    """Partial counts of distinct lines or entries: add up `entries` to get a group's total.
 
-    Bit `n` of `bits` stands for line `64 * word + n`, and `first_line` is the lowest one present.
-    Copies set the same bit, and rows are combined before the shuffle instead of after it.
+    A row covers one word of the bitmap of a `file_name` and group, and `first_line` is the lowest
+    line in it. Unlike with `once`, neighbouring rows are combined before the shuffle.
     """
-    line_number = F.col("line_number")
-    offset = line_number.bitwiseAND(LINES_PER_WORD - 1).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
-    return rows.groupBy("file_name", *groups, F.shiftright(line_number, 6).alias("word")).agg(
-        F.bit_or(bit).alias("bits"), F.min(line_number).alias("first_line")
+    return rows.groupBy("file_name", *groups, line_word()).agg(
+        F.bit_count(line_bits()).cast("bigint").alias("entries"),
+        F.min("line_number").alias("first_line"),
     )
 
 
-def tally(rows: DataFrame, *groups: Column | str) -> DataFrame:
-    """Partial counts of distinct lines or entries: add up `entries` to get a group's total."""
-    return line_bitmaps(rows, *groups).withColumn("entries", F.bit_count("bits").cast("bigint"))
+def sums(*names: str) -> list[Column]:
+    """Aggregates: the sum of each named column, under the same name."""
+    return [F.sum(name).alias(name) for name in names]
 
 
 def sum_where(condition: Column, value: str = "entries") -> Column:

@@ -6,12 +6,13 @@ Ties go to the lowest thread name, message or line number, so that answers are r
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logscope.functions.bitmaps import line_bits, line_word
 from logscope.functions.headers import is_malformed
 from logscope.functions.names import report_name_of
 from logscope.functions.sentences import finding_sentences
-from logscope.operators.counting import tally
+from logscope.operators.counting import sums, tally
 from logscope.operators.ordering import line_ordering
-from logscope.operators.parsing import assemble_entries, parse_headers
+from logscope.operators.parsing import assemble_entries
 from logscope.operators.ranking import top_k
 from logscope.operators.timing import parse_timestamps, thread_ordering, timeline, with_gaps
 from logscope.sources.tables import CALL_SITE, LINE, THREAD
@@ -24,7 +25,7 @@ FINDINGS_SCHEMA = """
 
 def line_count(lines: DataFrame) -> DataFrame:
     """The number of distinct physical lines of every file."""
-    return tally(lines).groupBy("file_name").agg(F.sum("entries").alias("line_count"))
+    return line_totals(lines).select("file_name", "line_count")
 
 
 def thread_totals(entries: DataFrame) -> DataFrame:
@@ -106,26 +107,28 @@ def longest_stall(entries: DataFrame, k: int = 1) -> DataFrame:
 
 
 def analyze_lines(lines: DataFrame, log: str = "file_name") -> DataFrame:
-    """Turn distinct lines into entries with all their fields, times and gaps."""
-    entries = parse_timestamps(assemble_entries(lines, line_ordering(log)))
-    # The headers alone show where threads are crowded, and are much cheaper to look at.
-    return with_gaps(entries, thread_ordering(parse_timestamps(parse_headers(lines)), log))
+    """Turn lines into entries with all their fields, times and gaps."""
+    return _measured(assemble_entries(lines, log), log)
 
 
 def line_totals(lines: DataFrame, log: str = "file_name") -> DataFrame:
-    """`line_count` and `malformed_lines` per log, from distinct lines."""
-    return lines.groupBy(log).agg(
-        F.count("*").alias("line_count"),
-        F.count_if(is_malformed(F.col("line_text"))).alias("malformed_lines"),
+    """The distinct lines of every log, `line_count`, and how many are `malformed_lines`."""
+    counts = {"line_count": line_bits(), "malformed_lines": line_bits(is_malformed())}
+    return (
+        lines.groupBy(log, line_word())
+        .agg(*(F.bit_count(bits).alias(name) for name, bits in counts.items()))
+        .groupBy(log)
+        .agg(*sums(*counts))
     )
 
 
-def with_findings(logs: DataFrame, gaps: DataFrame, log: str = "file_name") -> DataFrame:
+def with_findings(logs: DataFrame, entries: DataFrame, log: str = "file_name") -> DataFrame:
     """Add `entry_count` and the columns of `FINDINGS_SCHEMA` to a table with one row per log.
 
-    `gaps` holds the logs' entries, as from `analyze_lines`. A finding is null if the log has no
-    entry or no gap to support it.
+    `entries` holds the logs' distinct entries; their gaps are measured unless they come with them.
+    A finding is null if the log has no entry or no gap to support it.
     """
+    gaps = entries if "time_diff_ms" in entries.columns else _measured(entries, log)
     threads = gaps.groupBy(log, "thread").agg(
         F.sum("time_diff_ms").alias("total"), _leader("line_number", "time_diff_ms").alias("stall")
     )
@@ -133,7 +136,7 @@ def with_findings(logs: DataFrame, gaps: DataFrame, log: str = "file_name") -> D
         _leader("thread", "total").alias("slowest"), F.min("stall").alias("stall")
     )
     by_message = (
-        gaps.groupBy(log, "message")
+        entries.groupBy(log, "message")
         .count()
         .groupBy(log)
         .agg(F.sum("count").alias("entries"), _leader("message", "count").alias("top"))
@@ -154,17 +157,22 @@ def with_findings(logs: DataFrame, gaps: DataFrame, log: str = "file_name") -> D
     )
 
 
-def summarize(lines: DataFrame, gaps: DataFrame | None = None) -> DataFrame:
+def summarize(lines: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     """One row per file: its line count, the three findings as sentences, and its report's name.
 
-    Pass `gaps` if `analyze_lines(lines)` has been computed already.
+    Pass the `entries` of these lines if they have been computed already.
     """
-    gaps = analyze_lines(lines) if gaps is None else gaps
-    return with_findings(line_totals(lines), gaps).select(
+    entries = assemble_entries(lines) if entries is None else entries
+    return with_findings(line_totals(lines), entries).select(
         "file_name", "line_count", *finding_sentences(), report_name_of()
     )
 
 
+def _measured(entries: DataFrame, log: str) -> DataFrame:
+    timed = parse_timestamps(entries)
+    return with_gaps(timed, thread_ordering(timed, log))
+
+
 def _leader(subject: str, measure: str) -> Column:
     """An aggregate: a struct of the largest measure and the lowest subject that has it."""
     size = F.col(measure)

@@ -6,6 +6,7 @@ such as a block of line numbers or a minute. Windows run inside the slices, and
 per slice is ever ordered across a whole group.
 """
 
+import functools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from logscope.functions.times import MINUTE_MS, SECOND_MS, period_start
 
 LINES_PER_BLOCK = 65_536
+_FIRST_ROW = Window.unboundedPreceding
 
 # The slice lengths that `time_ordering` can choose from; each divides the one before it.
 _PERIODS_MS = (MINUTE_MS, SECOND_MS, 25, 1)
@@ -40,7 +42,7 @@ class Ordering:
 
     keys: Sequence[str]
     by: Sequence[str]
-    slices: Sequence[Column]
+    slices: Sequence[Column | str]
 
     @property
     def slice_columns(self) -> list[str]:
@@ -54,7 +56,7 @@ class Ordering:
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Label every row with its slice."""
-        return rows.withColumns(dict(zip(self.slice_columns, self.slices)))
+        return rows.withColumns(dict(zip(self.slice_columns, map(as_column, self.slices))))
 
     def within_slice(self) -> WindowSpec:
         """A window over one slice, for rows that have been `cut`."""
@@ -140,59 +142,68 @@ def with_next(rows: DataFrame, ordering: Ordering, **sources: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate that can be carried from slice to slice."""
+    """An aggregate of `value` that can be computed in parts. It is null before the first value.
 
+    Attributes:
+        per: Columns that divide a group further for this aggregate alone.
+    """
+
+    aggregate: Callable[[str], Column]
     value: Column | str
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[[str, str], Column]
+    per: tuple[str, ...] = ()
 
     @classmethod
     def sum(cls, value: Column | str) -> "Running":
-        """The sum so far, 0 before the first value."""
-        return cls(value, F.sum, lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried))
+        """The sum so far."""
+        return cls(F.sum, value)
 
     @classmethod
-    def max(cls, value: Column | str) -> "Running":
-        """The greatest non-null value so far."""
-        return cls(value, F.max, F.greatest)
+    def max(cls, value: Column | str, per: tuple[str, ...] = ()) -> "Running":
+        """The greatest value so far."""
+        return cls(F.max, value, per)
 
     @classmethod
     def min(cls, value: Column | str) -> "Running":
-        """The least non-null value so far."""
-        return cls(value, F.min, F.least)
+        """The least value so far."""
+        return cls(F.min, value)
 
 
 def with_running(
     rows: DataFrame, ordering: Ordering, *, include_own: bool = True, **totals: Running
 ) -> DataFrame:
-    """Add aggregates over all earlier rows of the group, whose keys must not be null.
+    """Add aggregates over all earlier rows of the group.
 
-    Each slice runs its own window and then receives, by a join on the partitioning it already has,
-    one row with the totals of the slices before it.
+    Every slice is given one extra row with the totals of the slices before it, and runs its own
+    window from there.
     """
-    sliced = ordering.cut(rows)
-    start = Window.unboundedPreceding
-    earlier_rows = ordering.within_slice().rowsBetween(start, 0 if include_own else -1)
-    earlier_slices = (
-        Window.partitionBy(*ordering.keys).orderBy(*ordering.slice_columns).rowsBetween(start, -1)
-    )
-    own = {name: total.aggregate(total.value) for name, total in totals.items()}
-    carried = (
-        sliced.groupBy(*ordering.slice_key)
-        .agg(*(value.alias(name) for name, value in own.items()))
-        .select(
-            *ordering.slice_key,
-            *(
-                total.aggregate(name).over(earlier_slices).alias(f"_carried_{name}")
-                for name, total in totals.items()
-            ),
-        )
-    )
+    sliced = ordering.cut(rows).withColumns({n: as_column(t.value) for n, t in totals.items()})
+    extended, running = sliced.withColumn("_is_row", F.lit(True)), []
+    for per in sorted({total.per for total in totals.values()}):
+        divided = Ordering([*ordering.keys, *per], ["_is_row", *ordering.by], ordering.slices)
+        aggregates = {name: total.aggregate for name, total in totals.items() if total.per == per}
+        carried = _carried_totals(sliced, divided, aggregates).withColumn("_is_row", F.lit(False))
+        extended = extended.unionByName(carried, allowMissingColumns=True)
+        so_far = divided.within_slice().rowsBetween(_FIRST_ROW, 0 if include_own else -1)
+        running.append({name: total(name).over(so_far) for name, total in aggregates.items()})
+    with_totals = functools.reduce(lambda table, new: table.withColumns(new), running, extended)
+    return with_totals.where("_is_row").drop("_is_row", *ordering.slice_columns)
+
+
+def as_column(column: Column | str) -> Column:
+    """The column itself, or the one that a string names."""
+    return F.col(column) if isinstance(column, str) else column
+
+
+def _carried_totals(
+    sliced: DataFrame, ordering: Ordering, aggregates: dict[str, Callable[[str], Column]]
+) -> DataFrame:
+    """One row per slice, with the aggregates over the slices before it."""
+    slices = Window.partitionBy(*ordering.keys).orderBy(*ordering.slice_columns)
+    earlier = slices.rowsBetween(_FIRST_ROW, -1)
     return (
-        sliced.withColumns({name: value.over(earlier_rows) for name, value in own.items()})
-        .join(carried, ordering.slice_key, "left")
-        .withColumns({name: t.combine(name, f"_carried_{name}") for name, t in totals.items()})
-        .select(*rows.columns, *totals)
+        sliced.groupBy(*ordering.slice_key)
+        .agg(*(total(name).alias(name) for name, total in aggregates.items()))
+        .withColumns({name: total(name).over(earlier) for name, total in aggregates.items()})
     )
 
 

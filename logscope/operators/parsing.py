@@ -1,16 +1,15 @@
 """From physical lines to entries.
 
 A *line* has a log, a `line_number` and a `line_text`. An *entry* is a header line together with
-the free text after it, such as a stack trace. The log is named by `file_name`, unless the caller
-passes an ordering with other keys.
-
-These operators expect every line once. Pass collected lines through `distinct_lines` first; lines
-read from files or uploads are distinct already.
+the free text after it, such as a stack trace. The log is named by `file_name` unless an operator is
+told otherwise. Lines may come in any order. Operators that only filter or project lines keep a
+collector's copies; pass their input or output through `distinct_lines`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logscope.functions.bitmaps import LINES_PER_WORD, line_bits, line_word, nearest_marked_line
 from logscope.functions.headers import (
     HEADER_FIELDS,
     header_fields,
@@ -21,8 +20,10 @@ from logscope.functions.headers import (
     rejection_reason,
 )
 from logscope.functions.messages import strip_quotes
+from logscope.functions.names import rotation_rank, unrotated_name
 from logscope.operators.counting import once
-from logscope.operators.ordering import Ordering, Running, line_ordering, with_running
+from logscope.operators.ordering import Ordering, Running, line_block, line_ordering, with_running
+from logscope.sources.tables import LINE
 from logscope.workspace import materialize
 
 
@@ -37,42 +38,75 @@ def split_lines(files: DataFrame, *keys: str) -> DataFrame:
     A leading byte-order mark is dropped, lines end at LF, CRLF or CR, and text after the last
     ending is a line unless it is empty.
     """
-    text = F.col("file_text")
-    unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
-    pieces = F.col("pieces")
+    text, pieces = F.col("file_text"), F.col("pieces")
+    text = F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    for ending in ("\r\n", "\r"):
+        text = F.replace(text, F.lit(ending), F.lit("\n"))
     line_count = F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int")
     return (
-        files.select(*keys, F.split(unmarked, r"\r\n?|\n").alias("pieces"))
+        files.select(*keys, F.split(text, "\n").alias("pieces"))
         .select(*keys, F.posexplode(F.slice(pieces, 1, line_count)).alias("index", "line_text"))
         .select(*keys, (F.col("index").cast("bigint") + 1).alias("line_number"), "line_text")
     )
 
 
-def classify_lines(collected: DataFrame) -> DataFrame:
+def with_nearest_header(
+    rows: DataFrame, lines: DataFrame, log: str = "file_name", *, across_rotations: bool = False
+) -> DataFrame:
+    """Add to `rows`, which are some of `lines`, the `header.line_number` at or last before each.
+
+    The lines are never sorted. They shrink to bitmaps of their headers, only those are put in
+    order, and each row finds its header in its own word of the bitmap or carried into that word.
+
+    Args:
+        across_rotations: Let a file go on from the end of its log's next older rotation, so
+            that `header` also names a file.
+    """
+    words = lines.groupBy(log, line_word()).agg(line_bits(is_header()).alias("bits"))
+    words, ordering = words.withColumn("line_number", F.col("word")), line_ordering(log)
+    if across_rotations:
+        words = words.select("*", unrotated_name(log), rotation_rank(log))
+        files = ["rotation_rank", log]
+        ordering = Ordering(["log_name"], [*files, "line_number"], [*files, line_block()])
+
+    def header_up_to(line_number: Column) -> Column:
+        found = nearest_marked_line(F.col("bits"), line_number)
+        place = F.struct(*_file_order(log, across_rotations), found.alias("line_number"))
+        return F.when(found.isNotNull(), place)
+
+    last_header = Running.max(header_up_to(F.col("word") + (LINES_PER_WORD - 1)))
+    index = with_running(words, ordering, include_own=False, carried=last_header)
+    header = F.coalesce(header_up_to(F.col("line_number")), "carried")
+    return (
+        rows.select("*", line_word())
+        .join(index.select(log, "word", "bits", "carried"), ["word", log])
+        .select(*rows.columns, header.alias("header"))
+    )
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
     """Every distinct line's `kind` and the line number of its entry's header, `entry_line`.
 
     The kinds are `header`, `continuation`, `malformed` (starts like a header but isn't one) and
     `preamble` (free text before the first header). The last two belong to no entry.
     """
-    text = F.col("line_text")
-    shape = F.when(is_free_text(text), "continuation").when(is_header(text), "header")
-    shaped = once(collected, shape.otherwise("malformed").alias("kind"))
-    kind, entry_line = F.col("kind"), F.col("entry_line")
-    latest_header = Running.max(F.when(kind == "header", F.col("line_number")))
-    is_preamble = (kind == "continuation") & entry_line.isNull()
-    return with_running(shaped, line_ordering("file_name"), entry_line=latest_header).withColumns(
-        {
-            "kind": F.when(is_preamble, "preamble").otherwise(kind),
-            "entry_line": F.when(kind != "malformed", entry_line),
-        }
+    header_line, is_free = F.col("header.line_number"), F.col("is_free")
+    opens_entry = header_line == F.col("line_number")
+    return with_nearest_header(once(lines, is_free_text().alias("is_free")), lines).select(
+        *LINE,
+        F.when(opens_entry, "header")
+        .when(~is_free, "malformed")
+        .when(header_line.isNull(), "preamble")
+        .otherwise("continuation")
+        .alias("kind"),
+        F.when(opens_entry | is_free, header_line).alias("entry_line"),
     )
 
 
 def first_headers(lines: DataFrame) -> DataFrame:
     """The line number of every file's `first_header`, written down for joining to its lines."""
-    headers = lines.where(is_header(F.col("line_text")))
-    firsts = headers.groupBy("file_name").agg(F.min("line_number").alias("first_header"))
-    return materialize(firsts, "first-headers")
+    files = lines.where(is_header()).groupBy("file_name")
+    return materialize(files.agg(F.min("line_number").alias("first_header")), "first-headers")
 
 
 def drop_preamble(lines: DataFrame) -> DataFrame:
@@ -86,69 +120,64 @@ def drop_preamble(lines: DataFrame) -> DataFrame:
 
 def stray_lines(lines: DataFrame) -> DataFrame:
     """The lines that belong to no entry, with their `kind`: `malformed` or `preamble`."""
-    text = F.col("line_text")
-    in_entry = is_free_text(text) & (F.col("line_number") > F.col("first_header"))
+    in_entry = is_free_text() & (F.col("line_number") > F.col("first_header"))
+    kind = F.when(is_free_text(), "preamble").otherwise("malformed")
     return (
-        lines.where(~is_header(text))
+        lines.where(~is_header())
         .join(first_headers(lines), "file_name", "left")
         .where(~F.coalesce(in_entry, F.lit(False)))
-        .select(
-            *lines.columns,
-            F.when(is_free_text(text), "preamble").otherwise("malformed").alias("kind"),
-        )
+        .select(*lines.columns, kind.alias("kind"))
     )
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that start like a header but can't be parsed, each with the `reason`."""
-    text = F.col("line_text")
     return (
-        lines.where(is_malformed(text))
-        .withColumn("pieces", header_pieces(text))
-        .select(*lines.columns, rejection_reason(F.col("pieces")).alias("reason"))
+        lines.where(is_malformed())
+        .withColumn("pieces", header_pieces())
+        .select(*lines.columns, rejection_reason("pieces").alias("reason"))
     )
 
 
 def parse_headers(lines: DataFrame) -> DataFrame:
     """Keep the header lines and replace their text by its nine fields. Works on streams too."""
-    return _with_fields(lines.where(is_header(F.col("line_text"))))
+    return _with_fields(lines.where(is_header()))
 
 
-def assemble_entries(lines: DataFrame, ordering: Ordering | None = None) -> DataFrame:
-    """One row per header, with its continuation lines joined to the message and a `line_count`.
+def assemble_entries(
+    lines: DataFrame, log: str = "file_name", *, across_rotations: bool = False
+) -> DataFrame:
+    """One row per distinct header, with its continuation lines in the message and a `line_count`.
 
-    Malformed and missing lines neither end an entry nor add to it, and the preamble is dropped. An
-    entry may span any number of slices; only its own lines ever meet in one group.
+    Malformed and missing lines neither end an entry nor add to it, and the preamble is dropped.
+    Only an entry's own lines ever meet in one group, and headers are shuffled just once.
     """
-    ordering = ordering or line_ordering("file_name")
-    text, position = F.col("line_text"), F.struct(*ordering.by)
-    usable = lines.select(*ordering.keys, *ordering.by, text).where(~is_malformed(text))
-    attributed = with_running(
-        usable, ordering, entry=Running.max(F.when(~is_free_text(text), position))
-    )
-    texts = F.col("lines.line_text")
-    entries = (
-        attributed.where(F.col("entry").isNotNull())
-        .groupBy(*ordering.keys, "entry")
-        .agg(F.sort_array(F.collect_list(F.struct(*ordering.by, text))).alias("lines"))
-        .select(
-            *ordering.keys,
-            "entry.*",
-            F.get(texts, 0).alias("line_text"),
-            F.slice(texts, 2, F.size("lines")).alias("continuations"),
-            F.size("lines").cast("bigint").alias("line_count"),
+    lines = lines.select(log, "line_number", "line_text")
+    line = F.struct(*_file_order(log, across_rotations), "line_number", "line_text")
+    continuations = (
+        with_nearest_header(
+            lines.where(is_free_text()), lines, log, across_rotations=across_rotations
         )
+        .where("header IS NOT NULL")
+        .groupBy(f"header.{log}" if across_rotations else log, "header.line_number")
+        .agg(F.sort_array(F.collect_set(line))["line_text"].alias("continuations"))
     )
+    # Unlike after dropDuplicates, Spark can share the shuffles that follow an explicit aggregate.
+    any_copy = F.first("line_text").alias("line_text")
+    headers = lines.where(is_header()).groupBy(log, "line_number").agg(any_copy)
     return (
-        _with_fields(entries)
+        _with_fields(headers.join(continuations, [log, "line_number"], "left"))
         .withColumn("message", strip_quotes(F.concat_ws("\n", "message", "continuations")))
-        .select(*ordering.keys, *ordering.by, *HEADER_FIELDS, "line_count")
+        .withColumn("line_count", F.zeroifnull(F.array_size("continuations")).cast("bigint") + 1)
+        .select(log, "line_number", *HEADER_FIELDS, "line_count")
     )
 
 
+def _file_order(log: str, across_rotations: bool) -> list[Column | str]:
+    """What comes before the line number when the lines of one entry are put in order."""
+    return [rotation_rank(log), log] if across_rotations else []
+
+
 def _with_fields(headers: DataFrame) -> DataFrame:
-    return (
-        headers.withColumn("pieces", header_pieces(F.col("line_text")))
-        .withColumns(header_fields(F.col("pieces")))
-        .drop("line_text", "pieces")
-    )
+    with_pieces = headers.withColumn("pieces", header_pieces())
+    return with_pieces.withColumns(header_fields("pieces")).drop("line_text", "pieces")

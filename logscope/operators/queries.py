@@ -22,7 +22,7 @@ def parse_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assemble_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry, with its stack trace or other continuation lines joined to its header."""
-    return parsing.assemble_entries(parsing.distinct_lines(read_lines(spark, tables_dir)))
+    return parsing.assemble_entries(read_lines(spark, tables_dir))
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summarize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every collected log's line count and three findings, without writing reports."""
-    return findings.summarize(parsing.distinct_lines(read_lines(spark, tables_dir)))
+    return findings.summarize(read_lines(spark, tables_dir))
 
 
 def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logscope.operators.ordering import Ordering, Running, with_running
+from logscope.operators.ordering import Ordering, Running, as_column, with_running
 from logscope.workspace import materialize
 
 # Up to this k, Spark keeps only each group's first k rows in every task before it shuffles.
@@ -41,18 +41,14 @@ def with_rank(
     The rows are spread over even ranges of that order, which serve as slices. Spark picks the
     ranges by sampling, so they are written down before anything relies on them.
     """
-    order_columns = {f"_order_{index}": _column(column) for index, column in enumerate(order)}
+    order_columns = {f"_order_{index}": as_column(by) for index, by in enumerate(order)}
     ranges = materialize(
         rows.withColumns(order_columns)
         .repartitionByRange(*keys, *order_columns)
         .withColumn("_range", F.spark_partition_id()),
         "ranges",
     )
-    ordering = Ordering(keys, list(order_columns), [F.col("_range")])
+    ordering = Ordering(keys, list(order_columns), ["_range"])
     return with_running(ranges, ordering, **{name: Running.sum(F.lit(1))}).select(
         *rows.columns, name
     )
-
-
-def _column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logscope.operators.findings import analyze_lines, line_totals, with_findings
-from logscope.operators.parsing import split_lines
+from logscope.operators.findings import line_totals, with_findings
+from logscope.operators.parsing import assemble_entries, split_lines
 from logscope.workspace import materialize
 
 _BLOCK_BYTES = 2_048
@@ -48,13 +48,13 @@ def superseding_uploads(uploads: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def summarize_uploads(
-    uploads: DataFrame, log: str = "upload_id", gaps: DataFrame | None = None
+    uploads: DataFrame, log: str = "upload_id", entries: DataFrame | None = None
 ) -> DataFrame:
     """Replace every upload's text by its counts and findings; an empty file gets counts of 0.
 
     Args:
         log: A column that tells the uploads apart. Each is analyzed on its own.
-        gaps: Their entries as from `analyze_lines`, if those have been computed already.
+        entries: Their entries, if those have been computed already.
     """
     lines = split_lines(uploads, log)
     counted = (
@@ -62,7 +62,7 @@ def summarize_uploads(
         .join(line_totals(lines, log), log, "left")
         .fillna(0, ["line_count", "malformed_lines"])
     )
-    return with_findings(counted, analyze_lines(lines, log) if gaps is None else gaps, log)
+    return with_findings(counted, assemble_entries(lines, log) if entries is None else entries, log)
 
 
 def redundant_uploads(uploads: DataFrame, block_bytes: int = _BLOCK_BYTES) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from logscope.functions.names import service_of
 from logscope.functions.times import utc_date
 from logscope.operators.counting import once, tally
-from logscope.operators.parsing import assemble_entries, distinct_lines, stray_lines
+from logscope.operators.parsing import assemble_entries, stray_lines
 from logscope.operators.timing import parse_timestamps
+from logscope.sources.paths import literal_pattern
 from logscope.sources.store import Batch, Snapshot, Store, Table
 from logscope.sources.tables import LINE
 
@@ -47,7 +48,7 @@ def build_entry_archive(collected: DataFrame, folder: str) -> None:
             "log_day": utc_date(time),
         }
         (
-            parse_timestamps(assemble_entries(distinct_lines(collected)))
+            parse_timestamps(assemble_entries(collected))
             .withColumns(derived)
             .select(*ENTRIES.columns)
             .hint("rebalance", *_LAYOUT)
@@ -95,7 +96,7 @@ def _read(snapshot: Snapshot, table: Table) -> DataFrame:
     folders = snapshot.folders(table)
     if not folders:
         raise FileNotFoundError(f"No finished archive in {snapshot.root}")
-    return snapshot.spark.read.schema(table.schema).parquet(*folders)
+    return snapshot.spark.read.schema(table.schema).parquet(*map(literal_pattern, folders))
 
 
 def _check_lines(collected: DataFrame, entries: DataFrame, quarantine: DataFrame) -> None:

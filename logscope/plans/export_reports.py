@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from logscope.functions.headers import is_header
 from logscope.operators.findings import analyze_lines
-from logscope.operators.parsing import distinct_lines
 from logscope.sources.csv_reports import clear_reports, write_report_csv
 from logscope.sources.paths import Location
 
@@ -16,8 +15,8 @@ def export_gap_reports(collected: DataFrame, folder: str, *, single_file: bool =
     Use `read_report_csv` to read them back.
     """
     exported_before = Location(collected.sparkSession, folder).exists()
-    write_report_csv(analyze_lines(distinct_lines(collected)), folder, single_file=single_file)
+    write_report_csv(analyze_lines(collected), folder, single_file=single_file)
     if exported_before:
-        has_entries = F.bool_or(is_header(F.col("line_text"))).alias("has_entries")
+        has_entries = F.bool_or(is_header()).alias("has_entries")
         logs = collected.groupBy("file_name").agg(has_entries)
         clear_reports(logs.where("NOT has_entries"), folder)

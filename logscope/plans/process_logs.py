@@ -9,18 +9,18 @@
 import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from logscope.operators.findings import analyze_lines, summarize
 from logscope.operators.parsing import rejected_lines
 from logscope.operators.timing import REPORT_COLUMNS
 from logscope.sources.csv_reports import clear_reports, refuse_overlap, write_report_csv
 from logscope.sources.paths import Location
-from logscope.sources.text_logs import number_lines, scan_logs
+from logscope.sources.text_logs import Naming, log_names, number_lines, scan_logs
 from logscope.workspace import materialize, write_table
 
 logger = logging.getLogger(__name__)
@@ -43,7 +43,7 @@ def process_log_files(
     output: str,
     *,
     single_file: bool = False,
-    name_of: Callable[[Column], Column] | None = None,
+    name_of: Naming | None = None,
 ) -> ProcessedLogs:
     """Analyze the logs in `inputs` and write the results below `output`.
 
@@ -65,7 +65,7 @@ def process_log_files(
         if source.holds(destination):
             raise ValueError(f"The output folder {destination} lies inside the input {source}")
 
-    reports = str(destination / "reports")
+    reports = destination / "reports"
     run = destination / f"runs/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
 
     scan = scan_logs(spark, inputs)
@@ -77,6 +77,8 @@ def process_log_files(
     gaps = materialize(analyze_lines(lines).select("file_name", *REPORT_COLUMNS), "gaps")
     summary = write_table(summarize(lines, gaps), str(run / "summary"))
     rejected = write_table(rejected_lines(lines), str(run / "rejected_lines"))
-    clear_reports(summary.where("most_frequent_message IS NULL"), reports)
-    write_report_csv(gaps, reports, single_file=single_file)
-    return ProcessedLogs(summary, rejected, scan.unreadable, reports, str(run))
+    if reports.exists():
+        with_entries = summary.where("most_frequent_message IS NOT NULL")
+        clear_reports(log_names(scan, name_of).join(with_entries, "file_name", "anti"), str(reports))
+    write_report_csv(gaps, str(reports), single_file=single_file)
+    return ProcessedLogs(summary, rejected, scan.unreadable, str(reports), str(run))

@@ -1,12 +1,11 @@
 """Gap reports as CSV: one folder per log, `file_name=<log>`, that reads back without loss."""
 
 from collections.abc import Iterable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.sources.paths import Location
+from logscope.sources.paths import Location, literal_pattern, path_of
 from logscope.sources.tables import empty_table
 
 # The report's columns with their headings in the CSV files, in order.
@@ -58,7 +57,7 @@ def write_report_csv(report: DataFrame, folder: str, *, single_file: bool = Fals
         ValueError: If `folder` holds a file that `report` is read from.
     """
     spark = report.sparkSession
-    input_folders = {unquote(uri).rpartition("/")[0] for uri in report.inputFiles()}
+    input_folders = {path_of(uri).rpartition("/")[0] for uri in report.inputFiles()}
     refuse_overlap(Location(spark, folder), (Location(spark, path) for path in input_folders))
     if single_file:
         report = report.repartition("file_name").sortWithinPartitions("file_name", "line_number")
@@ -75,8 +74,6 @@ def write_report_csv(report: DataFrame, folder: str, *, single_file: bool = Fals
 def clear_reports(logs: DataFrame, folder: str) -> None:
     """Reduce the earlier reports of `logs`, which no longer have entries, to their header."""
     spark = logs.sparkSession
-    if not Location(spark, folder).exists():
-        return
     no_rows = empty_table(spark, _CSV_SCHEMA)
     for log in logs.select("file_name").toLocalIterator():
         earlier = report_folder(spark, folder, log["file_name"])
@@ -97,9 +94,9 @@ def read_report_csv(spark: SparkSession, folder: str, file_name: str | None = No
         raise ReportNotFoundError(f"No {subject} in {root}")
     reader = spark.read.options(**_DIALECT)
     if file_name is None:
-        rows = reader.csv(wanted.literal_pattern(), f"{_CSV_SCHEMA}, file_name string")
+        rows = reader.csv(literal_pattern(wanted), f"{_CSV_SCHEMA}, file_name string")
     else:
-        rows = reader.csv(wanted.literal_pattern(), _CSV_SCHEMA)
+        rows = reader.csv(literal_pattern(wanted), _CSV_SCHEMA)
         rows = rows.withColumn("file_name", F.lit(file_name))
     named = rows.select("file_name", *(F.col(text).alias(name) for name, text in HEADINGS.items()))
     # CSV can't tell null from empty text, and the text of an entry is never null.

@@ -1,5 +1,8 @@
 """Small file operations on whichever file system a path names: local, HDFS or an object store."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +42,6 @@ class Location:
         found = self._files.globStatus(self._path) or []
         return [Location(self._spark, status.getPath().toString()) for status in found]
 
-    def literal_pattern(self) -> str:
-        """The path with its glob characters escaped, since Spark's readers take patterns."""
-        return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in self._text)
-
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if the folder is missing."""
         if not self.exists():
@@ -78,6 +77,16 @@ class Location:
         return f"file:{local_file.getCanonicalPath()}"
 
 
+def literal_pattern(path: Location | str) -> str:
+    """A path with its glob characters escaped, since Spark's readers take patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
+def path_of(uri: str) -> str:
+    """Turn a percent-encoded URI, as Spark names input files, into the text of a `Location`."""
+    return unquote(re.sub(r"^([^/]+:)///", r"\1/", uri))
+
+
 def decoded_path(uri: Column | str) -> Column:
     """Turn the percent-encoded `_metadata.file_path` of a scan into the text of a `Location`."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

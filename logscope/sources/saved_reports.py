@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.sources.csv_reports import HEADINGS, TEXT_COLUMNS
-from logscope.sources.paths import Location, decoded_path
+from logscope.sources.paths import Location, decoded_path, literal_pattern
 
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(?=\.?\d)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?\z"
@@ -28,7 +28,7 @@ def scan_saved_reports(spark: SparkSession, folder: str) -> DataFrame:
     path = F.substr(decoded_path("_metadata.file_path"), F.lit(len(str(root)) + 2))
     fields = (
         spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv", **_DIALECT)
-        .csv(root.literal_pattern(), schema, columnNameOfCorruptRecord="unparsed")
+        .csv(literal_pattern(root), schema, columnNameOfCorruptRecord="unparsed")
         .withColumn("path", path)
         .fillna("", list(HEADINGS))
     )

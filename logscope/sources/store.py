@@ -6,29 +6,32 @@ tables or in none, a stop at any point leaves nothing half done, and a finished
 its name and never applied twice. Nothing is overwritten or deleted.
 
     <folder>/<table>/<commit number>-<id>/*.parquet
-    <folder>/_commits/<commit number>-<batch name>
+    <folder>/_commits/<commit number>.json
 
 A store has one writer at a time.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logscope.sources.paths import Location
+from logscope.sources.paths import Location, literal_pattern
 from logscope.sources.tables import empty_table
 
 # This many folders of one size are merged into one, so a table's folder count grows only with the
 # logarithm of its batches, and so does the number of times a row is rewritten.
 MERGE_FAN_IN = 16
 
+# A commit names this many of the latest batches. Only the very last can be cut short by a stop.
+_REMEMBERED_BATCHES = 1_000
+
 # For every table, its live folders from old to new, with the number of batches in each.
 Parts = dict[str, dict[str, int]]
 
@@ -55,10 +58,11 @@ class Table:
 class Snapshot:
     """The tables of a store at one point in its history."""
 
-    def __init__(self, spark: SparkSession, root: Location, parts: Parts):
+    def __init__(self, spark: SparkSession, root: Location, parts: Parts, version: int):
         self.spark = spark
         self.root = root
         self.parts = parts
+        self.version = version
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The table's current rows.
@@ -88,16 +92,12 @@ class Snapshot:
         schema = f"{table.schema}, _version bigint, _deleted boolean"
         if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*map(literal_pattern, folders))
 
 
 class Batch(Snapshot):
     """An unfinished batch. It may write each table once, and its reads include its own writes."""
 
-    def __init__(self, base: Snapshot, version: int):
-        super().__init__(base.spark, base.root, {k: dict(v) for k, v in base.parts.items()})
-        self.version = version
-
     def write(self, table: Table, rows: DataFrame, deleted: Column | bool = False) -> DataFrame:
         """Append or upsert `rows`; those for which `deleted` is true only clear their key.
 
@@ -144,22 +144,24 @@ class Store(Snapshot):
 
     def __init__(self, spark: SparkSession, folder: str):
         root = Location(spark, folder)
-        commits = (root / "_commits").names()
-        parts = json.loads((root / f"_commits/{commits[-1]}").read_text()) if commits else {}
-        super().__init__(spark, root, parts)
-        self.finished_batches = [unquote(name.partition("-")[2]) for name in commits]
+        latest = {"version": 0, "batches": [], "tables": {}}
+        if commits := (root / "_commits").names():
+            latest = json.loads((root / f"_commits/{commits[-1]}").read_text())
+        super().__init__(spark, root, latest["tables"], latest["version"])
+        self.finished_batches: list[str] = latest["batches"]
 
     def apply(self, step: Callable[[Batch], object], name: str = "") -> bool:
-        """Run `step` and commit what it writes, unless a batch of this `name` is already finished."""
+        """Run `step` and commit what it writes, unless a batch of this `name` has finished."""
         if name and name in self.finished_batches:
             return False
-        batch = Batch(self, version=len(self.finished_batches) + 1)
+        batch = Batch(self.spark, self.root, copy.deepcopy(self.parts), self.version + 1)
         step(batch)
+        finished = [*self.finished_batches, name][-_REMEMBERED_BATCHES:]
+        commit = {"version": batch.version, "batches": finished, "tables": batch.parts}
         draft = self.root / f"_drafts/{uuid.uuid4().hex}"
-        draft.write_text(json.dumps(batch.parts, indent=1))
-        draft.publish_as(self.root / f"_commits/{batch.version:010d}-{quote(name, safe='')}")
-        self.parts = batch.parts
-        self.finished_batches.append(name)
+        draft.write_text(json.dumps(commit, indent=1))
+        draft.publish_as(self.root / f"_commits/{batch.version:010d}.json")
+        self.parts, self.version, self.finished_batches = batch.parts, batch.version, finished
         return True
 
 

@@ -7,21 +7,22 @@ import re
 import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logscope.sources.paths import Location, decoded_path
+from logscope.sources.paths import Location, decoded_path, literal_pattern, path_of
 from logscope.sources.tables import empty_table
 from logscope.workspace import materialize
 
+Naming = Callable[[Column], Column]
+
 _RAW_SCHEMA = "uri string, split_start bigint, row_id bigint, line_text string"
 _SPLIT = ["uri", "split_start"]
 _COMPRESSION_SUFFIX = r"\.(gz|bz2|deflate)\z"
-_FAILED_READ = re.compile(r"\[(FAILED_READ_FILE[A-Z_.]*)\] [A-Za-z ]+ file (\S+)\.\s")
+_FAILED_READ = re.compile(r"\[(?P<reason>FAILED_READ_FILE[\w.]*)\] [\w ]+ file (?P<uri>\S+)\.\s")
 _MAX_CHECKED_ARCHIVE_BYTES = 256 << 20
 
 
@@ -32,11 +33,13 @@ class LogScan:
     Attributes:
         raw: One row per line: the file's `uri`, the `split_start` of the piece it was read in, a
             `row_id` that counts up within that piece, and the `line_text`.
+        files: The paths of all files that were read, empty ones included.
         root: The deepest folder that holds all inputs. Logs are named by their path below it.
         unreadable: Why each input that is missing or damaged has been left out, by path.
     """
 
     raw: DataFrame
+    files: list[str]
     root: str
     unreadable: dict[str, str]
 
@@ -53,24 +56,16 @@ def scan_logs(spark: SparkSession, paths: Sequence[str]) -> LogScan:
     unreadable = {path: "not found" for path, found in matches.items() if not found}
     inputs = _outermost([location for found in matches.values() for location in found])
     if not inputs:
-        return LogScan(empty_table(spark, _RAW_SCHEMA), "", unreadable)
+        return LogScan(empty_table(spark, _RAW_SCHEMA), [], "", unreadable)
 
-    patterns = [location.literal_pattern() for location in inputs]
-    damaged: dict[str, str] = {}
-    while True:
-        try:
-            raw = materialize(_read_text(spark, patterns, list(damaged)), "lines")
-            return LogScan(raw, _common_folder(inputs), unreadable | damaged)
-        except (Py4JJavaError, PySparkException) as error:
-            path, reason = _failed_file(spark, error)
-            if path is None or path in damaged:
-                raise
-            if not damaged:
-                damaged.update(_damaged_archives(spark, patterns))
-            damaged.setdefault(path, reason)
+    patterns = [literal_pattern(location) for location in inputs]
+    text = spark.read.text(patterns, recursiveFileLookup=True)
+    raw, damaged = _land(text, patterns)
+    files = [path for path in map(path_of, text.inputFiles()) if path not in damaged]
+    return LogScan(raw, files, _common_folder(inputs), unreadable | damaged)
 
 
-def number_lines(scan: LogScan, name_of: Callable[[Column], Column] | None = None) -> DataFrame:
+def number_lines(scan: LogScan, name_of: Naming | None = None) -> DataFrame:
     """The scanned lines as `file_name`, `line_number` (from 1, without holes) and `line_text`.
 
     No line is sorted: its number is its position in its split plus the sizes of the file's earlier
@@ -81,35 +76,54 @@ def number_lines(scan: LogScan, name_of: Callable[[Column], Column] | None = Non
             one name are read as one log, in the order of their paths. By default every file is a
             log of its own, named by that path without a compression suffix.
     """
-    path = F.substr(decoded_path("uri"), F.lit(len(scan.root) + 1))
     earlier_splits = (
         Window.partitionBy("file_name")
         .orderBy("path", "split_start")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     lines_before = F.zeroifnull(F.sum("lines").over(earlier_splits))
-    shifts = (
+    splits = (
         scan.raw.groupBy(*_SPLIT)
         .agg(F.count("*").alias("lines"), F.min("row_id").alias("first_id"))
-        .withColumn("path", path)
-        .withColumn("file_name", (name_of or _uncompressed_name)(F.col("path")))
-        .select(*_SPLIT, "file_name", (lines_before + 1 - F.col("first_id")).alias("shift"))
+        .withColumn("path", decoded_path("uri"))
+    )
+    shifts = _with_name(splits, scan.root, name_of).select(
+        *_SPLIT, "file_name", (lines_before + 1 - F.col("first_id")).alias("shift")
     )
     return scan.raw.join(materialize(shifts, "splits"), _SPLIT).select(
         "file_name", (F.col("row_id") + F.col("shift")).alias("line_number"), "line_text"
     )
 
 
-def _read_text(spark: SparkSession, patterns: list[str], skipped: list[str]) -> DataFrame:
-    text = spark.read.text(patterns, recursiveFileLookup=True)
-    if skipped:
-        text = text.where(~decoded_path("_metadata.file_path").isin(skipped))
-    return text.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.make_valid_utf8("value").alias("line_text"),
-    )
+def log_names(scan: LogScan, name_of: Naming | None = None) -> DataFrame:
+    """The `file_name` of every log that was read, even if it has no line."""
+    files = scan.raw.sparkSession.createDataFrame([(path,) for path in scan.files], "path string")
+    return _with_name(files, scan.root, name_of).select("file_name").distinct()
+
+
+def _land(text: DataFrame, patterns: list[str]) -> tuple[DataFrame, dict[str, str]]:
+    """Copy the lines to the shared folder. If a file fails, note why and go on without it."""
+    spark, damaged = text.sparkSession, {}
+    while True:
+        raw = text.where(~decoded_path("_metadata.file_path").isin(list(damaged))).select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("row_id"),
+            F.make_valid_utf8("value").alias("line_text"),
+        )
+        try:
+            return materialize(raw, "lines"), damaged
+        except (Py4JJavaError, PySparkException) as error:
+            failure = _FAILED_READ.search(str(error))
+            if failure is None or path_of(failure["uri"]) in damaged:
+                raise
+            damaged = damaged or _damaged_archives(spark, patterns)
+            damaged.setdefault(path_of(failure["uri"]), failure["reason"])
+
+
+def _with_name(files: DataFrame, root: str, name_of: Naming | None) -> DataFrame:
+    below_root = F.substr("path", F.lit(len(root) + 1))
+    return files.withColumn("file_name", (name_of or _uncompressed_name)(below_root))
 
 
 def _uncompressed_name(path: Column) -> Column:
@@ -133,14 +147,6 @@ def _common_folder(inputs: list[Location]) -> str:
     return prefix[: prefix.rfind("/") + 1]
 
 
-def _failed_file(spark: SparkSession, error: Exception) -> tuple[str | None, str]:
-    """The path that a failed job blames, if any, and Spark's name for the failure."""
-    found = _FAILED_READ.search(str(error))
-    if found is None:
-        return None, ""
-    return str(Location(spark, unquote(found[2]))), found[1]
-
-
 def _damaged_archives(spark: SparkSession, patterns: list[str]) -> dict[str, str]:
     """Find all broken gzip files in one parallel pass, instead of one per failed scan."""
 
@@ -161,7 +167,9 @@ def _damaged_archives(spark: SparkSession, patterns: list[str]) -> dict[str, str
         ignoreCorruptFiles=True,
         ignoreMissingFiles=True,
     )
-    found = archives.where(F.col("length") <= _MAX_CHECKED_ARCHIVE_BYTES).select(
-        decoded_path("_metadata.file_path"), damage.asNondeterministic()("content")
+    checked = archives.where(F.col("length") <= _MAX_CHECKED_ARCHIVE_BYTES).select(
+        decoded_path("_metadata.file_path").alias("path"),
+        # Marked like this, the check isn't run once more for the filter on its outcome.
+        damage.asNondeterministic()("content").alias("damage"),
     )
-    return dict(found.dropna().collect())
+    return dict(checked.where("damage IS NOT NULL").collect())

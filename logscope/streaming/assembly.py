@@ -43,7 +43,7 @@ def _merge(arrived: DataFrame, batch: Batch) -> None:
     touched = batch.write(
         _PAGES,
         arrived.groupBy("file_name", page).agg(
-            F.max(F.when(is_header(F.col("line_text")), F.col("line_number"))).alias("last_header"),
+            F.max(F.when(is_header(), F.col("line_number"))).alias("last_header"),
             F.unix_micros(F.min("collected_at")).alias("since_us"),
         ),
     )
@@ -51,7 +51,7 @@ def _merge(arrived: DataFrame, batch: Batch) -> None:
     pages = materialize(_affected_pages(batch, touched), "pages")
     since = F.timestamp_micros(F.lit(pages.agg(F.min("since_us")).first()[0]).cast("bigint"))
     recent = batch.read(_LINES).where(F.col("collected_at") >= since)
-    lines = distinct_lines(recent.select("*", page).join(pages, _PAGE, "semi"))
+    lines = recent.select("*", page).join(pages, _PAGE, "semi")
 
     # On a page that was only read for context, the other entries are unchanged or cut short.
     affected = F.col("touched") | F.array_contains("crossing", F.col("line_number"))

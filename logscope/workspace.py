@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logscope.sources.paths import literal_pattern
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,7 +42,7 @@ def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as a new Parquet table and read it back. An existing path is an error."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_pattern(path))
 
 
 @functools.cache

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from logscope.sources.tables import SCHEMAS
+from logscope.sql_specs import complete
 
 
 def run_sql(tables_dir: Path | str, statement: str) -> pa.Table:
@@ -17,7 +18,13 @@ def run_sql(tables_dir: Path | str, statement: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(tables_dir, f"{name}.parquet")
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
+
+
+def sql_rows(tables_dir: Path | str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the shared SQL steps."""
+    result = run_sql(tables_dir, complete(statement))
+    return list(zip(*(column.to_pylist() for column in result.columns)))
 
 
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
