@@ -16,6 +16,7 @@ from logscope.operators.counting import (
     with_positions,
 )
 from logscope.operators.graphs import page_rank
+from logscope.operators.joins import with_group_totals
 from logscope.operators.timing import working_gaps
 from logscope.sources.tables import CALL_SITE, LINE
 from logscope.workspace import materialize
@@ -90,8 +91,7 @@ def call_site_transitions(entries: DataFrame) -> DataFrame:
         ),
         "transitions",
     )
-    leaving = edges.groupBy(*FROM_SITE).agg(F.sum("transitions").alias("leaving"))
-    return edges.join(leaving, FROM_SITE).select(
+    return with_group_totals(edges, FROM_SITE, leaving=F.sum("transitions")).select(
         *edges.columns, (F.col("transitions") / F.col("leaving")).alias("share")
     )
 

@@ -7,6 +7,7 @@ from logscope.functions.levels import is_error
 from logscope.functions.times import MINUTE_MS, period_start, working_gap
 from logscope.operators.counting import once, sum_where, tally
 from logscope.operators.graphs import connected_components
+from logscope.operators.joins import lookup_join
 from logscope.operators.timing import parse_timestamps, timeline, with_gaps
 from logscope.workspace import materialize
 
@@ -92,4 +93,5 @@ def account_ip_clusters(entries: DataFrame) -> DataFrame:
             F.sum("used").alias("cluster_entries"),
         )
     )
-    return accounts.join(clusters, "component").drop("component").withColumnRenamed("id", "account_id")
+    members = accounts.withColumnRenamed("id", "account_id")
+    return lookup_join(members, clusters, ["component"]).drop("component")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logscope.functions.names import service_of
 from logscope.functions.times import MINUTE_MS, period_start, utc_date
 from logscope.operators.counting import once, percentile, sum_where
+from logscope.operators.joins import lookup_join
 from logscope.operators.ordering import (
     Ordering,
     Running,
@@ -83,7 +84,7 @@ def delivery_lag(
     rising = Ordering(keys, ["lag_ms"], [F.coalesce(period_start(lag, MINUTE_MS), F.lit(2**62))])
     return (
         with_running(histogram, rising, position=Running.sum("frequency"))
-        .join(totals, keys)
+        .transform(lookup_join, totals, keys)
         .withColumn("size", F.col("entries") - F.col("unknown_lags"))
         .groupBy(*totals.columns)
         .agg(

@@ -10,6 +10,7 @@ from logscope.functions.messages import exception_chain, stack_frames
 from logscope.functions.names import non_empty, service_of
 from logscope.functions.times import HOUR_MS, IDLE_MS, parse_millis, period_start
 from logscope.operators.counting import once, overall, sum_where, tally
+from logscope.operators.joins import with_group_totals
 from logscope.operators.ordering import with_nearby
 from logscope.operators.similarity import similar_groups
 from logscope.operators.timing import parse_timestamps, thread_ordering, timeline
@@ -73,12 +74,13 @@ def stack_trace_families(entries: DataFrame, similarity: Fraction = Fraction(4,
     )
     sets = traces.select("id", F.split("signature", " ").alias("items"))
     grouped = materialize(traces.join(similar_groups(sets, similarity), "id"), "families")
-    families = grouped.groupBy("component").agg(
-        F.min("signature").alias("family"),
-        F.count("*").alias("family_traces"),
-        F.sum("entries").alias("family_entries"),
-    )
-    return grouped.join(families, "component").drop("component", "id")
+    return with_group_totals(
+        grouped,
+        ["component"],
+        family=F.min("signature"),
+        family_traces=F.count("*"),
+        family_entries=F.sum("entries"),
+    ).drop("component", "id")
 
 
 def error_spikes(

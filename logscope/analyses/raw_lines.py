@@ -15,6 +15,7 @@ from logscope.functions.levels import LEVELS
 from logscope.functions.names import rotation_rank, unrotated_name
 from logscope.functions.times import parse_millis
 from logscope.operators.counting import sums
+from logscope.operators.joins import with_group_totals
 from logscope.operators.ordering import line_ordering, time_ordering, with_nearby
 from logscope.operators.parsing import assemble_entries, parse_headers, with_nearest_header
 from logscope.operators.timing import parse_timestamps, with_fields, with_gaps
@@ -46,11 +47,10 @@ def parse_quality(collected: DataFrame) -> DataFrame:
         ),
         "words",
     )
-    files = words.groupBy("file_name").agg(F.min("first_header").alias("start"))
     free_text = F.col("free_text")
     preamble = lines_before(free_text, F.col("start"))
     return (
-        words.join(files, "file_name")
+        with_group_totals(words, ["file_name"], start=F.min("first_header"))
         .groupBy("file_name")
         .agg(
             *sums("line_count"),

@@ -7,6 +7,7 @@ from logscope.functions.levels import is_error
 from logscope.functions.messages import headline, mask_variables
 from logscope.functions.names import service_of
 from logscope.operators.counting import gap_histogram, once, percentile
+from logscope.operators.joins import lookup_join
 from logscope.operators.timing import parse_timestamps, working_gaps
 from logscope.sources.tables import CALL_SITE
 from logscope.workspace import materialize
@@ -38,7 +39,7 @@ def with_live_release(rows: DataFrame, periods: DataFrame, time_ms: str) -> Data
     """
     micros = F.col(time_ms) * 1000
     is_live = (micros >= F.col("live_from_us")) & (micros < F.col("live_until_us"))
-    return rows.join(periods, "service").where(is_live)
+    return lookup_join(rows, periods, ["service"]).where(is_live)
 
 
 def release_regressions(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logscope.functions.levels import ALERT_LEVELS, is_error
 from logscope.functions.times import SECOND_MS, working_gap
 from logscope.operators.findings import longest_gaps
+from logscope.operators.joins import lookup_join
 from logscope.operators.ordering import Running, instant_ordering, with_running
 from logscope.operators.ranking import top_k
 from logscope.operators.timing import gap_report, timeline, with_fields, with_gaps
@@ -38,7 +39,7 @@ def stall_context(entries: DataFrame, reach: int = 5) -> DataFrame:
     """
     position = F.struct("time_ms", "line_number")
     stalls = longest_gaps(with_gaps(timeline(entries))).select(*THREAD, position.alias("stall"))
-    stalled_threads = timeline(entries.join(materialize(stalls, "stalls"), THREAD), "stall")
+    stalled_threads = timeline(lookup_join(entries, materialize(stalls, "stalls"), THREAD), "stall")
 
     # One entry more than is shown supplies the gap of the last one.
     side = F.col("side")

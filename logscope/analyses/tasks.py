@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logscope.functions.messages import LOCK_EVENT, TASK_BEGIN, TASK_END, TASK_WAIT, captured
 from logscope.functions.names import service_of
 from logscope.operators.graphs import climb_to_roots, nodes_reaching, strong_components
+from logscope.operators.joins import with_group_totals
 from logscope.operators.ordering import time_ordering
 from logscope.operators.timing import parse_timestamps, timeline, with_gaps
 from logscope.sources.tables import LINE, THREAD
@@ -55,8 +56,8 @@ def task_lineage(entries: DataFrame) -> DataFrame:
     """
     tasks = materialize(_parents(entries), "tasks")
     rooted = climb_to_roots(tasks.withColumn("weight", F.lit(0)))
-    trees = rooted.groupBy("root").agg(F.count("*").alias("tree_tasks"))
-    return tasks.join(rooted.join(trees, "root"), "id", "left").selectExpr(
+    sized = with_group_totals(rooted, ["root"], tree_tasks=F.count("*"))
+    return tasks.join(sized, "id", "left").selectExpr(
         "id AS task_id", "parent AS parent_id", "root AS root_id", "depth", "tree_tasks"
     )
 
@@ -98,12 +99,12 @@ def deadlock_groups(entries: DataFrame) -> DataFrame:
     )
     waits = materialize(waits.distinct(), "waits")
     on_rings = materialize(strong_components(waits), "rings")
-    groups = on_rings.groupBy("component").agg(
-        F.min("id").alias("group_id"), F.count("*").alias("group_size")
+    grouped = with_group_totals(
+        on_rings, ["component"], group_id=F.min("id"), group_size=F.count("*")
     )
     return (
         nodes_reaching(waits, on_rings)
-        .join(on_rings.join(groups, "component"), "id", "left")
+        .join(grouped, "id", "left")
         .select(
             F.col("id").alias("task_id"),
             F.when(F.col("group_id").isNotNull(), "deadlocked")

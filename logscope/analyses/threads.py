@@ -7,6 +7,7 @@ from logscope.functions.levels import is_error
 from logscope.functions.names import pool_of, service_of
 from logscope.functions.times import HOUR_MS, IDLE_MS, period_start
 from logscope.operators.counting import sum_where
+from logscope.operators.joins import lookup_join, with_group_totals
 from logscope.operators.ordering import Running, instant_ordering, with_running
 from logscope.operators.ranking import with_rank
 from logscope.operators.sessions import burst_spans, chain_spans
@@ -83,7 +84,7 @@ def thread_busy_time(entries: DataFrame) -> DataFrame:
         )
     )
     files = threads.groupBy("file_name").agg(F.sum(busy).alias("file_busy_ms"))
-    return ranks.join(files, "file_name").select(
+    return lookup_join(ranks, files, ["file_name"]).select(
         *threads.columns,
         F.try_divide(busy, "file_busy_ms").alias("busy_share"),
         "busy_rank",
@@ -158,10 +159,9 @@ def silent_threads(entries: DataFrame, min_gaps: int = 5, factor: int = 3) -> Da
         ),
         "threads",
     )
-    files = threads.groupBy("file_name").agg(F.max("last_ms").alias("file_last_ms"))
     silent = (
-        threads.where(F.col("gaps") >= min_gaps)
-        .join(files, "file_name")
+        with_group_totals(threads, ["file_name"], file_last_ms=F.max("last_ms"))
+        .where(F.col("gaps") >= min_gaps)
         .withColumn("silent_ms", F.col("file_last_ms") - F.col("last_ms"))
         .where(F.col("silent_ms") > F.greatest(F.lit(IDLE_MS), factor * F.col("longest_gap_ms")))
     )

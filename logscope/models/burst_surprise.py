@@ -7,6 +7,7 @@ from logscope.analyses.call_sites import FROM_SITE, TO_SITE, call_site_steps
 from logscope.functions.times import IDLE_MS
 from logscope.models.holdout import on_latest_days
 from logscope.operators.counting import sum_where
+from logscope.operators.joins import lookup_join
 from logscope.operators.sessions import burst_period, chain_spans
 from logscope.sources.tables import THREAD
 from logscope.workspace import materialize
@@ -45,8 +46,8 @@ def unusual_bursts(entries: DataFrame, test_days: int = 7) -> DataFrame:
     known_sites = seen.select(*FROM_SITE).union(seen.select(*TO_SITE)).distinct().count()
     surprise = F.ln((F.zeroifnull("leaving") + known_sites + 1) / (F.zeroifnull("seen") + 1))
     return (
-        scored.join(seen, pair, "left")
-        .join(leaving, FROM_SITE, "left")
+        lookup_join(scored, seen, pair, "left")
+        .transform(lookup_join, leaving, FROM_SITE, "left")
         .groupBy(*THREAD, F.timestamp_millis("session_start_ms").alias("started_at"))
         .agg(
             F.sum("steps").alias("step_count"),

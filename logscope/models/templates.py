@@ -1,9 +1,9 @@
 """Learn message templates, with words as well as numbers for variables, from the logs alone.
 
-Words that hold a digit are variables from the start. For the others, the evidence is the call
-site: one logging statement repeats its constant words in all of its different messages, and each
-value of a variable in only a few. A template learned at one site then serves every message that
-fits it, also at sites too quiet to reveal their variables.
+Words that hold a digit are variables from the start; masking them turns a headline into a *shape*.
+For other words, the evidence is the call site: a logging statement repeats its constant words in
+all of its shapes, and each value of a variable in only a few. A template learned at some sites then
+serves every message that fits it, also at sites too quiet to reveal their variables.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logscope.functions.messages import WILDCARD, headline, mask_variables
 from logscope.operators.counting import once
+from logscope.operators.joins import lookup_join, with_group_totals
 from logscope.operators.ranking import top_k
 from logscope.sources.tables import CALL_SITE, LINE
 from logscope.workspace import materialize
@@ -19,38 +20,52 @@ _SEPARATOR = r"[,:;]?[ \t]+|[=/]"
 
 
 def learn_templates(entries: DataFrame, min_variants: int = 3) -> DataFrame:
-    """For every distinct `shape` (a headline with its numbers masked), its `template` and the
-    `variable_positions` among its words, counted from 1.
+    """Every distinct `shape` with its `template` and `variable_positions`, counting words from 1.
 
-    A word becomes a variable where one call site shows at least `min_variants` shapes of a template.
+    A word becomes a variable where one call site shows `min_variants` shapes of a template, or
+    several sites together show as many alternatives.
     """
     sightings = entries.select(*CALL_SITE, mask_variables(headline()).alias("shape")).distinct()
     sightings = materialize(sightings.withColumn("id", F.monotonically_increasing_id()), "shapes")
-    learned = materialize(_propose_templates(_with_words(sightings), min_variants), "templates")
-
     shapes = _with_words(sightings.select("shape").distinct())
-    # Templates are looked up by their text, once per pattern of variables that the layout has.
-    fitting = (
-        shapes.join(learned.select("layout", "variable_positions").distinct(), "layout")
-        .withColumn("template", _template())
-        .join(learned.groupBy("template").agg(F.sum("variants").alias("variants")), "template")
-    )
+
     numbers = F.transform("words", lambda word, index: F.when(word.contains(WILDCARD), index + 1))
-    literal = shapes.withColumns({"variable_positions": F.array_compact(numbers), "variants": F.lit(0)})
-    choices = fitting.unionByName(literal.withColumn("template", _template())).select(
-        "shape", "template", "variable_positions", "variants"
+    literal = shapes.withColumn("variable_positions", F.array_compact(numbers)).select(
+        "layout", "variable_positions", _template(), F.lit(0).alias("support")
+    )
+    known = materialize(
+        _propose_templates(_with_words(sightings), min_variants)
+        .unionByName(literal)
+        .groupBy("layout", "variable_positions", "template")
+        .agg(F.max("support").alias("support")),
+        "templates",
     )
-    return top_k(choices, ["shape"], [-F.col("variants"), "template", -F.size("variable_positions")]).drop("variants")
+
+    # A shape looks templates up by their text, once per pattern of variables in its layout.
+    patterns = known.select("layout", "variable_positions").distinct()
+    variables, words = F.size("variable_positions"), F.size("words")
+    variable_words = variables - F.size(F.array_compact(numbers))
+    fitting = (
+        lookup_join(shapes, patterns, ["layout"])
+        .where(F.size(F.array_except(F.array_compact(numbers), "variable_positions")) == 0)
+        .where(variable_words <= words - variables)
+        .select("shape", "layout", "variable_positions", _template())
+        .transform(lookup_join, known, ["layout", "variable_positions", "template"])
+    )
+    best = top_k(fitting, ["shape"], [-F.col("support"), -variables, "template"])
+    return best.select("shape", "template", "variable_positions")
 
 
 def assign_templates(entries: DataFrame, templates: DataFrame) -> DataFrame:
-    """Every entry with its template and its `parameters`, which fill the template's wildcards to
-    give the headline back. `templates` must have been learned from these entries."""
+    """Give every entry its template, out of `templates` that were learned from these entries.
+
+    Its `parameters`, put in place of the wildcards, give its headline back.
+    """
     parameters = F.transform("variable_positions", lambda at: F.element_at("words", at))
     return (
         once(entries, headline().alias("headline"))
         .withColumn("shape", mask_variables("headline"))
-        .join(materialize(templates, "assignments"), "shape")
+        .transform(lookup_join, materialize(templates, "assignments"), ["shape"])
         .withColumn("words", F.split("headline", _SEPARATOR))
         .select(
             *LINE,
@@ -73,19 +88,23 @@ def _with_words(shapes: DataFrame) -> DataFrame:
 
 
 def _propose_templates(sightings: DataFrame, min_variants: int) -> DataFrame:
-    """The templates that some call site supports, with the number of its shapes that they cover."""
+    """Templates with variable words. Their `support` counts the alternatives that sites show."""
     words = sightings.select(
         "id",
         F.xxhash64(*CALL_SITE, "layout").alias("statement"),
         F.posexplode("words").alias("index", "word"),
     )
-    slot = ["statement", "index", "word"]
     is_number, varies = F.col("word").contains(WILDCARD), F.col("varies")
-    steadiest = F.max(F.when(~is_number, F.col("count"))).over(Window.partitionBy("id"))
+    same_shape, shapes = Window.partitionBy("id"), F.when(~is_number, F.col("shapes"))
+    # How many values a word's place seems to take. Where no place of a shape takes `min_variants`,
+    # the one that takes the most is still put forward, for other sites to confirm.
+    steadiest = F.max(shapes).over(same_shape)
+    values, most_values = steadiest / shapes, steadiest / F.min(shapes).over(same_shape)
+    enough = F.greatest(F.least(most_values, F.lit(min_variants)), F.lit(2))
     position = F.when(is_number | varies, F.col("index") + 1)
     patterns = (
-        words.join(words.groupBy(*slot).count(), slot)
-        .withColumn("varies", ~is_number & (F.col("count") * min_variants <= steadiest))
+        with_group_totals(words, ["statement", "index", "word"], shapes=F.count("*"))
+        .withColumn("varies", ~is_number & (values >= enough))
         .groupBy("id")
         .agg(
             F.sort_array(F.collect_list(position)).alias("variable_positions"),
@@ -96,9 +115,9 @@ def _propose_templates(sightings: DataFrame, min_variants: int) -> DataFrame:
     )
     return (
         sightings.join(patterns, "id")
-        .groupBy(*CALL_SITE, "layout", "variable_positions", _template().alias("template"))
-        .agg(F.count("*").alias("variants"))
-        .where(F.col("variants") >= min_variants)
+        .groupBy("layout", "variable_positions", _template())
+        .agg((F.count("*") - F.count_distinct(*CALL_SITE)).alias("support"))
+        .where(F.col("support") >= min_variants - 1)
     )
 
 
@@ -107,8 +126,7 @@ def _template() -> Column:
 
     def piece(word: Column, index: Column) -> Column:
         is_variable = F.array_contains("variable_positions", index + 1)
-        return F.concat_ws(
-            "", F.when(is_variable, WILDCARD).otherwise(word), F.get("separators", index)
-        )
+        separator = F.get("separators", index)
+        return F.concat_ws("", F.when(is_variable, WILDCARD).otherwise(word), separator)
 
-    return F.array_join(F.transform("words", piece), "")
+    return F.array_join(F.transform("words", piece), "").alias("template")

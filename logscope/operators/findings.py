@@ -11,7 +11,7 @@ from logscope.functions.headers import is_malformed
 from logscope.functions.names import report_name_of
 from logscope.functions.sentences import finding_sentences
 from logscope.operators.counting import sums, tally
-from logscope.operators.ordering import line_ordering
+from logscope.operators.joins import lookup_join
 from logscope.operators.parsing import assemble_entries
 from logscope.operators.ranking import top_k
 from logscope.operators.timing import parse_timestamps, thread_ordering, timeline, with_gaps
@@ -83,15 +83,12 @@ def message_counts(entries: DataFrame) -> DataFrame:
 
 def most_frequent_message(entries: DataFrame, k: int = 1) -> DataFrame:
     """Each file's `k` commonest messages, with their entries and files across all logs."""
-    counts = message_counts(entries).drop("first_line").where(F.col("message").isNotNull())
+    counts = message_counts(entries).drop("first_line")
     everywhere = counts.groupBy("message").agg(
         F.sum("message_count").alias("overall_count"), F.count("*").alias("overall_files")
     )
-    return (
-        top_k(counts, ["file_name"], [-F.col("message_count"), "message"], k)
-        .join(everywhere, "message")
-        .select(*counts.columns, "overall_count", "overall_files")
-    )
+    leaders = top_k(counts, ["file_name"], [-F.col("message_count"), "message"], k)
+    return lookup_join(leaders, everywhere, ["message"])
 
 
 def longest_gaps(gaps: DataFrame, k: int = 1) -> DataFrame:

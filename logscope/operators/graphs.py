@@ -12,6 +12,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logscope.operators.joins import having_keys
 from logscope.workspace import materialize
 
 _STEPS_PER_PASS = 8
@@ -111,7 +112,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     members = functools.reduce(DataFrame.unionByName, settled)
     rings = members.where("id <> component").select("component")
     loops = edges.where("source = target").select(F.col("source").alias("component"))
-    return members.join(rings.unionByName(loops).distinct(), "component", "semi")
+    return having_keys(members, rings.unionByName(loops))
 
 
 def nodes_reaching(edges: DataFrame, goals: DataFrame) -> DataFrame:
@@ -234,9 +235,8 @@ def _with_ends(edges: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
 
 def _trimmed(edges: DataFrame) -> DataFrame:
     """Drop the edges that nothing leads to or that lead nowhere, as no ring can use them."""
-    entered = edges.select(F.col("target").alias("source")).distinct()
-    left = edges.select(F.col("source").alias("target")).distinct()
-    return materialize(edges.join(entered, "source", "semi").join(left, "target", "semi"), "edges")
+    entered = having_keys(edges, _reversed(edges).select("source"))
+    return materialize(having_keys(entered, _reversed(edges).select("target")), "edges")
 
 
 def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:

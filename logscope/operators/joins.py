@@ -1,14 +1,39 @@
-"""As-of joins: give every row the state of another table at the row's own position."""
+"""Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions.times import period_start
 from logscope.operators.ordering import Ordering, Running, as_column, with_running
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join that Spark can always split at the hot keys of `rows`. Null keys match.
+
+    Spark broadcasts `lookup` if it turns out small, and otherwise spreads an overfull partition
+    over several tasks. But it gives up the latter when the join shares its partitioning with an
+    aggregate before or after it. A null-safe comparison has a partitioning of its own.
+    """
+    renamed = {name: f"_lookup_{name}" for name in on}
+    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` that agree with some row of `keys` in all of its columns."""
+    return lookup_join(rows, keys.distinct(), keys.columns, "semi")
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregates over each row's whole group, which a window would gather in one task."""
+    groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return lookup_join(rows, groups, keys)
+
+
 def asof_join(
     rows: DataFrame,
     events: DataFrame,

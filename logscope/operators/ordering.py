@@ -6,7 +6,6 @@ such as a block of line numbers or a minute. Windows run inside the slices, and
 per slice is ever ordered across a whole group.
 """
 
-import functools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -46,7 +45,7 @@ class Ordering:
 
     @property
     def slice_columns(self) -> list[str]:
-        """The names of the columns that `cut` adds."""
+        """The names of the columns that `label` adds."""
         return [f"_slice_{index}" for index in range(len(self.slices))]
 
     @property
@@ -54,10 +53,18 @@ class Ordering:
         """The columns that name one slice of one group; numbers go first as they sort faster."""
         return [*self.slice_columns, *self.keys]
 
-    def cut(self, rows: DataFrame) -> DataFrame:
-        """Label every row with its slice."""
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add the `slice_columns` to every row."""
         return rows.withColumns(dict(zip(self.slice_columns, map(as_column, self.slices))))
 
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Label the rows and spread the slices over the tasks.
+
+        A window would ask for the same shuffle, except of rows that are already partitioned by
+        their keys, which it would leave with whole groups in single tasks.
+        """
+        return self.label(rows).repartition(*self.slice_key)
+
     def within_slice(self) -> WindowSpec:
         """A window over one slice, for rows that have been `cut`."""
         return Window.partitionBy(*self.slice_key).orderBy(*map(F.asc_nulls_last, self.by))
@@ -176,7 +183,7 @@ def with_running(
     Every slice is given one extra row with the totals of the slices before it, and runs its own
     window from there.
     """
-    sliced = ordering.cut(rows).withColumns({n: as_column(t.value) for n, t in totals.items()})
+    sliced = ordering.label(rows).withColumns({n: as_column(t.value) for n, t in totals.items()})
     extended, running = sliced.withColumn("_is_row", F.lit(True)), []
     for per in sorted({total.per for total in totals.values()}):
         divided = Ordering([*ordering.keys, *per], ["_is_row", *ordering.by], ordering.slices)
@@ -185,8 +192,10 @@ def with_running(
         extended = extended.unionByName(carried, allowMissingColumns=True)
         so_far = divided.within_slice().rowsBetween(_FIRST_ROW, 0 if include_own else -1)
         running.append({name: total(name).over(so_far) for name, total in aggregates.items()})
-    with_totals = functools.reduce(lambda table, new: table.withColumns(new), running, extended)
-    return with_totals.where("_is_row").drop("_is_row", *ordering.slice_columns)
+    extended = extended.repartition(*ordering.slice_key)
+    for columns in running:
+        extended = extended.withColumns(columns)
+    return extended.where("_is_row").drop("_is_row", *ordering.slice_columns)
 
 
 def as_column(column: Column | str) -> Column:

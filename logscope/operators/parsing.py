@@ -22,6 +22,7 @@ from logscope.functions.headers import (
 from logscope.functions.messages import strip_quotes
 from logscope.functions.names import rotation_rank, unrotated_name
 from logscope.operators.counting import once
+from logscope.operators.joins import lookup_join
 from logscope.operators.ordering import Ordering, Running, line_block, line_ordering, with_running
 from logscope.sources.tables import LINE
 from logscope.workspace import materialize
@@ -39,7 +40,7 @@ def split_lines(files: DataFrame, *keys: str) -> DataFrame:
     ending is a line unless it is empty.
     """
     text, pieces = F.col("file_text"), F.col("pieces")
-    text = F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    text = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
     for ending in ("\r\n", "\r"):
         text = F.replace(text, F.lit(ending), F.lit("\n"))
     line_count = F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int")
@@ -112,7 +113,7 @@ def first_headers(lines: DataFrame) -> DataFrame:
 def drop_preamble(lines: DataFrame) -> DataFrame:
     """Keep the lines from each file's first header on; a file without a header keeps none."""
     return (
-        lines.join(first_headers(lines), "file_name")
+        lookup_join(lines, first_headers(lines), ["file_name"])
         .where(F.col("line_number") >= F.col("first_header"))
         .select(*lines.columns)
     )
@@ -123,8 +124,7 @@ def stray_lines(lines: DataFrame) -> DataFrame:
     in_entry = is_free_text() & (F.col("line_number") > F.col("first_header"))
     kind = F.when(is_free_text(), "preamble").otherwise("malformed")
     return (
-        lines.where(~is_header())
-        .join(first_headers(lines), "file_name", "left")
+        lookup_join(lines.where(~is_header()), first_headers(lines), ["file_name"], "left")
         .where(~F.coalesce(in_entry, F.lit(False)))
         .select(*lines.columns, kind.alias("kind"))
     )

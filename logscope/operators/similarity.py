@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.operators.graphs import connected_components
+from logscope.operators.joins import lookup_join, with_group_totals
 from logscope.operators.ranking import top_k
 from logscope.workspace import materialize
 
@@ -45,16 +46,15 @@ def similar_groups(sets: DataFrame, threshold: Fraction, small_bucket: int = _SM
 def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per set and leading `item`, with its `position` from 0 and the size of its `bucket`."""
     elements = sets.select("id", F.size("items").alias("size"), F.explode("items").alias("item"))
-    frequencies = elements.groupBy("item").count()
     rarest_first = Window.partitionBy("id").orderBy("count", "item")
     leading = (
-        elements.join(frequencies, "item")
+        with_group_totals(elements, ["item"], count=F.count("*"))
         .withColumn("position", F.row_number().over(rarest_first) - 1)
         .where(_at_least(F.col("size") - F.col("position"), F.col("size"), threshold))
         .where("count > 1")
     )
     leading = materialize(leading.drop("count"), "leading")
-    return leading.join(leading.groupBy("item").agg(F.count("*").alias("bucket")), "item")
+    return with_group_totals(leading, ["item"], bucket=F.count("*"))
 
 
 def _meet(left: DataFrame, right: DataFrame, on: list[str], threshold: Fraction) -> DataFrame:
@@ -65,8 +65,7 @@ def _meet(left: DataFrame, right: DataFrame, on: list[str], threshold: Fraction)
     ]
     most_shared = F.expr("least(a.size - a.position, b.size - b.position)")
     return (
-        sides[0]
-        .join(sides[1], on)
+        lookup_join(*sides, on)
         .where(_at_least(most_shared, F.expr("a.size + b.size") - most_shared, threshold))
         .where("a.component <> b.component" if "component" in left.columns else "a.id <> b.id")
         .selectExpr("a.id AS source", "b.id AS target")
@@ -78,7 +77,7 @@ def _pairs_still_apart(crowded: DataFrame, threshold: Fraction) -> DataFrame:
     sizes = crowded.groupBy("item", "component").count()
     largest = top_k(sizes, ["item"], [-F.col("count"), "component"])
     last_tile = F.floor(F.col("bucket") / _TILE)
-    outsiders = crowded.join(largest, ["item", "component"], "anti").withColumn(
+    outsiders = lookup_join(crowded, largest, ["item", "component"], "anti").withColumn(
         "tile", F.explode(F.sequence(F.lit(0), last_tile))
     )
     members = crowded.withColumn("tile", F.pmod(F.xxhash64("id"), last_tile + 1))

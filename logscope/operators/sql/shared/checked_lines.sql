@@ -2,7 +2,7 @@
 WITH split AS (
     SELECT *, string_split(line_text, ' ') AS piece, array_to_string(piece[7:], ' ') AS tail
     FROM lines
-), judged AS (
+), checked AS (
     SELECT *,
         CASE
             WHEN NOT starts_with(line_text, '[') THEN NULL
@@ -24,4 +24,4 @@ SELECT *,
         WHEN header_place IS NULL THEN 'preamble'
         ELSE 'continuation'
     END AS kind
-FROM judged
+FROM checked

@@ -9,8 +9,10 @@ timestamp can't be read have no time and no gap, and they affect no other entry.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logscope.functions.bitmaps import line_word
 from logscope.functions.times import IDLE_MS, MINUTE_MS, parse_millis
 from logscope.operators.counting import once
+from logscope.operators.joins import having_keys, lookup_join
 from logscope.operators.ordering import Ordering, time_ordering, with_next
 from logscope.sources.tables import LINE, THREAD
 from logscope.workspace import materialize
@@ -100,20 +102,18 @@ def preview(entries: DataFrame, n: int = 20) -> DataFrame:
 
     Only the threads on show are put in order, and only the messages on show are shuffled.
     """
-    shown = once(entries, "thread").orderBy(*LINE).limit(n)
-    their_threads = entries.join(shown.select(*THREAD), THREAD, "semi")
-    times = with_next_timestamp(timeline(their_threads)).join(shown.select(*LINE), LINE, "semi")
-    return (
-        with_fields(times, entries, "log_level", "message")
-        .select(*LINE, "thread", "log_level", "message", *_as_timestamps())
-        .orderBy(*LINE)
-        .limit(n)
-    )
+    first_words = entries.select("file_name", line_word()).distinct().orderBy("file_name", "word")
+    nearby = having_keys(entries.select("*", line_word()), first_words.limit(n))
+    shown = once(nearby, "thread", "log_level", "message").orderBy(*LINE).limit(n)
+    shown = materialize(shown, "preview")
+    times = with_next_timestamp(timeline(having_keys(entries, shown.select(*THREAD))))
+    return shown.join(times.select(*LINE, *_as_timestamps()), LINE).orderBy(*LINE).limit(n)
 
 
 def with_fields(picked: DataFrame, entries: DataFrame, *fields: str) -> DataFrame:
     """Look up `fields` for a few picked entries, so that wide text needn't travel with all."""
-    return materialize(picked, "picked").join(entries.select(*LINE, *fields), LINE).distinct()
+    texts = entries.select(*LINE, *fields)
+    return lookup_join(texts, materialize(picked, "picked"), LINE).distinct()
 
 
 def _as_timestamps() -> list[Column]:

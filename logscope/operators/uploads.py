@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.operators.findings import line_totals, with_findings
+from logscope.operators.joins import having_keys, lookup_join
 from logscope.operators.parsing import assemble_entries, split_lines
 from logscope.workspace import materialize
 
@@ -97,17 +98,17 @@ def redundant_uploads(uploads: DataFrame, block_bytes: int = _BLOCK_BYTES) -> Da
     lengths = endings.groupBy("stem").agg(F.collect_set("length").alias("lengths"))
     longest = (
         texts.select("upload_id", "size", F.inline(F.arrays_zip("stem", "block")))
-        .join(endings.select("stem").distinct(), "stem", "semi")
+        .transform(having_keys, endings.select("stem"))
         .groupBy("stem", "block")
         .agg(F.min(F.struct(-F.col("size"), "upload_id", "size")).alias("kept"))
-        .join(lengths, "stem")
+        .transform(lookup_join, lengths, ["stem"])
         .withColumn("length", F.explode("lengths"))
         .where(F.col("length") <= F.length("block"))
         .groupBy("stem", _digest(F.substring("block", 1, "length")).alias("ending"))
         .agg(F.min("kept").alias("kept"))
     )
     extra_bytes = F.col("kept.size") - F.col("size")
-    return endings.join(longest, ["stem", "ending"]).select(
+    return lookup_join(endings, longest, ["stem", "ending"]).select(
         "upload_id",
         F.col("kept.upload_id").alias("kept_upload_id"),
         F.when(F.col("kept.upload_id") == F.col("upload_id"), "kept")

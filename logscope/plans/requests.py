@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logscope.functions.names import report_name_of
 from logscope.functions.sentences import finding_sentences
-from logscope.operators.asof import asof_join
+from logscope.operators.joins import asof_join, having_keys, lookup_join
 from logscope.operators.ordering import Running
 from logscope.operators.uploads import accepted_uploads, summarize_uploads, upload_version
 from logscope.sources.tables import SCHEMAS
@@ -37,7 +37,7 @@ def answer_process_requests(requests: DataFrame, uploads: DataFrame) -> DataFram
         upload=Running.max(upload_version()),
     )
     reached = materialize(reached.select("request_id", "file_name", "upload.upload_id"), "requests")
-    wanted = uploads.join(reached.select("upload_id").distinct(), "upload_id", "semi")
+    wanted = having_keys(uploads, reached.select("upload_id"))
     summaries = summarize_uploads(wanted.select("upload_id", "file_text"))
 
     succeeded = F.col("upload_id").isNotNull()
@@ -45,7 +45,7 @@ def answer_process_requests(requests: DataFrame, uploads: DataFrame) -> DataFram
         F.concat(F.lit("nothing had been uploaded as '"), "file_name", F.lit("'")),
         F.lit("no file name was given"),
     )
-    return reached.join(summaries, "upload_id", "left").select(
+    return lookup_join(reached, summaries, ["upload_id"], "left").select(
         *reached.columns,
         succeeded.alias("succeeded"),
         F.zeroifnull("line_count").alias("line_count"),

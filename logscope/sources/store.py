@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logscope.operators.joins import having_keys
 from logscope.sources.paths import Location, literal_pattern
 from logscope.sources.tables import empty_table
 
@@ -64,24 +65,26 @@ class Snapshot:
         self.parts = parts
         self.version = version
 
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """The table's current rows.
+    def read(
+        self, table: Table, matching: DataFrame | None = None, where: Column | bool = True
+    ) -> DataFrame:
+        """The table's current rows. Both filters apply before superseded rows are weeded out.
 
-        `matching` keeps only the rows that agree with one of its rows. Its columns must be ones
-        that never change under a key.
+        Args:
+            matching: Keep the rows that agree with one of these, in columns that never change
+                under a key.
+            where: A condition that stays true for a key once it has been. It reaches the Parquet
+                scan, which then skips old files.
         """
-        rows = self.changes(table)
+        rows = self.changes(table).where(F.lit(where))
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "semi")
+            rows = having_keys(rows, matching)
         if len(self.folders(table)) > 1:
             rows = _latest(rows, table)
         return rows.where("NOT _deleted").select(*table.columns)
 
     def changes(self, table: Table) -> DataFrame:
-        """The rows as written, superseded ones included, with `_version` and `_deleted`.
-
-        Here a filter on any column reaches the Parquet scan and skips old files.
-        """
+        """The rows as written, superseded ones included, with `_version` and `_deleted`."""
         return self._scan(table, self.folders(table))
 
     def folders(self, table: Table) -> list[str]:

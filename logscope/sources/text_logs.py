@@ -25,6 +25,9 @@ _COMPRESSION_SUFFIX = r"\.(gz|bz2|deflate)\z"
 _FAILED_READ = re.compile(r"\[(?P<reason>FAILED_READ_FILE[\w.]*)\] [\w ]+ file (?P<uri>\S+)\.\s")
 _MAX_CHECKED_ARCHIVE_BYTES = 256 << 20
 
+# Enough for over 100 TB of text at Spark's default split size.
+_MAX_BROADCAST_SPLITS = 1_000_000
+
 
 @dataclass(frozen=True)
 class LogScan:
@@ -90,9 +93,13 @@ def number_lines(scan: LogScan, name_of: Naming | None = None) -> DataFrame:
     shifts = _with_name(splits, scan.root, name_of).select(
         *_SPLIT, "file_name", (lines_before + 1 - F.col("first_id")).alias("shift")
     )
-    return scan.raw.join(materialize(shifts, "splits"), _SPLIT).select(
+    shifts = materialize(shifts, "splits")
+    few_splits = shifts.count() <= _MAX_BROADCAST_SPLITS
+    lines = scan.raw.join(F.broadcast(shifts) if few_splits else shifts, _SPLIT).select(
         "file_name", (F.col("row_id") + F.col("shift")).alias("line_number"), "line_text"
     )
+    # If the text has to be shuffled after all, that happens once and not for every use of it.
+    return lines if few_splits else materialize(lines, "lines")
 
 
 def log_names(scan: LogScan, name_of: Naming | None = None) -> DataFrame:

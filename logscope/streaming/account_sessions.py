@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logscope.functions.levels import is_error
 from logscope.functions.times import MINUTE_MS, period_start
+from logscope.operators.counting import overall
 from logscope.operators.sessions import chain_spans
 from logscope.operators.timing import parse_true_times
 from logscope.sources.store import Batch, Table
@@ -65,25 +66,20 @@ def start_account_sessions(
 
 
 def _merge(max_pause_ms: int, updated: DataFrame, batch: Batch) -> None:
-    updated = batch.write(_ACTIVITY, updated)
+    updated = batch.write(_ACTIVITY, updated.sortWithinPartitions("period"))
     reach = updated.groupBy("account_id").agg(
         F.timestamp_millis(F.min("first_ms") - max_pause_ms).alias("earliest"),
         F.timestamp_millis(F.max("last_ms") + max_pause_ms).alias("latest"),
     )
-    outdated = materialize(
-        batch.read(SESSIONS, matching=updated.select("account_id"))
-        .join(reach, "account_id")
-        .where("ended_at >= earliest AND started_at <= latest"),
-        "sessions",
-    )
-    periods = F.sequence(
-        period_start(F.unix_millis("started_at"), max_pause_ms),
-        F.unix_millis("ended_at"),
-        F.lit(max_pause_ms),
-    )
+    recent = batch.read(SESSIONS, where=F.col("ended_at") >= overall(reach, F.min("earliest")))
+    in_reach = recent.join(reach, "account_id").where("ended_at >= earliest AND started_at <= latest")
+    outdated = materialize(in_reach.select(*SESSIONS.columns), "sessions")
+
+    first_period = period_start(F.unix_millis("started_at"), max_pause_ms)
+    periods = F.sequence(first_period, F.unix_millis("ended_at"), F.lit(max_pause_ms))
     affected = updated.select(*_SPAN).union(outdated.select("account_id", F.explode(periods)))
-    activity = materialize(batch.read(_ACTIVITY, matching=affected), "activity")
-    batch.rewrite(SESSIONS, outdated.select(*SESSIONS.key), _sessions(activity, max_pause_ms))
+    activity = batch.read(_ACTIVITY, affected, F.col("period") >= overall(affected, F.min("period")))
+    batch.rewrite(SESSIONS, outdated, _sessions(materialize(activity, "activity"), max_pause_ms))
 
 
 def _sessions(activity: DataFrame, max_pause_ms: int) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logscope.functions.headers import HEADER_FIELDS, is_header
 from logscope.functions.times import period_start
+from logscope.operators.joins import having_keys
 from logscope.operators.ordering import Ordering, Running, with_running
 from logscope.operators.parsing import assemble_entries, distinct_lines, rejected_lines
 from logscope.sources.store import Batch, Table
@@ -61,8 +62,7 @@ def _merge(arrived: DataFrame, batch: Batch) -> None:
 def _affected_pages(batch: Batch, touched: DataFrame) -> DataFrame:
     """The touched pages, and all pages of the entries `crossing` their borders."""
     pages = (
-        batch.changes(_PAGES)
-        .join(touched.select("file_name").distinct(), "file_name", "semi")
+        having_keys(batch.changes(_PAGES), touched.select("file_name"))
         .groupBy(*_PAGE)
         .agg(
             F.max("last_header").alias("last_header"),

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logscope.analyses.tasks import task_events
 from logscope.functions.times import MINUTE_MS, SECOND_MS
-from logscope.operators.asof import asof_join
+from logscope.operators.joins import asof_join
 from logscope.operators.ordering import Running
 from logscope.sources.store import Batch, Table
 from logscope.sources.tables import LINE
@@ -34,7 +34,7 @@ def start_task_timeouts(
 
 
 def _merge(limit_ms: int, arrived: DataFrame, batch: Batch) -> None:
-    """Judge the new begins, and the standing alerts of the tasks that have a new end.
+    """Check the new begins, and the standing alerts of the tasks that have a new end.
 
     An end can only ever improve a verdict, so nothing older than the batch's first event is read.
     """
@@ -52,7 +52,7 @@ def _merge(limit_ms: int, arrived: DataFrame, batch: Batch) -> None:
     )
     # With time running backwards, the ends at or before a begin are those that follow it.
     ends = batch.read(_EVENTS).where(is_end & (time >= F.lit(first_ms))).withColumn("at", -time)
-    judged = asof_join(
+    checked = asof_join(
         materialize(begins, "begins").withColumn("at", -F.unix_millis("began_at")),
         ends,
         ["task_id"],
@@ -63,4 +63,4 @@ def _merge(limit_ms: int, arrived: DataFrame, batch: Batch) -> None:
 
     duration = F.unix_millis("ended_at") - F.unix_millis("began_at")
     in_time = F.coalesce(duration <= limit_ms, F.lit(False))
-    batch.write(TASK_TIMEOUTS, judged.where(~in_time | F.col("standing")), deleted=in_time)
+    batch.write(TASK_TIMEOUTS, checked.where(~in_time | F.col("standing")), deleted=in_time)

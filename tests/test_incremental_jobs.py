@@ -14,7 +14,7 @@ WEEK_MS = 7 * 24 * 3_600_000
 
 
 def test_the_store_keeps_the_newest_upload_in_any_order(spark, tmp_path):
-    newer = [(1, "a.log", at(9), "﻿new\r\n"), (2, "../a.log", at(9), "x")]
+    newer = [(1, "a.log", at(9), "\ufeffnew\r\n"), (2, "../a.log", at(9), "x")]
     older = [(3, "a.log", at(0), "old"), (4, "a.log", at(99), None)]
     for name, batches in {"one": [newer, older, newer], "two": [older, newer]}.items():
         folder = str(tmp_path / name)

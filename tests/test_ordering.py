@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from logscope.operators.asof import asof_join
+from logscope.operators.joins import asof_join
 from logscope.operators.ordering import Running, time_ordering, with_nearby, with_running
 from logscope.operators.ranking import top_k, with_rank
 from tests.builders import rows, table

@@ -88,7 +88,7 @@ def test_preamble_and_malformed_lines_are_strays(spark):
 
 
 PIECE = st.sampled_from(["[t]", "[t]", "[t]", "[t]", "ab", "a", "📦", ""])
-TAIL = st.lists(st.sampled_from(["INFO ", "📦", ":", " - ", " ", "-", " "]), max_size=8)
+TAIL = st.lists(st.sampled_from(["INFO ", "📦", ":", " - ", " ", "-", "\u2028"]), max_size=8)
 BRACKETED = st.builds(
     lambda pieces, tail: "[" + " ".join([*pieces, "".join(tail)]),
     st.lists(PIECE, min_size=5, max_size=7),

@@ -54,7 +54,7 @@ def test_files_with_one_name_are_numbered_as_one_log(spark, tmp_path):
 
 def test_bytes_that_are_not_utf8_are_replaced(spark, tmp_path):
     (tmp_path / "app.log").write_bytes(b"caf\xe9!\n")
-    assert rows(read(spark, tmp_path), "line_text") == [("caf�!",)]
+    assert rows(read(spark, tmp_path), "line_text") == [("caf\ufffd!",)]
 
 
 def test_unreadable_files_are_reported_and_left_out_whole(spark, tmp_path):
