@@ -53,11 +53,12 @@ def gap_outliers(entries: DataFrame, min_gaps: int = 20, min_score: float = 10)
     """
     gaps = working_gaps(entries, *CALL_SITE).select(*LINE, *CALL_SITE, "time_diff_ms")
     gaps = materialize(gaps, "gaps")
+    same_site = Window.partitionBy(*CALL_SITE)
     above_median = F.col("time_diff_ms") - F.col("median_ms")
     deviations = (
         gap_histogram(gaps, CALL_SITE)
         .where(F.col("size") >= min_gaps)
-        .withColumn("median_ms", percentile("time_diff_ms", 50).over(Window.partitionBy(*CALL_SITE)))
+        .withColumn("median_ms", percentile("time_diff_ms", 50).over(same_site))
         .withColumn("deviation", F.abs(above_median))
     )
     usual = (

@@ -77,8 +77,10 @@ def account_ip_clusters(entries: DataFrame) -> DataFrame:
     known = entries.where((F.col("account_id") != "") & (F.col("ip") != ""))
     uses = tally(known, "account_id", "ip").groupBy("account_id", "ip")
     uses = materialize(uses.agg(F.sum("entries").alias("entries")), "uses")
-    addresses = uses.groupBy("ip").agg(F.min("account_id").alias("id"), F.sum("entries").alias("used"))
-    addresses = materialize(addresses, "addresses")
+    addresses = materialize(
+        uses.groupBy("ip").agg(F.min("account_id").alias("id"), F.sum("entries").alias("used")),
+        "addresses",
+    )
     links = uses.join(addresses, "ip").selectExpr("account_id AS source", "id AS target")
     accounts = materialize(connected_components(links), "accounts")
 

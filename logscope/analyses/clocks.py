@@ -25,10 +25,9 @@ def utc_timeline(entries: DataFrame, zone_offsets: DataFrame) -> DataFrame:
     A host that changes zone gets no false gap. Entries without a time or a known zone are kept,
     but take no place in the sequence.
     """
-    timed = once(parse_true_times(entries, zone_offsets), "thread", "time_ms")
-    timed = timed.withColumn("service", service_of())
+    timed = parse_true_times(entries, zone_offsets).select(*LINE, "thread", "time_ms", service_of())
     service_order = time_ordering(timed, ["service"], ties=["file_name"])
-    numbered = with_running(timed, service_order, position=Running.sum(F.lit(1)))
+    numbered = with_running(timed.distinct(), service_order, position=Running.sum(F.lit(1)))
     return with_gaps(numbered, thread_ordering(timed)).select(
         *LINE,
         "service",
@@ -45,7 +44,7 @@ def out_of_order_entries(entries: DataFrame) -> DataFrame:
     """
     time = F.col("time_ms")
     compared = with_running(
-        timeline(entries),
+        timeline(entries).distinct(),
         line_ordering("file_name"),
         file_latest=Running.max(time),
         thread_latest=Running.max(time, per=("thread",)),
@@ -74,8 +73,8 @@ def delivery_lag(
         utc_date(collected_ms).alias("collected_day"),
         (collected_ms - F.col("time_ms")).alias("lag_ms"),
     )
-    histogram = lags.groupBy(service_of(), "collected_day", lag).agg(F.count("*").alias("frequency"))
-    histogram = materialize(histogram, "lags")
+    frequency = F.count("*").alias("frequency")
+    histogram = materialize(lags.groupBy(service_of(), "collected_day", lag).agg(frequency), "lags")
     totals = histogram.groupBy(*keys).agg(
         F.sum("frequency").alias("entries"),
         sum_where(lag.isNull(), "frequency").alias("unknown_lags"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logscope.functions.names import non_empty, service_of
 from logscope.functions.times import parse_millis, utc_date, working_gap
-from logscope.operators.counting import tally
+from logscope.operators.counting import sums, tally
 from logscope.operators.timing import timeline, with_gaps, working_gaps
 from logscope.sources.tables import THREAD
 
@@ -72,7 +72,7 @@ def approx_distinct_callers(entries: DataFrame) -> DataFrame:
     """
     keys = ["service", "log_day"]
     dated = entries.withColumn("log_day", utc_date(parse_millis("ts_text")))
-    counts = tally(dated, "log_day").groupBy(service_of(), "log_day").agg(F.sum("entries").alias("entries"))
+    counts = tally(dated, "log_day").groupBy(service_of(), "log_day").agg(*sums("entries"))
     sketches = dated.groupBy(service_of(), "log_day").agg(
         _sketch("account_id").alias("accounts"),
         _sketch("ip").alias("ips"),

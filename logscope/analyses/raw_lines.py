@@ -65,7 +65,7 @@ def parse_quality(collected: DataFrame) -> DataFrame:
 
 
 def missing_line_ranges(collected: DataFrame) -> DataFrame:
-    """The runs of line numbers, between 1 and a file's highest, that never reached the collector."""
+    """The runs of line numbers, from 1 to a file's highest, that never reached the collector."""
     word, bits, resumed = F.col("word"), F.col("bits"), F.col("resumed")
     words = (
         collected.where("line_number >= 1")
@@ -126,9 +126,11 @@ def stitch_rotated_logs(collected: DataFrame) -> DataFrame:
 
     This recovers the stack traces and gaps that rotation cut in two.
     """
-    entries = parse_timestamps(assemble_entries(collected, across_rotations=True))
-    entries = entries.select("*", unrotated_name(), rotation_rank())
-    ordering = time_ordering(entries, ["log_name", "thread"], ties=["rotation_rank", "file_name"])
+    entries, headers = (
+        parse_timestamps(rows).select("*", unrotated_name(), rotation_rank())
+        for rows in (assemble_entries(collected, across_rotations=True), parse_headers(collected))
+    )
+    ordering = time_ordering(headers, ["log_name", "thread"], ties=["rotation_rank", "file_name"])
     return with_gaps(entries, ordering).select(
         *LINE, "log_name", "thread", "message", "time_diff_ms"
     )

@@ -7,7 +7,8 @@ WITH RECURSIVE uses AS (
 ), neighbours AS (
     SELECT member AS here, hub AS there FROM links UNION SELECT hub, member FROM links
 ), reach AS (
-    SELECT here AS origin, here AS account_id FROM neighbours GROUP BY here HAVING here <= min(there)
+    SELECT here AS origin, here AS account_id
+    FROM neighbours GROUP BY here HAVING here <= min(there)
     UNION
     SELECT origin, there FROM reach JOIN neighbours ON here = account_id WHERE there > origin
 ), clusters AS (

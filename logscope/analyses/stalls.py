@@ -39,14 +39,14 @@ def stall_context(entries: DataFrame, reach: int = 5) -> DataFrame:
     """
     position = F.struct("time_ms", "line_number")
     stalls = longest_gaps(with_gaps(timeline(entries))).select(*THREAD, position.alias("stall"))
-    stalled_threads = timeline(lookup_join(entries, materialize(stalls, "stalls"), THREAD), "stall")
+    stalled_threads = lookup_join(entries, materialize(stalls, "stalls"), THREAD)
 
     # One entry more than is shown supplies the gap of the last one.
     side = F.col("side")
     nearest = top_k(
-        stalled_threads.where("time_ms IS NOT NULL").withColumn(
-            "side", F.when(position > F.col("stall"), 1).otherwise(-1)
-        ),
+        timeline(stalled_threads, F.when(position > F.col("stall"), 1).otherwise(-1).alias("side"))
+        .where("time_ms IS NOT NULL")
+        .distinct(),
         ["file_name", "side"],
         [side * F.col("time_ms"), side * F.col("line_number")],
         reach + 1,
@@ -79,8 +79,8 @@ def stall_bystanders(entries: DataFrame, min_gap_ms: int = 5 * SECOND_MS) -> Dat
     nothing meanwhile, so the counts are differences of the file's running totals at both ends, and
     no stall is ever joined to the entries it spans.
     """
-    timed = timeline(entries, is_error())
-    instants = timed.groupBy("file_name", "time_ms").agg(
+    gaps = materialize(with_gaps(timeline(entries, is_error())), "gaps")
+    instants = gaps.groupBy("file_name", "time_ms").agg(
         F.count("*").alias("entries"),
         F.count_if("is_error").alias("errors"),
         F.max("line_number").alias("last_line"),
@@ -93,15 +93,11 @@ def stall_bystanders(entries: DataFrame, min_gap_ms: int = 5 * SECOND_MS) -> Dat
         errors_before=Running.sum("errors"),
         latest_before=Running.max(F.struct("time_ms", "last_line")),
     ).fillna(0, ["entries_before", "errors_before"])
-    ends = (
-        with_gaps(timed)
-        .where(F.col("time_diff_ms") >= max(min_gap_ms, 1))
-        .selectExpr(
-            *LINE,
-            "thread",
-            "time_diff_ms",
-            "stack(2, time_ms, false, next_ms, true) AS (time_ms, is_end)",
-        )
+    ends = gaps.where(F.col("time_diff_ms") >= max(min_gap_ms, 1)).selectExpr(
+        *LINE,
+        "thread",
+        "time_diff_ms",
+        "stack(2, time_ms, false, next_ms, true) AS (time_ms, is_end)",
     )
     return (
         ends.join(totals, ["file_name", "time_ms"])

@@ -31,7 +31,7 @@ def task_events(entries: DataFrame) -> DataFrame:
 
 
 def task_durations(entries: DataFrame) -> DataFrame:
-    """Time every task from its earliest begin to its latest end; unfinished ones have no duration."""
+    """Time every task from its earliest begin to its latest end, if it has both."""
     time, is_begin = F.col("time_ms"), F.col("status").isNull()
     began_ms, ended_ms = F.min(F.when(is_begin, time)), F.max(F.when(~is_begin, time))
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logscope.functions.levels import is_error
 from logscope.functions.names import pool_of, service_of
 from logscope.functions.times import HOUR_MS, IDLE_MS, period_start
-from logscope.operators.counting import sum_where
+from logscope.operators.counting import sum_where, sums
 from logscope.operators.joins import lookup_join, with_group_totals
 from logscope.operators.ordering import Running, instant_ordering, with_running
 from logscope.operators.ranking import with_rank
@@ -112,7 +112,7 @@ def thread_pool_load(entries: DataFrame) -> DataFrame:
 
 
 def peak_concurrency(entries: DataFrame) -> DataFrame:
-    """Per file, the most threads that were in a burst at once, and for how long any or several were.
+    """Per file, the most threads in a burst at once, and for how long any or several were.
 
     A sweep over the instants at which bursts start and end keeps count of the active threads.
     """
@@ -120,9 +120,10 @@ def peak_concurrency(entries: DataFrame) -> DataFrame:
         burst_spans(parse_timestamps(entries))
         .groupBy(*THREAD, "session_start_ms")
         .agg(F.max("last_ms").alias("end_ms"))
-        .selectExpr("file_name", "stack(2, session_start_ms, 1, 0, end_ms, 0, 1) AS (time_ms, s, e)")
+        .selectExpr("file_name", "stack(2, session_start_ms, 1, 0, end_ms, 0, 1)")
+        .toDF("file_name", "time_ms", "starts", "ends")
         .groupBy("file_name", "time_ms")
-        .agg(F.sum("s").alias("starts"), F.sum("e").alias("ends"))
+        .agg(*sums("starts", "ends"))
     )
     change = F.col("starts") - F.col("ends")
     swept = with_running(instants, instant_ordering("file_name"), after=Running.sum(change))
@@ -147,7 +148,7 @@ def silent_threads(entries: DataFrame, min_gaps: int = 5, factor: int = 3) -> Da
     No gap shows this, as there is no next entry. The silence must outlast both a minute and
     `factor` times the longest of the thread's gaps, of which it needs at least `min_gaps`.
     """
-    timed = F.col("time_ms").isNotNull()
+    is_last = F.col("time_ms").isNotNull() & F.col("next_ms").isNull()
     threads = materialize(
         with_gaps(timeline(entries))
         .groupBy(*THREAD)
@@ -155,7 +156,7 @@ def silent_threads(entries: DataFrame, min_gaps: int = 5, factor: int = 3) -> Da
             F.count("time_diff_ms").alias("gaps"),
             F.max("time_diff_ms").alias("longest_gap_ms"),
             F.max("time_ms").alias("last_ms"),
-            F.max(F.when(timed & F.col("next_ms").isNull(), F.col("line_number"))).alias("line_number"),
+            F.max(F.when(is_last, F.col("line_number"))).alias("line_number"),
         ),
         "threads",
     )

@@ -11,11 +11,12 @@ _LONGEST_STALL = "Maximum time a thread stopped at a line: %s with time differen
 
 def finding_sentences() -> list[Column]:
     """Word the findings of a summary row. A finding that nothing supports stays null."""
-    return [
-        _fill(_SLOWEST_THREAD, "slowest_thread", "total_time_diff_ms").alias("max_thread_execution"),
-        _fill(_TOP_MESSAGE, "top_message", "message_count").alias("most_frequent_message"),
-        _fill(_LONGEST_STALL, "stall_line", "stall_ms").alias("max_thread_stop_time"),
-    ]
+    sentences = {
+        "max_thread_execution": _fill(_SLOWEST_THREAD, "slowest_thread", "total_time_diff_ms"),
+        "most_frequent_message": _fill(_TOP_MESSAGE, "top_message", "message_count"),
+        "max_thread_stop_time": _fill(_LONGEST_STALL, "stall_line", "stall_ms"),
+    }
+    return [sentence.alias(name) for name, sentence in sentences.items()]
 
 
 def _fill(wording: str, subject: str, measure: str) -> Column:

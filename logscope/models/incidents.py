@@ -70,7 +70,8 @@ def incident_root_causes(
     ).withColumn("score", F.col("score") * _halved(age_ms, settings.release_half_life_ms))
 
     suspects = services.withColumn("suspect_kind", F.lit("service"))
-    for kind, rows in (("release", releases), ("call_site", _suspect_sites(cells, troubled, services))):
+    sites = _suspect_sites(cells, troubled, services)
+    for kind, rows in (("release", releases), ("call_site", sites)):
         suspects = suspects.unionByName(
             rows.withColumn("suspect_kind", F.lit(kind)), allowMissingColumns=True
         )
@@ -113,7 +114,7 @@ def _symptoms(entries: DataFrame, zone_offsets: DataFrame, settings: IncidentSet
 
 
 def _troubled_periods(cells: DataFrame, settings: IncidentSettings) -> DataFrame:
-    """The periods in which a service's symptoms are implausible at the rates of its other periods."""
+    """The periods in which a service's symptoms are implausible at its rates in all others."""
     service = Window.partitionBy("service")
 
     def elsewhere(count: str) -> Column:

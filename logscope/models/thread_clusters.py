@@ -46,10 +46,8 @@ def thread_behavior(entries: DataFrame, min_gaps: int = 5) -> DataFrame:
 def thread_behavior_clusters(entries: DataFrame, clusters: int = 5) -> DataFrame:
     """`thread_behavior` with a `cluster_id`, from k-means on the standardized features."""
     threads = materialize(thread_behavior(entries), "threads")
-    count, *scales = threads.agg(
-        F.count("*"),
-        *(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in FEATURES),
-    ).first()
+    spreads = [F.struct(F.avg(n), F.stddev_pop(n), F.min(n) < F.max(n)) for n in FEATURES]
+    count, *scales = threads.agg(F.count("*"), *spreads).first()
     standardized = [
         (F.col(name) - mean) / deviation
         for name, (mean, deviation, varies) in zip(FEATURES, scales)
@@ -67,7 +65,8 @@ def _fit(points: DataFrame, clusters: int, total_spread: float) -> KMeansModel:
     the spread. If the points don't allow that, the tightest attempt stands."""
     attempts = []
     for seed in range(_ATTEMPTS):
-        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id").fit(points)
+        k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id")
+        model = k_means.fit(points)
         if model.summary.trainingCost <= total_spread / 2 and all(model.summary.clusterSizes):
             return model
         attempts.append(model)

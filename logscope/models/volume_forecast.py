@@ -29,8 +29,8 @@ def forecast_week(volume: DataFrame, start_ms: int) -> DataFrame:
 
     The smooth part is the service's level times its profiles over the hours of the day and the days
     of the week. What that leaves unexplained in one hour of the week is added only as far as such
-    remainders have repeated from week to week: a weekly batch job is forecast, a one-off storm isn't.
-    `naive_entries`, the count a week earlier, is there to compare with.
+    remainders have repeated from week to week: a weekly batch job is forecast, a one-off storm
+    isn't. `naive_entries`, the count a week earlier, is there to compare with.
     """
     entries, weeks_ago, slot = F.col("entries"), F.col("weeks_ago"), F.col("slot")
     weight = F.pow(F.lit(_WEEKLY_DECAY), weeks_ago)

@@ -12,7 +12,7 @@ from logscope.functions.names import report_name_of
 from logscope.functions.sentences import finding_sentences
 from logscope.operators.counting import sums, tally
 from logscope.operators.joins import lookup_join
-from logscope.operators.parsing import assemble_entries
+from logscope.operators.parsing import assemble_entries, parse_headers
 from logscope.operators.ranking import top_k
 from logscope.operators.timing import parse_timestamps, thread_ordering, timeline, with_gaps
 from logscope.sources.tables import CALL_SITE, LINE, THREAD
@@ -34,23 +34,29 @@ def thread_totals(entries: DataFrame) -> DataFrame:
     Consecutive gaps add up to the last time minus the first, so nothing needs sorting. A thread
     with fewer than two timed entries has no gap and no total.
     """
-    first, last, timed = F.min("time_ms"), F.max("time_ms"), F.count("time_ms")
+    time = F.col("time_ms")
+    first, last = F.min("first_ms"), F.max("last_ms")
     return (
-        timeline(entries)
+        parse_timestamps(entries)
+        .groupBy(*THREAD, line_word())
+        .agg(
+            F.bit_count(line_bits()).alias("entries"),
+            F.bit_count(line_bits(time.isNotNull())).alias("timed_entries"),
+            F.min(time).alias("first_ms"),
+            F.max(time).alias("last_ms"),
+        )
         .groupBy(*THREAD)
         .agg(
-            F.count("*").alias("entries"),
-            timed.alias("timed_entries"),
+            *sums("entries", "timed_entries"),
             F.timestamp_millis(first).alias("first_time"),
             F.timestamp_millis(last).alias("last_time"),
-            F.when(timed >= 2, last - first).alias("total_time_diff_ms"),
+            F.when(F.sum("timed_entries") >= 2, last - first).alias("total_time_diff_ms"),
         )
     )
 
 
 def thread_spans(entries: DataFrame) -> DataFrame:
-    """`thread_totals` without the counts: one aggregate that copies can't disturb, so that it
-    needs no deduplication and also runs on a stream."""
+    """`thread_totals` without the counts: a single aggregate, which also runs on a stream."""
     timed_line = F.when(F.col("time_ms").isNotNull(), F.col("line_number"))
     has_gap = F.min(timed_line) < F.max(timed_line)
     first, last = F.min("time_ms"), F.max("time_ms")
@@ -73,7 +79,7 @@ def slowest_thread(entries: DataFrame, k: int = 1) -> DataFrame:
 
 
 def message_counts(entries: DataFrame) -> DataFrame:
-    """How often each file holds each whole message, stack trace included, and where it first does."""
+    """How often each file holds each whole message, stack trace included, and where first."""
     return (
         tally(entries, "message")
         .groupBy("file_name", "message")
@@ -105,7 +111,8 @@ def longest_stall(entries: DataFrame, k: int = 1) -> DataFrame:
 
 def analyze_lines(lines: DataFrame, log: str = "file_name") -> DataFrame:
     """Turn lines into entries with all their fields, times and gaps."""
-    return _measured(assemble_entries(lines, log), log)
+    ordering = thread_ordering(parse_timestamps(parse_headers(lines)), log)
+    return with_gaps(parse_timestamps(assemble_entries(lines, log)), ordering)
 
 
 def line_totals(lines: DataFrame, log: str = "file_name") -> DataFrame:
@@ -119,13 +126,21 @@ def line_totals(lines: DataFrame, log: str = "file_name") -> DataFrame:
     )
 
 
-def with_findings(logs: DataFrame, entries: DataFrame, log: str = "file_name") -> DataFrame:
-    """Add `entry_count` and the columns of `FINDINGS_SCHEMA` to a table with one row per log.
+def log_findings(
+    lines: DataFrame, log: str = "file_name", report: DataFrame | None = None
+) -> DataFrame:
+    """Per log that has lines: its `line_totals`, `entry_count` and the `FINDINGS_SCHEMA` columns.
 
-    `entries` holds the logs' distinct entries; their gaps are measured unless they come with them.
-    A finding is null if the log has no entry or no gap to support it.
+    A finding is null if the log has no entry or no gap to support it. Pass the result of
+    `analyze_lines` as `report` if it has been written down already.
     """
-    gaps = entries if "time_diff_ms" in entries.columns else _measured(entries, log)
+    entries = gaps = report
+    if report is None:
+        headers = parse_timestamps(parse_headers(lines))
+        entries = assemble_entries(lines, log)
+        gaps = with_gaps(headers, thread_ordering(headers, log))
+
+    totals = line_totals(lines, log)
     threads = gaps.groupBy(log, "thread").agg(
         F.sum("time_diff_ms").alias("total"), _leader("line_number", "time_diff_ms").alias("stall")
     )
@@ -139,10 +154,10 @@ def with_findings(logs: DataFrame, entries: DataFrame, log: str = "file_name") -
         .agg(F.sum("count").alias("entries"), _leader("message", "count").alias("top"))
     )
     return (
-        logs.join(by_time, log, "left")
+        totals.join(by_time, log, "left")
         .join(by_message, log, "left")
         .select(
-            *logs.columns,
+            *totals.columns,
             F.zeroifnull("entries").alias("entry_count"),
             F.col("slowest.thread").alias("slowest_thread"),
             F.col("slowest.total").alias("total_time_diff_ms"),
@@ -154,22 +169,13 @@ def with_findings(logs: DataFrame, entries: DataFrame, log: str = "file_name") -
     )
 
 
-def summarize(lines: DataFrame, entries: DataFrame | None = None) -> DataFrame:
-    """One row per file: its line count, the three findings as sentences, and its report's name.
-
-    Pass the `entries` of these lines if they have been computed already.
-    """
-    entries = assemble_entries(lines) if entries is None else entries
-    return with_findings(line_totals(lines), entries).select(
+def summarize(lines: DataFrame, report: DataFrame | None = None) -> DataFrame:
+    """Per file: its line count, its `log_findings` as three sentences, and its report's name."""
+    return log_findings(lines, report=report).select(
         "file_name", "line_count", *finding_sentences(), report_name_of()
     )
 
 
-def _measured(entries: DataFrame, log: str) -> DataFrame:
-    timed = parse_timestamps(entries)
-    return with_gaps(timed, thread_ordering(timed, log))
-
-
 def _leader(subject: str, measure: str) -> Column:
     """An aggregate: a struct of the largest measure and the lowest subject that has it."""
     size = F.col(measure)

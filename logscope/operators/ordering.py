@@ -6,6 +6,8 @@ such as a block of line numbers or a minute. Windows run inside the slices, and
 per slice is ever ordered across a whole group.
 """
 
+import functools
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 
 from logscope.functions.times import MINUTE_MS, SECOND_MS, period_start
 
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
+
 LINES_PER_BLOCK = 65_536
 _FIRST_ROW = Window.unboundedPreceding
 
@@ -34,14 +38,16 @@ class Ordering:
 
     Attributes:
         keys: The columns that name a group.
-        by: The columns that order a group, rising, with nulls last.
+        by: The columns that order a group, rising, with nulls last. Rows that tie are copies.
         slices: Non-null expressions, from coarse to fine, that together name a row's slice. They
             must sort the slices the way `by` sorts the rows.
+        piled: Whether one row may have so many copies that they must go before slices are formed.
     """
 
     keys: Sequence[str]
     by: Sequence[str]
     slices: Sequence[Column | str]
+    piled: bool = False
 
     @property
     def slice_columns(self) -> list[str]:
@@ -57,13 +63,23 @@ class Ordering:
         """Add the `slice_columns` to every row."""
         return rows.withColumns(dict(zip(self.slice_columns, map(as_column, self.slices))))
 
-    def cut(self, rows: DataFrame) -> DataFrame:
-        """Label the rows and spread the slices over the tasks.
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Label the rows and shuffle the slices over the tasks.
 
         A window would ask for the same shuffle, except of rows that are already partitioned by
         their keys, which it would leave with whole groups in single tasks.
         """
-        return self.label(rows).repartition(*self.slice_key)
+        return self.label(rows.distinct() if self.piled else rows).repartition(*self.slice_key)
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """`spread` the rows and keep each once, which takes no shuffle of its own."""
+        marked = self.spread(rows).withColumn("_is_copy", self.next_is_copy(self.within_slice()))
+        return marked.where("NOT _is_copy").drop("_is_copy")
+
+    def next_is_copy(self, window: WindowSpec) -> Column:
+        """Whether the following row of `window` has this row's place."""
+        same = [F.lead(name).over(window).eqNullSafe(F.col(name)) for name in self.by]
+        return functools.reduce(operator.and_, same)
 
     def within_slice(self) -> WindowSpec:
         """A window over one slice, for rows that have been `cut`."""
@@ -94,11 +110,12 @@ def time_ordering(rows: DataFrame, keys: Sequence[str], ties: Sequence[str] = ()
 
     A slice is a minute. Where a group floods one minute, that minute is cut into seconds, and so
     on down to one millisecond, which a stuck clock can fill. Such an instant is cut into blocks of
-    lines, and so are the entries without a time, which come last.
+    lines, and so are the entries without a time, which come last. Finding the floods in a large
+    input takes a scan, so `rows` should be the cheapest table that has these entries' times.
     """
     time = F.coalesce("time_ms", F.lit(2**62))
     starts = [period_start(time, length) for length in _PERIODS_MS]
-    crowded = _crowded_periods(rows, keys, [keys[0], *ties, "line_number"])
+    crowded = _crowded_periods(rows, keys)
 
     slices = [starts[0]]
     for length, start, finer in zip(_PERIODS_MS, starts, starts[1:]):
@@ -108,43 +125,31 @@ def time_ordering(rows: DataFrame, keys: Sequence[str], ties: Sequence[str] = ()
     flooded = F.col("time_ms").isNull() | time.isin(crowded[1])
     slices += [F.when(flooded, F.col(name)).otherwise("") for name in ties]
     slices.append(F.when(flooded, line_block()).otherwise(0))
-    return Ordering(keys, ["time_ms", *ties, "line_number"], slices)
+    return Ordering(keys, ["time_ms", *ties, "line_number"], slices, piled=bool(crowded[1]))
 
 
 def with_nearby(
-    rows: DataFrame,
-    ordering: Ordering,
-    columns: Callable[[WindowSpec], dict[str, Column]],
-    reach: int = 1,
+    rows: DataFrame, ordering: Ordering, columns: WindowColumns, reach: int = 1
 ) -> DataFrame:
     """Add window `columns` that look at most `reach` rows ahead, or behind if it is negative.
 
-    Most rows find their neighbours in their own slice. The few at a slice's far end are settled in
-    a second window that sees only both ends of every slice. The two branches share one shuffle.
+    Every row is returned once.
     """
-    window = ordering.within_slice()
-    near_start = F.row_number().over(window) <= abs(reach)
-    near_end = F.lead(F.lit(True), abs(reach)).over(window).isNull()
-    unsettled, needed = (near_end, near_start) if reach > 0 else (near_start, near_end)
-    sliced = ordering.cut(rows).withColumns(
-        {**columns(window), "_unsettled": unsettled, "_needed": needed}
-    )
-    borders = (
-        sliced.where("_unsettled OR _needed")
-        .withColumns(columns(ordering.across_slices()))
-        .where("_unsettled")
-    )
-    settled = sliced.where("NOT _unsettled").unionByName(borders)
-    return settled.drop("_unsettled", "_needed", *ordering.slice_columns)
+    return _look_across_slices(ordering.cut(rows), ordering, columns, reach)
 
 
 def with_next(rows: DataFrame, ordering: Ordering, **sources: str) -> DataFrame:
-    """Add values of the following row, as in `with_next(rows, order, next_ms="time_ms")`."""
-    return with_nearby(
-        rows,
-        ordering,
-        lambda window: {name: F.lead(source).over(window) for name, source in sources.items()},
-    )
+    """Add values of the following row, as in `with_next(rows, ordering, next_ms="time_ms")`.
+
+    Every row is returned once: the last of its copies, which sees the true next row.
+    """
+
+    def columns(window: WindowSpec) -> dict[str, Column]:
+        values = {name: F.lead(source).over(window) for name, source in sources.items()}
+        return {**values, "_is_copy": ordering.next_is_copy(window)}
+
+    linked = _look_across_slices(ordering.spread(rows), ordering, columns, reach=1)
+    return linked.where("NOT _is_copy").drop("_is_copy")
 
 
 @dataclass(frozen=True)
@@ -203,6 +208,25 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def _look_across_slices(
+    sliced: DataFrame, ordering: Ordering, columns: WindowColumns, reach: int
+) -> DataFrame:
+    """Most rows find their neighbours in their own slice. The few at a slice's far end are settled
+    in a second window that sees only both ends of every slice. The branches share one shuffle."""
+    window = ordering.within_slice()
+    near_start = F.row_number().over(window) <= abs(reach)
+    near_end = F.lead(F.lit(True), abs(reach)).over(window).isNull()
+    unsettled, needed = (near_end, near_start) if reach > 0 else (near_start, near_end)
+    marked = sliced.withColumns({**columns(window), "_unsettled": unsettled, "_needed": needed})
+    borders = (
+        marked.where("_unsettled OR _needed")
+        .withColumns(columns(ordering.across_slices()))
+        .where("_unsettled")
+    )
+    settled = marked.where("NOT _unsettled").unionByName(borders)
+    return settled.drop("_unsettled", "_needed", *ordering.slice_columns)
+
+
 def _carried_totals(
     sliced: DataFrame, ordering: Ordering, aggregates: dict[str, Callable[[str], Column]]
 ) -> DataFrame:
@@ -216,14 +240,12 @@ def _carried_totals(
     )
 
 
-def _crowded_periods(
-    rows: DataFrame, keys: Sequence[str], identity: Sequence[str]
-) -> dict[int, list[int]]:
+def _crowded_periods(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
     """For each slice length, the starts of the periods in which one group has too many rows.
 
-    The counts are estimated from probes picked by hash, which Spark applies at the scan. They only
-    decide where slices end, never what a query returns. Past the fixed number of periods reported,
-    no other can hold more than about a thousandth of all rows.
+    The counts are estimated from random probes. They only decide where slices end, never what a
+    query returns. Past the fixed number of periods reported, no other can hold more than about a
+    thousandth of all rows.
     """
     settings = rows.sparkSession.conf
     crowded: dict[int, list[int]] = {length: [] for length in _PERIODS_MS}
@@ -233,7 +255,7 @@ def _crowded_periods(
     max_rows = int(settings.get(MAX_SLICE_ROWS_SETTING, str(_MAX_SLICE_ROWS)))
     rows_per_probe = max(1, max_rows // _PROBES_PER_SLICE)
     periods = (
-        rows.where(F.pmod(F.xxhash64(*identity), F.lit(rows_per_probe)) == 0)
+        rows.sample(1 / rows_per_probe, seed=0)
         .select(*keys, "time_ms", F.explode(F.lit(list(_PERIODS_MS))).alias("length"))
         .groupBy(*keys, "length", (F.col("time_ms") - F.pmod("time_ms", "length")).alias("start"))
         .agg((F.count("time_ms") * rows_per_probe).alias("rows"))

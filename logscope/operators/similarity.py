@@ -17,7 +17,9 @@ _SMALL_BUCKET = 64
 _TILE = 1_024
 
 
-def similar_groups(sets: DataFrame, threshold: Fraction, small_bucket: int = _SMALL_BUCKET) -> DataFrame:
+def similar_groups(
+    sets: DataFrame, threshold: Fraction, small_bucket: int = _SMALL_BUCKET
+) -> DataFrame:
     """Label each set's `id` with its `component` under links of Jaccard similarity >= `threshold`.
 
     `items` holds a set's distinct elements. With all sets sorted from their rarest element to their
@@ -44,7 +46,7 @@ def similar_groups(sets: DataFrame, threshold: Fraction, small_bucket: int = _SM
 
 
 def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row per set and leading `item`, with its `position` from 0 and the size of its `bucket`."""
+    """One row per set and leading `item`, with its `position` from 0 and its `bucket` size."""
     elements = sets.select("id", F.size("items").alias("size"), F.explode("items").alias("item"))
     rarest_first = Window.partitionBy("id").orderBy("count", "item")
     leading = (
@@ -85,9 +87,9 @@ def _pairs_still_apart(crowded: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    pairs = pairs.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-    pairs = pairs.distinct()
-    for end in ("source", "target"):
+    ends = ("source", "target")
+    pairs = pairs.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
+    for end in ends:
         pairs = pairs.join(sets.select("id", "items").toDF(end, f"{end}_items"), end)
     shared = F.size(F.array_intersect("source_items", "target_items"))
     union = F.size("source_items") + F.size("target_items") - shared

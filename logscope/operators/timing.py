@@ -44,8 +44,11 @@ def parse_true_times(entries: DataFrame, zone_offsets: DataFrame) -> DataFrame:
 
 
 def timeline(entries: DataFrame, *columns: Column | str) -> DataFrame:
-    """Every entry once, with its key, `thread`, `time_ms` and nothing else but `columns`."""
-    return once(parse_timestamps(entries), "thread", "time_ms", *columns)
+    """The entries with their key, `thread`, `time_ms` and nothing else but `columns`.
+
+    Copies are still there; they go when the timeline is put in order.
+    """
+    return parse_timestamps(entries).select(*LINE, "thread", "time_ms", *columns)
 
 
 def thread_ordering(timed: DataFrame, log: str = "file_name") -> Ordering:
@@ -56,7 +59,7 @@ def thread_ordering(timed: DataFrame, log: str = "file_name") -> Ordering:
 def with_next_timestamp(
     timed: DataFrame, ordering: Ordering | None = None, **following: str
 ) -> DataFrame:
-    """Add `next_ms`, the time of the next entry in thread order, to distinct timed entries.
+    """Every entry of a timeline once, with `next_ms`, the time of the next in thread order.
 
     `following` asks for more values of that entry, as in `next_level="log_level"`. They are only
     meaningful where `next_ms` isn't null.

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logscope.operators.findings import line_totals, with_findings
+from logscope.operators.findings import log_findings
 from logscope.operators.joins import having_keys, lookup_join
-from logscope.operators.parsing import assemble_entries, split_lines
+from logscope.operators.parsing import split_lines
 from logscope.workspace import materialize
 
 _BLOCK_BYTES = 2_048
@@ -49,21 +49,17 @@ def superseding_uploads(uploads: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def summarize_uploads(
-    uploads: DataFrame, log: str = "upload_id", entries: DataFrame | None = None
+    uploads: DataFrame, log: str = "upload_id", report: DataFrame | None = None
 ) -> DataFrame:
-    """Replace every upload's text by its counts and findings; an empty file gets counts of 0.
+    """Replace every upload's text by its `log_findings`; an empty file gets counts of 0.
 
-    Args:
-        log: A column that tells the uploads apart. Each is analyzed on its own.
-        entries: Their entries, if those have been computed already.
+    The column `log` must tell the uploads apart, so that each is analyzed on its own.
     """
-    lines = split_lines(uploads, log)
-    counted = (
+    return (
         uploads.drop("file_text")
-        .join(line_totals(lines, log), log, "left")
-        .fillna(0, ["line_count", "malformed_lines"])
+        .join(log_findings(split_lines(uploads, log), log, report), log, "left")
+        .fillna(0, ["line_count", "malformed_lines", "entry_count"])
     )
-    return with_findings(counted, assemble_entries(lines, log) if entries is None else entries, log)
 
 
 def redundant_uploads(uploads: DataFrame, block_bytes: int = _BLOCK_BYTES) -> DataFrame:

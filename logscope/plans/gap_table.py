@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logscope.functions.times import utc_monday
 from logscope.operators.ranking import top_k
-from logscope.operators.timing import parse_timestamps, with_gaps
+from logscope.operators.timing import parse_timestamps, thread_ordering, with_gaps
 from logscope.sources.store import Batch, Store, Table
 from logscope.sources.tables import LINE, THREAD
 from logscope.workspace import materialize
@@ -34,7 +34,8 @@ def merge_weekly_batches(entries: DataFrame, folder: str) -> None:
     weeks = entries.groupBy(utc_monday(F.unix_millis(collected_at))).count().collect()
     for monday, rows in sorted(weeks):
         start = datetime.combine(monday, time(), UTC)
-        arrived = entries.where((collected_at >= start) & (collected_at < start + timedelta(weeks=1)))
+        end = start + timedelta(weeks=1)
+        arrived = entries.where((collected_at >= start) & (collected_at < end))
         store.apply(functools.partial(merge_entries, arrived, monday), f"{monday}-with-{rows}-rows")
 
 
@@ -48,9 +49,10 @@ def merge_entries(entries: DataFrame, week: date, batch: Batch) -> None:
         .withColumn("is_new", F.col("_version").isNull())
     )
     is_new, next_ms = F.col("is_new"), F.col("next_ms")
-    corrected = F.col("next_is_new") & next_ms.isNotNull() & ~F.equal_null(next_ms, "stored_next_ms")
+    moved = next_ms.isNotNull() & ~F.equal_null(next_ms, "stored_next_ms")
+    corrected = F.col("next_is_new") & moved
     changes = (
-        with_gaps(rows, next_is_new="is_new")
+        with_gaps(rows, thread_ordering(candidates), next_is_new="is_new")
         .where(is_new | corrected)
         .withColumns(
             {
@@ -89,7 +91,8 @@ def _open_rows(batch: Batch, arrived: DataFrame) -> DataFrame:
     stored = batch.changes(GAPS)
     if not batch.folders(GAPS):
         return stored
-    threads = materialize(arrived.groupBy(*THREAD).agg(F.min("time_ms").alias("first_ms")), "threads")
+    threads = arrived.groupBy(*THREAD).agg(F.min("time_ms").alias("first_ms"))
+    threads = materialize(threads, "threads")
     horizon = threads.agg(F.min("first_ms")).first()[0]
     next_ms = F.col("next_ms")
     return (

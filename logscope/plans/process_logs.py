@@ -79,6 +79,7 @@ def process_log_files(
     rejected = write_table(rejected_lines(lines), str(run / "rejected_lines"))
     if reports.exists():
         with_entries = summary.where("most_frequent_message IS NOT NULL")
-        clear_reports(log_names(scan, name_of).join(with_entries, "file_name", "anti"), str(reports))
+        without_entries = log_names(scan, name_of).join(with_entries, "file_name", "anti")
+        clear_reports(without_entries, str(reports))
     write_report_csv(gaps, str(reports), single_file=single_file)
     return ProcessedLogs(summary, rejected, scan.unreadable, str(reports), str(run))

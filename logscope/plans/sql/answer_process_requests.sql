@@ -5,7 +5,8 @@ SELECT request_id, request.file_name, upload_id, upload_id IS NOT NULL AS succee
     CASE
         WHEN succeeded THEN 'Log file processed successfully.'
         WHEN request.file_name IS NULL THEN 'Error processing log file: no file name was given'
-        ELSE 'Error processing log file: nothing had been uploaded as ''' || request.file_name || ''''
+        ELSE 'Error processing log file: nothing had been uploaded as '
+            || '''' || request.file_name || ''''
     END AS status_message
 FROM file_requests AS request
 LEFT JOIN accepted ON accepted.file_name = request.file_name AND uploaded_at <= requested_at

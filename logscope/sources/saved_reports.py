@@ -39,7 +39,7 @@ def scan_saved_reports(spark: SparkSession, folder: str) -> DataFrame:
         .when(F.col("line").isNull(), "bad_line_number")
         .when(F.col("gap").isNull() & (gap_text != ""), "bad_gap")
     )
-    as_written = F.to_csv(F.struct(*HEADINGS), {"quoteAll": "true"})
+    as_written = F.coalesce("unparsed", F.to_csv(F.struct(*HEADINGS), {"quoteAll": "true"}))
     return (
         fields.withColumns({"line": line_number, "gap": _whole_number(gap_text)})
         .withColumn("problem", problem)
@@ -50,7 +50,7 @@ def scan_saved_reports(spark: SparkSession, folder: str) -> DataFrame:
             F.col("gap").alias("time_diff_ms"),
             *TEXT_COLUMNS,
             "problem",
-            F.when(F.col("problem").isNotNull(), F.coalesce("unparsed", as_written)).alias("record"),
+            F.when(F.col("problem").isNotNull(), as_written).alias("record"),
         )
     )
 

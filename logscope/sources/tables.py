@@ -58,5 +58,5 @@ def read_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that Spark knows to be empty, and so plans away."""
-    fields = StructType.fromDDL(schema).fields
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+    return spark.range(0).select(*columns).limit(0)

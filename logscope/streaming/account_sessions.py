@@ -71,14 +71,20 @@ def _merge(max_pause_ms: int, updated: DataFrame, batch: Batch) -> None:
         F.timestamp_millis(F.min("first_ms") - max_pause_ms).alias("earliest"),
         F.timestamp_millis(F.max("last_ms") + max_pause_ms).alias("latest"),
     )
-    recent = batch.read(SESSIONS, where=F.col("ended_at") >= overall(reach, F.min("earliest")))
-    in_reach = recent.join(reach, "account_id").where("ended_at >= earliest AND started_at <= latest")
-    outdated = materialize(in_reach.select(*SESSIONS.columns), "sessions")
+    horizon = overall(updated, F.timestamp_millis(F.min("first_ms") - max_pause_ms))
+    outdated = materialize(
+        batch.read(SESSIONS, where=F.col("ended_at") >= horizon)
+        .join(reach, "account_id")
+        .where("ended_at >= earliest AND started_at <= latest")
+        .select(*SESSIONS.columns),
+        "sessions",
+    )
 
     first_period = period_start(F.unix_millis("started_at"), max_pause_ms)
     periods = F.sequence(first_period, F.unix_millis("ended_at"), F.lit(max_pause_ms))
     affected = updated.select(*_SPAN).union(outdated.select("account_id", F.explode(periods)))
-    activity = batch.read(_ACTIVITY, affected, F.col("period") >= overall(affected, F.min("period")))
+    recent = F.col("period") >= overall(affected, F.min("period"))
+    activity = batch.read(_ACTIVITY, matching=affected, where=recent)
     batch.rewrite(SESSIONS, outdated, _sessions(materialize(activity, "activity"), max_pause_ms))
 
 

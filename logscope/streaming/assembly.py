@@ -33,7 +33,7 @@ _PAGE_LINES = 1_024
 
 
 def start_entry_assembly(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep `ENTRIES` equal to the entries of all lines so far; malformed lines go to `QUARANTINE`."""
+    """Keep in `ENTRIES` the entries of all lines so far; malformed lines go to `QUARANTINE`."""
     return start_job(lines, folder, _merge, every)
 
 
@@ -56,7 +56,8 @@ def _merge(arrived: DataFrame, batch: Batch) -> None:
 
     # On a page that was only read for context, the other entries are unchanged or cut short.
     affected = F.col("touched") | F.array_contains("crossing", F.col("line_number"))
-    batch.write(ENTRIES, assemble_entries(lines).select("*", page).join(pages, _PAGE).where(affected))
+    entries = assemble_entries(lines).select("*", page)
+    batch.write(ENTRIES, entries.join(pages, _PAGE).where(affected))
 
 
 def _affected_pages(batch: Batch, touched: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ TOP_MESSAGES = Table(
 )
 
 
-def start_slowest_threads(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_slowest_threads(
+    lines: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Keep `SLOWEST_THREADS` current, straight from raw lines.
 
     The state is one small row per thread, and neither order nor copies can disturb it.

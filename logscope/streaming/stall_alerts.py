@@ -1,4 +1,4 @@
-"""Alerts on threads that stall in mid-work, corrected or withdrawn when late entries fill the gap."""
+"""Alerts on threads that stall in mid-work, corrected or withdrawn as late entries fill gaps."""
 
 import functools
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logscope.functions.times import DAY_MS, IDLE_MS, SECOND_MS, period_start
+from logscope.operators.joins import lookup_join
 from logscope.operators.sessions import burst_period
-from logscope.operators.timing import parse_timestamps, with_gaps
+from logscope.operators.timing import parse_timestamps, thread_ordering, with_gaps
 from logscope.sources.store import Batch, Table
 from logscope.sources.tables import LINE, THREAD
 from logscope.streaming.runner import start_job
@@ -39,19 +40,21 @@ def _merge(min_gap_ms: int, arrived: DataFrame, batch: Batch) -> None:
     period = burst_period()
     around = F.explode(F.array(period - IDLE_MS, period, period + IDLE_MS)).alias("period")
     nearby = materialize(arrived.select(*THREAD, around).distinct(), "minutes")
-    days = [day for (day,) in nearby.select(period_start(F.col("period"), DAY_MS)).distinct().collect()]
+    nearby_days = nearby.select(period_start(F.col("period"), DAY_MS)).distinct()
+    days = [day for (day,) in nearby_days.collect()]
     context = (
         batch.changes(_TIMELINE)
         .where(F.col("day").isin(days))
         .select("*", period)
-        .join(nearby, [*THREAD, "period"], "semi")
-        .groupBy(*_TIMELINE.columns)
-        .agg((F.min("_version") == batch.version).alias("is_new"))
+        .transform(lookup_join, nearby, [*THREAD, "period"], "semi")
     )
+    is_new = (F.min("_version") == batch.version).alias("is_new")
+    entries = context.groupBy(*_TIMELINE.columns).agg(is_new)
+    following = {"resumed_line": "line_number", "next_is_new": "is_new"}
     gap = F.col("time_diff_ms")
     too_short = gap < min_gap_ms
     changed = (
-        with_gaps(context, resumed_line="line_number", next_is_new="is_new")
+        with_gaps(entries, thread_ordering(context), **following)
         .where(gap <= IDLE_MS)
         .where(F.when(F.col("is_new"), ~too_short).otherwise(F.col("next_is_new")))
         .withColumn("stalled_at", F.timestamp_millis("time_ms"))

@@ -27,6 +27,8 @@ _SITES = [
     *(("app.Db", "77"), ("app.Db", "077"), ("app.Db.Pool", "7"), ("app", "1"), ("app..Job.", "?")),
     *(("", ""), ("a:1", "2"), ("a", "1:2")),
 ]
+_ENDPOINTS = ["process", "download", "Process"]
+_LOCKS = ["a-1", "a-1", "A-1", "a_1"]
 _ZONES = ["UTC"] * 5 + ["IST", "PST", "utc", "", None]
 _BAD_TIMES = [
     *("", "02-30-26 10:00:00:000", "02-29-25 10:00:00:000", "01-01-26 24:00:00:000"),
@@ -36,7 +38,8 @@ _BAD_TIMES = [
 ]
 _RARE_TIMES = ["02-29-00 00:00:00:7", "12-31-99 23:59:59:99"]
 _TEXTS = [
-    *("", " ", "ping", "ping", "ping", "ping ", "Ping", "null", "# no comment", "a,b\\c\\", "📦", "ｱ"),
+    *("", " ", "ping", "ping", "ping", "ping ", "Ping", "null"),
+    *("# no comment", "a,b\\c\\", "📦", "ｱ"),
     *("rows=12 rows=007 Rows=1 _=5 a1=2 =3 big=1234567890 n=٣ t=1\tx", "v2 ٣ é9 x_1 <*> 100%s"),
     *("PoolDrained", "pooldrained twice POOLDRAINED", "pooldraİned", "next\u2028line\x85"),
 ]
@@ -51,8 +54,11 @@ _TORN_HEADERS = [
     *("[a b c] [t] [i] [a] INFO  c:1 -x", "[a b c] [t] [i] [a] "),
 ]
 _LOOSE_HEADERS = [
-    *("[  ] [] [] []  - xyz:", "[a b 📦 📦t📦 <i> {a} 📦📦📦📦📦📦: - ", '[a b c "t" "i" "a" "I"  "c":"1" - "'),
-    *("[a b c] [t] [i] [a] INFO  app.A - key: value", "[a b c] [t] [i] [a] \tI\x01  \xa0c\t:\t1\x1f - x"),
+    "[  ] [] [] []  - xyz:",
+    "[a b 📦 📦t📦 <i> {a} 📦📦📦📦📦📦: - ",
+    '[a b c "t" "i" "a" "I"  "c":"1" - "',
+    "[a b c] [t] [i] [a] INFO  app.A - key: value",
+    "[a b c] [t] [i] [a] \tI\x01  \xa0c\t:\t1\x1f - x",
 ]
 
 
@@ -95,8 +101,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> Path:
             for member in rng.sample(["a.csv", "ｱ.csv", "📦.csv", ".csv", "b.CSV", "_SUCCESS"], 3)
         ],
         file_requests=[
-            (n, rng.choice(["process", "download", "Process"]), rng.choice(names), rng.choice(moments))
-            for n in range(200)
+            (n, rng.choice(_ENDPOINTS), rng.choice(names), rng.choice(moments)) for n in range(200)
         ],
         entry_labels=[
             (n, *rng.choice(entries)[:2], rng.choice([True, False, None]), rng.choice(moments))
@@ -130,14 +135,16 @@ def _events(rng: random.Random, count: int) -> list[tuple]:
         account = rng.choice([None, "", f"{caller}", f"{caller}"])
         arrival = clock + timedelta(seconds=rng.choice([0.0005, 1, 600, 600.001, 700_000]))
         site, level = rng.choice(_SITES), rng.choice(_LEVELS)
-        events.append((ts_text, rng.choice(_ZONES), thread, ip, account, level, *site, message, arrival))
+        zone = rng.choice(_ZONES)
+        events.append((ts_text, zone, thread, ip, account, level, *site, message, arrival))
     return events
 
 
 def _message(rng: random.Random) -> str:
     task, other = (f"{rng.choice('tT')}{rng.randrange(50)}" for _ in range(2))
     first = rng.randrange(40)
-    frames = [f"\tat app.F{n}.run(F.java)" for n in range(first, first + rng.choice([1, 4, 5, 9, 10]))]
+    depth = rng.choice([1, 4, 5, 9, 10])
+    frames = [f"\tat app.F{n}.run(F.java)" for n in range(first, first + depth)]
     return rng.choice(
         [
             *rng.sample(_TEXTS, 4),
@@ -145,7 +152,7 @@ def _message(rng: random.Random) -> str:
             rng.choice([f"begin task={task} parent={other}", f"begin task={task}"]),
             f"end task={task} status={rng.choice(['ok', 'OK', 'failed', 'timed_out'])}",
             f"task={task} waits for task={other}",
-            f"lock {rng.choice(['a-1', 'a-1', 'A-1', 'a_1'])} {rng.choice(['acquired', 'released'])}",
+            f"lock {rng.choice(_LOCKS)} {rng.choice(['acquired', 'released'])}",
             "\n".join(["a.TopException", *rng.choices(_TRACE_LINES, k=3), *frames, frames[0]]),
         ]
     )
@@ -168,7 +175,8 @@ def _log_text(rng: random.Random, entries: int) -> list[str]:
     for ts, zone, thread, ip, account, level, name, line, message, _ in _events(rng, entries):
         header = f"[{ts} {zone}] [{thread}] [{ip}] [{account}] {level:5} {name}:{line} - "
         lines += (header + rng.choice([message, f'"{message}"'])).split("\n")
-        lines += rng.choices([*_TORN_HEADERS, *_LOOSE_HEADERS, *_TEXTS], k=rng.choice([0] * 5 + [2]))
+        extras = rng.choice([0] * 5 + [2])
+        lines += rng.choices([*_TORN_HEADERS, *_LOOSE_HEADERS, *_TEXTS], k=extras)
     return lines
 
 
@@ -196,14 +204,16 @@ def _upload_texts(rng: random.Random) -> list[str | None]:
         texts.append(rng.choice(["", "\ufeff"]) + ended)
     for _ in range(20):
         text = rng.choice(texts)
-        texts.append(text[: rng.choice([None, rng.randrange(len(text)) + 1])] + rng.choice(["", "", "é"]))
+        cut = rng.choice([None, rng.randrange(len(text)) + 1])
+        texts.append(text[:cut] + rng.choice(["", "", "é"]))
     texts += ["x" * 2_048, "x" * 2_049, "x" * 4_096, "x" * 4_095 + "y", None, None, "", "", ""]
     rng.shuffle(texts)
     return texts
 
 
 def _saved_csv(rng: random.Random) -> str:
-    gaps = ["", "0.0", "1700.0", "1.0E7", "2.5E9", "12", "100E-2", "1.5", "1.25E1", "slow", " 1", "NaN"]
+    gaps = ["", "0.0", "1700.0", "1.0E7", "2.5E9", "12", "100E-2"]
+    gaps += ["1.5", "1.25E1", "slow", " 1", "NaN"]
     texts = [*_TEXTS, 'say "hi"', "two\nlines", "cr\r\nlf\r", '\\"', '","', '"', " padded "]
     records = [["heading"] * 9]
     for _ in range(rng.choice([0, 30])):

@@ -40,7 +40,8 @@ def test_commands_on_tables(run, odd_tables, tmp_path):
 def test_stream(spark, run, odd_tables, tmp_path):
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table([entry(1, 0)], "log_entries"), tmp_path / "inbox/0.parquet")
-    command = ["stream", "account-sessions", "--watch", tmp_path / "inbox", "--output", tmp_path / "job"]
+    folders = ["--watch", tmp_path / "inbox", "--output", tmp_path / "job"]
+    command = ["stream", "account-sessions", *folders]
     assert run(*command)[0] == cli.EXIT_BAD_REQUEST
     assert run(*command, "--tables", odd_tables)[0] == 0
     assert Store(spark, str(tmp_path / "job")).read(SESSIONS).count() == 1

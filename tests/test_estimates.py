@@ -28,7 +28,8 @@ def test_gap_percentiles_are_within_two_thousandths_of_their_rank(spark, tables)
         """,
     )
     estimates = rows(queries.approx_gap_percentiles(spark, tables))
-    for (*key, gaps), (*same_key, count, largest, p50, p95, p99) in zip(exact, estimates, strict=True):
+    for (*key, gaps), row in zip(exact, estimates, strict=True):
+        *same_key, count, largest, p50, p95, p99 = row
         assert (same_key, count, largest) == (key, len(gaps), gaps[-1])
         assert p50 <= p95 <= p99
         for share, estimate in ((0.5, p50), (0.95, p95), (0.99, p99)):
@@ -60,9 +61,13 @@ def test_distinct_counts_are_within_five_percent(spark, tables):
 
 
 def test_heavy_messages_stand_out_among_more_messages_than_the_sketch_holds(spark):
-    message = "CASE WHEN id % 500 = 0 THEN 'just heavy' WHEN id % 10 = 1 THEN '' ELSE string(id) END"
-    entries = spark.range(500_000).selectExpr("'a' file_name", "id line_number", f"{message} message")
-    assert rows(approx_heavy_messages(entries)) == [("", 50_000, 500_000), ("just heavy", 1_000, 500_000)]
+    entries = spark.range(500_000).selectExpr(
+        "'app.log' AS file_name",
+        "id AS line_number",
+        "CASE WHEN id % 500 = 0 THEN 'barely' WHEN id % 10 = 1 THEN '' ELSE string(id) END message",
+    )
+    heavy = rows(approx_heavy_messages(entries))
+    assert heavy == [("", 50_000, 500_000), ("barely", 1_000, 500_000)]
 
 
 def test_the_sample_is_a_stable_tenth_of_whole_threads(spark, tables):
@@ -70,7 +75,8 @@ def test_the_sample_is_a_stable_tenth_of_whole_threads(spark, tables):
         tables,
         """
         -- uses: archived_entries AS entries, gaps
-        SELECT file_name, line_number, thread, ts_text, message, time_diff_ms FROM gaps ORDER BY 1, 2
+        SELECT file_name, line_number, thread, ts_text, message, time_diff_ms
+        FROM gaps ORDER BY 1, 2
         """,
     )
     sample = rows(queries.sample_thread_timelines(spark, tables))
@@ -78,5 +84,6 @@ def test_the_sample_is_a_stable_tenth_of_whole_threads(spark, tables):
     assert abs(len(chosen) - len(threads) / 10) <= 1.5 * math.sqrt(len(threads)) + 1
     assert sample == [row for row in everything if (row[0], row[2]) in chosen]
 
-    fewer = sample_thread_timelines(read_entries(spark, tables).where("thread <> 'main'").repartition(3))
+    reshuffled = read_entries(spark, tables).where("thread <> 'main'").repartition(3)
+    fewer = sample_thread_timelines(reshuffled)
     assert rows(fewer) == [row for row in sample if row[2] != "main"]

@@ -57,7 +57,8 @@ def tangle() -> list[tuple[int, int]]:
 
 
 def test_connected_components(spark, tangle):
-    assert groups(graphs.connected_components(table(spark, tangle, EDGES))) == undirected_groups(tangle)
+    components = graphs.connected_components(table(spark, tangle, EDGES))
+    assert groups(components) == undirected_groups(tangle)
 
 
 def test_strong_components_and_the_nodes_behind_them(spark, tangle):
@@ -71,7 +72,8 @@ def test_strong_components_and_the_nodes_behind_them(spark, tangle):
 
 def test_roots_are_found_at_any_depth_but_not_in_rings(spark):
     nodes = [(n, n - 1, 2) for n in range(1, 1_001)] + [(-1, -2, 2**62), (-2, -1, 1), (-3, -1, 1)]
-    climbed = graphs.climb_to_roots(table(spark, [*nodes, (-9, None, 5)], "id int, parent int, weight long"))
+    forest = table(spark, [*nodes, (-9, None, 5)], "id int, parent int, weight bigint")
+    climbed = graphs.climb_to_roots(forest)
     assert rows(climbed) == [(-9, -9, 0, 5), *((n, 0, n, 2 * n) for n in range(1, 1_001))]
 
 
@@ -104,7 +106,7 @@ def test_similar_groups_miss_no_link(spark, small_bucket):
         for (m, a), (n, b) in itertools.combinations_with_replacement(enumerate(sets), 2)
         if 5 * len(a & b) >= 4 * len(a | b)
     ]
-    given = table(spark, [(n, list(items)) for n, items in enumerate(sets)], "id int, items array<int>")
+    given = table(spark, list(enumerate(map(list, sets))), "id int, items array<int>")
     assert groups(similar_groups(given, Fraction(4, 5), small_bucket)) == undirected_groups(links)
 
 

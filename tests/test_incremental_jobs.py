@@ -141,6 +141,7 @@ def test_migration_undoes_double_entries_and_can_be_rerun(spark, tmp_path):
 def test_names_are_answered_as_of_the_given_time(spark):
     uploads = table(spark, [(1, "a.log", at(0), BASIC_LOG), (2, "a.log", at(9), "")], "log_uploads")
     found, missing = rows(answer_file_names(["a.log", "b.log"], uploads, at(5)))
-    assert found == (1, "a.log", 1, True, 9, *BASIC_FINDINGS, "a", "Log file processed successfully.")
+    assert found[:-1] == (1, "a.log", 1, True, 9, *BASIC_FINDINGS, "a")
+    assert found[-1] == "Log file processed successfully."
     assert missing[:5] == (2, "b.log", None, False, 0)
     assert missing[-1].startswith("Error processing log file: ")

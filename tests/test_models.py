@@ -46,7 +46,7 @@ def test_triage_ranks_unseen_verdicts_well(spark, large_tables, tmp_path):
     entries, labels = (read_table(spark, large_tables, t) for t in ("log_entries", "entry_labels"))
     scored = alert_triage.train_alert_triage(entries, labels, str(tmp_path))
     tested = rows(scored.where("data_set = 'test'"), "actionable", "score")
-    needed, ignored = (np.array([s for verdict, s in tested if verdict is v]) for v in (True, False))
+    needed, ignored = (np.array([s for said, s in tested if said is v]) for v in (True, False))
     area_under_curve = np.mean(np.sign(needed[:, None] - ignored) / 2 + 0.5)
     assert area_under_curve >= 0.7
     assert rows(alert_triage.score_alerts(entries, str(tmp_path))) == rows(scored, *LINE, "score")
@@ -193,7 +193,11 @@ def test_a_bad_release_is_blamed_for_the_incident_that_it_spreads(spark):
         *service_log("web", outage + HOUR // 2),
         *service_log("calm", math.inf),
     ]
-    deployments = [(1, "db", "old", at(0)), (2, "db", "bad", at(outage - 60_000)), (3, "web", "ok", at(0))]
+    deployments = [
+        (1, "db", "old", at(0)),
+        (2, "db", "bad", at(outage - 60_000)),
+        (3, "web", "ok", at(0)),
+    ]
     suspects = incidents.incident_root_causes(
         table(spark, entries * 2, "log_entries"),
         table(spark, deployments, "deployments"),

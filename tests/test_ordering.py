@@ -31,9 +31,10 @@ def events(spark):
 @pytest.mark.parametrize("reach", [1, 4, -1, -3])
 def test_neighbours_are_found_across_slices(events, reach):
     def columns(window):
-        return {"nearby": F.collect_list("line_number").over(window.rowsBetween(*sorted([0, reach])))}
+        within_reach = window.rowsBetween(*sorted([0, reach]))
+        return {"nearby": F.collect_list("line_number").over(within_reach)}
 
-    sliced = with_nearby(events, time_ordering(events, ["log"]), columns, reach)
+    sliced = with_nearby(events.union(events), time_ordering(events, ["log"]), columns, reach)
     assert rows(sliced) == rows(events.withColumns(columns(whole_group())))
 
 
@@ -59,7 +60,8 @@ def test_totals_are_carried_across_slices(events, include_own):
 )
 def test_one_thread_is_split_whatever_its_clock_does(spark, configure, time_ms):
     configure({"spark.logscope.smallInputBytes": 0, "spark.logscope.maxSliceRows": 50_000})
-    flood = spark.range(1_000_000).selectExpr("'a' AS log", "id AS line_number", f"{time_ms} time_ms")
+    columns = ["'a' AS log", "id AS line_number", f"{time_ms} AS time_ms"]
+    flood = spark.range(1_000_000).selectExpr(*columns)
     ordering = time_ordering(flood, ["log"])
     slices = ordering.cut(flood).groupBy(*ordering.slice_key).count()
     count, largest = slices.agg(F.count("*"), F.max("count")).first()
@@ -67,6 +69,12 @@ def test_one_thread_is_split_whatever_its_clock_does(spark, configure, time_ms):
     assert count <= 20_000
 
 
+def test_copies_of_one_row_never_pile_up_in_a_task(spark, configure):
+    configure({"spark.logscope.smallInputBytes": 0})
+    copies = spark.range(1_000_000).selectExpr("'a' AS log", "1 AS line_number", "7 AS time_ms")
+    assert time_ordering(copies, ["log"]).spread(copies).count() == 1
+
+
 def test_ranks_agree_with_a_plain_window(events, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     order = [-F.col("value"), "line_number"]

@@ -21,7 +21,7 @@ SCANS = {
     "missing_line_ranges": 1,
     "assemble_entries": 3,
     "stitch_rotated_logs": 3,
-    "summarize": 4,
+    "summarize": 5,
 }
 
 

@@ -18,7 +18,10 @@ from logscope.sources.csv_reports import (
 from logscope.workspace import write_table
 from tests.builders import BASIC_FINDINGS, BASIC_LOG, header, lines_of, rows, table
 
-AWKWARD_TEXTS = ["", " ", " a ", "a,b", '"', '""', "\\", '\\"', "a\nb\n", "\r", "a\r\nb", "null", "#", "📦\x00"]
+AWKWARD_TEXTS = [
+    *("", " ", " a ", "a,b", '"', '""', "\\", '\\"'),
+    *("a\nb\n", "\r", "a\r\nb", "null", "#", "📦\x00"),
+]
 
 
 @pytest.fixture

@@ -28,7 +28,7 @@ MINUTE = 60_000
 
 @pytest.fixture
 def live(spark, tmp_path):
-    """Set up a job; each call of the result delivers one file of rows and restarts the job on it."""
+    """Set up a job; each call of the result delivers one file of rows and restarts the job."""
 
     def set_up(start, source):
         inbox, numbers = tmp_path / "inbox", itertools.count()
@@ -77,7 +77,7 @@ def test_a_late_entry_merges_two_sessions(spark, live):
     start = functools.partial(account_sessions.start_account_sessions, zone_offsets=zone_offsets)
     deliver = live(start, "log_entries")
 
-    store = deliver(entry(1, 0), entry(2, 60 * MINUTE), entry(3, 85 * MINUTE), entry(4, 116 * MINUTE))
+    store = deliver(*(entry(n, minute * MINUTE) for n, minute in enumerate([0, 60, 85, 116], 1)))
     assert store.read(account_sessions.SESSIONS).count() == 3
     store = deliver(entry(1, 30 * MINUTE, file_name="other.log"), entry(1, 0))
     assert rows(store.read(account_sessions.SESSIONS)) == [
@@ -105,7 +105,8 @@ def test_an_upload_is_summarized_or_quarantined_once(live):
     uploads = [(1, "a.log", MONDAY, header(0)), (2, None, MONDAY, header(0))]
     deliver(*uploads)
     store = deliver(*uploads, (3, "a.log", MONDAY, ""))
-    assert rows(store.read(upload_summaries.SUMMARIES), "upload_id", "line_count") == [(1, 1), (3, 0)]
+    summaries = store.read(upload_summaries.SUMMARIES)
+    assert rows(summaries, "upload_id", "line_count") == [(1, 1), (3, 0)]
     assert rows(store.read(upload_summaries.QUARANTINE), "upload_id", "refusal") == [(2, "no_name")]
 
 
@@ -117,10 +118,13 @@ def test_an_upload_is_summarized_or_quarantined_once(live):
         ("stream_stall_alerts", stall_alerts.start_stall_alerts, stall_alerts.STALL_ALERTS),
     ],
 )
-def test_jobs_survive_stops_on_both_sides_of_a_commit(spark, odd_tables, tmp_path, name, start, result):
+def test_jobs_survive_stops_around_a_commit(spark, odd_tables, tmp_path, name, start, result):
     stream, folder = replay(spark, odd_tables, "log_entries", batches=4), str(tmp_path)
     for after in (False, True):
-        with stop_at_commit(2, after=after), pytest.raises(StreamingQueryException, match="Stopped"):
+        with (
+            stop_at_commit(2, after=after),
+            pytest.raises(StreamingQueryException, match="Stopped"),
+        ):
             start(stream, folder).awaitTermination()
     start(stream, folder).awaitTermination()
 
