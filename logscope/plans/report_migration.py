@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.sources.csv_reports import REPORT_SCHEMA, TEXT_COLUMNS
-from logscope.sources.saved_reports import bad_records, good_records, scan_saved_reports
+from logscope.sources.saved_reports import (
+    Layout,
+    bad_records,
+    folder_per_report,
+    good_records,
+    scan_saved_reports,
+)
 from logscope.sources.store import Batch, Store, Table
 from logscope.workspace import materialize
 
@@ -20,19 +26,23 @@ QUARANTINE = Table(
 )
 
 
-def read_saved_reports(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
+def read_saved_reports(
+    spark: SparkSession, source: str, quarantine: str, layout: Layout = folder_per_report
+) -> DataFrame:
     """The intact records of all reports in `source`; the rest go to the new table `quarantine`."""
-    records = materialize(scan_saved_reports(spark, source), "records")
+    records = materialize(scan_saved_reports(spark, source, layout), "records")
     bad_records(records).write.parquet(str(quarantine))
     return good_records(records)
 
 
-def migrate_saved_reports(spark: SparkSession, source: str, folder: str) -> None:
+def migrate_saved_reports(
+    spark: SparkSession, source: str, folder: str, layout: Layout = folder_per_report
+) -> None:
     """Upsert the reports in `source`, without their double entries, into the table in `folder`.
 
     Only rows that differ from the stored ones are written, so a rerun changes nothing.
     """
-    records = materialize(scan_saved_reports(spark, source), "records")
+    records = materialize(scan_saved_reports(spark, source, layout), "records")
 
     def merge(batch: Batch) -> None:
         members = records.select(*QUARANTINE.key).distinct()

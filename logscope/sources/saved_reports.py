@@ -4,6 +4,8 @@ They have the columns of a gap report, but escape quotes with a backslash and wr
 floating-point numbers such as `1700.0` or `1.0E7`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,23 +15,44 @@ from logscope.sources.paths import Location, decoded_path, literal_pattern
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(?=\.?\d)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?\z"
 
-_DIALECT = {"header": True, "escape": "\\", "multiLine": True, "lineSep": "\n"}
+# A long message that has lost its opening quote falls apart at every comma, hence `maxColumns`.
+_DIALECT = {
+    "header": True,
+    "escape": "\\",
+    "multiLine": True,
+    "lineSep": "\n",
+    "maxColumns": 1 << 18,
+}
+
+Layout = Callable[[Column], tuple[Column, Column]]
+
 
+def folder_per_report(path: Column) -> tuple[Column, Column]:
+    """The usual `Layout`: a file's folder names its report, and the file itself is the member."""
+    return F.regexp_replace(path, r"/?[^/]*\z", ""), F.substring_index(path, "/", -1)
 
-def scan_saved_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of every `.csv` file below `folder`; markers and checksum files are ignored.
+
+def scan_saved_reports(
+    spark: SparkSession, folder: str, layout: Layout = folder_per_report
+) -> DataFrame:
+    """Every record of every `.csv` member below `folder`. Markers and checksums aren't opened.
 
     A damaged record has a `problem` and keeps its text in `record`. It doesn't disturb its
-    neighbours, unless it leaves a quote open. Use `good_records` and `bad_records` to tell them
-    apart, after writing this down if both are needed.
+    neighbours, unless it leaves a quote open. Write the records down before you pick columns from
+    them, since Spark only counts a record's fields when it reads them all.
+
+    Args:
+        layout: Maps a file's path below `folder` to its report and member names.
     """
     root = Location(spark, folder)
     schema = ", ".join(f"{name} string" for name in (*HEADINGS, "unparsed"))
-    path = F.substr(decoded_path("_metadata.file_path"), F.lit(len(str(root)) + 2))
+    path = F.substr(decoded_path("_metadata.file_path"), F.lit(len(str(root).rstrip("/")) + 2))
+    report_name, member_name = layout(path)
     fields = (
-        spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv", **_DIALECT)
+        spark.read.options(recursiveFileLookup=True, **_DIALECT)
         .csv(literal_pattern(root), schema, columnNameOfCorruptRecord="unparsed")
-        .withColumn("path", path)
+        .where(member_name.endswith(".csv"))
+        .withColumns({"report_name": report_name, "member_name": member_name})
         .fillna("", list(HEADINGS))
     )
     line_text, gap_text = F.col("line_number"), F.col("time_diff_ms")
@@ -44,8 +67,8 @@ def scan_saved_reports(spark: SparkSession, folder: str) -> DataFrame:
         fields.withColumns({"line": line_number, "gap": _whole_number(gap_text)})
         .withColumn("problem", problem)
         .select(
-            F.regexp_replace("path", r"/?[^/]*\z", "").alias("report_name"),
-            F.substring_index("path", "/", -1).alias("member_name"),
+            "report_name",
+            "member_name",
             F.col("line").alias("line_number"),
             F.col("gap").alias("time_diff_ms"),
             *TEXT_COLUMNS,

@@ -45,13 +45,13 @@ def test_timing_never_reads_the_messages(spark, sample_tables):
 
 
 def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master=master, applicationId="7", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_intermediate_tables_go_to_the_shared_folder():
     cluster = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///scratch/"})
-    assert workspace.new_folder(cluster, "gaps").startswith("hdfs:///scratch/gaps-")
+    assert workspace.new_folder(cluster, "gaps").startswith("hdfs:///scratch/logscope-7/gaps-")
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
