@@ -12,9 +12,11 @@ from logscope.analyses.raw_lines import search_log_lines
 from logscope.catalog import QUERIES
 from logscope.plans.process_logs import process_log_files
 from logscope.plans.requests import answer_file_names
+from logscope.plans.upload_store import store_uploads, stored_files, upload_outcomes
 from logscope.session import build_session
 from logscope.sources.csv_reports import read_report_csv, report_folder
 from logscope.sources.tables import LINE, read_lines, read_table
+from logscope.sources.text_logs import read_as_uploads
 from logscope.streaming.account_sessions import start_account_sessions
 from logscope.streaming.assembly import start_entry_assembly
 from logscope.streaming.error_rates import start_error_rates
@@ -67,10 +69,19 @@ def _report(options: argparse.Namespace) -> None:
     print(report_folder(spark, options.reports, options.file_name))
 
 
+def _upload(options: argparse.Namespace) -> None:
+    """Put files into a log store, where each replaces the older file of its name."""
+    spark = build_session()
+    uploads = read_as_uploads(spark, options.inputs)
+    store_uploads(uploads, options.store)
+    upload_outcomes(spark, options.store).join(uploads, "upload_id", "semi").show(truncate=False)
+
+
 def _answer(options: argparse.Namespace) -> None:
-    """Summarize the newest upload of each given name."""
-    uploads = read_table(build_session(), options.tables, "log_uploads")
-    _deliver(answer_file_names(options.file_names, uploads).orderBy("request_id"), options)
+    """Summarize files of a log store by name."""
+    uploads = stored_files(build_session(), options.store)
+    answers = answer_file_names(options.file_names, uploads).orderBy("request_id")
+    answers.show(len(options.file_names), truncate=False, vertical=True)
 
 
 def _search(options: argparse.Namespace) -> None:
@@ -133,7 +144,13 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("file_name")
     report.add_argument("--reports", required=True, help="the folder that holds the reports")
 
-    command(_answer, on_tables).add_argument("file_names", nargs="+")
+    upload = command(_upload)
+    upload.add_argument("inputs", nargs="+", help="plain log files, folders or glob patterns")
+    upload.add_argument("--store", required=True, help="the folder of the log store")
+
+    answer = command(_answer)
+    answer.add_argument("file_names", nargs="+")
+    answer.add_argument("--store", required=True, help="the folder of the log store")
 
     search = command(_search, on_tables)
     search.add_argument("text")

@@ -5,7 +5,7 @@ import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions.messages import headline, mask_variables
@@ -75,7 +75,8 @@ def score_stall_risk(entries: DataFrame, folder: str) -> DataFrame:
     return scored.select(*LINE, "stall_probability")
 
 
-def _inputs() -> list:
+def _inputs() -> list[Column | str]:
+    """The fields of an entry that the model sees, besides its file and thread."""
     return [*CALL_SITE, "log_level", F.xxhash64(mask_variables(headline())).alias("template")]
 
 

@@ -17,6 +17,8 @@ from logscope.sources.tables import CALL_SITE, LINE
 from logscope.workspace import materialize
 
 _SEPARATOR = r"[,:;]?[ \t]+|[=/]"
+_PATTERN = ["layout", "variable_positions"]
+_USUAL_PATTERNS = 32
 
 
 def learn_templates(entries: DataFrame, min_variants: int = 3) -> DataFrame:
@@ -30,29 +32,26 @@ def learn_templates(entries: DataFrame, min_variants: int = 3) -> DataFrame:
     shapes = _with_words(sightings.select("shape").distinct())
 
     numbers = F.transform("words", lambda word, index: F.when(word.contains(WILDCARD), index + 1))
-    literal = shapes.withColumn("variable_positions", F.array_compact(numbers)).select(
-        "layout", "variable_positions", _template(), F.lit(0).alias("support")
+    numbers = F.array_compact(numbers)
+    literal = shapes.withColumn("variable_positions", numbers).select(
+        "shape", *_PATTERN, _template(), F.lit(0).alias("support")
     )
-    known = materialize(
-        _propose_templates(_with_words(sightings), min_variants)
-        .unionByName(literal)
-        .groupBy("layout", "variable_positions", "template")
-        .agg(F.max("support").alias("support")),
-        "templates",
+    own = literal.unionByName(_propose_templates(_with_words(sightings), min_variants))
+    own = materialize(own, "templates")
+    known = own.groupBy(*_PATTERN, "template").agg(F.max("support").alias("support"))
+
+    # Besides its own templates, a shape tries those of other sites. It looks them up by their text,
+    # once for each of the usual patterns of variables in its layout.
+    patterns = known.groupBy(*_PATTERN).agg(F.sum(F.col("support") + 1).alias("uses"))
+    usual = top_k(patterns, ["layout"], [-F.col("uses"), "variable_positions"], _USUAL_PATTERNS)
+    variables = F.size("variable_positions")
+    borrowed = (
+        lookup_join(shapes, usual, ["layout"])
+        .where(variables - F.size(numbers) <= F.size("words") - variables)
+        .select("shape", *_PATTERN, _template())
+        .transform(lookup_join, known, [*_PATTERN, "template"])
     )
-
-    # A shape looks templates up by their text, once per pattern of variables in its layout.
-    patterns = known.select("layout", "variable_positions").distinct()
-    variables, words = F.size("variable_positions"), F.size("words")
-    variable_words = variables - F.size(F.array_compact(numbers))
-    fitting = (
-        lookup_join(shapes, patterns, ["layout"])
-        .where(F.size(F.array_except(F.array_compact(numbers), "variable_positions")) == 0)
-        .where(variable_words <= words - variables)
-        .select("shape", "layout", "variable_positions", _template())
-        .transform(lookup_join, known, ["layout", "variable_positions", "template"])
-    )
-    best = top_k(fitting, ["shape"], [-F.col("support"), -variables, "template"])
+    best = top_k(own.unionByName(borrowed), ["shape"], [-F.col("support"), -variables, "template"])
     return best.select("shape", "template", "variable_positions")
 
 
@@ -88,7 +87,7 @@ def _with_words(shapes: DataFrame) -> DataFrame:
 
 
 def _propose_templates(sightings: DataFrame, min_variants: int) -> DataFrame:
-    """Templates with variable words. Their `support` counts the alternatives that sites show."""
+    """Shapes with a template that has variable words; its `support` counts their alternatives."""
     words = sightings.select(
         "id",
         F.xxhash64(*CALL_SITE, "layout").alias("statement"),
@@ -113,11 +112,13 @@ def _propose_templates(sightings: DataFrame, min_variants: int) -> DataFrame:
         )
         .where("variable_words BETWEEN 1 AND constant_words")
     )
+    proposals = sightings.join(patterns, "id").select(*CALL_SITE, "shape", *_PATTERN, _template())
+    alternatives = F.count("*") - F.count_distinct(*CALL_SITE)
     return (
-        sightings.join(patterns, "id")
-        .groupBy("layout", "variable_positions", _template())
-        .agg((F.count("*") - F.count_distinct(*CALL_SITE)).alias("support"))
+        materialize(proposals, "proposals")
+        .transform(with_group_totals, [*_PATTERN, "template"], support=alternatives)
         .where(F.col("support") >= min_variants - 1)
+        .drop(*CALL_SITE)
     )
 
 

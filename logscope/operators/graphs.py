@@ -8,14 +8,17 @@ absorbed by partial aggregation and by adaptive skew joins.
 
 import functools
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logscope.operators.joins import having_keys
+from logscope.operators.counting import overall, sums
+from logscope.operators.joins import having_keys, lookup_join
 from logscope.workspace import materialize
 
 _STEPS_PER_PASS = 8
+_CONSTANT, _HUB = -1, -2
 
 
 def climb_to_roots(nodes: DataFrame) -> DataFrame:
@@ -126,54 +129,58 @@ def nodes_reaching(edges: DataFrame, goals: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The PageRank `score` of every `id` in a graph whose edges have a positive `weight`.
 
-    A node without outgoing edges jumps to any node with equal chance. Iteration stops when one step
-    moves the scores, which sum to 1, by less than `tolerance` in total.
+    A node without outgoing edges jumps to any node with equal chance. Iteration stops when a pass
+    of several steps moves the scores, which sum to 1, by less than `tolerance` in total.
     """
     edges = materialize(edges, "edges")
-    leaving = (
-        edges.select(F.col("source").alias("id"), "weight")
-        .unionByName(edges.select(F.col("target").alias("id"), F.lit(0).alias("weight")))
+    # Numbers are cheaper than ids to send through every step; they hold once they are written.
+    nodes = materialize(
+        edges.selectExpr("stack(2, source, weight, target, NULL) AS (id, weight)")
         .groupBy("id")
         .agg(F.sum("weight").alias("leaving"))
+        .withColumn("node", F.monotonically_increasing_id()),
+        "nodes",
     )
-    # Numbers are cheaper than ids to send through every step; they hold once they are written.
-    nodes = materialize(leaving.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    node_count = max(nodes.count(), 1)
+    node_count = nodes.count()
+    if node_count == 0:
+        return nodes.select("id", F.lit(0.0).alias("score"))
+
+    flows = materialize(_flows(edges, nodes, node_count, damping).hint("rebalance"), "flows")
+    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
+    scores = scores.union(nodes.limit(1).select(F.lit(_CONSTANT), F.lit(1.0)))
+    movement = math.inf
+    while movement >= tolerance:
+        before = scores
+        for _ in range(_STEPS_PER_PASS):
+            inflow = lookup_join(flows, scores, ["node"]).groupBy(F.col("target").alias("node"))
+            scores = inflow.agg(F.expr("sum(score * share) AS score"))
+        scores = materialize(scores, "scores")
+        moves = scores.union(before.selectExpr("node", "-score")).groupBy("node")
+        movement = moves.agg(*sums("score")).agg(F.sum(F.abs("score"))).first()[0]
 
-    # Two extra nodes make a step a single join: a constant one that feeds the random jumps, and a
-    # hub that spreads what dead ends hand to it. The delay in the hub only scales all scores alike.
-    node, constant, hub = F.col("node"), F.lit(-1).cast("bigint"), F.lit(-2).cast("bigint")
+    ranked = nodes.join(scores, "node")
+    return ranked.select("id", (F.col("score") / overall(ranked, F.sum("score"))).alias("score"))
+
+
+def _flows(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """The `share` of its score that each `node` hands to a `target` in one step of PageRank.
+
+    Two extra nodes make a step a single join: a constant one that feeds the random jumps, and a hub
+    that spreads what dead ends hand to it. The delay in the hub only scales all scores alike.
+    """
+    node, constant, hub = F.col("node"), F.lit(_CONSTANT), F.lit(_HUB)
     followed = _with_ends(edges, nodes.withColumn("end", F.struct(node, "leaving")), "end").select(
         F.col("at_source.node").alias("node"),
         F.col("at_target.node").alias("target"),
         (damping * F.col("weight") / F.col("at_source.leaving")).alias("share"),
     )
-    extra_flows = [
-        nodes.where("leaving = 0").select(node, hub, F.lit(damping)),
+    jumps = [
+        nodes.where("leaving IS NULL").select(node, hub, F.lit(damping)),
         nodes.select(hub, node, F.lit(damping / node_count)),
         nodes.select(constant, node, F.lit((1 - damping) / node_count)),
         nodes.limit(1).select(constant, constant, F.lit(1.0)),
     ]
-    flows = functools.reduce(DataFrame.union, extra_flows, followed).hint("rebalance")
-    flows = materialize(flows, "flows")
-
-    def inflow(scores: DataFrame) -> DataFrame:
-        return flows.join(scores, "node").selectExpr("target AS node", "score * share AS score")
-
-    scores = nodes.select(node, F.lit(1 / node_count).alias("score"))
-    scores = scores.union(nodes.limit(1).select(constant, F.lit(1.0)))
-    while True:
-        before = scores
-        for _ in range(_STEPS_PER_PASS):
-            scores = inflow(scores).groupBy("node").agg(F.sum("score").alias("score"))
-        scores = materialize(scores, "scores")
-        moved = scores.union(before.selectExpr("node", "-score")).groupBy("node").sum("score")
-        if (moved.agg(F.sum(F.abs("sum(score)"))).first()[0] or 0.0) < tolerance:
-            break
-
-    ranked = nodes.join(scores, "node")
-    total = scores.where("node >= 0").agg(F.sum("score")).first()[0]
-    return ranked.select("id", (F.col("score") / (total or 1.0)).alias("score"))
+    return functools.reduce(DataFrame.union, jumps, followed)
 
 
 def _first_reachable(edges: DataFrame, nodes: DataFrame, label: Column) -> DataFrame:

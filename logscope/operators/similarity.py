@@ -31,10 +31,11 @@ def similar_groups(
     are still apart are compared, so that no link that matters is missed.
     """
     postings = materialize(_postings(sets, threshold), "postings")
-    small, crowded = (postings.where(f"bucket {op} {small_bucket}") for op in ("<=", ">"))
+    is_small = F.col("bucket") <= small_bucket
+    small, crowded = postings.where(is_small), postings.where(~is_small)
 
-    typical = top_k(crowded, ["item"], [F.col("position"), "size", "id"])
-    pairs = _meet(small, small, ["item"], threshold).where("source < target")
+    typical = top_k(crowded, ["item"], ["position", "size", "id"])
+    pairs = _meet(small, small, ["item"], threshold).where("a.id < b.id")
     pairs = pairs.unionByName(_meet(crowded, typical, ["item"], threshold))
     links = materialize(_verified(pairs, sets, threshold), "links")
     components = _components(sets, links)
@@ -60,18 +61,11 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _meet(left: DataFrame, right: DataFrame, on: list[str], threshold: Fraction) -> DataFrame:
-    """Pair up postings, unless too few elements follow the shared one for the sets to be linked."""
-    sides = [
-        side.select(*on, F.struct(*side.drop(*on).columns).alias(name))
-        for name, side in (("a", left), ("b", right))
-    ]
+    """Pair postings as `a` and `b`, unless too few elements follow the shared one for a link."""
+    a, b = left.select(*on, F.struct("*").alias("a")), right.select(*on, F.struct("*").alias("b"))
     most_shared = F.expr("least(a.size - a.position, b.size - b.position)")
-    return (
-        lookup_join(*sides, on)
-        .where(_at_least(most_shared, F.expr("a.size + b.size") - most_shared, threshold))
-        .where("a.component <> b.component" if "component" in left.columns else "a.id <> b.id")
-        .selectExpr("a.id AS source", "b.id AS target")
-    )
+    smallest_union = F.expr("a.size + b.size") - most_shared
+    return lookup_join(a, b, on).where(_at_least(most_shared, smallest_union, threshold))
 
 
 def _pairs_still_apart(crowded: DataFrame, threshold: Fraction) -> DataFrame:
@@ -83,12 +77,13 @@ def _pairs_still_apart(crowded: DataFrame, threshold: Fraction) -> DataFrame:
         "tile", F.explode(F.sequence(F.lit(0), last_tile))
     )
     members = crowded.withColumn("tile", F.pmod(F.xxhash64("id"), last_tile + 1))
-    return _meet(outsiders, members, ["item", "tile"], threshold)
+    pairs = _meet(outsiders, members, ["item", "tile"], threshold)
+    return pairs.where("a.component <> b.component")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     ends = ("source", "target")
-    pairs = pairs.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
+    pairs = pairs.selectExpr("least(a.id, b.id)", "greatest(a.id, b.id)").toDF(*ends).distinct()
     for end in ends:
         pairs = pairs.join(sets.select("id", "items").toDF(end, f"{end}_items"), end)
     shared = F.size(F.array_intersect("source_items", "target_items"))

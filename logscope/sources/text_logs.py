@@ -108,6 +108,20 @@ def log_names(scan: LogScan, name_of: Naming | None = None) -> DataFrame:
     return _with_name(files, scan.root, name_of).select("file_name").distinct()
 
 
+def read_as_uploads(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Small plain files as rows of `log_uploads`, each uploaded when it was last modified.
+
+    The id derives from the path and that time, so an unchanged file is the same upload again.
+    """
+    files = spark.read.format("binaryFile").load([*map(str, paths)], recursiveFileLookup=True)
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("upload_id"),
+        F.substring_index(decoded_path("_metadata.file_path"), "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("uploaded_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
+    )
+
+
 def _land(text: DataFrame, patterns: list[str]) -> tuple[DataFrame, dict[str, str]]:
     """Copy the lines to the shared folder. If a file fails, note why and go on without it."""
     spark, damaged = text.sparkSession, {}

@@ -6,7 +6,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from logscope.sources.tables import SCHEMAS
 from logscope.sql_specs import complete
@@ -27,9 +26,9 @@ def sql_rows(tables_dir: Path | str, statement: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.columns)))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names and types, and the same rows as often, up to floating-point noise."""
-    got, want = _naive(actual.toArrow()), _naive(expected)
+    got, want = _naive(actual), _naive(expected)
     assert got.column_names == want.column_names
     assert got.schema.types == want.schema.types
 

@@ -9,6 +9,13 @@ from pyspark.sql import SparkSession
 from logscope.session import build_session
 from tests.odd_tables import write_odd_tables, write_tables
 
+# Makes tiny inputs take the paths meant for huge ones: finer slices and no broadcasts.
+AS_IF_HUGE = {
+    "spark.logscope.smallInputBytes": 0,
+    "spark.logscope.maxSliceRows": 4,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -71,11 +78,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_huge(configure):
-    """Make tiny inputs take the paths meant for huge ones: finer slices and no broadcasts."""
-    configure(
-        {
-            "spark.logscope.smallInputBytes": 0,
-            "spark.logscope.maxSliceRows": 4,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+    configure(AS_IF_HUGE)

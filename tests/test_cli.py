@@ -29,10 +29,19 @@ def test_process_then_report(run, tmp_path):
     assert code == cli.EXIT_BAD_REQUEST and "No report for 'other.log'" in printed
 
 
+def test_upload_then_answer(run, tmp_path):
+    log, store = tmp_path / "my app.log", tmp_path / "store"
+    log.write_text(BASIC_LOG)
+    for _ in range(2):
+        assert run("upload", log, "--store", store)[1].count("|stored") == 1
+    _, printed = run("answer", "my app.log", "other.log", "--store", store)
+    assert all(sentence in printed for sentence in BASIC_FINDINGS)
+    assert "nothing had been uploaded as 'other.log'" in printed
+
+
 def test_commands_on_tables(run, odd_tables, tmp_path):
     assert "slowest_thread" in run("list")[1]
     assert "PoolDrained" in run("search", "pooldrained", "--tables", odd_tables)[1]
-    assert "nothing had been uploaded as 'x'" in run("answer", "x", "--tables", odd_tables)[1]
     assert run("query", "line_count", "--tables", odd_tables, "--output", tmp_path / "n")[0] == 0
     assert pq.read_table(tmp_path / "n").column_names == ["file_name", "line_count"]
 

@@ -1,29 +1,50 @@
 """Every query that SQL can state returns what DuckDB makes of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from logscope.catalog import QUERIES
 from logscope.sql_specs import load_specs
 from tests.compare import assert_same_table, run_sql
+from tests.conftest import AS_IF_HUGE
 
 SPECS = load_specs()
 
 
-@pytest.mark.parametrize("name", SPECS)
-def test_sample_tables(spark, sample_tables, name):
-    expected = run_sql(sample_tables, SPECS[name])
-    assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, sample_tables), expected)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The results for all selected tests, computed a few at a time as small jobs leave cores idle.
+
+    The odd tables are queried as if they were huge.
+    """
+
+    def run(name, folder, settings):
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, str(value))
+        return QUERIES[name](session, folder).toArrow()
+
+    futures, pool = {}, ThreadPoolExecutor(max_workers=4)
+    for test in request.session.items:
+        if test.module is request.module:
+            name, tables = test.callspec.params["name"], test.callspec.params["tables"]
+            settings = AS_IF_HUGE if tables == "odd_tables" else {}
+            folder = request.getfixturevalue(tables)
+            futures[name, tables] = pool.submit(run, name, folder, settings)
+    yield futures
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", SPECS)
-def test_odd_tables(spark, odd_tables, name):
-    expected = run_sql(odd_tables, SPECS[name])
+@pytest.mark.parametrize("tables", ["sample_tables", "odd_tables"])
+def test_query_matches_its_sql(request, results, name, tables):
+    expected = run_sql(request.getfixturevalue(tables), SPECS[name])
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, odd_tables), expected)
+    assert_same_table(results[name, tables].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_tables, name):
-    assert QUERIES[name](spark, empty_tables).collect() == []
+@pytest.mark.parametrize("tables", ["empty_tables"])
+def test_no_input_gives_no_rows(results, name, tables):
+    assert results[name, tables].result().num_rows == 0

@@ -130,7 +130,7 @@ def test_jobs_survive_stops_around_a_commit(spark, odd_tables, tmp_path, name, s
 
     store = Store(spark, folder)
     assert store.finished_batches == [f"micro-batch-{number}" for number in range(4)]
-    assert_same_table(store.read(result), run_sql(odd_tables, load_specs()[name]))
+    assert_same_table(store.read(result).toArrow(), run_sql(odd_tables, load_specs()[name]))
 
 
 def test_entries_without_a_time_are_set_aside_once(live):
