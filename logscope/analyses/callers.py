@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from logscope.functions.levels import is_error
 from logscope.functions.times import MINUTE_MS, period_start, working_gap
-from logscope.operators.counting import once, sum_where, tally
+from logscope.operators.counting import once, sum_where, sums, tally
 from logscope.operators.graphs import connected_components
-from logscope.operators.joins import lookup_join
+from logscope.operators.joins import with_group_totals
 from logscope.operators.timing import parse_timestamps, timeline, with_gaps
 from logscope.workspace import materialize
 
@@ -82,18 +82,12 @@ def account_ip_clusters(entries: DataFrame) -> DataFrame:
         "addresses",
     )
     links = uses.join(addresses, "ip").selectExpr("account_id AS source", "id AS target")
-    accounts = materialize(connected_components(links), "accounts")
-
-    owned = addresses.groupBy("id").agg(F.count("*").alias("ips"), F.sum("used").alias("used"))
-    clusters = (
-        accounts.join(owned, "id", "left")
-        .groupBy("component")
-        .agg(
-            F.min("id").alias("cluster_id"),
-            F.count("*").alias("cluster_accounts"),
-            F.sum("ips").alias("cluster_ips"),
-            F.sum("used").alias("cluster_entries"),
-        )
-    )
-    members = accounts.withColumnRenamed("id", "account_id")
-    return lookup_join(members, clusters, ["component"]).drop("component")
+    owned = addresses.groupBy("id").agg(F.count("*").alias("ips"), *sums("used"))
+    accounts = connected_components(links).join(owned, "id", "left")
+    return with_group_totals(
+        materialize(accounts.toDF("account_id", "cluster_id", "ips", "used"), "accounts"),
+        ["cluster_id"],
+        cluster_accounts=F.count("*"),
+        cluster_ips=F.sum("ips"),
+        cluster_entries=F.sum("used"),
+    ).drop("ips", "used")

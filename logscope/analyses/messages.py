@@ -22,13 +22,13 @@ _COUNTERS_PER_CANDIDATE = 16
 def message_templates(entries: DataFrame) -> DataFrame:
     """Count and rank the kinds of message: headlines with their numbers and ids masked."""
     templates = (
-        once(entries, headline().alias("headline"), F.octet_length("message").alias("bytes"))
+        tally(entries, headline().alias("headline"), F.octet_length("message").alias("bytes"))
         .groupBy(mask_variables("headline").alias("template"))
         .agg(
-            F.count("*").alias("entries"),
+            F.sum("entries").alias("entries"),
             F.count_distinct("headline").alias("variants"),
             F.count_distinct("file_name").alias("files"),
-            F.sum("bytes").alias("message_bytes"),
+            F.sum(F.col("bytes") * F.col("entries")).alias("message_bytes"),
             F.min("headline").alias("example"),
         )
     )

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions.bitmaps import (
-    LINES_PER_WORD,
+    is_marked,
     line_bits,
     line_word,
     lines_before,
+    lines_of_word,
     nearest_marked_line,
 )
 from logscope.functions.headers import header_fields, header_pieces, is_free_text, is_header
@@ -66,30 +67,26 @@ def parse_quality(collected: DataFrame) -> DataFrame:
 
 def missing_line_ranges(collected: DataFrame) -> DataFrame:
     """The runs of line numbers, from 1 to a file's highest, that never reached the collector."""
-    word, bits, resumed = F.col("word"), F.col("bits"), F.col("resumed")
-    words = (
-        collected.where("line_number >= 1")
+    bits, line_number = F.col("bits"), F.col("line_number")
+    words = with_nearby(
+        collected.where(line_number >= 1)
         .groupBy("file_name", line_word())
-        .agg(line_bits().alias("bits"), F.max("line_number").alias("line_number"))
+        .agg(line_bits().alias("bits"), F.max(line_number).alias("line_number")),
+        line_ordering("file_name"),
+        lambda window: {"last_before_word": F.lag(line_number, default=0).over(window)},
+        reach=-1,
     )
-    after_a_hole = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
-    offsets = F.sequence(F.lit(0), F.lit(LINES_PER_WORD - 1))
-    in_word = F.when(resumed > word, nearest_marked_line(bits, resumed - 1))
-    first_missing = F.coalesce(in_word, "before_word") + 1
+    run_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
+    last_in_word = F.when(line_number > F.col("word"), nearest_marked_line(bits, line_number - 1))
+    first_missing = F.coalesce(last_in_word, "last_before_word") + 1
     return (
-        with_nearby(
-            words,
-            line_ordering("file_name"),
-            lambda window: {"before_word": F.lag("line_number", default=0).over(window)},
-            reach=-1,
-        )
-        .withColumn("at", F.explode(F.filter(offsets, lambda at: F.bit_get(after_a_hole, at) == 1)))
-        .withColumn("resumed", word + F.col("at"))
+        words.withColumn("line_number", F.explode(lines_of_word()))
+        .where(is_marked(run_starts))
         .select(
             "file_name",
             first_missing.alias("first_missing"),
-            (resumed - 1).alias("last_missing"),
-            (resumed - first_missing).alias("missing_lines"),
+            (line_number - 1).alias("last_missing"),
+            (line_number - first_missing).alias("missing_lines"),
         )
         .where("missing_lines > 0")
     )
@@ -126,11 +123,15 @@ def stitch_rotated_logs(collected: DataFrame) -> DataFrame:
 
     This recovers the stack traces and gaps that rotation cut in two.
     """
-    entries, headers = (
-        parse_timestamps(rows).select("*", unrotated_name(), rotation_rank())
-        for rows in (assemble_entries(collected, across_rotations=True), parse_headers(collected))
-    )
-    ordering = time_ordering(headers, ["log_name", "thread"], ties=["rotation_rank", "file_name"])
-    return with_gaps(entries, ordering).select(
-        *LINE, "log_name", "thread", "message", "time_diff_ms"
+    ordering = time_ordering(
+        collected,
+        ["log_name", "thread"],
+        ties=["rotation_rank", "file_name"],
+        parse=lambda lines: _placed_in_log(parse_headers(lines)),
     )
+    gaps = with_gaps(_placed_in_log(assemble_entries(collected, across_rotations=True)), ordering)
+    return gaps.select(*LINE, "log_name", "thread", "message", "time_diff_ms")
+
+
+def _placed_in_log(entries: DataFrame) -> DataFrame:
+    return parse_timestamps(entries).select("*", unrotated_name(), rotation_rank())

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.functions.levels import ALERT_LEVELS, is_error
-from logscope.functions.times import SECOND_MS, working_gap
+from logscope.functions.times import MINUTE_MS, SECOND_MS, working_gap
 from logscope.operators.findings import longest_gaps
-from logscope.operators.joins import lookup_join
+from logscope.operators.joins import asof_join, lookup_join
 from logscope.operators.ordering import Running, instant_ordering, with_running
 from logscope.operators.ranking import top_k
 from logscope.operators.timing import gap_report, timeline, with_fields, with_gaps
@@ -80,34 +80,25 @@ def stall_bystanders(entries: DataFrame, min_gap_ms: int = 5 * SECOND_MS) -> Dat
     no stall is ever joined to the entries it spans.
     """
     gaps = materialize(with_gaps(timeline(entries, is_error())), "gaps")
-    instants = gaps.groupBy("file_name", "time_ms").agg(
-        F.count("*").alias("entries"),
-        F.count_if("is_error").alias("errors"),
-        F.max("line_number").alias("last_line"),
-    )
-    totals = with_running(
-        instants.where("time_ms IS NOT NULL"),
-        instant_ordering("file_name"),
-        include_own=False,
-        entries_before=Running.sum("entries"),
-        errors_before=Running.sum("errors"),
-        latest_before=Running.max(F.struct("time_ms", "last_line")),
-    ).fillna(0, ["entries_before", "errors_before"])
+    # `sign` says whether the totals up to that time are to be added or taken away.
     ends = gaps.where(F.col("time_diff_ms") >= max(min_gap_ms, 1)).selectExpr(
-        *LINE,
-        "thread",
-        "time_diff_ms",
-        "stack(2, time_ms, false, next_ms, true) AS (time_ms, is_end)",
+        *LINE, "thread", "time_diff_ms", "stack(2, time_ms, -1, next_ms - 1, 1) AS (time_ms, sign)"
     )
-    return (
-        ends.join(totals, ["file_name", "time_ms"])
-        .groupBy(*LINE, "thread", "time_diff_ms")
-        .agg(
-            F.expr("sum(if(is_end, entries_before, -entries_before - entries)) AS other_entries"),
-            F.expr("sum(if(is_end, errors_before, -errors_before - errors)) AS other_errors"),
-            F.expr("max(if(is_end, latest_before.last_line, NULL)) AS last_other_line"),
-        )
-        .withColumn("last_other_line", F.expr("if(other_entries > 0, last_other_line, NULL)"))
+    totals = asof_join(
+        ends,
+        gaps.where("time_ms IS NOT NULL"),
+        ["file_name"],
+        "time_ms",
+        10 * MINUTE_MS,
+        entries=Running.sum(F.lit(1)),
+        errors=Running.sum(F.col("is_error").cast("int")),
+        latest=Running.max(F.struct("time_ms", "line_number")),
+    )
+    others = F.sum(F.col("sign") * F.col("entries"))
+    return totals.groupBy(*LINE, "thread", "time_diff_ms").agg(
+        others.alias("other_entries"),
+        F.sum(F.col("sign") * F.col("errors")).alias("other_errors"),
+        F.when(others > 0, F.max("latest")["line_number"]).alias("last_other_line"),
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logscope.functions.messages import LOCK_EVENT, TASK_BEGIN, TASK_END, TASK_WAIT, captured
 from logscope.functions.names import service_of
-from logscope.operators.graphs import climb_to_roots, nodes_reaching, strong_components
+from logscope.operators.graphs import climb_to_roots, ring_structure
 from logscope.operators.joins import with_group_totals
 from logscope.operators.ordering import time_ordering
 from logscope.operators.timing import parse_timestamps, timeline, with_gaps
@@ -97,23 +97,16 @@ def deadlock_groups(entries: DataFrame) -> DataFrame:
     waits = entries.where(F.col("message").rlike(TASK_WAIT)).select(
         captured(TASK_WAIT, 1).alias("source"), captured(TASK_WAIT, 2).alias("target")
     )
-    waits = materialize(waits.distinct(), "waits")
-    on_rings = materialize(strong_components(waits), "rings")
-    grouped = with_group_totals(
-        on_rings, ["component"], group_id=F.min("id"), group_size=F.count("*")
-    )
-    return (
-        nodes_reaching(waits, on_rings)
-        .join(grouped, "id", "left")
-        .select(
-            F.col("id").alias("task_id"),
-            F.when(F.col("group_id").isNotNull(), "deadlocked")
-            .when(F.col("reaches"), "blocked")
-            .otherwise("clear")
-            .alias("state"),
-            "group_id",
-            "group_size",
-        )
+    tasks = materialize(ring_structure(materialize(waits.distinct(), "waits")), "tasks")
+    deadlocked = F.col("ring").isNotNull()
+    return with_group_totals(tasks, ["ring"], lowest=F.min("id"), size=F.count("*")).select(
+        F.col("id").alias("task_id"),
+        F.when(deadlocked, "deadlocked")
+        .when(F.col("reaches_ring"), "blocked")
+        .otherwise("clear")
+        .alias("state"),
+        F.when(deadlocked, F.col("lowest")).alias("group_id"),
+        F.when(deadlocked, F.col("size")).alias("group_size"),
     )
 
 

@@ -22,6 +22,16 @@ def line_bits(condition: Column | None = None) -> Column:
     return F.bit_or(bit if condition is None else F.when(condition, bit).otherwise(0))
 
 
+def lines_of_word() -> Column:
+    """An array of all the line numbers that a row's `word` covers."""
+    return F.sequence("word", F.col("word") + _OFFSET_MASK)
+
+
+def is_marked(bits: Column | str) -> Column:
+    """Whether a row's `line_number` is marked in the `bits` of its word."""
+    return F.bit_get(bits, F.col("line_number").bitwiseAND(_OFFSET_MASK).cast("int")) == 1
+
+
 def nearest_marked_line(bits: Column, line_number: Column) -> Column:
     """The last line marked in a word's `bits` at or before `line_number`, else null."""
     up_to_line = _shifted(bits, _OFFSET_MASK - line_number.bitwiseAND(_OFFSET_MASK))

@@ -17,7 +17,9 @@ from logscope.sources.tables import CALL_SITE, LINE
 from logscope.workspace import materialize
 
 _SEPARATOR = r"[,:;]?[ \t]+|[=/]"
-_PATTERN = ["layout", "variable_positions"]
+
+# `is_variable` holds one flag per word.
+_PATTERN = ["layout", "is_variable"]
 _USUAL_PATTERNS = 32
 
 
@@ -31,9 +33,8 @@ def learn_templates(entries: DataFrame, min_variants: int = 3) -> DataFrame:
     sightings = materialize(sightings.withColumn("id", F.monotonically_increasing_id()), "shapes")
     shapes = _with_words(sightings.select("shape").distinct())
 
-    numbers = F.transform("words", lambda word, index: F.when(word.contains(WILDCARD), index + 1))
-    numbers = F.array_compact(numbers)
-    literal = shapes.withColumn("variable_positions", numbers).select(
+    numbers = F.transform("words", lambda word: word.contains(WILDCARD))
+    literal = shapes.withColumn("is_variable", numbers).select(
         "shape", *_PATTERN, _template(), F.lit(0).alias("support")
     )
     own = literal.unionByName(_propose_templates(_with_words(sightings), min_variants))
@@ -43,16 +44,16 @@ def learn_templates(entries: DataFrame, min_variants: int = 3) -> DataFrame:
     # Besides its own templates, a shape tries those of other sites. It looks them up by their text,
     # once for each of the usual patterns of variables in its layout.
     patterns = known.groupBy(*_PATTERN).agg(F.sum(F.col("support") + 1).alias("uses"))
-    usual = top_k(patterns, ["layout"], [-F.col("uses"), "variable_positions"], _USUAL_PATTERNS)
-    variables = F.size("variable_positions")
+    usual = top_k(patterns, ["layout"], [-F.col("uses"), "is_variable"], _USUAL_PATTERNS)
+    variables = F.size(_positions("is_variable"))
     borrowed = (
         lookup_join(shapes, usual, ["layout"])
-        .where(variables - F.size(numbers) <= F.size("words") - variables)
+        .where(variables - F.size(_positions(numbers)) <= F.size("words") - variables)
         .select("shape", *_PATTERN, _template())
         .transform(lookup_join, known, [*_PATTERN, "template"])
     )
     best = top_k(own.unionByName(borrowed), ["shape"], [-F.col("support"), -variables, "template"])
-    return best.select("shape", "template", "variable_positions")
+    return best.select("shape", "template", _positions("is_variable").alias("variable_positions"))
 
 
 def assign_templates(entries: DataFrame, templates: DataFrame) -> DataFrame:
@@ -100,13 +101,13 @@ def _propose_templates(sightings: DataFrame, min_variants: int) -> DataFrame:
     steadiest = F.max(shapes).over(same_shape)
     values, most_values = steadiest / shapes, steadiest / F.min(shapes).over(same_shape)
     enough = F.greatest(F.least(most_values, F.lit(min_variants)), F.lit(2))
-    position = F.when(is_number | varies, F.col("index") + 1)
+    flags = F.sort_array(F.collect_list(F.struct("index", (is_number | varies).alias("flag"))))
     patterns = (
         with_group_totals(words, ["statement", "index", "word"], shapes=F.count("*"))
         .withColumn("varies", ~is_number & (values >= enough))
         .groupBy("id")
         .agg(
-            F.sort_array(F.collect_list(position)).alias("variable_positions"),
+            flags["flag"].alias("is_variable"),
             F.count_if(varies).alias("variable_words"),
             F.count_if(~is_number & ~varies).alias("constant_words"),
         )
@@ -124,10 +125,10 @@ def _propose_templates(sightings: DataFrame, min_variants: int) -> DataFrame:
 
 def _template() -> Column:
     """Put a shape's words and separators together again, with wildcards for its variables."""
+    words = F.zip_with("words", "is_variable", lambda w, flag: F.when(flag, WILDCARD).otherwise(w))
+    pieces = F.zip_with(words, "separators", lambda word, after: F.concat_ws("", word, after))
+    return F.array_join(pieces, "").alias("template")
 
-    def piece(word: Column, index: Column) -> Column:
-        is_variable = F.array_contains("variable_positions", index + 1)
-        separator = F.get("separators", index)
-        return F.concat_ws("", F.when(is_variable, WILDCARD).otherwise(word), separator)
 
-    return F.array_join(F.transform("words", piece), "").alias("template")
+def _positions(flags: Column | str) -> Column:
+    return F.array_compact(F.transform(flags, lambda flag, index: F.when(flag, index + 1)))

@@ -12,9 +12,10 @@ from logscope.functions.names import report_name_of
 from logscope.functions.sentences import finding_sentences
 from logscope.operators.counting import sums, tally
 from logscope.operators.joins import lookup_join
+from logscope.operators.ordering import Ordering, time_ordering
 from logscope.operators.parsing import assemble_entries, parse_headers
 from logscope.operators.ranking import top_k
-from logscope.operators.timing import parse_timestamps, thread_ordering, timeline, with_gaps
+from logscope.operators.timing import parse_timestamps, timeline, with_gaps
 from logscope.sources.tables import CALL_SITE, LINE, THREAD
 
 FINDINGS_SCHEMA = """
@@ -111,8 +112,7 @@ def longest_stall(entries: DataFrame, k: int = 1) -> DataFrame:
 
 def analyze_lines(lines: DataFrame, log: str = "file_name") -> DataFrame:
     """Turn lines into entries with all their fields, times and gaps."""
-    ordering = thread_ordering(parse_timestamps(parse_headers(lines)), log)
-    return with_gaps(parse_timestamps(assemble_entries(lines, log)), ordering)
+    return with_gaps(parse_timestamps(assemble_entries(lines, log)), _thread_order(lines, log))
 
 
 def line_totals(lines: DataFrame, log: str = "file_name") -> DataFrame:
@@ -136,9 +136,8 @@ def log_findings(
     """
     entries = gaps = report
     if report is None:
-        headers = parse_timestamps(parse_headers(lines))
         entries = assemble_entries(lines, log)
-        gaps = with_gaps(headers, thread_ordering(headers, log))
+        gaps = with_gaps(_timed_headers(lines), _thread_order(lines, log))
 
     totals = line_totals(lines, log)
     threads = gaps.groupBy(log, "thread").agg(
@@ -176,6 +175,14 @@ def summarize(lines: DataFrame, report: DataFrame | None = None) -> DataFrame:
     )
 
 
+def _timed_headers(lines: DataFrame) -> DataFrame:
+    return parse_timestamps(parse_headers(lines))
+
+
+def _thread_order(lines: DataFrame, log: str) -> Ordering:
+    return time_ordering(lines, [log, "thread"], parse=_timed_headers)
+
+
 def _leader(subject: str, measure: str) -> Column:
     """An aggregate: a struct of the largest measure and the lowest subject that has it."""
     size = F.col(measure)

@@ -10,15 +10,19 @@ import functools
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logscope.operators.counting import overall, sums
-from logscope.operators.joins import having_keys, lookup_join
+from logscope.operators.joins import having_keys, lookup_join, with_group_totals
 from logscope.workspace import materialize
 
+_ENDS = ("source", "target")
 _STEPS_PER_PASS = 8
-_CONSTANT, _HUB = -1, -2
+
+# Extra nodes, numbered below all real ones.
+_SINK = -(2**63)
+_CONSTANT = _SINK + 1
 
 
 def climb_to_roots(nodes: DataFrame) -> DataFrame:
@@ -62,68 +66,60 @@ def climb_to_roots(nodes: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every `id` in an undirected graph with its `component`, the id of one member.
+    """Label every `id` in an undirected graph with its `component`, the lowest id in it.
 
     In every pass each node merges into the neighbour that a fresh hash ranks first. The graph
     shrinks by a constant factor whatever its shape (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020).
     """
-    edges = materialize(edges.unionByName(_reversed(edges)).distinct(), "edges")
-    merges = []
+    nodes, edges = _numbered(edges)
+    edges, merges = edges.unionByName(_reversed(edges)), []
     for seed in itertools.count():
-        first = F.min(F.least(_priority("source", seed), _priority("target", seed)))
-        leaders = edges.groupBy(F.col("source").alias("id")).agg(first["id"].alias("component"))
-        merges.append(materialize(leaders, "leaders"))
-        contracted = _with_ends(edges, merges[-1], "component").select(
-            F.col("at_source").alias("source"), F.col("at_target").alias("target")
-        )
-        edges = materialize(contracted.where("source <> target").distinct(), "edges")
+        near = edges.select(F.col("source").alias("node"), F.explode(F.array(*_ENDS)).alias("near"))
+        leader = F.min_by("near", F.xxhash64(F.lit(seed), "near")).alias("leader")
+        merges.append(near.groupBy("node").agg(leader))
+        contracted = _relabeled(edges, merges[-1]).where("source <> target")
+        edges = materialize(contracted.distinct(), "edges")
         if edges.isEmpty():
-            return functools.reduce(_follow_merges, reversed(merges))
+            break
 
+    leaders = functools.reduce(_follow_merges, reversed(merges))
+    members = materialize(nodes.join(leaders, "node"), "members")
+    return with_group_totals(members, ["leader"], component=F.min("id")).select("id", "component")
 
-def strong_components(edges: DataFrame) -> DataFrame:
-    """Label every `id` that lies on a ring of a directed graph with its `component`.
 
-    Each node learns the first-ranked node that it reaches and the first-ranked that reaches it.
-    If these are the same, it shares that node's component. Members of one component agree on both,
+def ring_structure(edges: DataFrame) -> DataFrame:
+    """For every `id` of a directed graph, the `ring` it lies on and whether it `reaches_ring`.
+
+    `ring` is a number shared by all nodes that reach each other, and null for a node that doesn't
+    reach itself. Each node learns the lowest node that it reaches and the lowest that reaches it.
+    If these are the same, it is strongly connected to that node. Members of one ring agree on both,
     so every edge between nodes that disagree is cut, and the rest is tried again.
     """
+    nodes, edges = _numbered(edges)
     remaining, settled = edges, []
-    for seed in itertools.count():
-        both_ways = _tagged(remaining, True).unionByName(_tagged(_reversed(remaining), False))
-        rank = F.struct(F.xxhash64("id.node", F.lit(seed)), "id")
-        reached = _first_reachable(both_ways, _node_ids(both_ways), rank)
-        leader = F.col("label.id.node")
-        sides = materialize(
-            reached.groupBy(F.col("id.node").alias("id")).agg(
-                F.struct(
-                    F.max(F.when(F.col("id.forward"), leader)).alias("ahead"),
-                    F.max(F.when(~F.col("id.forward"), leader)).alias("behind"),
-                ).alias("side")
-            ),
-            "sides",
+    while not settled or not remaining.isEmpty():
+        labels = _lowest_reachable(remaining, _reversed(remaining))
+        sides = labels.groupBy("node").agg(
+            F.min_by("label", "graph").alias("ahead"), F.max_by("label", "graph").alias("behind")
         )
-        found = sides.where("side.ahead = side.behind")
-        settled.append(found.select("id", F.col("side.ahead").alias("component")))
-        undecided = _with_ends(remaining, sides.where("side.ahead <> side.behind"), "side")
-        uncut = undecided.where("at_source = at_target").select("source", "target")
-        remaining = _trimmed(materialize(uncut, "edges"))
-        if remaining.isEmpty():
-            break
+        settled.append(sides.where("ahead = behind").selectExpr("node", "ahead AS ring"))
+        undecided = sides.where("ahead <> behind").select("node", F.struct("ahead", "behind"))
+        uncut = _with_ends(remaining, undecided).where("at_source = at_target")
+        remaining = _trimmed(materialize(uncut.select(*_ENDS), "edges"))
 
+    # A node that is strongly connected to no other is on a ring only if it points at itself.
     members = functools.reduce(DataFrame.unionByName, settled)
-    rings = members.where("id <> component").select("component")
-    loops = edges.where("source = target").select(F.col("source").alias("component"))
-    return having_keys(members, rings.unionByName(loops))
-
-
-def nodes_reaching(edges: DataFrame, goals: DataFrame) -> DataFrame:
-    """Every `id` of the graph, and whether it `reaches` one of the distinct `goals` or is one."""
-    nodes = _node_ids(edges).join(goals.select("id", F.lit(True).alias("goal")), "id", "left")
-    goals_first = F.struct(F.col("goal").isNull().alias("misses"), F.xxhash64("id"), "id")
-    reached = _first_reachable(edges, nodes, goals_first)
-    return reached.selectExpr("id", "NOT label.misses AS reaches")
+    loops = edges.where("source = target").selectExpr("source AS ring")
+    rings = members.where("node <> ring").select("ring").unionByName(loops)
+    on_rings = materialize(having_keys(members, rings), "rings")
+
+    reached = _lowest_reachable(edges.union(on_rings.select("node", F.lit(_SINK))))
+    return (
+        nodes.join(reached, "node")
+        .join(on_rings, "node", "left")
+        .select("id", "ring", (F.col("label") == _SINK).alias("reaches_ring"))
+    )
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -132,22 +128,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     A node without outgoing edges jumps to any node with equal chance. Iteration stops when a pass
     of several steps moves the scores, which sum to 1, by less than `tolerance` in total.
     """
-    edges = materialize(edges, "edges")
-    # Numbers are cheaper than ids to send through every step; they hold once they are written.
-    nodes = materialize(
-        edges.selectExpr("stack(2, source, weight, target, NULL) AS (id, weight)")
-        .groupBy("id")
-        .agg(F.sum("weight").alias("leaving"))
-        .withColumn("node", F.monotonically_increasing_id()),
-        "nodes",
-    )
+    nodes, edges = _numbered(materialize(edges, "edges"))
     node_count = nodes.count()
     if node_count == 0:
         return nodes.select("id", F.lit(0.0).alias("score"))
 
     flows = materialize(_flows(edges, nodes, node_count, damping).hint("rebalance"), "flows")
     scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
-    scores = scores.union(nodes.limit(1).select(F.lit(_CONSTANT), F.lit(1.0)))
+    scores = scores.union(nodes.sparkSession.range(1).select(F.lit(_CONSTANT), F.lit(1.0)))
     movement = math.inf
     while movement >= tolerance:
         before = scores
@@ -165,43 +153,57 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 def _flows(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
     """The `share` of its score that each `node` hands to a `target` in one step of PageRank.
 
-    Two extra nodes make a step a single join: a constant one that feeds the random jumps, and a hub
-    that spreads what dead ends hand to it. The delay in the hub only scales all scores alike.
+    Two extra nodes make a step a single join: a constant one that feeds the random jumps, and a
+    sink that spreads what dead ends hand to it. The delay in the sink only scales all scores alike.
     """
-    node, constant, hub = F.col("node"), F.lit(_CONSTANT), F.lit(_HUB)
-    followed = _with_ends(edges, nodes.withColumn("end", F.struct(node, "leaving")), "end").select(
-        F.col("at_source.node").alias("node"),
-        F.col("at_target.node").alias("target"),
-        (damping * F.col("weight") / F.col("at_source.leaving")).alias("share"),
-    )
-    jumps = [
-        nodes.where("leaving IS NULL").select(node, hub, F.lit(damping)),
-        nodes.select(hub, node, F.lit(damping / node_count)),
+    node, constant, sink = F.col("node"), F.lit(_CONSTANT), F.lit(_SINK)
+    followed = with_group_totals(edges, ["source"], leaving=F.sum("weight"))
+    dead_ends = nodes.join(edges.selectExpr("source AS node").distinct(), "node", "anti")
+    flows = [
+        followed.select(*_ENDS, damping * F.col("weight") / F.col("leaving")),
+        dead_ends.select(node, sink, F.lit(damping)),
+        nodes.select(sink, node, F.lit(damping / node_count)),
         nodes.select(constant, node, F.lit((1 - damping) / node_count)),
-        nodes.limit(1).select(constant, constant, F.lit(1.0)),
+        nodes.sparkSession.range(1).select(constant, constant, F.lit(1.0)),
     ]
-    return functools.reduce(DataFrame.union, jumps, followed)
+    return functools.reduce(DataFrame.union, flows).toDF("node", "target", "share")
 
 
-def _first_reachable(edges: DataFrame, nodes: DataFrame, label: Column) -> DataFrame:
-    """For every node, the lowest `label` (a struct with the field `id`) of the nodes it reaches.
+def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give every `id` a scrambled number, `node`, and rewrite the edges in those numbers.
 
-    Besides its edges, a node asks two nodes that it is known to reach: the owner of its current
-    label, and its `jump`, whose distance doubles in every pass. Long chains thus take few passes.
+    Numbers are cheap to send through many passes, and their random order makes the count of passes
+    independent of how ids were chosen. XXH64 maps 64-bit integers one to one, so none collide.
     """
-    first_step = edges.groupBy(F.col("source").alias("id")).agg(F.min("target").alias("jump"))
-    state = nodes.join(first_step, "id", "left").select(
-        "id", label.alias("label"), F.coalesce("jump", "id").alias("jump")
+    ids = edges.select(F.explode(F.array(*_ENDS)).alias("id")).distinct()
+    nodes = ids.withColumn("node", F.xxhash64(F.monotonically_increasing_id()))
+    nodes = materialize(nodes, "nodes")
+    return nodes, materialize(_relabeled(edges, nodes), "edges")
+
+
+def _lowest_reachable(*graphs: DataFrame) -> DataFrame:
+    """For each `node` of each `graph`, counted from 0, the lowest node it reaches as its `label`.
+
+    Besides its edges, a node asks two nodes that it is known to reach: its current label, and its
+    `jump`, whose distance doubles in every pass. Long chains thus take few passes.
+    """
+    edges = functools.reduce(
+        DataFrame.union,
+        (g.select(F.lit(n).alias("graph"), *_ENDS, F.lit("edge")) for n, g in enumerate(graphs)),
+    ).toDF("graph", "asker", "node", "way")
+    state = materialize(
+        edges.selectExpr("graph", "stack(2, asker, node, node, NULL) AS (node, next)")
+        .groupBy("graph", "node")
+        .agg(F.expr("least(node, min(next)) AS label"), F.expr("nvl(min(next), node) AS jump")),
+        "labels",
     )
-    state = materialize(state, "labels")
-    along_edges = edges.selectExpr("source AS asker", "target AS id", "'edge' AS way")
     while True:
         shortcuts = state.selectExpr(
-            "id AS asker", "stack(3, id, 'own', label.id, 'label', jump, 'jump') AS (id, way)"
+            "graph", "node", "stack(3, node, 'own', label, 'label', jump, 'jump')"
         )
-        answers = along_edges.unionByName(shortcuts).join(state, "id")
+        answers = lookup_join(edges.union(shortcuts), state, ["node", "graph"])
         state = materialize(
-            answers.groupBy(F.col("asker").alias("id")).agg(
+            answers.groupBy("graph", F.col("asker").alias("node")).agg(
                 F.min("label").alias("label"),
                 F.expr("min(jump) FILTER (WHERE way = 'jump') AS jump"),
                 F.expr("min(label) < min(label) FILTER (WHERE way = 'own') AS changed"),
@@ -209,35 +211,23 @@ def _first_reachable(edges: DataFrame, nodes: DataFrame, label: Column) -> DataF
             "labels",
         )
         if state.where("changed").isEmpty():
-            return state.select("id", "label")
-
-
-def _priority(node: str, seed: int) -> Column:
-    """A random but repeatable ranking of nodes; the id settles the ties of the hash."""
-    return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("id"))
+            return state.select("graph", "node", "label")
 
 
 def _reversed(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
+    return edges.select("target", "source").toDF(*_ENDS)
 
 
-def _tagged(edges: DataFrame, forward: bool) -> DataFrame:
-    """A copy of a graph with ids of its own, so that two searches can share their passes."""
-    tag = F.lit(forward).alias("forward")
-    return edges.select(
-        *(F.struct(F.col(end).alias("node"), tag).alias(end) for end in ("source", "target"))
-    )
-
-
-def _node_ids(edges: DataFrame) -> DataFrame:
-    return edges.select(F.explode(F.array("source", "target")).alias("id")).distinct()
+def _with_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
+    """Look up both ends of every edge in two-column `values`, as `at_source` and `at_target`."""
+    for end in _ENDS:
+        edges = lookup_join(edges, values.toDF(end, f"at_{end}"), [end])
+    return edges
 
 
-def _with_ends(edges: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
-    """Add the `value` of both nodes of every edge, as `at_source` and `at_target`."""
-    for end in ("source", "target"):
-        edges = edges.join(nodes.select("id", value).toDF(end, f"at_{end}"), end)
-    return edges
+def _relabeled(edges: DataFrame, new_names: DataFrame) -> DataFrame:
+    renamed = _with_ends(edges, new_names).withColumns({end: F.col(f"at_{end}") for end in _ENDS})
+    return renamed.select(*edges.columns)
 
 
 def _trimmed(edges: DataFrame) -> DataFrame:
@@ -247,6 +237,5 @@ def _trimmed(edges: DataFrame) -> DataFrame:
 
 
 def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    return earlier.join(later.toDF("component", "final"), "component", "left").select(
-        "id", F.coalesce("final", "component").alias("component")
-    )
+    followed = lookup_join(earlier, later.toDF("leader", "final"), ["leader"], "left")
+    return followed.select("node", F.coalesce("final", "leader").alias("leader"))

@@ -54,18 +54,16 @@ def asof_join(
     """
     on = [*keys, position]
     asked = rows.select(*on, F.lit(True).alias("_asked")).dropna()
-    moments = (
-        events.select(*on, *(as_column(total.value).alias(name) for name, total in totals.items()))
-        .unionByName(asked, allowMissingColumns=True)
-        .groupBy(*on)
-        .agg(
-            F.max("_asked").alias("_asked"),
-            *(total.aggregate(name).alias(name) for name, total in totals.items()),
-        )
+    values = [as_column(total.value).alias(name) for name, total in totals.items()]
+    both = events.select(*on, *values).unionByName(asked, allowMissingColumns=True)
+    moments = both.groupBy(*on).agg(
+        F.max("_asked").alias("_asked"),
+        *(total.aggregate(name).alias(name) for name, total in totals.items()),
     )
     states = with_running(
         moments,
         Ordering(keys, [position], [period_start(F.col(position), slice_length)]),
+        carry_from=both,
         **{name: Running(total.aggregate, name) for name, total in totals.items()},
     )
     return rows.join(states.where("_asked").select(*on, *totals), on, "left")

@@ -105,17 +105,26 @@ def instant_ordering(*keys: str) -> Ordering:
     return Ordering(keys, ["time_ms"], [period_start(F.col("time_ms"), 10 * MINUTE_MS)])
 
 
-def time_ordering(rows: DataFrame, keys: Sequence[str], ties: Sequence[str] = ()) -> Ordering:
+def time_ordering(
+    rows: DataFrame,
+    keys: Sequence[str],
+    ties: Sequence[str] = (),
+    parse: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Ordering:
     """Order entries by `time_ms`, then by the `ties` columns, then by `line_number`.
 
     A slice is a minute. Where a group floods one minute, that minute is cut into seconds, and so
     on down to one millisecond, which a stuck clock can fill. Such an instant is cut into blocks of
-    lines, and so are the entries without a time, which come last. Finding the floods in a large
-    input takes a scan, so `rows` should be the cheapest table that has these entries' times.
+    lines, and so are the entries without a time, which come last.
+
+    Args:
+        rows: The cheapest table from which the entries' keys and times can be had. If it is large,
+            it is scanned right away to find the floods.
+        parse: How to get keys and times from `rows`; only a few probes go through it.
     """
     time = F.coalesce("time_ms", F.lit(2**62))
     starts = [period_start(time, length) for length in _PERIODS_MS]
-    crowded = _crowded_periods(rows, keys)
+    crowded = _crowded_periods(rows, keys, parse)
 
     slices = [starts[0]]
     for length, start, finer in zip(_PERIODS_MS, starts, starts[1:]):
@@ -181,15 +190,24 @@ class Running:
 
 
 def with_running(
-    rows: DataFrame, ordering: Ordering, *, include_own: bool = True, **totals: Running
+    rows: DataFrame,
+    ordering: Ordering,
+    *,
+    include_own: bool = True,
+    carry_from: DataFrame | None = None,
+    **totals: Running,
 ) -> DataFrame:
-    """Add aggregates over all earlier rows of the group.
+    """Add aggregates over all earlier rows of the group. Copies aren't removed.
 
     Every slice is given one extra row with the totals of the slices before it, and runs its own
     window from there.
+
+    Args:
+        carry_from: A cheaper table than `rows` that has the same slices with the same totals.
     """
-    sliced = ordering.label(rows).withColumns({n: as_column(t.value) for n, t in totals.items()})
-    extended, running = sliced.withColumn("_is_row", F.lit(True)), []
+    values = {name: as_column(total.value) for name, total in totals.items()}
+    sliced = ordering.label(rows if carry_from is None else carry_from).withColumns(values)
+    extended, running = ordering.label(rows).withColumns({**values, "_is_row": F.lit(True)}), []
     for per in sorted({total.per for total in totals.values()}):
         divided = Ordering([*ordering.keys, *per], ["_is_row", *ordering.by], ordering.slices)
         aggregates = {name: total.aggregate for name, total in totals.items() if total.per == per}
@@ -240,7 +258,9 @@ def _carried_totals(
     )
 
 
-def _crowded_periods(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+def _crowded_periods(
+    rows: DataFrame, keys: Sequence[str], parse: Callable[[DataFrame], DataFrame]
+) -> dict[int, list[int]]:
     """For each slice length, the starts of the periods in which one group has too many rows.
 
     The counts are estimated from random probes. They only decide where slices end, never what a
@@ -255,7 +275,7 @@ def _crowded_periods(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int
     max_rows = int(settings.get(MAX_SLICE_ROWS_SETTING, str(_MAX_SLICE_ROWS)))
     rows_per_probe = max(1, max_rows // _PROBES_PER_SLICE)
     periods = (
-        rows.sample(1 / rows_per_probe, seed=0)
+        parse(rows.sample(1 / rows_per_probe, seed=0))
         .select(*keys, "time_ms", F.explode(F.lit(list(_PERIODS_MS))).alias("length"))
         .groupBy(*keys, "length", (F.col("time_ms") - F.pmod("time_ms", "length")).alias("start"))
         .agg((F.count("time_ms") * rows_per_probe).alias("rows"))

@@ -9,7 +9,14 @@ collector's copies; pass their input or output through `distinct_lines`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logscope.functions.bitmaps import LINES_PER_WORD, line_bits, line_word, nearest_marked_line
+from logscope.functions.bitmaps import (
+    LINES_PER_WORD,
+    is_marked,
+    line_bits,
+    line_word,
+    lines_of_word,
+    nearest_marked_line,
+)
 from logscope.functions.headers import (
     HEADER_FIELDS,
     header_fields,
@@ -63,24 +70,12 @@ def with_nearest_header(
         across_rotations: Let a file go on from the end of its log's next older rotation, so
             that `header` also names a file.
     """
-    words = lines.groupBy(log, line_word()).agg(line_bits(is_header()).alias("bits"))
-    words, ordering = words.withColumn("line_number", F.col("word")), line_ordering(log)
-    if across_rotations:
-        words = words.select("*", unrotated_name(log), rotation_rank(log))
-        files = ["rotation_rank", log]
-        ordering = Ordering(["log_name"], [*files, "line_number"], [*files, line_block()])
-
-    def header_up_to(line_number: Column) -> Column:
-        found = nearest_marked_line(F.col("bits"), line_number)
-        place = F.struct(*_file_order(log, across_rotations), found.alias("line_number"))
-        return F.when(found.isNotNull(), place)
-
-    last_header = Running.max(header_up_to(F.col("word") + (LINES_PER_WORD - 1)))
-    index = with_running(words, ordering, include_own=False, carried=last_header)
-    header = F.coalesce(header_up_to(F.col("line_number")), "carried")
+    words = lines.groupBy(log, line_word()).agg(line_bits(is_header()).alias("headers"))
+    index = _with_carried_header(words, log, across_rotations)
+    header = F.coalesce(_header_in_word(log, across_rotations), "carried")
     return (
         rows.select("*", line_word())
-        .join(index.select(log, "word", "bits", "carried"), ["word", log])
+        .join(index, ["word", log])
         .select(*rows.columns, header.alias("header"))
     )
 
@@ -89,18 +84,29 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Every distinct line's `kind` and the line number of its entry's header, `entry_line`.
 
     The kinds are `header`, `continuation`, `malformed` (starts like a header but isn't one) and
-    `preamble` (free text before the first header). The last two belong to no entry.
+    `preamble` (free text before the first header). The last two belong to no entry. Only bitmaps
+    are shuffled; the lines are unpacked from them at the end.
     """
-    header_line, is_free = F.col("header.line_number"), F.col("is_free")
-    opens_entry = header_line == F.col("line_number")
-    return with_nearest_header(once(lines, is_free_text().alias("is_free")), lines).select(
-        *LINE,
-        F.when(opens_entry, "header")
-        .when(~is_free, "malformed")
-        .when(header_line.isNull(), "preamble")
-        .otherwise("continuation")
-        .alias("kind"),
-        F.when(opens_entry | is_free, header_line).alias("entry_line"),
+    words = lines.groupBy("file_name", line_word()).agg(
+        line_bits().alias("present"),
+        line_bits(is_header()).alias("headers"),
+        line_bits(is_free_text()).alias("free"),
+    )
+    header_line = F.coalesce(_header_in_word("file_name"), "carried")["line_number"]
+    return (
+        _with_carried_header(materialize(words, "words"), "file_name")
+        .withColumn("line_number", F.explode(lines_of_word()))
+        .where(is_marked("present"))
+        .withColumn("entry_line", F.when(is_marked("headers") | is_marked("free"), header_line))
+        .select(
+            *LINE,
+            F.when(is_marked("headers"), "header")
+            .when(~is_marked("free"), "malformed")
+            .when(F.col("entry_line").isNull(), "preamble")
+            .otherwise("continuation")
+            .alias("kind"),
+            "entry_line",
+        )
     )
 
 
@@ -173,6 +179,26 @@ def assemble_entries(
     )
 
 
+def _with_carried_header(words: DataFrame, log: str, across_rotations: bool = False) -> DataFrame:
+    """Add to each word, given the bitmap of its `headers`, the header `carried` into it."""
+    word_ends = words.withColumn("line_number", F.col("word") + (LINES_PER_WORD - 1))
+    ordering = line_ordering(log)
+    if across_rotations:
+        word_ends = word_ends.select("*", unrotated_name(log), rotation_rank(log))
+        files = ["rotation_rank", log]
+        ordering = Ordering(["log_name"], [*files, "line_number"], [*files, line_block()])
+    last_header = Running.max(_header_in_word(log, across_rotations))
+    carried = with_running(word_ends, ordering, include_own=False, carried=last_header)
+    return carried.select(*words.columns, "carried")
+
+
+def _header_in_word(log: str, across_rotations: bool = False) -> Column:
+    """The place of the last of a word's `headers` up to `line_number`, or null."""
+    found = nearest_marked_line(F.col("headers"), F.col("line_number"))
+    place = F.struct(*_file_order(log, across_rotations), found.alias("line_number"))
+    return F.when(found.isNotNull(), place)
+
+
 def _file_order(log: str, across_rotations: bool) -> list[Column | str]:
     """What comes before the line number when the lines of one entry are put in order."""
     return [rotation_rank(log), log] if across_rotations else []

@@ -51,9 +51,9 @@ def timeline(entries: DataFrame, *columns: Column | str) -> DataFrame:
     return parse_timestamps(entries).select(*LINE, "thread", "time_ms", *columns)
 
 
-def thread_ordering(timed: DataFrame, log: str = "file_name") -> Ordering:
+def thread_ordering(timed: DataFrame) -> Ordering:
     """Thread order, sliced to suit the entries in `timed`."""
-    return time_ordering(timed, [log, "thread"])
+    return time_ordering(timed, THREAD)
 
 
 def with_next_timestamp(

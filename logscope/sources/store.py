@@ -127,6 +127,12 @@ class Batch(Snapshot):
         self.parts[table.name] = {}
         return self._add_folder(table, batches=1)
 
+    def compact(self, table: Table) -> None:
+        """Write the table's current rows afresh, which leaves all of its older folders unused."""
+        current = self.read(table)
+        self.parts[table.name] = {}
+        self.write(table, current)
+
     def _add_folder(self, table: Table, batches: int) -> str:
         part = f"{table.name}/{self.version:010d}-{uuid.uuid4().hex[:12]}"
         self.parts.setdefault(table.name, {})[part] = batches
@@ -167,6 +173,11 @@ class Store(Snapshot):
         self.parts, self.version, self.finished_batches = batch.parts, batch.version, finished
         return True
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """Folders that were merged, replaced or never committed. While no job runs, they can go."""
+        folder = self.root / table.name
+        return sorted({f"{folder}/{name}" for name in folder.names()} - {*self.folders(table)})
+
 
 def _latest(changes: DataFrame, table: Table) -> DataFrame:
     if not table.key:

@@ -16,7 +16,7 @@ from logscope.operators.counting import overall
 from logscope.operators.sessions import chain_spans
 from logscope.operators.timing import parse_true_times
 from logscope.sources.store import Batch, Table
-from logscope.sources.tables import LINE
+from logscope.streaming.feeds import first_deliveries
 from logscope.streaming.runner import start_job
 from logscope.workspace import materialize
 
@@ -51,8 +51,7 @@ def start_account_sessions(
     activity = (
         parse_true_times(entries.where(F.col("account_id") != ""), zone_offsets)
         .where("time_ms IS NOT NULL")
-        .select(*LINE, "account_id", "time_ms", is_error())
-        .dropDuplicates(LINE)
+        .transform(first_deliveries, "account_id", "time_ms", is_error())
         .withColumn("period", period_start(F.col("time_ms"), max_pause_ms))
         .groupBy(*_ACTIVITY.key)
         .agg(

@@ -9,7 +9,7 @@ from logscope.functions.names import service_of
 from logscope.functions.times import MINUTE_MS, period_start
 from logscope.operators.timing import parse_timestamps
 from logscope.sources.store import Batch, Table
-from logscope.sources.tables import LINE
+from logscope.streaming.feeds import first_deliveries
 from logscope.streaming.runner import start_job
 from logscope.workspace import materialize
 
@@ -37,9 +37,7 @@ def start_error_rates(
     starts = F.sequence(minute - (minutes - 1) * MINUTE_MS, minute, F.lit(MINUTE_MS))
     untimed = F.when(time.isNull(), F.struct(*UNTIMED_ENTRIES.columns)).alias("untimed")
     windows = (
-        parse_timestamps(entries)
-        .select(*LINE, "log_level", time, untimed)
-        .dropDuplicates(LINE)
+        first_deliveries(parse_timestamps(entries), "log_level", time, untimed)
         .withColumn("start_ms", F.explode_outer(starts))
         .groupBy(service_of(), F.timestamp_millis("start_ms").alias("window_start"), "untimed")
         .agg(

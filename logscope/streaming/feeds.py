@@ -2,9 +2,9 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from logscope.sources.tables import SCHEMAS, read_table, table_path
+from logscope.sources.tables import LINE, SCHEMAS, read_table, table_path
 from logscope.workspace import new_folder
 
 
@@ -19,6 +19,16 @@ def watch(
     return reader.option("maxFileAge", "36500d").parquet(str(folder))
 
 
+def first_deliveries(entries: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each entry of a stream once, with only `columns` beside its key.
+
+    Every key is remembered for good. Callers that know a limit to lateness can put a watermark on
+    `collected_at`, which copies share: keys then expire, and rows beyond the limit are ignored.
+    """
+    key = [*LINE, "collected_at"]
+    return entries.select(*key, *columns).dropDuplicates(key)
+
+
 def replay(spark: SparkSession, tables_dir: str, table: str, batches: int = 3) -> DataFrame:
     """Stream a whole archived table, unchanged, in about `batches` parts, to backfill a job.
 

@@ -11,7 +11,8 @@ from logscope.operators.findings import thread_spans
 from logscope.operators.parsing import parse_headers
 from logscope.operators.ranking import top_k
 from logscope.sources.store import Batch, Table
-from logscope.sources.tables import LINE, THREAD
+from logscope.sources.tables import THREAD
+from logscope.streaming.feeds import first_deliveries
 from logscope.streaming.runner import start_job
 from logscope.workspace import materialize
 
@@ -43,8 +44,7 @@ def start_top_messages(
 ) -> StreamingQuery:
     """Keep each service's `k` most frequent messages in `TOP_MESSAGES`, with exact counts."""
     counts = (
-        entries.select(*LINE, "message")
-        .dropDuplicates(LINE)
+        first_deliveries(entries, "message")
         .groupBy(service_of(), "message")
         .agg(F.count("*").alias("message_count"))
     )

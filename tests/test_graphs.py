@@ -61,12 +61,13 @@ def test_connected_components(spark, tangle):
     assert groups(components) == undirected_groups(tangle)
 
 
-def test_strong_components_and_the_nodes_behind_them(spark, tangle):
-    reach, edges = reachable(tangle), table(spark, tangle, EDGES)
+def test_rings_and_the_nodes_behind_them(spark, tangle):
+    reach = reachable(tangle)
     on_rings = {node for node in reach if node in reach[node]}
-    found = graphs.strong_components(edges)
-    assert groups(found) == {frozenset(m for m in reach[n] if n in reach[m]) for n in on_rings}
-    behind = dict(rows(graphs.nodes_reaching(edges, found)))
+    found = graphs.ring_structure(table(spark, tangle, EDGES))
+    rings = groups(found.where("ring IS NOT NULL").withColumnRenamed("ring", "component"))
+    assert rings == {frozenset(m for m in reach[n] if n in reach[m]) for n in on_rings}
+    behind = dict(rows(found, "id", "reaches_ring"))
     assert behind == {node: bool(reach[node] & on_rings) for node in reach}
 
 

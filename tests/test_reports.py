@@ -75,6 +75,11 @@ def test_a_rerun_replaces_only_the_reports_of_its_own_logs(spark, logs, tmp_path
     ]
 
 
+def test_a_run_without_any_readable_input_still_says_so(spark, tmp_path):
+    result = process_log_files(spark, [f"{tmp_path}/*.log"], str(tmp_path / "out"))
+    assert (rows(result.summary), result.unreadable) == ([], {f"{tmp_path}/*.log": "not found"})
+
+
 def test_the_job_never_writes_over_or_among_its_inputs(spark, logs, tmp_path):
     (tmp_path / "link").symlink_to(logs)
     for output in (logs, tmp_path, tmp_path / "link", logs / "out", logs / "x/.."):

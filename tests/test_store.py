@@ -58,3 +58,13 @@ def test_merging_folders_keeps_the_content(spark, tmp_path, monkeypatch):
         expected[name] = None if deleted else number
         assert dict(rows(store.read(KEYED))) == {k: v for k, v in expected.items() if v}
         assert len(store.folders(KEYED)) == number.bit_count()
+
+
+def test_after_compaction_replaced_rows_lie_only_in_unused_folders(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for value in (1, 2):
+        store.apply(writing(spark, KEYED, [("a", value)]))
+    before = store.folders(KEYED)
+    store.apply(lambda batch: batch.compact(KEYED))
+    assert store.unused_folders(KEYED) == before
+    assert rows(spark.read.parquet(*store.folders(KEYED)), "name", "value") == [("a", 2)]

@@ -141,6 +141,22 @@ def test_entries_without_a_time_are_set_aside_once(live):
     assert rows(store.read(error_rates.ERROR_RATES), "error_rate") == [(0.5,)] * 5
 
 
+def test_a_watermark_lets_keys_expire_but_keeps_the_counts(live):
+    queries = []
+
+    def start(entries, folder):
+        limited = entries.withWatermark("collected_at", "1 minute")
+        queries.append(leaderboards.start_top_messages(limited, folder))
+        return queries[-1]
+
+    deliver = live(start, "log_entries")
+    deliver(entry(1, 0), entry(2, 1), entry(3, 60 * MINUTE))
+    store = deliver(entry(3, 60 * MINUTE), entry(4, 60 * MINUTE))
+    assert rows(store.read(leaderboards.TOP_MESSAGES)) == [("shop", 1, "tick", 4)]
+    states = {s.operatorName: s.numRowsTotal for s in queries[-1].lastProgress.stateOperators}
+    assert states["dedupe"] == 2
+
+
 def test_the_slowest_thread_is_overtaken(live):
     deliver = live(leaderboards.start_slowest_threads, "log_lines")
 
