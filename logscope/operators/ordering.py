@@ -24,8 +24,11 @@ _FIRST_ROW = Window.unboundedPreceding
 # The slice lengths that `time_ordering` can choose from; each divides the one before it.
 _PERIODS_MS = (MINUTE_MS, SECOND_MS, 25, 1)
 
-MAX_SLICE_ROWS_SETTING = "spark.logscope.maxSliceRows"
-SMALL_INPUT_BYTES_SETTING = "spark.logscope.smallInputBytes"
+# Stands in for a length where the copies of a single line are counted like a period's rows.
+_ONE_LINE = 0
+
+_MAX_SLICE_ROWS_SETTING = "spark.logscope.maxSliceRows"
+_SMALL_INPUT_BYTES_SETTING = "spark.logscope.smallInputBytes"
 _MAX_SLICE_ROWS = 250_000
 _SMALL_INPUT_BYTES = 16 << 20
 _PROBES_PER_SLICE = 100
@@ -134,7 +137,7 @@ def time_ordering(
     flooded = F.col("time_ms").isNull() | time.isin(crowded[1])
     slices += [F.when(flooded, F.col(name)).otherwise("") for name in ties]
     slices.append(F.when(flooded, line_block()).otherwise(0))
-    return Ordering(keys, ["time_ms", *ties, "line_number"], slices, piled=bool(crowded[1]))
+    return Ordering(keys, ["time_ms", *ties, "line_number"], slices, piled=bool(crowded[_ONE_LINE]))
 
 
 def with_nearby(
@@ -229,8 +232,10 @@ def as_column(column: Column | str) -> Column:
 def _look_across_slices(
     sliced: DataFrame, ordering: Ordering, columns: WindowColumns, reach: int
 ) -> DataFrame:
-    """Most rows find their neighbours in their own slice. The few at a slice's far end are settled
-    in a second window that sees only both ends of every slice. The branches share one shuffle."""
+    """Compute `columns` inside the slices, and again for the rows that need to look beyond theirs.
+
+    The second window sees only both ends of every slice. The two branches share one shuffle.
+    """
     window = ordering.within_slice()
     near_start = F.row_number().over(window) <= abs(reach)
     near_end = F.lead(F.lit(True), abs(reach)).over(window).isNull()
@@ -268,17 +273,20 @@ def _crowded_periods(
     thousandth of all rows.
     """
     settings = rows.sparkSession.conf
-    crowded: dict[int, list[int]] = {length: [] for length in _PERIODS_MS}
-    if _input_bytes(rows) < int(settings.get(SMALL_INPUT_BYTES_SETTING, str(_SMALL_INPUT_BYTES))):
+    crowded: dict[int, list[int]] = {length: [] for length in (*_PERIODS_MS, _ONE_LINE)}
+    if _input_bytes(rows) < int(settings.get(_SMALL_INPUT_BYTES_SETTING, str(_SMALL_INPUT_BYTES))):
         return crowded
 
-    max_rows = int(settings.get(MAX_SLICE_ROWS_SETTING, str(_MAX_SLICE_ROWS)))
+    max_rows = int(settings.get(_MAX_SLICE_ROWS_SETTING, str(_MAX_SLICE_ROWS)))
     rows_per_probe = max(1, max_rows // _PROBES_PER_SLICE)
+    start = F.when(F.col("length") == _ONE_LINE, F.col("line_number")).otherwise(
+        F.col("time_ms") - F.pmod("time_ms", "length")
+    )
     periods = (
         parse(rows.sample(1 / rows_per_probe, seed=0))
-        .select(*keys, "time_ms", F.explode(F.lit(list(_PERIODS_MS))).alias("length"))
-        .groupBy(*keys, "length", (F.col("time_ms") - F.pmod("time_ms", "length")).alias("start"))
-        .agg((F.count("time_ms") * rows_per_probe).alias("rows"))
+        .withColumn("length", F.explode(F.lit(list(crowded))))
+        .groupBy(*keys, "length", start.alias("start"))
+        .agg((F.count(start) * rows_per_probe).alias("rows"))
         .where(F.col("rows") > max_rows)
         # A period sorts before its own parts, so none is cut finer than the period around it.
         .orderBy(F.desc("rows"), F.desc("length"))

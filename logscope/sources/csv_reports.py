@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.sources.paths import Location, literal_pattern, path_of
-from logscope.sources.tables import empty_table
+from logscope.sources.tables import LINE, empty_table
 
 # The report's columns with their headings in the CSV files, in order.
 HEADINGS = {
@@ -46,12 +46,12 @@ class ReportNotFoundError(FileNotFoundError):
 def write_report_csv(report: DataFrame, folder: str, *, single_file: bool = False) -> None:
     """Write each log's rows of a gap report to its own CSV folder, with every field quoted.
 
-    The new report of a log replaces its earlier one; the reports of other logs stay. A large log
-    is written by many tasks, into as many files.
+    The new report of a log replaces its earlier one; the reports of other logs stay. Rows are in
+    line order, and a large log is written by many tasks, into as many numbered files.
 
     Args:
-        single_file: Write exactly one file per log, in line order, for handing out as a download.
-            Each log then streams through one task.
+        single_file: Write exactly one file per log, for handing out as a download. Each log then
+            streams through one task.
 
     Raises:
         ValueError: If `folder` holds a file that `report` is read from.
@@ -59,12 +59,10 @@ def write_report_csv(report: DataFrame, folder: str, *, single_file: bool = Fals
     spark = report.sparkSession
     input_folders = {path_of(uri).rpartition("/")[0] for uri in report.inputFiles()}
     refuse_overlap(Location(spark, folder), (Location(spark, path) for path in input_folders))
-    if single_file:
-        report = report.repartition("file_name").sortWithinPartitions("file_name", "line_number")
-    else:
-        report = report.hint("rebalance", "file_name")
+    spread = report.repartition("file_name") if single_file else report.repartitionByRange(*LINE)
     (
-        report.select("file_name", *(F.col(name).alias(text) for name, text in HEADINGS.items()))
+        spread.sortWithinPartitions(*LINE)
+        .select("file_name", *(F.col(name).alias(text) for name, text in HEADINGS.items()))
         .write.partitionBy("file_name")
         .options(partitionOverwriteMode="dynamic", **_DIALECT)
         .csv(str(folder), mode="overwrite")

@@ -62,7 +62,8 @@ def scan_logs(spark: SparkSession, paths: Sequence[str]) -> LogScan:
         return LogScan(empty_table(spark, _RAW_SCHEMA), [], "", unreadable)
 
     patterns = [literal_pattern(location) for location in inputs]
-    text = spark.read.text(patterns, recursiveFileLookup=True)
+    strict = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    text = strict.text(patterns, recursiveFileLookup=True)
     raw, damaged = _land(text, patterns)
     files = [path for path in map(path_of, text.inputFiles()) if path not in damaged]
     return LogScan(raw, files, _common_folder(inputs), unreadable | damaged)
@@ -111,11 +112,11 @@ def log_names(scan: LogScan, name_of: Naming | None = None) -> DataFrame:
 def read_as_uploads(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Small plain files as rows of `log_uploads`, each uploaded when it was last modified.
 
-    The id derives from the path and that time, so an unchanged file is the same upload again.
+    The id derives from path, time and size, so an unchanged file is the same upload again.
     """
     files = spark.read.format("binaryFile").load([*map(str, paths)], recursiveFileLookup=True)
     return files.select(
-        F.xxhash64("path", "modificationTime").alias("upload_id"),
+        F.xxhash64("path", "modificationTime", "length").alias("upload_id"),
         F.substring_index(decoded_path("_metadata.file_path"), "/", -1).alias("file_name"),
         F.col("modificationTime").alias("uploaded_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),

@@ -69,9 +69,10 @@ def test_one_thread_is_split_whatever_its_clock_does(spark, configure, time_ms):
     assert count <= 20_000
 
 
-def test_copies_of_one_row_never_pile_up_in_a_task(spark, configure):
+@pytest.mark.parametrize("time_ms", ["7", "CAST(NULL AS BIGINT)"], ids=["timed", "untimed"])
+def test_copies_of_one_row_never_pile_up_in_a_task(spark, configure, time_ms):
     configure({"spark.logscope.smallInputBytes": 0})
-    copies = spark.range(1_000_000).selectExpr("'a' AS log", "1 AS line_number", "7 AS time_ms")
+    copies = spark.range(1_000_000).selectExpr("'a' log", "1 line_number", f"{time_ms} time_ms")
     assert time_ordering(copies, ["log"]).spread(copies).count() == 1
 
 

@@ -100,6 +100,15 @@ def test_reports_read_back_unchanged_in_spark_and_elsewhere(spark, tmp_path):
         assert [record["message"] for record in csv.DictReader(file)] == AWKWARD_TEXTS
 
 
+def test_a_large_log_is_written_in_ordered_parts(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    written = [("app.log", n, 0, *["x"] * 7) for n in reversed(range(1_000))]
+    write_report_csv(table(spark, written, f"file_name string, {REPORT_SCHEMA}"), str(tmp_path))
+    parts = [path.read_text().splitlines()[1:] for path in sorted(tmp_path.glob("*/*.csv"))]
+    assert max(map(len, parts)) < 250
+    assert [int(record[0]) for part in parts for record in csv.reader(part)] == list(range(1_000))
+
+
 def test_a_missing_report_is_a_clear_error(spark, tmp_path):
     with pytest.raises(ReportNotFoundError, match="No reports in"):
         read_report_csv(spark, str(tmp_path / "nowhere"))

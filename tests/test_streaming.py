@@ -133,6 +133,18 @@ def test_jobs_survive_stops_around_a_commit(spark, odd_tables, tmp_path, name, s
     assert_same_table(store.read(result).toArrow(), run_sql(odd_tables, load_specs()[name]))
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
+    (tmp_path / "log_entries.parquet").mkdir()
+    for number in range(6):
+        part = tmp_path / f"log_entries.parquet/{number}.parquet"
+        pq.write_table(arrow_table([entry(number, 0)], "log_entries"), part)
+    stream = replay(spark, str(tmp_path), "log_entries")
+    leaderboards.start_top_messages(stream, str(tmp_path / "job")).awaitTermination()
+    store = Store(spark, str(tmp_path / "job"))
+    assert len(store.finished_batches) == 3
+    assert rows(store.read(leaderboards.TOP_MESSAGES)) == [("shop", 1, "tick", 6)]
+
+
 def test_entries_without_a_time_are_set_aside_once(live):
     deliver = live(error_rates.start_error_rates, "log_entries")
     deliver(entry(1, None), entry(2, 0, log_level="ERROR"))
