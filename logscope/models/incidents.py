@@ -34,8 +34,10 @@ class IncidentSettings:
     Attributes:
         period_ms: The length of the periods in which symptoms are counted.
         stall_ms: The working gap from which an entry counts as stalled.
-        min_evidence: The log-likelihood ratio from which a period is troubled. A healthy one
-            reaches 7 about three times in ten thousand.
+        min_factor: How many times its usual rate a symptom must reach to count. In a large service
+            even a slight rise would otherwise be beyond doubt.
+        min_evidence: The log-likelihood ratio from which a period is troubled, which keeps chance
+            from raising incidents in a small service.
         onset_half_life_ms: A service that gets into trouble this much later is half as suspect.
         release_half_life_ms: A release that had been live this long is half as suspect.
         suspects: How many suspects of each kind are named per incident.
@@ -43,6 +45,7 @@ class IncidentSettings:
 
     period_ms: int = 30 * MINUTE_MS
     stall_ms: int = SECOND_MS
+    min_factor: float = 2.0
     min_evidence: float = 7.0
     onset_half_life_ms: int = 10 * MINUTE_MS
     release_half_life_ms: int = 12 * HOUR_MS
@@ -123,7 +126,8 @@ def _troubled_periods(cells: DataFrame, settings: IncidentSettings) -> DataFrame
     def evidence(symptom: str) -> Column:
         """The Poisson log-likelihood ratio for a raised rate against the usual one."""
         seen, expected = F.col(symptom), F.col(f"expected_{symptom}")
-        return F.when(seen > expected, seen * F.ln(seen / expected) - seen + expected).otherwise(0)
+        raised = seen >= settings.min_factor * expected
+        return F.when(raised, seen * F.ln(seen / expected) - seen + expected).otherwise(0)
 
     share = F.col("entries") / elsewhere("entries")
     return (

@@ -59,20 +59,30 @@ def learn_templates(entries: DataFrame, min_variants: int = 3) -> DataFrame:
 def assign_templates(entries: DataFrame, templates: DataFrame) -> DataFrame:
     """Give every entry its template, out of `templates` that were learned from these entries.
 
-    Its `parameters`, put in place of the wildcards, give its headline back.
+    A stack trace or dump after the headline is one last variable. So an entry's `parameters`, put
+    in place of the wildcards, give its whole message back.
     """
-    parameters = F.transform("variable_positions", lambda at: F.element_at("words", at))
+    message, positions = F.col("message"), F.col("variable_positions")
+    has_rest = message.contains("\n")
+    rest = F.substr(message, F.instr(message, "\n") + 1)
+    with_rest = {
+        "template": F.concat_ws("\n", "template", F.when(has_rest, WILDCARD)),
+        "variable_positions": F.array_compact(
+            F.array_append(positions, F.when(has_rest, F.size("words")))
+        ),
+    }
     return (
-        once(entries, headline().alias("headline"))
-        .withColumn("shape", mask_variables("headline"))
+        once(entries, message)
+        .withColumn("shape", mask_variables(headline()))
         .transform(lookup_join, materialize(templates, "assignments"), ["shape"])
-        .withColumn("words", F.split("headline", _SEPARATOR))
+        .withColumn("words", F.array_append(F.split(headline(), _SEPARATOR), rest))
+        .withColumns(with_rest)
         .select(
             *LINE,
             F.substring(F.sha2("template", 256), 1, 16).alias("template_id"),
             "template",
-            "variable_positions",
-            parameters.alias("parameters"),
+            positions,
+            F.transform(positions, lambda at: F.element_at("words", at)).alias("parameters"),
         )
     )
 

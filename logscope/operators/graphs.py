@@ -10,7 +10,7 @@ import functools
 import itertools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.operators.counting import overall, sums
@@ -97,12 +97,9 @@ def ring_structure(edges: DataFrame) -> DataFrame:
     so every edge between nodes that disagree is cut, and the rest is tried again.
     """
     nodes, edges = _numbered(edges)
-    remaining, settled = edges, []
+    remaining, settled = _trimmed(edges), []
     while not settled or not remaining.isEmpty():
-        labels = _lowest_reachable(remaining, _reversed(remaining))
-        sides = labels.groupBy("node").agg(
-            F.min_by("label", "graph").alias("ahead"), F.max_by("label", "graph").alias("behind")
-        )
+        sides = _lowest_reachable(remaining)
         settled.append(sides.where("ahead = behind").selectExpr("node", "ahead AS ring"))
         undecided = sides.where("ahead <> behind").select("node", F.struct("ahead", "behind"))
         uncut = _with_ends(remaining, undecided).where("at_source = at_target")
@@ -114,11 +111,11 @@ def ring_structure(edges: DataFrame) -> DataFrame:
     rings = members.where("node <> ring").select("ring").unionByName(loops)
     on_rings = materialize(having_keys(members, rings), "rings")
 
-    reached = _lowest_reachable(edges.union(on_rings.select("node", F.lit(_SINK))))
+    drained = edges.union(on_rings.select("node", F.lit(_SINK)))
     return (
-        nodes.join(reached, "node")
+        nodes.join(_lowest_reachable(drained, of_interest=F.col("label") == _SINK), "node")
         .join(on_rings, "node", "left")
-        .select("id", "ring", (F.col("label") == _SINK).alias("reaches_ring"))
+        .select("id", "ring", (F.col("ahead") == _SINK).alias("reaches_ring"))
     )
 
 
@@ -181,37 +178,53 @@ def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, materialize(_relabeled(edges, nodes), "edges")
 
 
-def _lowest_reachable(*graphs: DataFrame) -> DataFrame:
-    """For each `node` of each `graph`, counted from 0, the lowest node it reaches as its `label`.
+def _lowest_reachable(edges: DataFrame, of_interest: Column | bool = True) -> DataFrame:
+    """For each `node`, the lowest node it reaches (`ahead`) and the lowest reaching it (`behind`).
 
-    Besides its edges, a node asks two nodes that it is known to reach: its current label, and its
-    `jump`, whose distance doubles in every pass. Long chains thus take few passes.
+    These labels travel along the edges and along two kinds of shortcut: between a node and its
+    `former` labels, and from a node to its `jump`. A jump starts as one of the node's edges and
+    doubles in length with each pass, so a chain takes a logarithmic number of passes. Jumps that
+    have stopped helping start afresh, for the labels that came in at a fork. The search ends when
+    no `label` that is `of_interest` has changed.
     """
-    edges = functools.reduce(
-        DataFrame.union,
-        (g.select(F.lit(n).alias("graph"), *_ENDS, F.lit("edge")) for n, g in enumerate(graphs)),
-    ).toDF("graph", "asker", "node", "way")
+
+    def questions(links: DataFrame) -> DataFrame:
+        """A source asks its target what lies ahead, and going `backward` is asked by it."""
+        both_ways = "stack(2, false, source, target, true, target, source)"
+        return links.selectExpr(both_ways, "way").toDF("backward", "asker", "node", "way")
+
+    edges = edges.withColumn("way", F.lit("edge"))
     state = materialize(
-        edges.selectExpr("graph", "stack(2, asker, node, node, NULL) AS (node, next)")
-        .groupBy("graph", "node")
-        .agg(F.expr("least(node, min(next)) AS label"), F.expr("nvl(min(next), node) AS jump")),
+        questions(edges)
+        .selectExpr("backward", "stack(2, asker, node, node, NULL) AS (node, next)")
+        .groupBy("backward", "node")
+        .agg(F.expr("least(node, min(next)) AS label"), F.expr("nvl(min(next), node) AS step"))
+        .withColumn("former", F.col("label")),
         "labels",
     )
-    while True:
-        shortcuts = state.selectExpr(
-            "graph", "node", "stack(3, node, 'own', label, 'label', jump, 'jump')"
-        )
-        answers = lookup_join(edges.union(shortcuts), state, ["node", "graph"])
+    changed, jumps_help = True, False
+    while changed:
+        state = state if jumps_help else state.withColumn("jump", F.col("step"))
+        onward = "stack(3, node, 'own', former, 'label', jump, 'jump')"
+        links = edges.union(state.where("NOT backward").selectExpr("node", onward))
+        links = links.union(state.where("backward").selectExpr("former", "node", "'label'"))
         state = materialize(
-            answers.groupBy("graph", F.col("asker").alias("node")).agg(
-                F.min("label").alias("label"),
+            lookup_join(questions(links), state, ["node", "backward"])
+            .groupBy("backward", F.col("asker").alias("node"))
+            .agg(
+                F.expr("min(label) AS label"),
+                F.expr("min(label) FILTER (WHERE way = 'own') AS former"),
+                F.expr("min(step) FILTER (WHERE way = 'own') AS step"),
                 F.expr("min(jump) FILTER (WHERE way = 'jump') AS jump"),
-                F.expr("min(label) < min(label) FILTER (WHERE way = 'own') AS changed"),
+                F.expr("min(label) = min(label) FILTER (WHERE way = 'jump') AS jumped"),
             ),
             "labels",
         )
-        if state.where("changed").isEmpty():
-            return state.select("graph", "node", "label")
+        changes = state.where(F.expr("label < former") & of_interest)
+        changed, jumps_help = changes.agg(F.count("*") > 0, F.bool_or("jumped")).first()
+    return state.groupBy("node").agg(
+        F.min_by("label", "backward").alias("ahead"), F.max_by("label", "backward").alias("behind")
+    )
 
 
 def _reversed(edges: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from logscope.workspace import materialize
 # In a bucket of up to this many sets, each is simply checked against the others.
 _SMALL_BUCKET = 64
 
-# The sets of a larger bucket are compared in tiles of about this many, one tile to a join key.
+# What remains of a larger bucket is compared in tiles of about this many sets, one to a join key.
 _TILE = 1_024
 
 
@@ -26,9 +26,10 @@ def similar_groups(
     commonest, two linked sets must share one of their first few (Bayardo, Ma and Srikant, "Scaling
     up all pairs similarity search", 2007), so a set enters only those elements' buckets.
 
-    A crowded bucket is usually one large family, whose links needn't all be found to know that it
-    is connected. Its sets are first checked against one typical member. After that, only sets that
-    are still apart are compared, so that no link that matters is missed.
+    A bucket is crowded for one of two reasons. It may hold a large family, whose links needn't all
+    be found to know that it is connected, so its sets are first checked against one typical member.
+    Or all elements are common, so the bucket is then divided by a second shared element. Only the
+    sets that still meet there, and are still apart, are compared. No link that matters is lost.
     """
     postings = materialize(_postings(sets, threshold), "postings")
     is_small = F.col("bucket") <= small_bucket
@@ -42,19 +43,29 @@ def similar_groups(
     if crowded.isEmpty():
         return components
 
-    pairs = _pairs_still_apart(materialize(crowded.join(components, "id"), "crowded"), threshold)
-    return _components(sets, links.unionByName(_verified(pairs, sets, threshold)))
+    pairs = _pairs_still_apart(crowded.join(components, "id"), threshold)
+    more_links = materialize(_verified(pairs, sets, threshold), "links")
+    return _components(sets, links.unionByName(more_links))
 
 
 def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row per set and leading `item`, with its `position` from 0 and its `bucket` size."""
+    """One row per set and `item` that could be the first which it shares with a linked set.
+
+    `position` counts from 0, `seconds` could be the next shared one, and `bucket` counts the sets
+    that post the item.
+    """
     elements = sets.select("id", F.size("items").alias("size"), F.explode("items").alias("item"))
     rarest_first = Window.partitionBy("id").orderBy("count", "item")
+    size, remaining = F.col("size"), F.col("size") - F.col("position")
+    later = F.collect_list("item").over(rarest_first.rowsBetween(1, Window.unboundedFollowing))
+    # Where a single shared element can make a link, it stands in for the second.
+    seconds = F.when(_at_least(F.lit(1), size, threshold), F.array_append(later, F.col("item")))
     leading = (
         with_group_totals(elements, ["item"], count=F.count("*"))
         .withColumn("position", F.row_number().over(rarest_first) - 1)
-        .where(_at_least(F.col("size") - F.col("position"), F.col("size"), threshold))
-        .where("count > 1")
+        .where(_at_least(remaining + 1, size, threshold) & (F.col("count") > 1))
+        .withColumn("seconds", seconds.otherwise(later))
+        .where(_at_least(remaining, size, threshold))
     )
     leading = materialize(leading.drop("count"), "leading")
     return with_group_totals(leading, ["item"], bucket=F.count("*"))
@@ -62,22 +73,36 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _meet(left: DataFrame, right: DataFrame, on: list[str], threshold: Fraction) -> DataFrame:
     """Pair postings as `a` and `b`, unless too few elements follow the shared one for a link."""
-    a, b = left.select(*on, F.struct("*").alias("a")), right.select(*on, F.struct("*").alias("b"))
+    posting = F.struct(*left.drop(*on, "seconds", "bucket").columns)
+    a, b = left.select(*on, posting.alias("a")), right.select(*on, posting.alias("b"))
     most_shared = F.expr("least(a.size - a.position, b.size - b.position)")
     smallest_union = F.expr("a.size + b.size") - most_shared
     return lookup_join(a, b, on).where(_at_least(most_shared, smallest_union, threshold))
 
 
 def _pairs_still_apart(crowded: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair the sets outside each bucket's largest component with the bucket's other components."""
-    sizes = crowded.groupBy("item", "component").count()
-    largest = top_k(sizes, ["item"], [-F.col("count"), "component"])
-    last_tile = F.floor(F.col("bucket") / _TILE)
-    outsiders = lookup_join(crowded, largest, ["item", "component"], "anti").withColumn(
-        "tile", F.explode(F.sequence(F.lit(0), last_tile))
+    """In each divided bucket, pair the sets outside its largest component with all other ones."""
+    part = ["item", "second"]
+    divided = crowded.withColumn("second", F.explode("seconds")).drop("seconds", "bucket")
+    divided = materialize(divided, "divided")
+    parts = (
+        divided.groupBy(*part, "component")
+        .count()
+        .groupBy(*part)
+        .agg(
+            F.floor(F.sum("count") / _TILE).alias("last_tile"),
+            F.max(F.struct("count", "component"))["component"].alias("largest"),
+            F.count("*").alias("components"),
+        )
+    )
+    mixed = materialize(lookup_join(divided, parts.where("components > 1"), part), "mixed")
+    outsiders = mixed.where("component <> largest")
+    pairs = _meet(
+        outsiders.withColumn("tile", F.explode(F.sequence(F.lit(0), "last_tile"))),
+        mixed.withColumn("tile", F.pmod(F.xxhash64("id"), F.col("last_tile") + 1)),
+        [*part, "tile"],
+        threshold,
     )
-    members = crowded.withColumn("tile", F.pmod(F.xxhash64("id"), last_tile + 1))
-    pairs = _meet(outsiders, members, ["item", "tile"], threshold)
     return pairs.where("a.component <> b.component")
 
 
@@ -85,10 +110,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     ends = ("source", "target")
     pairs = pairs.selectExpr("least(a.id, b.id)", "greatest(a.id, b.id)").toDF(*ends).distinct()
     for end in ends:
-        pairs = pairs.join(sets.select("id", "items").toDF(end, f"{end}_items"), end)
+        pairs = lookup_join(pairs, sets.select("id", "items").toDF(end, f"{end}_items"), [end])
     shared = F.size(F.array_intersect("source_items", "target_items"))
     union = F.size("source_items") + F.size("target_items") - shared
-    return pairs.where(_at_least(shared, union, threshold)).select("source", "target")
+    return pairs.where(_at_least(shared, union, threshold)).select(*ends)
 
 
 def _components(sets: DataFrame, links: DataFrame) -> DataFrame:

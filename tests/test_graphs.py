@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import defaultdict
 from fractions import Fraction
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -71,6 +72,17 @@ def test_rings_and_the_nodes_behind_them(spark, tangle):
     assert behind == {node: bool(reach[node] & on_rings) for node in reach}
 
 
+def test_a_long_ring_with_a_way_in_and_out_takes_few_passes(spark, monkeypatch):
+    passes = mock.Mock(wraps=graphs.materialize)
+    monkeypatch.setattr(graphs, "materialize", passes)
+    ring = [(n, (n + 1) % 2_000) for n in range(2_000)]
+    ways = ([(-n - 1, -n), (-n, 0), (1_000, n), (n, n + 1)] for n in range(2_000, 8_000, 2))
+    forks = list(itertools.chain(*ways))
+    found = graphs.ring_structure(table(spark, ring + forks, EDGES))
+    assert rows(found.where("ring IS NOT NULL"), "id") == [(n,) for n in range(2_000)]
+    assert passes.call_count < 100
+
+
 def test_roots_are_found_at_any_depth_but_not_in_rings(spark):
     nodes = [(n, n - 1, 2) for n in range(1, 1_001)] + [(-1, -2, 2**62), (-2, -1, 1), (-3, -1, 1)]
     forest = table(spark, [*nodes, (-9, None, 5)], "id int, parent int, weight bigint")
@@ -97,18 +109,22 @@ def test_call_site_rank_solves_the_page_rank_equations(spark, request, tables):
     np.testing.assert_allclose(list(scores.values()), exact, rtol=1e-7)
 
 
-@pytest.mark.parametrize("small_bucket", [3, 1_000])
-def test_similar_groups_miss_no_link(spark, small_bucket):
+@pytest.mark.parametrize(
+    ("small_bucket", "threshold"),
+    [(1, Fraction(4, 5)), (1_000, Fraction(4, 5)), (1, Fraction(1, 2))],
+)
+def test_similar_groups_miss_no_link(spark, small_bucket, threshold):
     rng = random.Random(5)
     sets = [set(rng.sample(range(16), rng.randrange(1, 12))) for _ in range(300)]
     sets += [{*range(100, 110), 200 + n, 201 + n} for n in range(0, 90, rng.choice([1, 2]))]
+    sets += [set(rng.sample(range(400, 440), rng.randrange(1, 4))) for _ in range(90)]
     links = [
         (m, n)
         for (m, a), (n, b) in itertools.combinations_with_replacement(enumerate(sets), 2)
-        if 5 * len(a & b) >= 4 * len(a | b)
+        if len(a & b) >= threshold * len(a | b)
     ]
     given = table(spark, list(enumerate(map(list, sets))), "id int, items array<int>")
-    assert groups(similar_groups(given, Fraction(4, 5), small_bucket)) == undirected_groups(links)
+    assert groups(similar_groups(given, threshold, small_bucket)) == undirected_groups(links)
 
 
 @pytest.mark.parametrize("block_bytes", [1, 3, 2_048])

@@ -153,24 +153,19 @@ def test_templates_have_words_and_numbers_for_variables(spark):
     given = table(spark, entries, "log_entries")
     assigned = templates.assign_templates(given, templates.learn_templates(given))
     assert rows(assigned, "line_number", "template") == [
-        *enumerate([*truth, "cache hit for key <*>"])
+        *enumerate([*truth, "cache hit for key <*>\n<*>"])
     ]
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables"])
-def test_a_template_and_its_parameters_give_the_headline_back(spark, request, tables):
+def test_a_template_and_its_parameters_give_the_message_back(spark, request, tables):
     folder = request.getfixturevalue(tables)
     rebuilt = []
     for *key, _, template, _, parameters in rows(queries.learn_message_templates(spark, folder)):
         pieces = zip(template.split("<*>"), [*json.loads(parameters), ""], strict=True)
         rebuilt.append((*key, "".join(constant + value for constant, value in pieces)))
-    assert rebuilt == sql_rows(
-        folder,
-        """
-        SELECT DISTINCT file_name, line_number, split_part(message, chr(10), 1) FROM log_entries
-        ORDER BY 1, 2
-        """,
-    )
+    messages = "SELECT DISTINCT file_name, line_number, message FROM log_entries ORDER BY 1, 2"
+    assert rebuilt == sql_rows(folder, messages)
 
 
 def test_a_bad_release_is_blamed_for_the_incident_that_it_spreads(spark):
