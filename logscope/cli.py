@@ -6,6 +6,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from logscope.analyses.raw_lines import search_log_lines
@@ -38,8 +39,8 @@ _STREAMS = {
     "task-timeouts": ("log_entries", start_task_timeouts),
 }
 
-EXIT_SKIPPED_INPUTS = 1
 EXIT_BAD_REQUEST = 2
+EXIT_SKIPPED_INPUTS = 3
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -47,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return options.run(options) or 0
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         print(f"logscope: {error}", file=sys.stderr)
         return EXIT_BAD_REQUEST
 

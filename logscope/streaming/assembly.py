@@ -29,7 +29,7 @@ QUARANTINE = Table("quarantine", f"{_POSITION}, line_text string, reason string"
 _LINES = Table("lines", SCHEMAS["log_lines"])
 _PAGES = Table("pages", "file_name string, page bigint, last_header bigint, since_us bigint")
 _PAGE = ["file_name", "page"]
-_PAGE_LINES = 1_024
+_PAGE_LINES = 256
 
 
 def start_entry_assembly(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
