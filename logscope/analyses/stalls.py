@@ -41,16 +41,15 @@ def stall_context(entries: DataFrame, reach: int = 5) -> DataFrame:
     stalls = longest_gaps(with_gaps(timeline(entries))).select(*THREAD, position.alias("stall"))
     stalled_threads = lookup_join(entries, materialize(stalls, "stalls"), THREAD)
 
-    # One entry more than is shown supplies the gap of the last one.
+    # The stall counts as the first entry before itself, and one more entry than is shown after it
+    # supplies the gap of the last.
     side = F.col("side")
-    nearest = top_k(
-        timeline(stalled_threads, F.when(position > F.col("stall"), 1).otherwise(-1).alias("side"))
-        .where("time_ms IS NOT NULL")
-        .distinct(),
-        ["file_name", "side"],
-        [side * F.col("time_ms"), side * F.col("line_number")],
-        reach + 1,
-    )
+    sides = timeline(stalled_threads, "stall").where("time_ms IS NOT NULL").distinct()
+    sides = sides.withColumn("side", F.when(position > F.col("stall"), 1).otherwise(-1))
+    outward = [side * F.col("time_ms"), side * F.col("line_number")]
+    nearest = top_k(sides, ["file_name", "side"], outward, reach + 1)
+
+    # Only those few rows of each file are left for these windows.
     shown = Window.partitionBy("file_name").orderBy("time_ms", "line_number")
     up_to_stall = F.count_if(side == -1).over(Window.partitionBy("file_name"))
     steps = nearest.select(
