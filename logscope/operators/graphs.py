@@ -187,35 +187,27 @@ def _lowest_reachable(edges: DataFrame, of_interest: Column | bool = True) -> Da
     have stopped helping start afresh, for the labels that came in at a fork. The search ends when
     no `label` that is `of_interest` has changed.
     """
-
-    def questions(links: DataFrame) -> DataFrame:
-        """A source asks its target what lies ahead, and going `backward` is asked by it."""
-        both_ways = "stack(2, false, source, target, true, target, source)"
-        return links.selectExpr(both_ways, "way").toDF("backward", "asker", "node", "way")
-
-    edges = edges.withColumn("way", F.lit("edge"))
+    along_edges = _mirrored(edges.selectExpr("false", *_ENDS, "'edge'"))
     state = materialize(
-        questions(edges)
-        .selectExpr("backward", "stack(2, asker, node, node, NULL) AS (node, next)")
+        along_edges.selectExpr("backward", "stack(2, asker, node, node, NULL) AS (node, next)")
         .groupBy("backward", "node")
         .agg(F.expr("least(node, min(next)) AS label"), F.expr("nvl(min(next), node) AS step"))
         .withColumn("former", F.col("label")),
         "labels",
     )
+    shortcuts = "stack(3, node, 'own', former, 'label', jump, 'jump')"
     changed, jumps_help = True, False
     while changed:
         state = state if jumps_help else state.withColumn("jump", F.col("step"))
-        onward = "stack(3, node, 'own', former, 'label', jump, 'jump')"
-        links = edges.union(state.where("NOT backward").selectExpr("node", onward))
-        links = links.union(state.where("backward").selectExpr("former", "node", "'label'"))
+        questions = along_edges.union(_mirrored(state.selectExpr("backward", "node", shortcuts)))
         state = materialize(
-            lookup_join(questions(links), state, ["node", "backward"])
+            lookup_join(questions, state, ["node", "backward"])
             .groupBy("backward", F.col("asker").alias("node"))
             .agg(
                 F.expr("min(label) AS label"),
                 F.expr("min(label) FILTER (WHERE way = 'own') AS former"),
                 F.expr("min(step) FILTER (WHERE way = 'own') AS step"),
-                F.expr("min(jump) FILTER (WHERE way = 'jump') AS jump"),
+                F.expr("min(jump) FILTER (WHERE way = 'jump' AND NOT mirrored) AS jump"),
                 F.expr("min(label) = min(label) FILTER (WHERE way = 'jump') AS jumped"),
             ),
             "labels",
@@ -227,6 +219,17 @@ def _lowest_reachable(edges: DataFrame, of_interest: Column | bool = True) -> Da
     )
 
 
+def _mirrored(questions: DataFrame) -> DataFrame:
+    """If an `asker` may take a `node`'s label, the reverse holds in the other direction."""
+    return questions.toDF("backward", "asker", "node", "way").selectExpr(
+        """
+        stack(2, backward, asker, node, false, NOT backward, node, asker, true)
+        AS (backward, asker, node, mirrored)
+        """,
+        "way",
+    )
+
+
 def _reversed(edges: DataFrame) -> DataFrame:
     return edges.select("target", "source").toDF(*_ENDS)
 

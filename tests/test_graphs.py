@@ -72,13 +72,17 @@ def test_rings_and_the_nodes_behind_them(spark, tangle):
     assert behind == {node: bool(reach[node] & on_rings) for node in reach}
 
 
-def test_a_long_ring_with_a_way_in_and_out_takes_few_passes(spark, monkeypatch):
+@pytest.mark.parametrize("shape", ["ring with a way in and out", "two-way chain"])
+def test_a_long_ring_takes_few_passes(spark, monkeypatch, shape):
     passes = mock.Mock(wraps=graphs.materialize)
     monkeypatch.setattr(graphs, "materialize", passes)
-    ring = [(n, (n + 1) % 2_000) for n in range(2_000)]
-    ways = ([(-n - 1, -n), (-n, 0), (1_000, n), (n, n + 1)] for n in range(2_000, 8_000, 2))
-    forks = list(itertools.chain(*ways))
-    found = graphs.ring_structure(table(spark, ring + forks, EDGES))
+    edges = list(itertools.pairwise(range(2_000)))
+    if shape == "two-way chain":
+        edges += [edge[::-1] for edge in edges]
+    else:
+        ways = ([(-n - 1, -n), (-n, 0), (1_000, n), (n, n + 1)] for n in range(2_000, 8_000, 2))
+        edges += [(1_999, 0), *itertools.chain(*ways)]
+    found = graphs.ring_structure(table(spark, edges, EDGES))
     assert rows(found.where("ring IS NOT NULL"), "id") == [(n,) for n in range(2_000)]
     assert passes.call_count < 100
 
