@@ -53,7 +53,8 @@ def scan_logs(spark: SparkSession, paths: Sequence[str]) -> LogScan:
     The text is read once, into a compressed table in the shared folder. Every later step thus sees
     the same lines even if a log is still growing, and can split a gzip file that the scan can't.
     A file that fails to read is left out whole and reported. As everywhere in Spark, names that
-    start with `_` or `.` are hidden, and an empty file has no rows.
+    start with `_` or `.` are hidden; such a file is reported if it was asked for by name. An empty
+    file has no rows.
     """
     matches = {str(path): Location(spark, path).matches() for path in paths}
     unreadable = {path: "not found" for path, found in matches.items() if not found}
@@ -65,8 +66,10 @@ def scan_logs(spark: SparkSession, paths: Sequence[str]) -> LogScan:
     strict = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
     text = strict.text(patterns, recursiveFileLookup=True)
     raw, damaged = _land(text, patterns)
-    files = [path for path in map(path_of, text.inputFiles()) if path not in damaged]
-    return LogScan(raw, files, _common_folder(inputs), unreadable | damaged)
+    listed = set(map(path_of, text.inputFiles()))
+    hidden = {str(i): "hidden name" for i in inputs if str(i) not in listed and not i.is_folder()}
+    files = sorted(listed - damaged.keys())
+    return LogScan(raw, files, _common_folder(inputs), unreadable | hidden | damaged)
 
 
 def number_lines(scan: LogScan, name_of: Naming | None = None) -> DataFrame:

@@ -72,3 +72,10 @@ def test_unreadable_files_are_reported_and_left_out_whole(spark, tmp_path):
         "fake.log.gz",
         "missing.log",
     ]
+
+
+def test_a_hidden_file_that_is_asked_for_is_not_skipped_in_silence(spark, tmp_path):
+    for name, text in {"_debug.log": "x", "empty.log": "", "a 1%+é.log": "x"}.items():
+        (tmp_path / name).write_text(text)
+    scan = scan_logs(spark, [str(path) for path in tmp_path.iterdir()])
+    assert scan.unreadable == {f"file:{tmp_path}/_debug.log": "hidden name"}
