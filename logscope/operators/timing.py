@@ -103,7 +103,7 @@ def gap_report(entries: DataFrame, view: str | None = None) -> DataFrame:
 def preview(entries: DataFrame, n: int = 20) -> DataFrame:
     """The first `n` entries by file and line, with their times and next times.
 
-    Only the threads on show are put in order, and only the messages on show are shuffled.
+    They lie in the first `n` words of lines, and only the threads on show are put in order.
     """
     first_words = entries.select("file_name", line_word()).distinct().orderBy("file_name", "word")
     nearby = having_keys(entries.select("*", line_word()), first_words.limit(n))

@@ -3,6 +3,7 @@
 import re
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,14 @@ class Location:
         """Whether there is a folder here."""
         return self._files.isDirectory(self._path)
 
+    def open_error(self) -> str | None:
+        """Why the file here can't be opened, or None if it can."""
+        try:
+            self._files.open(self._path).close()
+        except Py4JJavaError as error:
+            return str(error.java_exception.toString())
+        return None
+
     def matches(self) -> list["Location"]:
         """The path itself if it exists, otherwise whatever it matches as a glob pattern."""
         if self.exists():

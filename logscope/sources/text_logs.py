@@ -23,7 +23,7 @@ _RAW_SCHEMA = "uri string, split_start bigint, row_id bigint, line_text string"
 _SPLIT = ["uri", "split_start"]
 _COMPRESSION_SUFFIX = r"\.(gz|bz2|deflate)\z"
 _FAILED_READ = re.compile(r"\[(?P<reason>FAILED_READ_FILE[\w.]*)\] [\w ]+ file (?P<uri>\S+)\.\s")
-_MAX_CHECKED_ARCHIVE_BYTES = 256 << 20
+_MAX_CHECKED_BYTES = 256 << 20
 
 # Enough for over 100 TB of text at Spark's default split size.
 _MAX_BROADCAST_SPLITS = 1_000_000
@@ -128,7 +128,7 @@ def read_as_uploads(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def _land(text: DataFrame, patterns: list[str]) -> tuple[DataFrame, dict[str, str]]:
     """Copy the lines to the shared folder. If a file fails, note why and go on without it."""
-    spark, damaged = text.sparkSession, {}
+    damaged: dict[str, str] = {}
     while True:
         raw = text.where(~decoded_path("_metadata.file_path").isin(list(damaged))).select(
             F.col("_metadata.file_path").alias("uri"),
@@ -142,7 +142,8 @@ def _land(text: DataFrame, patterns: list[str]) -> tuple[DataFrame, dict[str, st
             failure = _FAILED_READ.search(str(error))
             if failure is None or path_of(failure["uri"]) in damaged:
                 raise
-            damaged = damaged or _damaged_archives(spark, patterns)
+            # The first failure sets off a search for others, to save a scan for each of them.
+            damaged = damaged or _damaged_files(text, patterns)
             damaged.setdefault(path_of(failure["uri"]), failure["reason"])
 
 
@@ -172,8 +173,17 @@ def _common_folder(inputs: list[Location]) -> str:
     return prefix[: prefix.rfind("/") + 1]
 
 
-def _damaged_archives(spark: SparkSession, patterns: list[str]) -> dict[str, str]:
-    """Find all broken gzip files in one parallel pass, instead of one per failed scan."""
+def _damaged_files(text: DataFrame, patterns: list[str]) -> dict[str, str]:
+    """The files that have vanished or may not be opened, and the broken gzip files."""
+    spark = text.sparkSession
+    errors = ((p, Location(spark, p).open_error()) for p in map(path_of, text.inputFiles()))
+    closed = {path: error for path, error in errors if error}
+    remaining = [pattern for pattern in patterns if Location(spark, pattern).matches()]
+    return closed | (_damaged_archives(spark, remaining, list(closed)) if remaining else {})
+
+
+def _damaged_archives(spark: SparkSession, patterns: list[str], skip: list[str]) -> dict[str, str]:
+    """Unpack all gzip files that are small enough to load, in parallel, and list the failures."""
 
     @F.udf("string", useArrow=False)
     def damage(content: bytes) -> str | None:
@@ -192,8 +202,9 @@ def _damaged_archives(spark: SparkSession, patterns: list[str]) -> dict[str, str
         ignoreCorruptFiles=True,
         ignoreMissingFiles=True,
     )
-    checked = archives.where(F.col("length") <= _MAX_CHECKED_ARCHIVE_BYTES).select(
-        decoded_path("_metadata.file_path").alias("path"),
+    path, is_small = decoded_path("_metadata.file_path"), F.col("length") <= _MAX_CHECKED_BYTES
+    checked = archives.where(is_small & ~path.isin(skip)).select(
+        path.alias("path"),
         # Marked like this, the check isn't run once more for the filter on its outcome.
         damage.asNondeterministic()("content").alias("damage"),
     )

@@ -2,12 +2,14 @@
 
 import bz2
 import gzip
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from logscope.sources.paths import Location
 from logscope.sources.text_logs import number_lines, scan_logs
+from logscope.workspace import materialize
 from tests.builders import BASIC_LOG, rows
 
 NUMBERED = list(enumerate(BASIC_LOG.splitlines(), start=1))
@@ -74,6 +76,22 @@ def test_unreadable_files_are_reported_and_left_out_whole(spark, tmp_path):
     ]
 
 
+def test_files_that_vanish_after_the_listing_cost_one_more_scan_in_all(spark, tmp_path):
+    paths = [tmp_path / f"app [{number}].log" for number in range(6)]
+    for path in paths:
+        path.write_text("x")
+
+    def rotate_then_write(lines, label):
+        for path in paths[1:]:
+            path.unlink(missing_ok=True)
+        return materialize(lines, label)
+
+    with mock.patch("logscope.sources.text_logs.materialize", wraps=rotate_then_write) as scans:
+        scan = scan_logs(spark, [str(path) for path in paths])
+    assert (scans.call_count, len(scan.unreadable)) == (2, 5)
+    assert rows(number_lines(scan)) == [("app [0].log", 1, "x")]
+
+
 def test_a_hidden_file_that_is_asked_for_is_not_skipped_in_silence(spark, tmp_path):
     for name, text in {"_debug.log": "x", "empty.log": "", "a 1%+é.log": "x"}.items():
         (tmp_path / name).write_text(text)
