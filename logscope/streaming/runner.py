@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logscope.sources.store import Batch, Store
+from logscope.workspace import is_local
 
 # No row is too late, so state is never dropped. It therefore belongs on disk, with only its changes
 # uploaded after a batch. Settings that the session makes itself take precedence.
@@ -40,7 +41,7 @@ def start_job(
             rows.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_on_disk(stream.sparkSession):
+    with _state_settings(stream.sparkSession):
         return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", str(store.root / "_checkpoint"))
@@ -51,11 +52,15 @@ def start_job(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies its settings as it starts, so the caller's session can be left as it was."""
-    missing = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never merged, and Spark's default of 200 swamps a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
     for name in missing:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

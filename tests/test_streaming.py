@@ -169,6 +169,12 @@ def test_a_watermark_lets_keys_expire_but_keeps_the_counts(live):
     assert states["dedupe"] == 2
 
 
+def test_a_job_leaves_the_sessions_settings_as_they_were(spark, live):
+    before = spark.conf.getAll
+    live(leaderboards.start_top_messages, "log_entries")(entry(1, 0))
+    assert spark.conf.getAll == before
+
+
 def test_the_slowest_thread_is_overtaken(live):
     deliver = live(leaderboards.start_slowest_threads, "log_lines")
 
