@@ -2,8 +2,8 @@
 
 The method is that of Sun, Song and Liao, "DOM based content extraction via text density" (2011).
 Content has many characters per tag and few links, and its parts lie side by side. So the subtree
-whose children's densities have the largest sum is the core of the article. The lowest density on the
-path from there to the body is the threshold by which the blocks in and around it are judged.
+whose children's densities have the largest sum is the core of the article. The lowest density on
+the path from there to the body is the threshold by which the blocks in and around it are judged.
 
 What the markup itself calls a menu, advert, notice or comment is left out beforehand, since a long
 comment is as dense as any article.
@@ -17,10 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logscope.llm.columns import text_or_empty
-from logscope.llm.html_tree import BLOCKS, HEADINGS, PROSE, HtmlTree, Node
+from logscope.llm.html_tree import BLOCKS, PROSE, HtmlTree, Node
 
 # Elements that are a part of an article, but never all of it.
 _PARTS = PROSE | frozenset("dd dl dt figure li ol table tbody thead tr ul".split())
+# Elements that stay or go together with their list or table.
+_ITEMS = frozenset("dd dt li td th tr".split())
+_LOOSE_PARTS = _PARTS - _ITEMS
+# A marked article of this length is believed, however much other text the page has.
+_SHORT_ARTICLE_CHARS = 300
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -47,6 +52,7 @@ def main_text(html: str) -> str:
     nodes = list(_walk(body))
     for node in reversed(nodes):
         node.density = composite_density(node, body)
+        node.density_sum += sum(composite_density(run, body) for run in _loose_text(node))
         if node.parent:
             node.parent.density_sum += node.density
 
@@ -68,19 +74,58 @@ def composite_density(node: Node, body: Node) -> float:
 
 
 def _densest_subtree(nodes: list[Node]) -> Node:
-    """The node with the largest density sum, within a marked article if the page has a real one."""
-    page_chars = nodes[0].chars - nodes[0].link_chars
-    marked = [node for node in nodes if node.is_article and node.chars > 2 * node.link_chars]
-    if any(node.has_headline or 4 * node.chars > page_chars for node in marked):
+    """The node with the largest density sum, sought around the headline or in marked articles.
+
+    That matters where a short article stands beside longer text that nothing names as furniture.
+    """
+    innermost = [
+        node
+        for node in nodes
+        if node.wraps_content() and not any(child.wraps_content() for child in node.children)
+    ]
+    if innermost and innermost[0].parent:
+        nodes = [node for wrapper in innermost for node in _walk(wrapper)]
+    enough = min(max(map(_own_chars, nodes)) / 4, _SHORT_ARTICLE_CHARS)
+    if any(node.is_article and _own_chars(node) > enough for node in nodes):
         nodes = [node for node in nodes if node.is_article or node.in_article]
-    return max(nodes, key=lambda node: node.density_sum)
+    return _without_layout(max(nodes, key=lambda node: node.density_sum))
+
+
+def _without_layout(node: Node) -> Node:
+    """Step into the box that has most of the text, as one paragraph sums to less than its page."""
+    while node.children and not node.is_article and not _has_own_prose(node):
+        largest = max(node.children, key=_own_chars)
+        if _own_chars(largest) <= _own_chars(node) * (1 / 3 if largest.has_headline else 2 / 3):
+            break
+        node = largest
+    return node
+
+
+def _has_own_prose(node: Node) -> bool:
+    has_text = any(item.strip() for item in node.content if isinstance(item, str))
+    return has_text or any(child.tag in PROSE for child in node.children)
+
+
+def _own_chars(node: Node) -> int:
+    return node.chars - node.link_chars
+
+
+def _loose_text(node: Node) -> Iterator[Node]:
+    """Where line breaks stand in for paragraphs, the text between them counts as children."""
+    if node.tag in BLOCKS and node.tag not in PROSE and any(c.tag == "br" for c in node.children):
+        for text in (item for item in node.content if isinstance(item, str)):
+            run = Node("p", node)
+            run.chars = len(text.strip())
+            yield run
 
 
 def _article(path: list[Node], threshold: float) -> list[Node]:
     """Widen the densest subtree, `path[0]`, to all subtrees of the article, in page order."""
     if whole := next((node for node in path if node.tag == "article"), None):
         return [whole]
-    core = next(at for at, node in enumerate(path) if node.tag in BLOCKS and node.tag not in _PARTS)
+    holders = [at for at, node in enumerate(path) if node.tag in BLOCKS and node.tag not in _PARTS]
+    titled = [at for at in holders[:-1] if any(child.tag == "h1" for child in path[at].children)]
+    core = titled[0] if titled and titled[0] <= holders[0] + 1 else holders[0]
     before, after = [], []
     for inner, outer in zip(path[core:], path[core + 1 :]):
         if inner.is_article:
@@ -95,21 +140,24 @@ def _article(path: list[Node], threshold: float) -> list[Node]:
 
 
 def _continues(inner: Node, sibling: Node, threshold: float) -> bool:
-    """Whether a neighbour of the article so far is more of it: loose prose, or a part like it.
+    """Whether a neighbour of the article so far is more of it.
 
-    An element that already has the headline only goes on in others of its own class.
+    It is if it has the same class, or is a dense run of paragraphs. As long as the headline is
+    still to come, loose prose counts too.
     """
     alike = (sibling.tag, sibling.style_class) == (inner.tag, inner.style_class)
     if alike and (inner.style_class or inner.tag == "section"):
         return not _is_link_list(sibling, threshold)
-    if inner.has_headline:
-        return False
-    return sibling.tag in HEADINGS or sibling.tag in _PARTS or sibling.density >= threshold and alike
+    is_dense = sibling.density >= threshold and sibling.tag not in _ITEMS
+    is_run = len(sibling.children) > 1 and all(child.tag == "p" for child in sibling.children)
+    if is_dense and is_run and sibling.tag == inner.tag == "div":
+        return 3 * sibling.density_sum >= inner.density_sum
+    return not inner.has_headline and (sibling.tag in _LOOSE_PARTS or (alike and is_dense))
 
 
 def _is_link_list(node: Node, threshold: float) -> bool:
-    mostly_links = 2 * node.link_chars > node.chars
-    return node.tag in BLOCKS and node.tag not in PROSE and mostly_links and node.density < threshold
+    is_container = node.tag in BLOCKS and node.tag not in PROSE and node.tag not in _ITEMS
+    return is_container and 2 * node.link_chars > node.chars and node.density <= threshold
 
 
 def _blocks(subtrees: list[Node], threshold: float) -> Iterator[str]:
@@ -123,7 +171,7 @@ def _blocks(subtrees: list[Node], threshold: float) -> Iterator[str]:
         if isinstance(item, str):
             pieces.append(item)
             after_break = after_break and item.isspace()
-        elif item is None or item.tag == "br" and after_break:
+        elif item is None or (item.tag == "br" and after_break):
             yield "".join(pieces)
             pieces = []
         elif item.tag == "br":
@@ -131,7 +179,7 @@ def _blocks(subtrees: list[Node], threshold: float) -> Iterator[str]:
             after_break = True
         else:
             boundary = [None] if item.tag in BLOCKS else []
-            left_out = item.is_furniture or item.tag != "li" and _is_link_list(item, threshold)
+            left_out = item.is_furniture or _is_link_list(item, threshold)
             waiting += boundary if left_out else [*boundary, *reversed(item.content), *boundary]
 
 

@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from html.parser import HTMLParser
 
 # Tags that start a new block of text.
@@ -43,6 +44,11 @@ _FURNITURE_WORDS = frozenset(
 # A class such as `has-sidebar` or `tag-cookies` describes its element instead of naming it.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |reader )?(?:comments?|replies|kommentare?|commentaires?|comentarios?)(?: ?\(\d+\))?",
+    re.IGNORECASE,
+)
+_MASTHEAD_CHARS = 200
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # More digits than any character's number has; Python refuses to convert thousands of them.
 _OVERLONG_REFERENCE = re.compile(r"&#0*+[0-9]{8,};?|&#0{64,}[0-9]*;?")
@@ -65,10 +71,15 @@ class Node:
         self.in_link = bool(parent and parent.in_link)
         self.in_article = bool(parent and (parent.in_article or parent.is_article))
         self.is_unseen = bool(parent and parent.is_unseen)
-        self.is_furniture = self.is_article = self.has_headline = False
+        self.is_furniture = self.is_article = self.has_article = self.has_headline = False
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.density_sum = 0.0
 
+    def wraps_content(self) -> bool:
+        """Whether it has a headline, and an article or more text than a site's name and motto."""
+        says_more = self.chars - self.link_chars > _MASTHEAD_CHARS
+        return self.has_headline and (self.has_article or says_more)
+
 
 class HtmlTree(HTMLParser):
     """Parses a page into `nodes`, in page order with the body first. No input is an error."""
@@ -78,7 +89,7 @@ class HtmlTree(HTMLParser):
         self.nodes = [Node("body", None)]
         self._open = self.nodes[:]
         self._depths: dict[str, list[int]] = defaultdict(list)
-        self.feed(_OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿")))
+        self.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -112,6 +123,8 @@ class HtmlTree(HTMLParser):
         if not node.is_unseen:
             node.content.append(data)
             node.chars += len(data.strip())
+            if node.tag in HEADINGS and node is node.parent.children[0]:
+                node.parent.is_furniture |= bool(_COMMENTS_HEADING.fullmatch(data.strip()))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip `<![...>` as browsers do, where the base class would raise an error."""
@@ -126,15 +139,16 @@ class HtmlTree(HTMLParser):
         for node in reversed(self.nodes[1:]):
             parent = node.parent
             node.link_chars = node.chars if node.in_link else node.link_chars
-            node.is_furniture &= not _wraps_content(node)
+            node.is_furniture &= not node.wraps_content()
             if not node.is_furniture:
                 parent.has_headline |= node.has_headline
+                parent.has_article |= node.has_article
                 parent.chars += node.chars
                 parent.link_chars += node.link_chars
                 parent.tags += node.tags + 1
                 parent.link_tags += node.link_tags + (node.in_link and not parent.in_link)
 
-    def _innermost(self, tags) -> int:
+    def _innermost(self, tags: Iterable[str]) -> int:
         return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
 
     def _close_from(self, depth: int) -> None:
@@ -147,7 +161,7 @@ def _described(tag: str, parent: Node, attributes: dict[str, str]) -> Node:
     role = attributes.get("role", "").lower()
     node.is_unseen |= tag in _UNSEEN
     node.has_headline = tag in ("h1", "main") or role == "main"
-    node.is_article = not {tag, role}.isdisjoint(("article", "main"))
+    node.is_article = node.has_article = not {tag, role}.isdisjoint(("article", "main"))
     names = {tag} & _FURNITURE_TAGS
     if attributes:
         node.in_link |= tag == "a" and "href" in attributes
@@ -161,8 +175,3 @@ def _described(tag: str, parent: Node, attributes: dict[str, str]) -> Node:
                 names |= set() if words & _DESCRIBING_WORDS else words & _FURNITURE_WORDS
     node.is_furniture = bool(names - {"header"} if node.in_article else names)
     return node
-
-
-def _wraps_content(node: Node) -> bool:
-    """Whether the node has a headline and more text than a site's name, motto and menu make."""
-    return node.has_headline and (node.is_article or node.chars - node.link_chars > 200)
