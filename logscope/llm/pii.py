@@ -1,13 +1,12 @@
 """Replacing personal data by format-preserving pseudonyms, with built-in functions only.
 
 A value is validated, read as a sequence of digits, put through a keyed Feistel permutation, and
-written back in the layout it had. A pseudonym is thus as valid as its original: a card number passes
-the Luhn check, an IBAN its own, and a date exists. Under one key, equal values get equal pseudonyms
-in every document however they are laid out, and different values get different ones. No table of
-values is built and nothing is shuffled.
+written back in the layout it had. A pseudonym is thus as valid as its original: a card number
+passes the Luhn check, an IBAN its own, and a date exists. Under one key, equal values get equal
+pseudonyms in every document however they are laid out, and different values get different ones. No
+table of values is built and nothing is shuffled.
 """
 
-import functools
 from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
@@ -35,7 +34,8 @@ _DATE_LAYOUTS = {
 }
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # The country calling codes of one or two digits; all others have three.
-_CALLING_CODE = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|1[ -])?"
+_SHORT_CODES = "[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+_CALLING_CODE = rf"^(?:\+(?:{_SHORT_CODES}|\d\d\d)|1[ -])?"
 
 
 class _Kind(NamedTuple):
@@ -50,9 +50,9 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Add `pseudonymized`, the whole text with its personal data replaced, and `pii_kinds`.
 
     That lists the kind of each replaced value in text order: `email` (the part before the @),
-    `iban`, `card`, `ssn`, `ip`, `date` (1900 to 2099) or `phone`. What only looks like one but fails
-    its validation stays. A null text stays null and has no kinds; repeated rows stay repeated. As
-    with any permutation, a value maps to itself about once per size of its domain.
+    `iban`, `card`, `ssn`, `ip`, `date` (1900 to 2099) or `phone`. What only looks like one but
+    fails its validation stays. A null text stays null and has no kinds; repeated rows stay
+    repeated. As with any permutation, a value maps to itself about once per size of its domain.
 
     Args:
         key: The secret. Whoever has it can undo the pseudonyms, and it shows in query plans unless
@@ -61,12 +61,12 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     if not key:
         raise ValueError("Pseudonyms need a key")
     pattern = r"(?<![\w+])(?:" + "|".join(kind.pattern for kind in KINDS.values()) + ")"
-    may_have_any = F.col(text).rlike("[0-9@]")
-    values = F.when(may_have_any, F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
+    worth_scanning = F.when(F.col(text).rlike("[0123456789@]"), F.col(text)).otherwise("")
+    values = F.regexp_extract_all(worth_scanning, F.lit(pattern), 0)
 
     def result(replaced: Column) -> Column:
-        pieces = F.zip_with(F.split(text, pattern), replaced["value"], lambda a, b: F.concat_ws("", a, b))
-        rewritten = F.when(F.size(replaced) > 0, F.array_join(pieces, "")).otherwise(F.col(text))
+        refilled = _refilled(F.col(text), replaced["value"], pattern)
+        rewritten = F.when(F.size(replaced) > 0, refilled).otherwise(F.col(text))
         return record(pseudonymized=rewritten, pii_kinds=F.array_compact(replaced["kind"]))
 
     return with_fields(docs, let(F.transform(values, lambda value: _replaced(value, key)), result))
@@ -84,11 +84,11 @@ def _replaced(value: Column, key: str) -> Column:
         unchanged = record(value=value, kind=F.lit(None).cast("string"))
         return F.when(read.isNull(), unchanged).otherwise(record(value=pseudonym, kind=name))
 
+    def read_and_replace(name: Column) -> Column:
+        return let(by_kind(name, lambda kind: kind.read(value)), lambda read: replace(name, read))
+
     names = [F.when(value.rlike(f"^(?:{kind.pattern})$"), name) for name, kind in KINDS.items()]
-    return let(
-        F.coalesce(*names),
-        lambda name: let(by_kind(name, lambda kind: kind.read(value)), lambda read: replace(name, read)),
-    )
+    return let(F.coalesce(*names), read_and_replace)
 
 
 def _sequence(digits: Column, radices: Column) -> Column:
@@ -119,9 +119,10 @@ def _luhn_sum(digits: Column) -> Column:
 
 
 def _read_card(value: Column) -> Column:
-    """The first digit, which tells the network, stays; the last is computed anew."""
+    """The first digit, 2 to 6 by payment network, stays; the last is computed anew."""
     digits = _digits(value)
-    return F.when(_luhn_sum(digits) % 10 == 0, _decimal(F.slice(digits, 2, F.size(digits) - 2)))
+    valid = digits[0].between(2, 6) & (_luhn_sum(digits) % 10 == 0)
+    return F.when(valid, _decimal(F.slice(digits, 2, F.size(digits) - 2)))
 
 
 def _write_card(value: Column, digits: Column) -> Column:
@@ -170,7 +171,8 @@ def _read_ip(value: Column) -> Column:
 
 
 def _write_ip(value: Column, ranks: Column) -> Column:
-    octets = F.zip_with(F.split(value, r"\."), ranks, lambda old, n: n + _by_length(old, 0, 10, 100))
+    old = F.split(value, r"\.")
+    octets = F.zip_with(old, ranks, lambda octet, rank: rank + _by_length(octet, 0, 10, 100))
     return F.array_join(octets.cast("array<string>"), ".")
 
 
@@ -223,8 +225,7 @@ def _mailbox_codes(address: Column) -> Column:
 
 
 def _first_of_class(code: Column) -> Column:
-    above = [F.when(code >= ord(first), ord(first)) for first in "aA0"]
-    return functools.reduce(F.coalesce, above)
+    return F.coalesce(*(F.when(code >= ord(first), ord(first)) for first in "aA0"))
 
 
 def _read_email(value: Column) -> Column:
@@ -242,10 +243,14 @@ def _write_email(value: Column, digits: Column) -> Column:
 # Where two kinds fit at one place, the earlier wins. All repeats are bounded, so scans stay linear.
 KINDS = {
     "email": _Kind(
-        r"\w[\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,16}[A-Za-z]{2,63}", _read_email, _write_email
+        r"\w[\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,16}[A-Za-z]{2,63}",
+        _read_email,
+        _write_email,
     ),
     "iban": _Kind(
-        r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)\b", _read_iban, _write_iban
+        r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)\b",
+        _read_iban,
+        _write_iban,
     ),
     "card": _Kind(
         r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})\b", _read_card, _write_card
