@@ -1,11 +1,11 @@
 """Removing the lines that many documents share, such as notices and menus.
 
-Lines are counted by their 128-bit hashes. The distinct hashes are then indexed, shard by shard, by a
-minimal perfect hash over arrays of fingerprints and counts. Documents look their lines up in those
-arrays, so no line's text is ever shuffled or joined.
+Lines are counted by their 128-bit hashes. The distinct hashes are then indexed, shard by shard, by
+a minimal perfect hash over arrays of fingerprints and counts. Documents look their lines up in
+those arrays, so no line's text is ever shuffled or joined.
 
-Texts are split at line feeds; a null or empty text is one empty line. Two lines are the same if they
-are after stripping ASCII white space from both ends and lower-casing A to Z.
+Texts are split at line feeds; a null or empty text is one empty line. Two lines are the same if
+they are after stripping ASCII white space from both ends and lower-casing A to Z.
 """
 
 import math
@@ -136,9 +136,9 @@ def _probe_at_shards(
     demand = probes.groupBy("shard").agg(F.ceil(F.count("*") / probes_per_task).alias("copies"))
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     dealt = lookup_join(probes.withColumn("copy", place), demand, ["shard"])
-    dealt = dealt.withColumn("copy", F.pmod("copy", "copies"))
+    dealt = dealt.withColumn("copy", F.pmod("copy", "copies")).drop("copies")
     copies = lookup_join(index.shards, demand, ["shard"])
-    copies = copies.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    copies = copies.withColumn("copy", F.expr("explode(sequence(0, copies - 1))")).drop("copies")
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
         counts = np.zeros(len(asked), np.int64)

@@ -1,9 +1,9 @@
 """A compact, read-only map from 128-bit hashes to counts, on a minimal perfect hash.
 
 The hash is BBHash (Limasset et al., "Fast and scalable minimal perfect hashing for massive key
-sets", 2017). Keys are thrown at a bit array; those that land alone set their bit, and the others try
-again on a further, smaller array. A key's slot is the number of set bits before its own, so n keys
-get exactly the slots 0 to n - 1, for about 3.3 bits each.
+sets", 2017). Keys are thrown at a bit array; those that land alone set their bit, and the others
+try again on a further, smaller array. A key's slot is the number of set bits before its own, so n
+keys get exactly the slots 0 to n - 1, for about 3.3 bits each.
 
 Keys are arrays of shape (n, 2) of unsigned 64-bit integers.
 """
@@ -22,7 +22,8 @@ _BITS_PER_KEY = 2
 class CountTable:
     """Counts of a fixed set of keys, in about 12.4 bytes a key.
 
-    Any other key also lands on some slot, or on none. The slot's 64-bit fingerprint tells them apart.
+    Any other key also lands on some slot, or on none. The slot's 64-bit fingerprint tells them
+    apart.
     """
 
     def __init__(
