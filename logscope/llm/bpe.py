@@ -78,8 +78,8 @@ def load_vocabulary(path: Path | str | None = None) -> Vocabulary:
     byte_of = {chr(byte): byte for byte in visible}
     byte_of |= {chr(256 + number): byte for number, byte in enumerate(invisible)}
 
-    ids = spec["model"]["vocab"]
-    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
+    ids, merges = spec["model"]["vocab"], spec["model"]["merges"]
+    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in merges]
     special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
     tokens = {number: bytes(map(byte_of.get, spelling)) for spelling, number in ids.items()}
     tokens |= {number: content.encode() for content, number in special_ids.items()}
@@ -133,7 +133,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
             return pc.binary_join(parts, b"")[0].as_py().decode(errors="replace")
 
         for lists in batches:
-            yield pa.array([spell(ids.values) if ids.is_valid else "" for ids in lists], pa.string())
+            texts = [spell(ids.values) if ids.is_valid else "" for ids in lists]
+            yield pa.array(texts, pa.string())
 
     return rows.withColumn("decoded", decoded(token_ids))
 

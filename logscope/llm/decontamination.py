@@ -37,7 +37,8 @@ def find_contamination(
     """Mark the words of every document that lie in a passage of the benchmark.
 
     Punctuation, white space and the case of A to Z don't matter. Null and empty texts have no words
-    and match nothing, on either side. Every row gets its result, even if its id is null or repeated.
+    and match nothing, on either side. Every row gets its result, even if its id is null or
+    repeated.
 
     Args:
         benchmark: Test items, as `item_id` and `text`. One without an id hits but isn't listed.
@@ -92,10 +93,11 @@ def cut_contaminated_spans(
     pieces = F.regexp_extract_all("text", F.lit(f"{_WORD}[{ASCII_SEPARATORS}]*"), 0)
     kept_from = F.concat(F.array(F.lit(1)), F.transform("hit_spans.last", lambda last: last + 1))
     kept_until = F.concat("hit_spans.first", F.array(F.col("n_words").cast("int") + 1))
-    kept = let(
-        pieces, lambda words: F.zip_with(kept_from, kept_until, lambda a, b: F.slice(words, a, b - a))
-    )
-    cut = F.when(F.col("n_hit") > 0, F.concat_ws("", lead, F.flatten(kept)))
+
+    def between_spans(words: Column) -> Column:
+        return F.flatten(F.zip_with(kept_from, kept_until, lambda a, b: F.slice(words, a, b - a)))
+
+    cut = F.when(F.col("n_hit") > 0, F.concat_ws("", lead, let(pieces, between_spans)))
     rewritten = F.col("original").withField(text, F.coalesce(cut, "text"))
     return marked.select(rewritten.alias("original")).select("original.*")
 
@@ -140,4 +142,4 @@ def _hits_by_document(verified: DataFrame) -> DataFrame:
     spans = F.zip_with(
         without_neighbour(-1), without_neighbour(1), lambda a, b: record(first=a, last=b)
     )
-    return hits.select("document", spans.alias("hit_spans"), F.size("hit").alias("n_hit"), "item_ids")
+    return hits.withColumns({"hit_spans": spans, "n_hit": F.size("hit")}).drop("hit")

@@ -24,6 +24,7 @@ from logscope.llm.arrays import unpack
 from logscope.llm.columns import record, set_aside, text_digest, text_or_empty, with_lookup
 from logscope.llm.shingle_weights import shingle_vectors
 from logscope.llm.weighted_minhash import band_hashes, weighted_jaccard
+from logscope.operators.counting import sums
 from logscope.operators.graphs import connected_components
 from logscope.operators.joins import lookup_join
 from logscope.workspace import materialize
@@ -59,8 +60,8 @@ def near_duplicate_classes(
     """Add `class_id`, the lowest id among each row's exact and near copies, and `class_size`.
 
     Words are compared without case and ASCII punctuation. A text with fewer words than a shingle is
-    one shingle. A text without words only joins its exact copies, with null counting as empty. Every
-    row counts, repeated or not, and `class_id` is null only if all ids of the class are.
+    one shingle. A text without words only joins its exact copies, with null counting as empty.
+    Every row counts, repeated or not, and `class_id` is null only if all ids of the class are.
     """
     classes = _classes(docs, settings, doc_id, text)
     found = classes.select("digest", F.col("first.id").alias("class_id"), "class_size")
@@ -75,7 +76,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each of the `near_duplicate_classes`, with all its columns unchanged.
 
-    It is the one with the lowest id, null coming last. Of rows that tie in id and text, any one stays.
+    It is the one with the lowest id, null coming last. Of rows that tie in id and text, any one
+    stays.
     """
     classes = _classes(docs, settings, doc_id, text).where("digest = first.digest")
     firsts = materialize(classes.select("first.id", "digest", "first.repeats"), "first-copies")
@@ -96,15 +98,13 @@ def _classes(docs: DataFrame, settings: NearDedupSettings, doc_id: str, text: st
     """For every `digest`, its `class_size` and the `first` row of its class."""
     if not 0 < settings.threshold <= 1 or min(settings) <= 0:
         raise ValueError(f"Settings must be positive, and the threshold at most 1: {settings}")
-    texts = docs.select(
-        F.col(doc_id).alias("id"), text_digest(text).alias("digest"), text_or_empty(text).alias("text")
-    )
+    texts = docs.select(doc_id, text_digest(text), text_or_empty(text)).toDF("id", "digest", "text")
     first = F.struct(F.isnull("id").alias("unnamed"), "id", "digest", "repeats")
     distinct = materialize(
         texts.groupBy("id", "digest")
         .agg(F.count("*").alias("repeats"), F.sum(F.octet_length("text")).alias("bytes"))
         .groupBy("digest")
-        .agg(F.min(first).alias("first"), F.sum("repeats").alias("rows"), F.sum("bytes").alias("bytes")),
+        .agg(F.min(first).alias("first"), *sums("repeats", "bytes")),
         "distinct-texts",
     )
     vectors = shingle_vectors(
@@ -118,7 +118,7 @@ def _classes(docs: DataFrame, settings: NearDedupSettings, doc_id: str, text: st
 
     labeled = _with_family(distinct, _families(vectors, settings))
     totals = labeled.groupBy("family").agg(
-        F.min("first").alias("first"), F.sum("rows").alias("class_size")
+        F.min("first").alias("first"), F.sum("repeats").alias("class_size")
     )
     return lookup_join(labeled.select("digest", "family"), totals, ["family"])
 
@@ -152,7 +152,8 @@ def _families(vectors: DataFrame, settings: NearDedupSettings) -> DataFrame:
 def _across_families(members: DataFrame, settings: NearDedupSettings) -> DataFrame:
     """Pair the members of each bucket with every `other` member that is of another family.
 
-    Only those outside the bucket's largest family need asking. They are copied to each of its tiles.
+    Only those outside the bucket's largest family need asking. They are copied to each of its
+    tiles.
     """
     sizes = members.groupBy("bucket", "family").count()
     buckets = sizes.groupBy("bucket").agg(
@@ -169,7 +170,8 @@ def _across_families(members: DataFrame, settings: NearDedupSettings) -> DataFra
         F.col("family").alias("other_family"),
     )
     tiled = unsettled.withColumn("tile", F.pmod(F.xxhash64("digest"), "tiles"))
-    return tiled.join(outsiders, ["bucket", "tile"]).where("family = largest OR family < other_family")
+    pairs = tiled.join(outsiders, ["bucket", "tile"])
+    return pairs.where("family = largest OR family < other_family")
 
 
 def _verified(
@@ -180,10 +182,9 @@ def _verified(
     def worth_comparing(pairs: DataFrame) -> DataFrame:
         common = F.least("shared", "other.shared")
         at_best = common / (F.col("total") + F.col("other.total") - common)
-        return pairs.where(at_best >= threshold - _ROUNDING).select(
-            F.least("digest", "other.digest").alias("source"),
-            F.greatest("digest", "other.digest").alias("target"),
-        ).distinct()
+        ends = F.least("digest", "other.digest"), F.greatest("digest", "other.digest")
+        possible = pairs.where(at_best >= threshold - _ROUNDING)
+        return possible.select(*ends).toDF("source", "target").distinct()
 
     @F.arrow_udf("double")
     def similarity(*columns: pa.Array) -> pa.Array:
@@ -196,11 +197,12 @@ def _verified(
     pairs = materialize(pairs, "candidate-pairs")
     if pairs.isEmpty():
         return pairs
+    packed = vectors.select("digest", "keys", "weights")
     for end in ("source", "target"):
-        packed = vectors.select("digest", "keys", "weights").toDF(end, f"{end}_keys", f"{end}_weights")
-        pairs = lookup_join(pairs, packed, [end])
+        pairs = lookup_join(pairs, packed.toDF(end, f"{end}_keys", f"{end}_weights"), [end])
     measured = similarity("source_keys", "source_weights", "target_keys", "target_weights")
-    return materialize(pairs.where(measured >= threshold - _ROUNDING).select("source", "target"), "links")
+    links = pairs.where(measured >= threshold - _ROUNDING).select("source", "target")
+    return materialize(links, "links")
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Random Fourier features (Rahimi and Recht, "Random features for large-scale kernel machines", 2007)
 turn ridge regression with a Gaussian kernel into a small linear system. Every partition sums its
-part of the normal equations, so all labelled rows count and the fit needs no iterations. The sums are
-kept apart by fold, which yields out-of-fold scores for isotonic calibration at no extra fit.
+part of the normal equations, so all labelled rows count and the fit needs no iterations. The sums
+are kept apart by fold, which yields out-of-fold scores for isotonic calibration at no extra fit.
 """
 
 import math
@@ -51,7 +51,8 @@ class QualityModel(NamedTuple):
 
         @F.arrow_udf("double")
         def calibrated(values: pa.Array) -> pa.Array:
-            return pa.array(np.interp(self.features(values) @ self.weights, self.raw_scores, self.chances))
+            raw = self.features(values) @ self.weights
+            return pa.array(np.interp(raw, self.raw_scores, self.chances))
 
         return calibrated(statistics)
 
@@ -84,7 +85,7 @@ def fit_quality_model(
     The kernel's width is the usual distance between two examples, after scaling each of the
     `statistics` to unit variance. Without any example, every score is 0.5.
     """
-    examples = examples.where("label IS NOT NULL").select("statistics", F.col("label").cast("double"))
+    examples = examples.select("statistics", F.col("label").cast("double")).dropna(subset="label")
     # Copies of a text share a fold, so that none is scored by a fit that saw it.
     examples = examples.withColumn("fold", F.pmod(F.xxhash64("statistics"), F.lit(_FOLDS)))
     examples = materialize(examples, "quality-examples")

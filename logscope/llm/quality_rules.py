@@ -14,13 +14,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logscope.llm.columns import let, positions, record, set_aside, text_or_empty, with_fields
+from logscope.llm.columns import let, record, set_aside, text_or_empty, with_fields
 from logscope.workspace import materialize
 
 # The most frequent words of each language that can have a reference.
 COMMON_WORDS = {
     "en": "the of and to a in is that it was for on with as by at this be are from".split(),
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als".split(),
+    "de": (
+        "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als".split()
+    ),
     "fr": "de la le et les des en un du une que est pour qui dans par pas au sur avec".split(),
     "es": "de la que el en y a los del se las por un para con no una su al lo".split(),
 }
@@ -76,7 +78,8 @@ def apply_quality_rules(
     """
     rows = set_aside(docs, text=text, lang=lang)
     if carry is not None:
-        rows = rows.withColumn("original", F.struct(*(F.col("original")[c].alias(c) for c in carry)))
+        wanted = (F.col("original")[name].alias(name) for name in carry)
+        rows = rows.withColumn("original", F.struct(*wanted))
     judged = _judged(rows, limits, common_words).drop("lang")
     results = judged.columns[1:]
     carried = [name for name in judged.schema[0].dataType.names if name.lower() not in results]
@@ -102,8 +105,8 @@ def profile_texts(
 
     Words are separated by ASCII white space. The columns are `n_words`; `word_chars`, the code
     points in words; `n_symbols`, those among `#*$%&|<>`; `n_dup_lines`, the lines with a word that
-    equal an earlier line; `n_repeat_words`, the words in any run of eight that occurs twice; and the
-    histograms `char_counts` and `word_counts`, whose last bins hold whatever the others don't.
+    equal an earlier line; `n_repeat_words`, the words in any run of eight that occurs twice; and
+    the histograms `char_counts` and `word_counts`, whose last bins hold whatever the others don't.
     """
     vocabulary = sorted({word for words in common_words.values() for word in words})
 
@@ -174,15 +177,13 @@ def judge_profiles(
         return F.when(judged, F.array_min(to_each.cast("array<double>")))
 
     def verdict(found: Column) -> Column:
-        too_far = [
-            found["chars"] ** 2 > limits.char_distance**2 + F.try_divide(F.lit(limits.char_noise), chars),
-            found["words"] ** 2 > limits.word_distance**2 + F.try_divide(F.lit(limits.word_noise), words),
-        ]
+        odd_chars = _exceeds(found["chars"], limits.char_distance, limits.char_noise, chars)
+        odd_words = _exceeds(found["words"], limits.word_distance, limits.word_noise, words)
         return record(
             base_failed=_fails_base_rules(limits),
             char_distance=found["chars"],
             word_distance=found["words"],
-            kept=~F.coalesce(_fails_base_rules(limits) | too_far[0] | too_far[1], F.lit(False)),
+            kept=~(_fails_base_rules(limits) | odd_chars | odd_words),
         )
 
     chars, words = _total(F.col("char_counts")), _total(F.col("word_counts"))
@@ -218,6 +219,10 @@ def _fails_base_rules(limits: QualityLimits) -> Column:
     return (F.col("n_words") < limits.min_words) | repetitive
 
 
+def _exceeds(distance: Column, limit: float, noise: float, items: Column) -> Column:
+    return F.coalesce(distance**2 > limit**2 + F.try_divide(F.lit(noise), items), F.lit(False))
+
+
 def _count_of(text: Column, members: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{members}]+", ""))
 
@@ -260,11 +265,12 @@ def _repeated_words(words: Column) -> Column:
 
 def _word_counts(words: Column, vocabulary: list[str]) -> Column:
     """A common word counts when capitalized too, and before a full stop or comma."""
-    forms = [case + end for word in vocabulary for case in (word, word.title()) for end in ("", *".,")]
+    cased = [*vocabulary, *map(str.title, vocabulary)]
+    forms = [word + ending for word in cased for ending in ("", ".", ",")]
 
     def histogram(common: Column) -> Column:
-        listed = F.split(F.lit(" ".join(vocabulary)), " ")
-        return F.transform(listed, lambda word: F.size(common) - F.size(F.array_remove(common, word)))
+        listed, size = F.split(F.lit(" ".join(vocabulary)), " "), F.size(common)
+        return F.transform(listed, lambda word: size - F.size(F.array_remove(common, word)))
 
     common = F.filter(words, lambda word: word.isin(forms))
     plain = F.transform(common, lambda word: F.lower(F.rtrim(word, F.lit(".,"))))
@@ -275,7 +281,8 @@ def _mean_shares(profiles: DataFrame, lang: str) -> dict[str, Reference]:
     """Shares are summed as integers, so the result doesn't depend on the order of the rows."""
     histograms = F.array(_shares(F.col("char_counts")), _shares(F.col("word_counts")))
     sums = (
-        profiles.select(F.col(lang).alias("lang"), F.posexplode(histograms).alias("histogram", "shares"))
+        profiles.select(lang, F.posexplode(histograms))
+        .toDF("lang", "histogram", "shares")
         .select("lang", "histogram", F.posexplode("shares").alias("bin", "share"))
         .groupBy("lang", "histogram", "bin")
         .agg(F.sum(F.floor(F.col("share") * _PARTS_PER_SHARE)))

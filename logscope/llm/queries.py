@@ -38,10 +38,10 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's class of exact and near copies, and whether it is the one to keep."""
+    """Every document's class of exact and near copies, named by the lowest id in it."""
     classes = near_duplicate_classes(read_corpus_table(spark, tables_dir, "documents"))
-    kept = F.col("doc_id").eqNullSafe(F.col("class_id"))
-    return classes.select("doc_id", "class_id", "class_size", kept.alias("kept"))
+    is_duplicate = ~F.col("doc_id").eqNullSafe(F.col("class_id"))
+    return classes.select("doc_id", "class_id", is_duplicate.alias("is_duplicate"))
 
 
 def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,10 +121,11 @@ def token_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of their ids and of what they decode to."""
     vocabulary = bpe.load_vocabulary()
     encoded = bpe.encode(read_corpus_table(spark, tables_dir, "documents"), vocabulary)
+    written_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return bpe.decode(encoded, vocabulary).select(
         "doc_id",
         _size(F.col("token_ids")).alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(written_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

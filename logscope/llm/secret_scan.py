@@ -136,7 +136,7 @@ class _Scanner:
                 yield from ((last + 1 - length, number) for number in users)
 
     def _hex_hits(self, narrow: bytes) -> Iterator[tuple[int, int]]:
-        """Where long hexadecimal runs start. Among the characters' classes that is a keyword too."""
+        """Where long hexadecimal runs start, which is a keyword among the characters' classes."""
         classes, run_start = b"\0" + narrow.translate(_HEX_OR_NOT), b"\0" + b"\1" * _MIN_HEX_DIGITS
         start = classes.find(run_start)
         while start >= 0:

@@ -2,12 +2,11 @@
 
 Nearly every shingle of a corpus is unique, so a row per shingle would shuffle many times the text.
 Texts are therefore dealt into *blocks* of bounded size, and the range of shingle hashes is cut into
-*shards*. Each block sends each shard one packed run of its distinct hashes with their counts, and the
-shard answers only for those that several texts have. A shingle that is everywhere costs one entry per
-block.
+*shards*. Each block sends each shard one packed run of its distinct hashes with their counts, and
+the shard answers only for those that several texts have. A shingle that is everywhere costs one
+entry per block.
 """
 
-import functools
 import math
 from itertools import pairwise
 
@@ -33,15 +32,16 @@ def shingle_vectors(
 
     A shingle weighs tf * (1 + ln((1 + N) / (1 + df))), where N and df count distinct texts. The
     shingles that no other text has are folded into one key, which changes no similarity. A text's
-    shared part bounds its weighted Jaccard similarity to any other, so those left out have none that
-    reaches `min_shared`.
+    shared part bounds its weighted Jaccard similarity to any other, so those left out have none
+    that reaches `min_shared`.
 
     Args:
         texts: All rows, with `digest`, `text`, and a number `home` that spreads copies evenly.
         distinct: One row per `digest`, with the `home` of one of its copies and its `bytes`.
 
     Returns:
-        `digest`; the packed, sorted `keys` and their `weights`; the `shared` and the `total` weight.
+        `digest`; the packed, sorted `keys` and their `weights`; the `shared` and the `total`
+        weight.
     """
     text_count, size = distinct.agg(F.count("*"), F.sum("bytes")).first()
     cores = texts.sparkSession.sparkContext.defaultParallelism
@@ -53,15 +53,22 @@ def shingle_vectors(
     blocks = texts.unionByName(claims).select(
         F.pmod("home", F.lit(block_count)).cast("int").alias("block"), "digest", "text"
     )
-    count = functools.partial(_count_block, width, shard_count)
-    weigh = functools.partial(_weigh_block, width, text_count, min_shared)
-    counts = blocks.groupBy("block").applyInArrow(lambda block: count(block), _COUNTS)
+
+    def count(block: pa.Table) -> pa.Table:
+        return _count_block(width, shard_count, block)
+
+    def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return _weigh_block(width, text_count, min_shared, block, answers)
+
+    counts = blocks.groupBy("block").applyInArrow(count, _COUNTS)
     frequencies = counts.groupBy("shard").applyInArrow(_sum_shard, _FREQUENCIES)
     answered = blocks.groupBy("block").cogroup(frequencies.groupBy("block"))
-    return answered.applyInArrow(lambda block, answers: weigh(block, answers), _VECTORS)
+    return answered.applyInArrow(weigh, _VECTORS)
 
 
-def _claimed_shingles(block: pa.Table, width: int) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
+def _claimed_shingles(
+    block: pa.Table, width: int
+) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
     """The block's own digests, their distinct shingles with term counts, and each text's bounds."""
     digests, has_text = block["digest"].to_pylist(), block["text"].is_valid().to_pylist()
     row_of = {digest: row for row, digest in enumerate(digests) if has_text[row]}
@@ -78,7 +85,7 @@ def _claimed_shingles(block: pa.Table, width: int) -> tuple[list, np.ndarray, np
 
 
 def _count_block(width: int, shard_count: int, block: pa.Table) -> pa.Table:
-    """A row for each shard. `first` is the place of its first hash among the block's sorted ones."""
+    """A run for each shard. `first` is where it starts among the block's sorted hashes."""
     hashes, counts = np.unique(_claimed_shingles(block, width)[1], return_counts=True)
     shard_of = (hashes >> np.uint64(32)) * np.uint64(shard_count) >> np.uint64(32)
     shards, firsts = np.unique(shard_of.astype(np.int32), return_index=True)
@@ -96,7 +103,8 @@ def _count_block(width: int, shard_count: int, block: pa.Table) -> pa.Table:
 
 def _sum_shard(runs: pa.Table) -> pa.Table:
     """For each block, the places and document frequencies of its shingles that are shared."""
-    (hashes, bounds), (counts, _) = unpack(runs["hashes"], np.uint64), unpack(runs["counts"], np.uint32)
+    hashes, bounds = unpack(runs["hashes"], np.uint64)
+    counts, _ = unpack(runs["counts"], np.uint32)
     _, shingle = np.unique(hashes, return_inverse=True)
     frequencies = np.bincount(shingle, counts)[shingle]
     shared = np.flatnonzero(frequencies > 1)
@@ -125,14 +133,15 @@ def _weigh_block(
         is_shared = frequencies[start:end] > 1
         own_keys, own_weights = keys[start:end][is_shared], weights[start:end][is_shared]
         shared, unshared = own_weights.sum(), weights[start:end][~is_shared].sum()
-        if not shared or shared < min_shared * (shared + unshared):
+        total = shared + unshared
+        if not shared or shared < min_shared * total:
             continue
         if unshared:
             folded_key = np.frombuffer(digest, np.uint64)[0]
             at = np.searchsorted(own_keys, folded_key)
             own_keys = np.insert(own_keys, at, folded_key)
             own_weights = np.insert(own_weights, at, unshared)
-        vectors.append((digest, own_keys.tobytes(), own_weights.tobytes(), shared, shared + unshared))
+        vectors.append((digest, own_keys.tobytes(), own_weights.tobytes(), shared, total))
 
     packed = [(name, pa.binary()) for name in ("digest", "keys", "weights")]
     fields = pa.struct([*packed, ("shared", pa.float64()), ("total", pa.float64())])

@@ -46,7 +46,8 @@ def text_statistics(text: Column | str) -> Column:
 
     @F.arrow_udf("array<double>")
     def describe(texts: pa.Array) -> pa.Array:
-        classes = np.array([[chr(b) in members for b in range(256)] for members in _BYTE_CLASSES.values()])
+        members = (list(each.encode()) for each in _BYTE_CLASSES.values())
+        classes = np.array([np.bincount(codes, minlength=256) for codes in members], float)
         common = np.unique(hashed_words(pa.array(map(" ".join, COMMON_WORDS.values())))[0])
         step, rows = max(1, len(texts) * _BYTES_AT_ONCE // max(texts.nbytes, 1)), []
         for some in (texts[start : start + step] for start in range(0, len(texts), step)):

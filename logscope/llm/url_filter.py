@@ -5,8 +5,8 @@ host's labels reversed and the path appended, each rule is a prefix, and so an i
 keys. Such intervals are nested or apart. One sorted sweep over their ends keeps the stack of open
 rules; a second merges the URLs in, each of which takes the top of the stack at its place.
 
-Neither side is broadcast, and no URL is paired with more than one rule per host suffix, so there may
-be any number of rules. The sweeps run over ranges of keys in parallel.
+Neither side is broadcast, and no URL is paired with more than one rule per host suffix, so there
+may be any number of rules. The sweeps run over ranges of keys in parallel.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,14 +38,16 @@ def judge_urls(
     rules = materialize(_distinct_rules(rules), "url-rules")
     most_labels = rules.agg(F.max("labels")).first()[0] or 0
 
-    probes = _probes(located.select(F.struct("host", "path").alias("place")).distinct(), most_labels)
+    place = F.struct("host", "path")
+    probes = _probes(located.select(place.alias("place")).distinct(), most_labels)
     events = _stack_tops(rules).unionByName(probes, allowMissingColumns=True)
     latest_end = Running.max(F.when(F.isnull("place"), F.struct("key", "rule")))
     merged = _sweep(events.withColumn("is_probe", F.isnotnull("place")), "is_probe", top=latest_end)
-    best = merged.groupBy("place").agg(F.max("top.rule").alias("rule"))
+    fitting = merged.where("is_probe AND top.rule IS NOT NULL").groupBy("place")
+    best = fitting.agg(F.max("top.rule").alias("best"))
 
-    found = best.where("rule IS NOT NULL").select("place", F.col("rule.name").alias("rule"), "rule.verdict")
-    judged = with_lookup(located, F.struct("host", "path"), found)
+    found = best.select("place", F.col("best.name").alias("rule"), "best.verdict")
+    judged = with_lookup(located, place, found)
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
@@ -68,7 +70,8 @@ def _distinct_rules(rules: DataFrame) -> DataFrame:
     """One `rule` per `key`, as a struct that sorts by precedence, and its host's `labels`."""
     host, path = lower_ascii("host"), F.coalesce("path", F.lit(""))
     name, labels = F.concat(host, path), _reversed_labels(host)
-    rule = record(length=F.length(name), host_length=F.length(host), name=name, verdict=F.col("verdict"))
+    lengths = {"length": F.length(name), "host_length": F.length(host)}
+    rule = record(**lengths, name=name, verdict=F.col("verdict"))
     return (
         rules.where(F.col("host").rlike(r"\A[^/]+\z") & F.isnotnull("verdict"))
         .groupBy(_key(labels, path).alias("key"))
