@@ -1,9 +1,9 @@
 """From raw documents to training tokens: the corpus operators of `logscope.llm` as one job.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the corpus
-tables. All but the last return those documents' columns, extra ones included. Each result is written
-as Parquet to the shared folder and read back, so a lost executor costs part of one stage at most.
-An empty table gives an empty result at every stage.
+tables. All but the last return those documents' columns, extra ones included. Each result is
+written as Parquet to the shared folder and read back, so a lost executor costs part of one stage at
+most. An empty table gives an empty result at every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
