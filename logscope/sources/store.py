@@ -5,16 +5,18 @@ lists the folders of every table. Readers go by the latest commit. So a batch ta
 tables or in none, a stop at any point leaves nothing half done, and a finished batch is known by
 its name and never applied twice. Nothing is overwritten or deleted.
 
-    <folder>/<table>/<commit number>-<id>/*.parquet
+    <folder>/<table>/<commit number>-<id>/[_partition=<number>/]*.parquet
     <folder>/_commits/<commit number>.json
+    <folder>/_batches/<digest of a finished batch's name>
 
 A store has one writer at a time.
 """
 
 import copy
+import hashlib
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logscope.functions.times import DAY_MS
 from logscope.operators.joins import having_keys
 from logscope.sources.paths import Location, literal_pattern
 from logscope.sources.tables import empty_table
@@ -30,8 +33,8 @@ from logscope.sources.tables import empty_table
 # logarithm of its batches, and so does the number of times a row is rewritten.
 MERGE_FAN_IN = 16
 
-# A commit names this many of the latest batches. Only the very last can be cut short by a stop.
-_REMEMBERED_BATCHES = 1_000
+_PARTITION = "_partition"
+_PARTITION_NUMBER = "_partition_number"
 
 # For every table, its live folders from old to new, with the number of batches in each.
 Parts = dict[str, dict[str, int]]
@@ -44,76 +47,136 @@ class Table:
     Attributes:
         key: If given, the rows that a batch writes for a key replace all earlier rows of that key.
             Without a key, rows are appended.
+        partition: If given, SQL for a number by which rows are filed, such as `by_day` or
+            `by_bucket`, so that a batch reads only what it touches. It never changes under a key.
     """
 
     name: str
     schema: str
     key: Sequence[str] = ()
+    partition: str | None = None
 
     @cached_property
     def columns(self) -> list[str]:
         """The column names, in order."""
         return StructType.fromDDL(self.schema).names
 
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions in which these rows belong; the calendar or the buckets bound them."""
+        return {number for (number,) in rows.selectExpr(self.partition).distinct().collect()}
+
+    def since(self, rows: DataFrame, column: str, earliest: Column) -> Column:
+        """Whether `column` has reached the `earliest` among those `rows` of the same partition.
+
+        Unlike with one bound for the whole table, a very old row reopens only its own partition.
+        """
+        firsts = rows.groupBy(F.expr(self.partition)).agg(F.min(earliest)).toArrow()
+        reached = F.lit(False)
+        for number, first in zip(*firsts.to_pydict().values()):
+            reached |= (F.col(_PARTITION_NUMBER) == number) & (F.col(column) >= first)
+        return reached
+
+
+def by_day(millis: str) -> str:
+    """A `Table.partition`: the UTC day of an epoch time."""
+    return f"{millis} DIV {DAY_MS}"
+
+
+def by_bucket(column: str, buckets: int = 16) -> str:
+    """A `Table.partition`: a hash of a key."""
+    return f"pmod(xxhash64({column}), {buckets})"
+
 
 class Snapshot:
     """The tables of a store at one point in its history."""
 
-    def __init__(self, spark: SparkSession, root: Location, parts: Parts, version: int):
+    def __init__(self, spark: SparkSession, root: Location, commit: dict):
         self.spark = spark
         self.root = root
-        self.parts = parts
-        self.version = version
+        self.version: int = commit["version"]
+        self.parts: Parts = commit["tables"]
+        # For the folders of partitioned tables, the partitions that are live.
+        self._live: dict[str, list[int]] = commit["partitions"]
 
     def read(
-        self, table: Table, matching: DataFrame | None = None, where: Column | bool = True
+        self,
+        table: Table,
+        matching: DataFrame | None = None,
+        where: Column | bool = True,
+        partitions: Collection[int] | None = None,
     ) -> DataFrame:
-        """The table's current rows. Both filters apply before superseded rows are weeded out.
+        """The table's current rows. All filters apply before superseded rows are weeded out.
 
         Args:
             matching: Keep the rows that agree with one of these, in columns that never change
-                under a key.
+                under a key. They must determine the partition, as only theirs are read.
             where: A condition that stays true for a key once it has been. It reaches the Parquet
                 scan, which then skips old files.
+            partitions: Read only these.
         """
-        rows = self.changes(table).where(F.lit(where))
-        if matching is not None:
-            rows = having_keys(rows, matching)
+        rows = self.changes(table, matching, partitions, where)
         if len(self.folders(table)) > 1:
             rows = _latest(rows, table)
         return rows.where("NOT _deleted").select(*table.columns)
 
-    def changes(self, table: Table) -> DataFrame:
-        """The rows as written, superseded ones included, with `_version` and `_deleted`."""
-        return self._scan(table, self.folders(table))
+    def changes(
+        self,
+        table: Table,
+        matching: DataFrame | None = None,
+        partitions: Collection[int] | None = None,
+        where: Column | bool = True,
+    ) -> DataFrame:
+        """Like `read`, but with the superseded rows too, and with `_version` and `_deleted`."""
+        parts = list(self.parts.get(table.name, {}))
+        if parts and table.partition and matching is not None and partitions is None:
+            partitions = table.partitions_of(matching)
+        rows = self._scan(table, parts, partitions).where(F.lit(where))
+        return rows if matching is None else having_keys(rows, matching)
 
     def folders(self, table: Table) -> list[str]:
         """The Parquet folders that make up the table, from old to new."""
         return [f"{self.root}/{part}" for part in self.parts.get(table.name, {})]
 
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        schema = f"{table.schema}, _version bigint, _deleted boolean"
-        if not folders:
+    def partitions(self, table: Table) -> set[int]:
+        """The partitions of the table that have rows."""
+        return {number for part in self.parts.get(table.name, {}) for number in self._live[part]}
+
+    def _paths(self, part: str, partitions: Collection[int] | None = None) -> list[str]:
+        if part not in self._live:
+            return [f"{self.root}/{part}"]
+        wanted = [n for n in self._live[part] if partitions is None or n in partitions]
+        return [f"{self.root}/{part}/{_PARTITION}={number}" for number in wanted]
+
+    def _scan(
+        self, table: Table, parts: Sequence[str], partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        schema = f"{table.schema}, _version bigint, _deleted boolean, {_PARTITION_NUMBER} bigint"
+        paths = [literal_pattern(path) for part in parts for path in self._paths(part, partitions)]
+        if not paths:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(literal_pattern, folders))
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 class Batch(Snapshot):
     """An unfinished batch. It may write each table once, and its reads include its own writes."""
 
-    def write(self, table: Table, rows: DataFrame, deleted: Column | bool = False) -> DataFrame:
+    def write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        deleted: Column | bool = False,
+        order: Sequence[str] = (),
+    ) -> DataFrame:
         """Append or upsert `rows`; those for which `deleted` is true only clear their key.
 
-        Returns the written rows, read back, so that later steps needn't compute them again.
+        Each file is sorted by `order`, so that scans can skip within it. Returns the written rows,
+        read back, so that later steps needn't compute them again.
         """
-        folder = self._add_folder(table, batches=1)
-        rows.select(
-            *table.columns,
-            F.lit(self.version).cast("bigint").alias("_version"),
-            F.lit(deleted).alias("_deleted"),
-        ).write.parquet(folder)
-        self._merge_newest(table)
-        return self._scan(table, [folder]).where("NOT _deleted").select(*table.columns)
+        marks = {"_version": F.lit(self.version).cast("bigint"), "_deleted": F.lit(deleted)}
+        part = self._save(table, rows.withColumns(marks).select(*table.columns, *marks), 1, order)
+        written = self._scan(table, [part]).where("NOT _deleted").select(*table.columns)
+        self._merge_newest(table, order)
+        return written
 
     def rewrite(self, table: Table, cleared: DataFrame, rows: DataFrame) -> DataFrame:
         """Remove the keys found in `cleared`, and then `write` the `rows`."""
@@ -122,30 +185,55 @@ class Batch(Snapshot):
         )
         return self.write(table, marked, deleted=F.col("_gone"))
 
+    def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
+        """`write` the `rows` in place of all of the table's content."""
+        self.parts[table.name] = {}
+        return self.write(table, rows)
+
     def replace(self, table: Table) -> str:
         """A new folder for the caller to write, which replaces all of the table's content."""
         self.parts[table.name] = {}
-        return self._add_folder(table, batches=1)
+        return f"{self.root}/{self._add_part(table, batches=1)}"
 
     def compact(self, table: Table) -> None:
         """Write the table's current rows afresh, which leaves all of its older folders unused."""
-        current = self.read(table)
-        self.parts[table.name] = {}
-        self.write(table, current)
+        self.overwrite(table, self.read(table))
+
+    def drop_partitions(self, table: Table, partitions: Collection[int]) -> None:
+        """Take whole partitions out of the table, which leaves their folders unused."""
+        for part in self.parts.get(table.name, {}):
+            self._live[part] = [number for number in self._live[part] if number not in partitions]
 
-    def _add_folder(self, table: Table, batches: int) -> str:
+    def _add_part(self, table: Table, batches: int) -> str:
         part = f"{table.name}/{self.version:010d}-{uuid.uuid4().hex[:12]}"
         self.parts.setdefault(table.name, {})[part] = batches
-        return f"{self.root}/{part}"
+        return part
+
+    def _save(self, table: Table, rows: DataFrame, batches: int, order: Sequence[str]) -> str:
+        part = self._add_part(table, batches)
+        folder = self.root / part
+        if table.partition is None:
+            (rows.sortWithinPartitions(*order) if order else rows).write.parquet(str(folder))
+            return part
+        # The number is kept in the files too, where conditions can combine it with other columns.
+        number = F.expr(table.partition).cast("bigint")
+        (
+            rows.withColumns({_PARTITION: number, _PARTITION_NUMBER: number})
+            .hint("rebalance", _PARTITION)
+            .sortWithinPartitions(_PARTITION, *order)
+            .write.parquet(str(folder), partitionBy=_PARTITION)
+        )
+        self._live[part] = [int(name.split("=")[1]) for name in folder.names() if "=" in name]
+        return part
 
-    def _merge_newest(self, table: Table) -> None:
+    def _merge_newest(self, table: Table, order: Sequence[str]) -> None:
         parts = self.parts[table.name]
         newest = list(parts)[-MERGE_FAN_IN:]
         if len(newest) < MERGE_FAN_IN or parts[newest[0]] > parts[newest[-1]]:
             return
-        rows = _latest(self._scan(table, self.folders(table)[-MERGE_FAN_IN:]), table)
-        rows.write.parquet(self._add_folder(table, sum(parts.pop(part) for part in newest)))
-        self._merge_newest(table)
+        rows = _latest(self._scan(table, newest), table)
+        self._save(table, rows, sum(parts.pop(part) for part in newest), order)
+        self._merge_newest(table, order)
 
 
 class Store(Snapshot):
@@ -153,30 +241,51 @@ class Store(Snapshot):
 
     def __init__(self, spark: SparkSession, folder: str):
         root = Location(spark, folder)
-        latest = {"version": 0, "batches": [], "tables": {}}
+        self._commit = {"version": 0, "batch": "", "tables": {}, "partitions": {}}
         if commits := (root / "_commits").names():
-            latest = json.loads((root / f"_commits/{commits[-1]}").read_text())
-        super().__init__(spark, root, latest["tables"], latest["version"])
-        self.finished_batches: list[str] = latest["batches"]
+            self._commit |= json.loads((root / f"_commits/{commits[-1]}").read_text())
+        super().__init__(spark, root, self._commit)
+
+    @property
+    def finished_batches(self) -> list[str]:
+        """The names of all batches so far, from old to new. This reads every commit."""
+        commits = self.root / "_commits"
+        return [json.loads((commits / name).read_text())["batch"] for name in commits.names()]
 
     def apply(self, step: Callable[[Batch], object], name: str = "") -> bool:
-        """Run `step` and commit what it writes, unless a batch of this `name` has finished."""
-        if name and name in self.finished_batches:
+        """Run `step` and commit what it writes, unless a batch of this `name` has ever finished."""
+        # A commit names its own batch. The marker takes over before that commit can be superseded.
+        if self._commit["batch"] and not (marker := self._marker(self._commit["batch"])).exists():
+            marker.write_text(self._commit["batch"])
+        if name and self._marker(name).exists():
             return False
-        batch = Batch(self.spark, self.root, copy.deepcopy(self.parts), self.version + 1)
-        step(batch)
-        finished = [*self.finished_batches, name][-_REMEMBERED_BATCHES:]
-        commit = {"version": batch.version, "batches": finished, "tables": batch.parts}
+
+        commit = copy.deepcopy(self._commit) | {"version": self.version + 1, "batch": name}
+        step(Batch(self.spark, self.root, commit))
+        used = {part for parts in commit["tables"].values() for part in parts}
+        commit["partitions"] = {p: live for p, live in commit["partitions"].items() if p in used}
         draft = self.root / f"_drafts/{uuid.uuid4().hex}"
-        draft.write_text(json.dumps(commit, indent=1))
-        draft.publish_as(self.root / f"_commits/{batch.version:010d}.json")
-        self.parts, self.version, self.finished_batches = batch.parts, batch.version, finished
+        draft.write_text(json.dumps(commit))
+        draft.publish_as(self.root / f"_commits/{commit['version']:010d}.json")
+        self._commit = commit
+        super().__init__(self.spark, self.root, commit)
         return True
 
     def unused_folders(self, table: Table) -> list[str]:
-        """Folders that were merged, replaced or never committed. While no job runs, they can go."""
-        folder = self.root / table.name
-        return sorted({f"{folder}/{name}" for name in folder.names()} - {*self.folders(table)})
+        """What was merged, replaced, dropped or never committed. While no job runs, it can go."""
+        unused = []
+        for name in (self.root / table.name).names():
+            part = f"{table.name}/{name}"
+            folder = self.root / part
+            if part not in self.parts.get(table.name, {}):
+                unused.append(str(folder))
+            elif part in self._live:
+                present = {f"{folder}/{name}" for name in folder.names() if "=" in name}
+                unused += sorted(present.difference(self._paths(part)))
+        return unused
+
+    def _marker(self, name: str) -> Location:
+        return self.root / f"_batches/{hashlib.sha256(name.encode()).hexdigest()}"
 
 
 def _latest(changes: DataFrame, table: Table) -> DataFrame:

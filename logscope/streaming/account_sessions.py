@@ -12,10 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logscope.functions.levels import is_error
 from logscope.functions.times import MINUTE_MS, period_start
-from logscope.operators.counting import overall
 from logscope.operators.sessions import chain_spans
 from logscope.operators.timing import parse_true_times
-from logscope.sources.store import Batch, Table
+from logscope.sources.store import Batch, Table, by_bucket, by_day
 from logscope.streaming.feeds import first_deliveries
 from logscope.streaming.runner import start_job
 from logscope.workspace import materialize
@@ -27,6 +26,7 @@ SESSIONS = Table(
     files bigint
     """,
     key=["account_id", "started_at"],
+    partition=by_bucket("account_id"),
 )
 _ACTIVITY = Table(
     "activity",
@@ -35,6 +35,7 @@ _ACTIVITY = Table(
     entries bigint, errors bigint
     """,
     key=["account_id", "period", "file_name"],
+    partition=by_day("period"),
 )
 _SPAN = ["account_id", "period"]
 
@@ -65,14 +66,15 @@ def start_account_sessions(
 
 
 def _merge(max_pause_ms: int, updated: DataFrame, batch: Batch) -> None:
-    updated = batch.write(_ACTIVITY, updated.sortWithinPartitions("period"))
+    updated = batch.write(_ACTIVITY, updated)
     reach = updated.groupBy("account_id").agg(
         F.timestamp_millis(F.min("first_ms") - max_pause_ms).alias("earliest"),
         F.timestamp_millis(F.max("last_ms") + max_pause_ms).alias("latest"),
     )
-    horizon = overall(updated, F.timestamp_millis(F.min("first_ms") - max_pause_ms))
+    reach = materialize(reach, "accounts")
+    recent = SESSIONS.since(reach, "ended_at", F.col("earliest"))
     outdated = materialize(
-        batch.read(SESSIONS, where=F.col("ended_at") >= horizon)
+        batch.read(SESSIONS, where=recent, partitions=SESSIONS.partitions_of(reach))
         .join(reach, "account_id")
         .where("ended_at >= earliest AND started_at <= latest")
         .select(*SESSIONS.columns),
@@ -82,8 +84,7 @@ def _merge(max_pause_ms: int, updated: DataFrame, batch: Batch) -> None:
     first_period = period_start(F.unix_millis("started_at"), max_pause_ms)
     periods = F.sequence(first_period, F.unix_millis("ended_at"), F.lit(max_pause_ms))
     affected = updated.select(*_SPAN).union(outdated.select("account_id", F.explode(periods)))
-    recent = F.col("period") >= overall(affected, F.min("period"))
-    activity = batch.read(_ACTIVITY, matching=affected, where=recent)
+    activity = batch.read(_ACTIVITY, matching=affected)
     batch.rewrite(SESSIONS, outdated, _sessions(materialize(activity, "activity"), max_pause_ms))
 
 

@@ -2,7 +2,7 @@
 
 A late line can extend an entry, and a late header can split one. Each batch therefore assembles
 again the *pages* of lines that it touches, and the entries that reach into or out of them. An index
-with one row per page finds those without reading any text.
+with one row per page finds those, and the days on which their lines came, without reading any text.
 """
 
 from pyspark.sql import DataFrame
@@ -11,10 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logscope.functions.headers import HEADER_FIELDS, is_header
 from logscope.functions.times import period_start
-from logscope.operators.joins import having_keys
 from logscope.operators.ordering import Ordering, Running, with_running
 from logscope.operators.parsing import assemble_entries, distinct_lines, rejected_lines
-from logscope.sources.store import Batch, Table
+from logscope.sources.store import Batch, Table, by_bucket, by_day
 from logscope.sources.tables import LINE, SCHEMAS
 from logscope.streaming.runner import start_job
 from logscope.workspace import materialize
@@ -26,8 +25,12 @@ ENTRIES = Table(
 )
 QUARANTINE = Table("quarantine", f"{_POSITION}, line_text string, reason string", key=LINE)
 
-_LINES = Table("lines", SCHEMAS["log_lines"])
-_PAGES = Table("pages", "file_name string, page bigint, last_header bigint, since_us bigint")
+_LINES = Table("lines", SCHEMAS["log_lines"], partition=by_day("unix_millis(collected_at)"))
+_PAGES = Table(
+    "pages",
+    "file_name string, page bigint, day bigint, last_header bigint",
+    partition=by_bucket("file_name"),
+)
 _PAGE = ["file_name", "page"]
 _PAGE_LINES = 256
 
@@ -43,16 +46,14 @@ def _merge(arrived: DataFrame, batch: Batch) -> None:
     batch.write(QUARANTINE, rejected_lines(distinct_lines(arrived)))
     touched = batch.write(
         _PAGES,
-        arrived.groupBy("file_name", page).agg(
-            F.max(F.when(is_header(), F.col("line_number"))).alias("last_header"),
-            F.unix_micros(F.min("collected_at")).alias("since_us"),
+        arrived.groupBy("file_name", page, F.expr(_LINES.partition).alias("day")).agg(
+            F.max(F.when(is_header(), F.col("line_number"))).alias("last_header")
         ),
     )
 
     pages = materialize(_affected_pages(batch, touched), "pages")
-    since = F.timestamp_micros(F.lit(pages.agg(F.min("since_us")).first()[0]).cast("bigint"))
-    recent = batch.read(_LINES).where(F.col("collected_at") >= since)
-    lines = recent.select("*", page).join(pages, _PAGE, "semi")
+    days = {day for (day,) in pages.select(F.explode("days")).distinct().collect()}
+    lines = batch.read(_LINES, partitions=days).select("*", page).join(pages, _PAGE, "semi")
 
     # On a page that was only read for context, the other entries are unchanged or cut short.
     affected = F.col("touched") | F.array_contains("crossing", F.col("line_number"))
@@ -63,11 +64,11 @@ def _merge(arrived: DataFrame, batch: Batch) -> None:
 def _affected_pages(batch: Batch, touched: DataFrame) -> DataFrame:
     """The touched pages, and all pages of the entries `crossing` their borders."""
     pages = (
-        having_keys(batch.changes(_PAGES), touched.select("file_name"))
+        batch.changes(_PAGES, matching=touched.select("file_name"))
         .groupBy(*_PAGE)
         .agg(
             F.max("last_header").alias("last_header"),
-            F.min("since_us").alias("since_us"),
+            F.sort_array(F.collect_set("day")).alias("days"),
             (F.max("_version") == batch.version).alias("touched"),
         )
     )
@@ -80,6 +81,6 @@ def _affected_pages(batch: Batch, touched: DataFrame) -> DataFrame:
     crossing = borders.where("touched").select("file_name", "entry").distinct()
     return (
         borders.join(crossing, ["file_name", "entry"], "semi")
-        .groupBy(*_PAGE, "touched", "since_us")
+        .groupBy(*_PAGE, "touched", "days")
         .agg(F.collect_set("entry").alias("crossing"))
     )

@@ -10,7 +10,7 @@ from logscope.functions.names import service_of
 from logscope.operators.findings import thread_spans
 from logscope.operators.parsing import parse_headers
 from logscope.operators.ranking import top_k
-from logscope.sources.store import Batch, Table
+from logscope.sources.store import Batch, Table, by_bucket
 from logscope.sources.tables import THREAD
 from logscope.streaming.feeds import first_deliveries
 from logscope.streaming.runner import start_job
@@ -20,7 +20,7 @@ _SPAN = """
     file_name string, thread string, total_time_diff_ms bigint, first_time timestamp,
     last_time timestamp
 """
-THREAD_TOTALS = Table("thread_totals", _SPAN, key=THREAD)
+THREAD_TOTALS = Table("thread_totals", _SPAN, key=THREAD, partition=by_bucket("file_name"))
 SLOWEST_THREADS = Table("slowest_threads", f"{_SPAN}, ranked_threads bigint", key=["file_name"])
 TOP_MESSAGES = Table(
     "top_messages",

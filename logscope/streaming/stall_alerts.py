@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logscope.functions.times import DAY_MS, IDLE_MS, SECOND_MS, period_start
+from logscope.functions.times import IDLE_MS, SECOND_MS
 from logscope.operators.joins import lookup_join
 from logscope.operators.sessions import burst_period
 from logscope.operators.timing import parse_timestamps, thread_ordering, with_gaps
-from logscope.sources.store import Batch, Table
+from logscope.sources.store import Batch, Table, by_day
 from logscope.sources.tables import LINE, THREAD
 from logscope.streaming.runner import start_job
 from logscope.workspace import materialize
@@ -22,7 +22,7 @@ STALL_ALERTS = Table(
     f"{_ENTRY}, stalled_at timestamp, resumed_line bigint, time_diff_ms bigint",
     key=LINE,
 )
-_TIMELINE = Table("timeline", f"{_ENTRY}, time_ms bigint, day bigint")
+_TIMELINE = Table("timeline", f"{_ENTRY}, time_ms bigint", partition=by_day("time_ms"))
 
 
 def start_stall_alerts(
@@ -30,21 +30,18 @@ def start_stall_alerts(
 ) -> StreamingQuery:
     """Keep in `STALL_ALERTS` the entries whose working gap is at least `min_gap_ms`."""
     timed = parse_timestamps(entries).where("time_ms IS NOT NULL")
-    timed = timed.withColumn("day", period_start(F.col("time_ms"), DAY_MS))
     return start_job(timed, folder, functools.partial(_merge, min_gap_ms), every)
 
 
 def _merge(min_gap_ms: int, arrived: DataFrame, batch: Batch) -> None:
     """A working gap spans at most a minute, so only the minutes around arrivals are read again."""
-    arrived = batch.write(_TIMELINE, arrived.sortWithinPartitions("time_ms"))
+    arrived = batch.write(_TIMELINE, arrived)
     period = burst_period()
     around = F.explode(F.array(period - IDLE_MS, period, period + IDLE_MS)).alias("period")
     nearby = materialize(arrived.select(*THREAD, around).distinct(), "minutes")
-    nearby_days = nearby.select(period_start(F.col("period"), DAY_MS)).distinct()
-    days = [day for (day,) in nearby_days.collect()]
+    days = _TIMELINE.partitions_of(nearby.selectExpr("period AS time_ms"))
     context = (
-        batch.changes(_TIMELINE)
-        .where(F.col("day").isin(days))
+        batch.changes(_TIMELINE, partitions=days)
         .select("*", period)
         .transform(lookup_join, nearby, [*THREAD, "period"], "semi")
     )

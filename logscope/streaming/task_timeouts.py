@@ -10,7 +10,7 @@ from logscope.analyses.tasks import task_events
 from logscope.functions.times import MINUTE_MS, SECOND_MS
 from logscope.operators.joins import asof_join
 from logscope.operators.ordering import Running
-from logscope.sources.store import Batch, Table
+from logscope.sources.store import Batch, Table, by_bucket
 from logscope.sources.tables import LINE
 from logscope.streaming.runner import start_job
 from logscope.workspace import materialize
@@ -18,9 +18,14 @@ from logscope.workspace import materialize
 _TASK_ENTRY = "file_name string, line_number bigint, task_id string, thread string"
 
 TASK_TIMEOUTS = Table(
-    "task_timeouts", f"{_TASK_ENTRY}, began_at timestamp, ended_at timestamp", key=LINE
+    "task_timeouts",
+    f"{_TASK_ENTRY}, began_at timestamp, ended_at timestamp",
+    key=LINE,
+    partition=by_bucket("task_id"),
+)
+_EVENTS = Table(
+    "events", f"{_TASK_ENTRY}, time_ms bigint, status string", partition=by_bucket("task_id")
 )
-_EVENTS = Table("events", f"{_TASK_ENTRY}, time_ms bigint, status string")
 
 
 def start_task_timeouts(
@@ -36,13 +41,15 @@ def start_task_timeouts(
 def _merge(limit_ms: int, arrived: DataFrame, batch: Batch) -> None:
     """Check the new begins, and the standing alerts of the tasks that have a new end.
 
-    An end can only ever improve a verdict, so nothing older than the batch's first event is read.
+    An end can only ever improve a verdict, so each bucket of tasks is read only from its first new
+    event on.
     """
-    arrived = batch.write(_EVENTS, arrived.sortWithinPartitions("time_ms"))
+    arrived = batch.write(_EVENTS, arrived, order=["time_ms"])
     time, is_end = F.col("time_ms"), F.col("status").isNotNull()
-    first_ms = arrived.agg(F.min(time)).first()[0]
+    buckets, recent = _EVENTS.partitions_of(arrived), _EVENTS.since(arrived, "time_ms", time)
 
-    standing = batch.read(TASK_TIMEOUTS, matching=arrived.where(is_end).select("task_id"))
+    ended = arrived.where(is_end).select("task_id")
+    standing = batch.read(TASK_TIMEOUTS, matching=ended, partitions=buckets)
     begins = (
         arrived.where(~is_end)
         .withColumn("began_at", F.timestamp_millis(time))
@@ -51,7 +58,7 @@ def _merge(limit_ms: int, arrived: DataFrame, batch: Batch) -> None:
         .agg(F.max("ended_at").alias("known_end"), F.max("standing").alias("standing"))
     )
     # With time running backwards, the ends at or before a begin are those that follow it.
-    ends = batch.read(_EVENTS).where(is_end & (time >= F.lit(first_ms))).withColumn("at", -time)
+    ends = batch.read(_EVENTS, where=is_end & recent, partitions=buckets).withColumn("at", -time)
     checked = asof_join(
         materialize(begins, "begins").withColumn("at", -F.unix_millis("began_at")),
         ends,

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logscope.functions.sentences import finding_sentences
 from logscope.operators.uploads import accepted_uploads, refusal_reason, summarize_uploads
-from logscope.sources.store import Batch, Table
+from logscope.sources.store import Batch, Table, by_bucket
 from logscope.streaming.runner import start_job
 from logscope.workspace import materialize
 
@@ -15,6 +15,7 @@ SUMMARIES = Table(
     upload_id bigint, file_name string, line_count bigint, malformed_lines bigint,
     max_thread_execution string, most_frequent_message string, max_thread_stop_time string
     """,
+    partition=by_bucket("upload_id"),
 )
 QUARANTINE = Table(
     "quarantine",
@@ -31,7 +32,9 @@ def start_upload_summaries(
 
 
 def _merge(uploads: DataFrame, batch: Batch) -> None:
-    unseen = uploads.join(batch.read(SUMMARIES), "upload_id", "anti").dropDuplicates(["upload_id"])
+    # Only ids meet the history. The few that it knows are then small enough to be broadcast.
+    seen = batch.read(SUMMARIES, matching=uploads.select("upload_id")).select("upload_id")
+    unseen = uploads.dropDuplicates(["upload_id"]).join(materialize(seen), "upload_id", "anti")
     unseen = materialize(unseen, "uploads")
     batch.write(QUARANTINE, unseen.withColumn("refusal", refusal_reason()).dropna(subset="refusal"))
     summaries = summarize_uploads(accepted_uploads(unseen))

@@ -1,11 +1,13 @@
-"""Stopping a job at its most delicate moment: just before or just after a commit."""
+"""Stepping into a job: to stop it just before or after a commit, or to see what it reads."""
 
 import itertools
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest import mock
 
 from logscope.sources.paths import Location
+from logscope.sources.store import Snapshot, Table
 
 
 class Stopped(Exception):
@@ -26,3 +28,18 @@ def stop_at_commit(number: int, *, after: bool = False) -> Iterator[None]:
 
     with mock.patch.object(Location, "publish_as", interrupted):
         yield
+
+
+@contextmanager
+def partitions_read(table: Table) -> Iterator[set[int]]:
+    """Gather the partitions of `table` whose files any read takes in."""
+    changes, seen = Snapshot.changes, set()
+
+    def watched(snapshot: Snapshot, read: Table, *arguments, **options):
+        found = changes(snapshot, read, *arguments, **options)
+        pattern = rf"/{table.name}/[\w-]+/_partition=(-?\d+)/"
+        seen.update(map(int, re.findall(pattern, " ".join(found.inputFiles()))))
+        return found
+
+    with mock.patch.object(Snapshot, "changes", watched):
+        yield seen

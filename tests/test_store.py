@@ -1,6 +1,7 @@
 """Tables that are kept current batch by batch."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from logscope.sources import store as store_module
 from logscope.sources.store import Store, Table
@@ -9,6 +10,7 @@ from tests.builders import rows, table
 SCHEMA = "name string, value int"
 KEYED = Table("keyed", SCHEMA, key=["name"])
 JOURNAL = Table("journal", SCHEMA)
+DATED = Table("dated", SCHEMA, key=["name"], partition="value DIV 10")
 
 
 def writing(spark, target, values, **options):
@@ -68,3 +70,29 @@ def test_after_compaction_replaced_rows_lie_only_in_unused_folders(spark, tmp_pa
     store.apply(lambda batch: batch.compact(KEYED))
     assert store.unused_folders(KEYED) == before
     assert rows(spark.read.parquet(*store.folders(KEYED)), "name", "value") == [("a", 2)]
+
+
+def test_a_batch_is_remembered_however_many_follow(spark, tmp_path):
+    store, step = Store(spark, str(tmp_path)), writing(spark, JOURNAL, [("a", 1)])
+    store.apply(step, "first")
+    for number in range(30):
+        store.apply(lambda batch: None, f"batch {number}")
+    assert not Store(spark, str(tmp_path)).apply(step, "first")
+    assert "first" not in max((tmp_path / "_commits").glob("*.json")).read_text()
+
+
+def test_only_the_partitions_that_are_asked_for_are_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_FAN_IN", 2)
+    store = Store(spark, str(tmp_path / "odd [name]"))
+    for values in ([("a", -15), ("b", 11)], [("b", 12), ("c", 25)], [("d", 19), ("e", 29)]):
+        store.apply(writing(spark, DATED, values))
+    asked = table(spark, [("b", 12), ("x", 27)], SCHEMA)
+    found = store.read(DATED, matching=asked.where("name = 'b'"))
+    assert rows(found) == [("b", 12)]
+    assert all("_partition=1/" in path for path in found.inputFiles())
+    recent = DATED.since(asked, "value", F.col("value"))
+    assert rows(store.read(DATED, where=recent), "value") == [(12,), (19,), (29,)]
+
+    store.apply(lambda batch: batch.drop_partitions(DATED, {1}))
+    assert rows(store.read(DATED), "name") == [("a",), ("c",), ("e",)]
+    assert sum(folder.endswith("_partition=1") for folder in store.unused_folders(DATED)) == 2

@@ -21,9 +21,10 @@ from logscope.streaming import (
 from logscope.streaming.feeds import replay, watch
 from tests.builders import MONDAY, arrow_table, at, entry, header, rows, table
 from tests.compare import assert_same_table, run_sql
-from tests.stops import stop_at_commit
+from tests.stops import partitions_read, stop_at_commit
 
 MINUTE = 60_000
+DAY = 1_440 * MINUTE
 
 
 @pytest.fixture
@@ -110,16 +111,41 @@ def test_an_upload_is_summarized_or_quarantined_once(live):
     assert rows(store.read(upload_summaries.QUARANTINE), "upload_id", "refusal") == [(2, "no_name")]
 
 
-@pytest.mark.parametrize(
-    ("name", "start", "result"),
-    [
-        ("stream_top_messages", leaderboards.start_top_messages, leaderboards.TOP_MESSAGES),
-        ("stream_error_rates", error_rates.start_error_rates, error_rates.ERROR_RATES),
-        ("stream_stall_alerts", stall_alerts.start_stall_alerts, stall_alerts.STALL_ALERTS),
-    ],
-)
-def test_jobs_survive_stops_around_a_commit(spark, odd_tables, tmp_path, name, start, result):
-    stream, folder = replay(spark, odd_tables, "log_entries", batches=4), str(tmp_path)
+def start_sessions(entries, folder):
+    offsets = [("UTC", 0), ("IST", 330), ("PST", -480)]
+    zone_offsets = table(entries.sparkSession, offsets, "zone_offsets")
+    return account_sessions.start_account_sessions(entries, folder, zone_offsets=zone_offsets)
+
+
+# For every job, what it reads, how to start it and the table that it keeps.
+JOBS = {
+    "top_messages": ("log_entries", leaderboards.start_top_messages, leaderboards.TOP_MESSAGES),
+    "error_rates": ("log_entries", error_rates.start_error_rates, error_rates.ERROR_RATES),
+    "stall_alerts": ("log_entries", stall_alerts.start_stall_alerts, stall_alerts.STALL_ALERTS),
+    "account_sessions": ("log_entries", start_sessions, account_sessions.SESSIONS),
+    "task_timeouts": (
+        "log_entries",
+        task_timeouts.start_task_timeouts,
+        task_timeouts.TASK_TIMEOUTS,
+    ),
+    "assemble_entries": ("log_lines", assembly.start_entry_assembly, assembly.ENTRIES),
+    "slowest_thread": (
+        "log_lines",
+        leaderboards.start_slowest_threads,
+        leaderboards.SLOWEST_THREADS,
+    ),
+    "upload_summaries": (
+        "log_uploads",
+        upload_summaries.start_upload_summaries,
+        upload_summaries.SUMMARIES,
+    ),
+}
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_jobs_survive_stops_around_a_commit(spark, odd_tables, tmp_path, job):
+    (source, start, result), name = JOBS[job], f"stream_{job}"
+    stream, folder = replay(spark, odd_tables, source, batches=4), str(tmp_path)
     for after in (False, True):
         with (
             stop_at_commit(2, after=after),
@@ -184,3 +210,27 @@ def test_the_slowest_thread_is_overtaken(live):
 
     assert leader_after((1, 0, "a"), (2, 10, "a"), (4, 50, "b"), (4, 50, "b")) == [("a", 1)]
     assert leader_after((3, 20, "b")) == [("b", 2)]
+
+
+@pytest.mark.parametrize(
+    ("job", "history"),
+    [
+        ("account_sessions", account_sessions._ACTIVITY),
+        ("stall_alerts", stall_alerts._TIMELINE),
+        ("assemble_entries", assembly._LINES),
+    ],
+)
+def test_a_very_late_row_reopens_only_its_own_day(live, job, history):
+    source, start, _ = JOBS[job]
+    deliver = live(start, source)
+
+    def row(day, number):
+        name, noon = f"{day}.log", day * DAY + DAY // 2
+        if source == "log_lines":
+            return (name, number, header(noon), at(noon))
+        return entry(number, noon, file_name=name)
+
+    deliver(*(row(day, 1) for day in range(12)))
+    with partitions_read(history) as days:
+        deliver(row(2, 2), row(12, 1))
+    assert {day - MONDAY.timestamp() // 86_400 for day in days} == {2, 12}
