@@ -39,6 +39,12 @@ def sum_where(condition: Column, value: str = "entries") -> Column:
     return F.sum(F.when(condition, F.col(value)).otherwise(0))
 
 
+def content_name(*columns: str) -> Column:
+    """An aggregate: a name for exactly these rows in any order, from 128 bits of hashes."""
+    hashes = (F.xxhash64(F.lit(seed), *columns).cast("decimal(28, 0)") for seed in range(2))
+    return F.sha2(F.concat_ws(" ", F.count("*"), *map(F.sum, hashes)), 256)
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """An aggregate over all of `rows`, as a scalar subquery that any expression can use."""
     return rows.agg(aggregate).scalar()

@@ -3,13 +3,15 @@
 import functools
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logscope.functions.times import utc_monday
+from logscope.operators.counting import content_name
+from logscope.operators.joins import lookup_join
 from logscope.operators.ranking import top_k
 from logscope.operators.timing import parse_timestamps, thread_ordering, with_gaps
-from logscope.sources.store import Batch, Store, Table
+from logscope.sources.store import Batch, Store, Table, by_bucket, by_day
 from logscope.sources.tables import LINE, THREAD
 from logscope.workspace import materialize
 
@@ -20,23 +22,27 @@ GAPS = Table(
     first_time_diff_ms bigint, loaded_week date, changed_week date
     """,
     key=LINE,
+    # Entries without a time have no day, and are spread over negative numbers by their place.
+    partition=f"nvl({by_day('time_ms')}, -1 - {by_bucket('file_name, line_number DIV 1024', 8)})",
 )
+# The partitions of `GAPS` in which each thread has entries.
+_THREAD_DAYS = Table("thread_days", "file_name string, thread string, day bigint")
 
 
 def merge_weekly_batches(entries: DataFrame, folder: str) -> None:
     """Merge `entries` into the gap table, one batch per UTC week of `collected_at`, in order.
 
-    Finished weeks are skipped, so the job resumes where it stopped. A week that has gained rows
-    since is merged again, which adds only what is new.
+    A batch is known by its content and skipped once finished, so the job resumes where it stopped.
+    Any other delivery for the same week is merged too, which adds only what is new.
     """
     store = Store(entries.sparkSession, folder)
     collected_at = F.col("collected_at")
-    weeks = entries.groupBy(utc_monday(F.unix_millis(collected_at))).count().collect()
-    for monday, rows in sorted(weeks):
+    weeks = entries.groupBy(utc_monday(F.unix_millis(collected_at))).agg(content_name(*LINE))
+    for monday, content in sorted(weeks.collect()):
         start = datetime.combine(monday, time(), UTC)
         end = start + timedelta(weeks=1)
         arrived = entries.where((collected_at >= start) & (collected_at < end))
-        store.apply(functools.partial(merge_entries, arrived, monday), f"{monday}-with-{rows}-rows")
+        store.apply(functools.partial(merge_entries, arrived, monday), f"{monday}-{content}")
 
 
 def merge_entries(entries: DataFrame, week: date, batch: Batch) -> None:
@@ -62,7 +68,7 @@ def merge_entries(entries: DataFrame, week: date, batch: Batch) -> None:
             }
         )
     )
-    batch.write(GAPS, changes.sortWithinPartitions("next_ms"))
+    batch.write(GAPS, changes, order=["next_ms"])
 
 
 def read_gap_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,22 +88,28 @@ def read_gap_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _open_rows(batch: Batch, arrived: DataFrame) -> DataFrame:
-    """The stored rows whose gap doesn't end before the first arrival on their thread.
+    """Stored rows that include both neighbours of every arrival, and any earlier copy of it.
 
-    They include both neighbours of every arrival. The table's files are sorted by `next_ms`, so
-    the scan skips settled history. A superseded row that slips through is still a true entry in
-    its true place, and as it has no arrival for a neighbour it is never written back.
+    They lie on the arrival's own day or on its thread's nearest day before or after, and their gap
+    doesn't end before it. Only those days are read. A superseded row that slips through is still a
+    true entry in its true place, and as it has no arrival for a neighbour it is never written back.
     """
-    stored = batch.changes(GAPS)
-    if not batch.folders(GAPS):
-        return stored
-    threads = arrived.groupBy(*THREAD).agg(F.min("time_ms").alias("first_ms"))
-    threads = materialize(threads, "threads")
-    horizon = threads.agg(F.min("first_ms")).first()[0]
-    next_ms = F.col("next_ms")
+    day, thread_day = F.expr(GAPS.partition).alias("day"), [*THREAD, "day"]
+    touched = arrived.groupBy(*THREAD, day).agg(F.zeroifnull(F.min("time_ms")).alias("first_ms"))
+    known = batch.read(_THREAD_DAYS, matching=touched.select(*THREAD))
+    nearby = Window.partitionBy(*THREAD, F.least("day", F.lit(0))).orderBy("day").rowsBetween(-1, 1)
+    days = materialize(
+        touched.unionByName(known, allowMissingColumns=True)
+        .groupBy(*thread_day)
+        .agg(F.min("first_ms").alias("first_ms"), F.every(F.isnotnull("first_ms")).alias("is_new"))
+        .withColumn("first_ms", F.min("first_ms").over(nearby))
+        .dropna(subset="first_ms"),
+        "days",
+    )
+    batch.write(_THREAD_DAYS, days.where("is_new"))
+    stored = batch.changes(GAPS, partitions={n for (n,) in days.select("day").distinct().collect()})
     return (
-        stored.where(next_ms.isNull() | (next_ms >= F.lit(horizon)))
-        .join(threads, THREAD)
-        .where(next_ms.isNull() | (next_ms >= F.col("first_ms")))
-        .drop("first_ms")
+        lookup_join(stored.select("*", day), days, thread_day)
+        .where("next_ms IS NULL OR next_ms >= first_ms")
+        .select(*stored.columns)
     )
