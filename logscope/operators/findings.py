@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions.bitmaps import line_bits, line_word
-from logscope.functions.headers import is_malformed
 from logscope.functions.names import report_name_of
 from logscope.functions.sentences import finding_sentences
 from logscope.operators.counting import sums, tally
 from logscope.operators.joins import lookup_join
-from logscope.operators.ordering import Ordering, time_ordering
+from logscope.operators.ordering import time_ordering
 from logscope.operators.parsing import assemble_entries, parse_headers
 from logscope.operators.ranking import top_k
 from logscope.operators.timing import parse_timestamps, timeline, with_gaps
@@ -26,7 +25,7 @@ FINDINGS_SCHEMA = """
 
 def line_count(lines: DataFrame) -> DataFrame:
     """The number of distinct physical lines of every file."""
-    return line_totals(lines).select("file_name", "line_count")
+    return tally(lines).groupBy("file_name").agg(F.sum("entries").alias("line_count"))
 
 
 def thread_totals(entries: DataFrame) -> DataFrame:
@@ -110,77 +109,50 @@ def longest_stall(entries: DataFrame, k: int = 1) -> DataFrame:
     return longest_gaps(gaps.select(*LINE, "thread", *CALL_SITE, "time_diff_ms"), k)
 
 
-def analyze_lines(lines: DataFrame, log: str = "file_name") -> DataFrame:
+def analyze_lines(lines: DataFrame) -> DataFrame:
     """Turn lines into entries with all their fields, times and gaps."""
-    return with_gaps(parse_timestamps(assemble_entries(lines, log)), _thread_order(lines, log))
+    ordering = time_ordering(lines, THREAD, parse=lambda few: parse_timestamps(parse_headers(few)))
+    return with_gaps(parse_timestamps(assemble_entries(lines)), ordering)
 
 
-def line_totals(lines: DataFrame, log: str = "file_name") -> DataFrame:
-    """The distinct lines of every log, `line_count`, and how many are `malformed_lines`."""
-    counts = {"line_count": line_bits(), "malformed_lines": line_bits(is_malformed())}
-    return (
-        lines.groupBy(log, line_word())
-        .agg(*(F.bit_count(bits).alias(name) for name, bits in counts.items()))
-        .groupBy(log)
-        .agg(*sums(*counts))
-    )
+def log_findings(report: DataFrame, log: str = "file_name", **totals: Column) -> DataFrame:
+    """The `FINDINGS_SCHEMA` columns of every log in a gap report, from one pass over it.
 
+    A finding is null if the log has no gap or no message to support it.
 
-def log_findings(
-    lines: DataFrame, log: str = "file_name", report: DataFrame | None = None
-) -> DataFrame:
-    """Per log that has lines: its `line_totals`, `entry_count` and the `FINDINGS_SCHEMA` columns.
-
-    A finding is null if the log has no entry or no gap to support it. Pass the result of
-    `analyze_lines` as `report` if it has been written down already.
+    Args:
+        totals: Further columns, each the sum of an expression over the log's rows.
     """
-    entries = gaps = report
-    if report is None:
-        entries = assemble_entries(lines, log)
-        gaps = with_gaps(_timed_headers(lines), _thread_order(lines, log))
-
-    totals = line_totals(lines, log)
-    threads = gaps.groupBy(log, "thread").agg(
-        F.sum("time_diff_ms").alias("total"), _leader("line_number", "time_diff_ms").alias("stall")
-    )
-    by_time = threads.groupBy(log).agg(
-        _leader("thread", "total").alias("slowest"), F.min("stall").alias("stall")
+    of_thread = F.grouping("message") == 1
+    groups = report.groupingSets([[log, "thread"], [log, "message"]], log, "thread", "message").agg(
+        F.when(of_thread, F.sum("time_diff_ms")).alias("total"),
+        F.when(~of_thread & F.isnotnull("message"), F.count("*")).alias("count"),
+        _leader("line_number", "time_diff_ms").alias("stall"),
+        *(F.when(of_thread, F.sum(value)).alias(name) for name, value in totals.items()),
     )
-    by_message = (
-        entries.groupBy(log, "message")
-        .count()
-        .groupBy(log)
-        .agg(F.sum("count").alias("entries"), _leader("message", "count").alias("top"))
-    )
-    return (
-        totals.join(by_time, log, "left")
-        .join(by_message, log, "left")
-        .select(
-            *totals.columns,
-            F.zeroifnull("entries").alias("entry_count"),
-            F.col("slowest.thread").alias("slowest_thread"),
-            F.col("slowest.total").alias("total_time_diff_ms"),
-            F.col("top.message").alias("top_message"),
-            F.col("top.count").alias("message_count"),
-            F.col("stall.line_number").alias("stall_line"),
-            F.col("stall.time_diff_ms").alias("stall_ms"),
-        )
+    slowest, top, stall = _leader("thread", "total"), _leader("message", "count"), F.min("stall")
+    return groups.groupBy(log).agg(
+        *sums(*totals),
+        slowest["thread"].alias("slowest_thread"),
+        slowest["total"].alias("total_time_diff_ms"),
+        top["message"].alias("top_message"),
+        top["count"].alias("message_count"),
+        stall["line_number"].alias("stall_line"),
+        stall["time_diff_ms"].alias("stall_ms"),
     )
 
 
 def summarize(lines: DataFrame, report: DataFrame | None = None) -> DataFrame:
-    """Per file: its line count, its `log_findings` as three sentences, and its report's name."""
-    return log_findings(lines, report=report).select(
-        "file_name", "line_count", *finding_sentences(), report_name_of()
-    )
-
-
-def _timed_headers(lines: DataFrame) -> DataFrame:
-    return parse_timestamps(parse_headers(lines))
-
+    """Per file: its line count, its `log_findings` as three sentences, and its report's name.
 
-def _thread_order(lines: DataFrame, log: str) -> Ordering:
-    return time_ordering(lines, [log, "thread"], parse=_timed_headers)
+    Pass the result of `analyze_lines` as `report` if it has been written down already.
+    """
+    findings = log_findings(analyze_lines(lines) if report is None else report)
+    return (
+        line_count(lines)
+        .join(findings, "file_name", "left")
+        .select("file_name", "line_count", *finding_sentences(), report_name_of())
+    )
 
 
 def _leader(subject: str, measure: str) -> Column:

@@ -172,13 +172,19 @@ def assemble_entries(
     any_copy = F.first("line_text").alias("line_text")
     headers = lines.where(is_header()).groupBy(log, "line_number").agg(any_copy)
     return (
-        _with_fields(headers.join(continuations, [log, "line_number"], "left"))
-        .withColumn("message", strip_quotes(F.concat_ws("\n", "message", "continuations")))
+        with_entry_fields(headers.join(continuations, [log, "line_number"], "left"))
         .withColumn("line_count", F.zeroifnull(F.array_size("continuations")).cast("bigint") + 1)
         .select(log, "line_number", *HEADER_FIELDS, "line_count")
     )
 
 
+def with_entry_fields(headers: DataFrame) -> DataFrame:
+    """Replace a header's `line_text` by its nine fields, with `continuations` in the message."""
+    whole = strip_quotes(F.concat_ws("\n", "message", "continuations"))
+    message = F.when(F.isnotnull("message"), whole)
+    return _with_fields(headers).withColumn("message", message)
+
+
 def _with_carried_header(words: DataFrame, log: str, across_rotations: bool = False) -> DataFrame:
     """Add to each word, given the bitmap of its `headers`, the header `carried` into it."""
     word_ends = words.withColumn("line_number", F.col("word") + (LINES_PER_WORD - 1))

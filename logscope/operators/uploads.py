@@ -1,11 +1,13 @@
 """Uploaded log files: which ones count, what they hold, and which merely repeat another."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logscope.functions.headers import is_free_text, is_header
 from logscope.operators.findings import log_findings
 from logscope.operators.joins import having_keys, lookup_join
-from logscope.operators.parsing import split_lines
+from logscope.operators.parsing import split_lines, with_entry_fields
+from logscope.operators.timing import REPORT_COLUMNS, parse_timestamps
 from logscope.workspace import materialize
 
 _BLOCK_BYTES = 2_048
@@ -18,6 +20,7 @@ def refusal_reason() -> Column:
         F.when(F.col("file_text").isNull(), "broken_transfer")
         .when(name.isNull() | (name == ""), "no_name")
         .when(name.isin(".", "..") | name.contains("/"), "path_in_name")
+        .when(~F.is_valid_utf8("file_text"), "not_utf8_text")
     )
 
 
@@ -48,18 +51,20 @@ def superseding_uploads(uploads: DataFrame, current: DataFrame) -> DataFrame:
     return accepted.join(winners.select("newest.upload_id"), "upload_id", "semi")
 
 
-def summarize_uploads(
-    uploads: DataFrame, log: str = "upload_id", report: DataFrame | None = None
-) -> DataFrame:
-    """Replace every upload's text by its `log_findings`; an empty file gets counts of 0.
+def upload_entries(uploads: DataFrame, log: str = "upload_id") -> DataFrame:
+    """The gap report of every upload. The column `log` must tell the uploads apart."""
+    return _stretches(uploads, log).where("line_number IS NOT NULL").select(log, *REPORT_COLUMNS)
 
-    The column `log` must tell the uploads apart, so that each is analyzed on its own.
+
+def summarize_uploads(uploads: DataFrame) -> DataFrame:
+    """Replace every upload's text by its `log_findings` and its counts of lines and entries.
+
+    Each text is read, shuffled and split once. An empty file gets counts of 0.
     """
-    return (
-        uploads.drop("file_text")
-        .join(log_findings(split_lines(uploads, log), log, report), log, "left")
-        .fillna(0, ["line_count", "malformed_lines", "entry_count"])
-    )
+    counts = {name: F.col(name) for name in ("line_count", "malformed_lines")}
+    counts["entry_count"] = F.isnotnull("line_number").cast("int")
+    findings = log_findings(_stretches(uploads, "upload_id"), "upload_id", **counts)
+    return uploads.drop("file_text").join(findings, "upload_id", "left").fillna(0, list(counts))
 
 
 def redundant_uploads(uploads: DataFrame, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
@@ -115,6 +120,34 @@ def redundant_uploads(uploads: DataFrame, block_bytes: int = _BLOCK_BYTES) -> Da
     )
 
 
+def _stretches(uploads: DataFrame, log: str) -> DataFrame:
+    """One row per entry with its gap and line counts, and one without fields for any preamble.
+
+    An upload is a single value, and so fits in a task. Its windows and groups need no slices, and
+    all share the one shuffle that spreads the uploads.
+    """
+    so_far = Window.partitionBy(log).orderBy("line_number")
+    in_thread = Window.partitionBy(log, "thread").orderBy("time_ms", "line_number")
+    header_line = F.when(F.isnotnull("header"), F.col("line_number"))
+    continuation = F.when(is_free_text(), F.struct("line_number", "line_text"))
+    return (
+        split_lines(uploads.repartition(log), log)
+        .withColumn("header", F.when(is_header(), F.col("line_text")))
+        .withColumn("entry", F.max(header_line).over(so_far))
+        .groupBy(log, "entry")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(~is_free_text() & F.isnull("header")).alias("malformed_lines"),
+            F.max("header").alias("line_text"),
+            F.sort_array(F.collect_list(continuation))["line_text"].alias("continuations"),
+        )
+        .withColumnRenamed("entry", "line_number")
+        .transform(with_entry_fields)
+        .transform(parse_timestamps)
+        .withColumn("time_diff_ms", F.lead("time_ms").over(in_thread) - F.col("time_ms"))
+    )
+
+
 def _blocks(data: str, block_bytes: int) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.length(data), F.lit(1)), F.lit(block_bytes))
     return F.transform(starts, lambda start: F.substring(data, start, block_bytes))

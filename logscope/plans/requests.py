@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.functions.names import report_name_of
@@ -21,22 +21,29 @@ FAILURE_PREFIX = "Error processing log file: "
 _SLICE_MICROS = 60_000_000
 
 
-def answer_process_requests(requests: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Summarize, for every `process` request, the upload that its name stood for at the time.
-
-    A request that finds no upload gets an error answer and doesn't affect the others. An upload is
-    analyzed once, however many requests reach it, and not at all if none does.
-    """
+def reached_uploads(requests: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Every `process` request with the `upload_id` that its name stood for at the time, if any."""
     versions = accepted_uploads(uploads).withColumn("at", F.unix_micros("uploaded_at"))
     reached = asof_join(
         _asked(requests, "process"),
-        versions,
+        materialize(versions.drop("file_text"), "versions"),
         ["file_name"],
         "at",
         _SLICE_MICROS,
         upload=Running.max(upload_version()),
     )
-    reached = materialize(reached.select("request_id", "file_name", "upload.upload_id"), "requests")
+    requested_at = F.timestamp_micros("at").alias("requested_at")
+    answered = reached.select("request_id", "file_name", requested_at, "upload.upload_id")
+    return materialize(answered, "requests")
+
+
+def answer_process_requests(requests: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Summarize, for every `process` request, the upload that its name stood for at the time.
+
+    A request that finds no upload gets an error answer and doesn't affect the others. An upload is
+    analyzed once, however many requests reach it, and not at all if none does.
+    """
+    reached = reached_uploads(requests, uploads).drop("requested_at")
     wanted = having_keys(uploads, reached.select("upload_id"))
     summaries = summarize_uploads(wanted.select("upload_id", "file_text"))
 
@@ -57,14 +64,20 @@ def answer_process_requests(requests: DataFrame, uploads: DataFrame) -> DataFram
     )
 
 
-def answer_file_names(
-    file_names: Sequence[str], uploads: DataFrame, at: datetime | None = None
+def process_requests(
+    spark: SparkSession, file_names: Sequence[str], at: datetime | None = None
 ) -> DataFrame:
-    """Answer one request per name, numbered from 1, as of `at` or else as of now."""
+    """One `process` request per name, numbered from 1, made at `at` or else now."""
     at = at or datetime.now(UTC)
     rows = [(number, "process", name, at) for number, name in enumerate(file_names, start=1)]
-    requests = uploads.sparkSession.createDataFrame(rows, SCHEMAS["file_requests"])
-    return answer_process_requests(requests, uploads)
+    return spark.createDataFrame(rows, SCHEMAS["file_requests"])
+
+
+def answer_file_names(
+    file_names: Sequence[str], uploads: DataFrame, at: datetime | None = None
+) -> DataFrame:
+    """Answer the `process_requests` for these names."""
+    return answer_process_requests(process_requests(uploads.sparkSession, file_names, at), uploads)
 
 
 def answer_download_requests(requests: DataFrame, saved_reports: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.operators.findings import FINDINGS_SCHEMA, analyze_lines
-from logscope.operators.parsing import split_lines
-from logscope.operators.uploads import summarize_uploads, superseding_uploads
+from logscope.operators.counting import content_name
+from logscope.operators.findings import FINDINGS_SCHEMA
+from logscope.operators.uploads import summarize_uploads, superseding_uploads, upload_entries
 from logscope.sources.csv_reports import REPORT_SCHEMA
 from logscope.sources.store import Batch, Store, Table
 from logscope.workspace import materialize
@@ -32,26 +32,25 @@ def process_uploads(uploads: DataFrame, folder: str, batches: int = 2) -> None:
     """
     store = Store(uploads.sparkSession, folder)
     upload_id = F.col("upload_id")
-    count, lowest, highest, cuts = uploads.agg(
-        F.count("*"),
+    content, lowest, highest, cuts = uploads.agg(
+        content_name("upload_id"),
         F.min(upload_id),
         F.max(upload_id),
         F.percentile_approx(upload_id, [step / batches for step in range(1, batches + 1)]),
     ).first()
-    if count == 0:
+    if lowest is None:
         return
     for before, last in itertools.pairwise(sorted({lowest - 1, *cuts, highest})):
         step = functools.partial(merge_uploads, uploads.where(upload_id.between(before + 1, last)))
-        store.apply(step, f"ids-{before + 1}-to-{last}-of-{count}")
+        store.apply(step, f"ids-{before + 1}-to-{last}-of-{content}")
 
 
 def merge_uploads(uploads: DataFrame, batch: Batch) -> None:
     """Analyze only the names that `uploads` add or replace, and swap in their rows."""
     fresh = superseding_uploads(uploads, batch.read(SUMMARIES))
-    fresh = materialize(fresh.hint("rebalance"), "uploads")
-    gaps = analyze_lines(split_lines(fresh, "file_name"))
-    report_rows = batch.rewrite(REPORTS, fresh.select("file_name"), gaps)
-    batch.write(SUMMARIES, summarize_uploads(fresh, "file_name", report_rows))
+    fresh = materialize(fresh, "uploads")
+    batch.rewrite(REPORTS, fresh.select("file_name"), upload_entries(fresh, "file_name"))
+    batch.write(SUMMARIES, summarize_uploads(fresh))
 
 
 def read_summaries(spark: SparkSession, folder: str) -> DataFrame:

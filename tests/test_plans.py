@@ -21,7 +21,7 @@ SCANS = {
     "missing_line_ranges": 1,
     "assemble_entries": 3,
     "stitch_rotated_logs": 3,
-    "summarize": 5,
+    "summarize": 4,
 }
 
 
@@ -44,6 +44,12 @@ def test_timing_never_reads_the_messages(spark, sample_tables):
     ]
 
 
+def test_an_upload_is_read_and_shuffled_once(spark, sample_tables):
+    plan = final_plan(QUERIES["answer_process_requests"](spark, sample_tables))
+    assert len(re.findall(r"FileScan parquet \[[^]]*file_text", plan)) == 1
+    assert plan.count("Generate posexplode") == 1
+
+
 def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
     context = SimpleNamespace(master=master, applicationId="7", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
