@@ -1,12 +1,12 @@
 """Export the logs that a collector received as CSV gap reports."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from logscope.functions.headers import is_header
 from logscope.operators.findings import analyze_lines
-from logscope.sources.csv_reports import clear_reports, write_report_csv
+from logscope.operators.timing import REPORT_COLUMNS
+from logscope.sources.csv_reports import clear_reports, refuse_own_input, write_report_csv
 from logscope.sources.paths import Location
+from logscope.workspace import materialize
 
 
 def export_gap_reports(collected: DataFrame, folder: str, *, single_file: bool = False) -> None:
@@ -14,9 +14,9 @@ def export_gap_reports(collected: DataFrame, folder: str, *, single_file: bool =
 
     Use `read_report_csv` to read them back.
     """
-    exported_before = Location(collected.sparkSession, folder).exists()
-    write_report_csv(analyze_lines(collected), folder, single_file=single_file)
-    if exported_before:
-        has_entries = F.bool_or(is_header()).alias("has_entries")
-        logs = collected.groupBy("file_name").agg(has_entries)
-        clear_reports(logs.where("NOT has_entries"), folder)
+    refuse_own_input(collected, folder)
+    gaps = materialize(analyze_lines(collected).select("file_name", *REPORT_COLUMNS), "gaps")
+    if Location(collected.sparkSession, folder).exists():
+        logs, with_entries = (rows.select("file_name").distinct() for rows in (collected, gaps))
+        clear_reports(logs.subtract(with_entries), folder)
+    write_report_csv(gaps, folder, single_file=single_file)

@@ -3,11 +3,9 @@
     <output>/reports/file_name=<log>/*.csv    the latest report of every log
     <output>/runs/<time>-<id>/summary         Parquet: line counts and findings
     <output>/runs/<time>-<id>/rejected_lines  Parquet: lines that start like a header but aren't
-    <output>/runs/<time>-<id>/unreadable.json inputs that were missing or damaged
+    <output>/runs/<time>-<id>/unreadable      JSON: inputs that were missing or damaged
 """
 
-import json
-import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,13 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from logscope.operators.findings import analyze_lines, summarize
 from logscope.operators.parsing import rejected_lines
 from logscope.operators.timing import REPORT_COLUMNS
-from logscope.sources.csv_reports import clear_reports, refuse_overlap, write_report_csv
-from logscope.sources.paths import Location
+from logscope.sources.csv_reports import clear_reports, write_report_csv
+from logscope.sources.paths import Location, keep_apart
 from logscope.sources.text_logs import Naming, log_names, number_lines, scan_logs
 from logscope.workspace import materialize, write_table
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class ProcessedLogs:
@@ -32,7 +28,7 @@ class ProcessedLogs:
 
     summary: DataFrame
     rejected_lines: DataFrame
-    unreadable: dict[str, str]
+    unreadable: DataFrame
     reports_folder: str
     run_folder: str
 
@@ -59,19 +55,13 @@ def process_log_files(
         ValueError: If `output` holds an input, or lies in one and would be read as logs next time.
     """
     destination = Location(spark, output)
-    sources = [match for path in inputs for match in Location(spark, path).matches()]
-    refuse_overlap(destination, sources)
-    for source in sources:
-        if source.holds(destination):
-            raise ValueError(f"The output folder {destination} lies inside the input {source}")
+    keep_apart(destination, [match for path in inputs for match in Location(spark, path).matches()])
 
     reports = destination / "reports"
     run = destination / f"runs/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
 
     scan = scan_logs(spark, inputs)
-    (run / "unreadable.json").write_text(json.dumps(scan.unreadable, indent=1))
-    for path, reason in scan.unreadable.items():
-        logger.warning("Skipped %s: %s", path, reason)
+    scan.unreadable.write.json(str(run / "unreadable"))
 
     lines = number_lines(scan, name_of)
     gaps = materialize(analyze_lines(lines).select("file_name", *REPORT_COLUMNS), "gaps")

@@ -1,12 +1,16 @@
-"""Gap reports as CSV: one folder per log, `file_name=<log>`, that reads back without loss."""
+"""Gap reports as CSV: one folder per log, `file_name=<log>`, that reads back without loss.
 
-from collections.abc import Iterable
+A name that might not fit a folder's is shortened to its end and its digest. The Parquet table
+`_names` beside the folders has the full ones.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.sources.paths import Location, literal_pattern, path_of
-from logscope.sources.tables import LINE, empty_table
+from logscope.functions.names import report_name_of
+from logscope.operators.joins import lookup_join
+from logscope.sources.paths import Location, decoded_path, literal_pattern, path_of, refuse_overlap
+from logscope.sources.tables import LINE
 
 # The report's columns with their headings in the CSV files, in order.
 HEADINGS = {
@@ -38,6 +42,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Escaping can triple a name, and a folder's may have 255 bytes. A shortened name is longer than
+# this, so it is never mistaken for a whole one.
+_MAX_NAME_BYTES = 80
+_NAME_END_CHARS = 20
+# Spark reads both of these back from a folder's name as null.
+_UNUSABLE_NAMES = ("", "__HIVE_DEFAULT_PARTITION__")
+_NAMES_SCHEMA = "short_name string, full_name string"
+
 
 class ReportNotFoundError(FileNotFoundError):
     """No report has been written for the log that was asked for."""
@@ -47,7 +59,8 @@ def write_report_csv(report: DataFrame, folder: str, *, single_file: bool = Fals
     """Write each log's rows of a gap report to its own CSV folder, with every field quoted.
 
     The new report of a log replaces its earlier one; the reports of other logs stay. Rows are in
-    line order, and a large log is written by many tasks, into as many numbered files.
+    line order, and a large log is written by many tasks, into as many numbered files. `report` is
+    read more than once, so write it down first if it is costly.
 
     Args:
         single_file: Write exactly one file per log, for handing out as a download. Each log then
@@ -56,59 +69,129 @@ def write_report_csv(report: DataFrame, folder: str, *, single_file: bool = Fals
     Raises:
         ValueError: If `folder` holds a file that `report` is read from.
     """
-    spark = report.sparkSession
-    input_folders = {path_of(uri).rpartition("/")[0] for uri in report.inputFiles()}
-    refuse_overlap(Location(spark, folder), (Location(spark, path) for path in input_folders))
-    spread = report.repartition("file_name") if single_file else report.repartitionByRange(*LINE)
-    (
-        spread.sortWithinPartitions(*LINE)
-        .select("file_name", *(F.col(name).alias(text) for name, text in HEADINGS.items()))
-        .write.partitionBy("file_name")
-        .options(partitionOverwriteMode="dynamic", **_DIALECT)
-        .csv(str(folder), mode="overwrite")
-    )
+    refuse_own_input(report, folder)
+    rows = _with_short_names(report, folder)
+    spread = rows.repartition("file_name") if single_file else rows.repartitionByRange(*LINE)
+    fields = (F.col(name).alias(text) for name, text in HEADINGS.items())
+    _replace_folders(spread.sortWithinPartitions(*LINE).select("file_name", *fields), folder)
 
 
 def clear_reports(logs: DataFrame, folder: str) -> None:
     """Reduce the earlier reports of `logs`, which no longer have entries, to their header."""
-    spark = logs.sparkSession
-    no_rows = empty_table(spark, _CSV_SCHEMA)
-    for log in logs.select("file_name").toLocalIterator():
-        earlier = report_folder(spark, folder, log["file_name"])
-        if earlier.exists():
-            no_rows.write.options(**_DIALECT).csv(str(earlier), mode="overwrite")
+    _write_headers(logs.join(reported_logs(logs.sparkSession, folder), "file_name", "semi"), folder)
+
+
+def write_empty_reports(logs: DataFrame, folder: str) -> None:
+    """Give those of `logs` that have no report one with only the header."""
+    _write_headers(logs.join(reported_logs(logs.sparkSession, folder), "file_name", "anti"), folder)
 
 
-def read_report_csv(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
-    """Read back all reports in `folder`, or only that of the log `file_name`.
+def read_report_csv(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Read back all reports in `folder`, or only that of the log that `find_log` finds for `name`.
 
     Raises:
         ReportNotFoundError: If there is no such folder or report.
     """
-    root = Location(spark, folder)
-    wanted = root if file_name is None else report_folder(spark, folder, file_name)
-    if not wanted.is_folder():
-        subject = "reports" if file_name is None else f"report for {file_name!r}"
-        raise ReportNotFoundError(f"No {subject} in {root}")
     reader = spark.read.options(**_DIALECT)
-    if file_name is None:
-        rows = reader.csv(literal_pattern(wanted), f"{_CSV_SCHEMA}, file_name string")
+    if name is None:
+        rows = reader.csv(_existing(spark, folder), f"{_CSV_SCHEMA}, file_name string")
+        rows = _with_full_names(rows, folder)
     else:
-        rows = reader.csv(literal_pattern(wanted), _CSV_SCHEMA)
+        file_name = find_log(spark, folder, name)
+        rows = reader.csv(literal_pattern(report_folder(spark, folder, file_name)), _CSV_SCHEMA)
         rows = rows.withColumn("file_name", F.lit(file_name))
     named = rows.select("file_name", *(F.col(text).alias(name) for name, text in HEADINGS.items()))
     # CSV can't tell null from empty text, and the text of an entry is never null.
     return named.fillna("")
 
 
+def find_log(spark: SparkSession, folder: str, name: str) -> str:
+    """The log with a report whose file name is `name`, or else whose report name is.
+
+    Raises:
+        ReportNotFoundError: If there is none, or if several logs share that report name.
+    """
+    if report_folder(spark, folder, name).is_folder():
+        return name
+    logs = reported_logs(spark, folder).where(report_name_of() == name)
+    found = [log["file_name"] for log in logs.orderBy("file_name").head(2)]
+    if len(found) == 1:
+        return found[0]
+    hint = f"; ask for one file, such as {found[0]!r} or {found[1]!r}" if found else ""
+    raise ReportNotFoundError(f"No report for {name!r} in {Location(spark, folder)}{hint}")
+
+
+def reported_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name` of every log that has a report. No report is opened."""
+    files = spark.read.load(_existing(spark, folder), "binaryFile", recursiveFileLookup=True)
+    path = decoded_path("_metadata.file_path")
+    escaped = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1)
+    logs = files.select(decoded_path(escaped).alias("file_name")).where("file_name <> ''")
+    return _with_full_names(logs.distinct(), folder)
+
+
 def report_folder(spark: SparkSession, folder: str, file_name: str) -> Location:
     """Where the CSV files of one log lie. Spark escapes the name, so it can't leave `folder`."""
+    short_name = spark.range(0, 1, numPartitions=1).select(_shortened(F.lit(file_name))).first()[0]
     naming = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    return Location(spark, folder) / naming.getPartitionPathString("file_name", file_name)
+    return Location(spark, folder) / naming.getPartitionPathString("file_name", short_name)
+
+
+def refuse_own_input(rows: DataFrame, folder: str) -> None:
+    """Raise `ValueError` if `folder` holds a file that `rows` are read from."""
+    spark = rows.sparkSession
+    input_folders = {path_of(uri).rpartition("/")[0] for uri in rows.inputFiles()}
+    refuse_overlap(Location(spark, folder), (Location(spark, path) for path in input_folders))
+
+
+def _existing(spark: SparkSession, folder: str) -> str:
+    root = Location(spark, folder)
+    if not root.is_folder():
+        raise ReportNotFoundError(f"No reports in {root}")
+    return literal_pattern(root)
+
+
+def _replace_folders(rows: DataFrame, folder: str, header: bool = True) -> None:
+    writer = rows.write.partitionBy("file_name").option("partitionOverwriteMode", "dynamic")
+    writer.options(**_DIALECT).csv(str(folder), mode="overwrite", header=header)
+
+
+def _write_headers(logs: DataFrame, folder: str) -> None:
+    """Spark writes no file without rows, so the headings are written as the one row of each log."""
+    named = _with_short_names(logs.select("file_name").distinct(), folder)
+    headings = (F.lit(text).alias(text) for text in HEADINGS.values())
+    _replace_folders(named.select("file_name", *headings), folder, header=False)
+
+
+def _shortened(name: Column) -> Column:
+    end = F.regexp_replace(F.right(name, F.lit(_NAME_END_CHARS)), r"[^\w.-]", "_")
+    short = F.concat(F.lpad(end, _NAME_END_CHARS, "_"), F.lit("~"), F.sha2(name, 256))
+    fits = (F.octet_length(name) <= _MAX_NAME_BYTES) & ~name.isin(*_UNUSABLE_NAMES)
+    return F.when(fits, name).otherwise(short)
+
+
+def _with_short_names(rows: DataFrame, folder: str) -> DataFrame:
+    """Shorten `file_name`, having first noted each name that this changes."""
+    name = F.col("file_name")
+    changed = rows.select(_shortened(name), name).toDF("short_name", "full_name")
+    changed = changed.where("short_name <> full_name").distinct()
+    if (noted := _noted_names(rows.sparkSession, folder)) is not None:
+        changed = changed.subtract(noted)
+    if not changed.isEmpty():
+        changed.write.parquet(f"{folder}/_names", mode="append")
+    return rows.withColumn("file_name", _shortened(name))
+
+
+def _with_full_names(rows: DataFrame, folder: str) -> DataFrame:
+    if (noted := _noted_names(rows.sparkSession, folder)) is None:
+        return rows
+    full_names = noted.distinct().toDF("file_name", "full_name")
+    named = lookup_join(rows, full_names, ["file_name"], "left")
+    return named.withColumn("file_name", F.coalesce("full_name", "file_name")).drop("full_name")
 
 
-def refuse_overlap(output: Location, inputs: Iterable[Location]) -> None:
-    """Raise `ValueError` if writing to `output` could replace one of the `inputs`."""
-    for location in inputs:
-        if output.holds(location):
-            raise ValueError(f"The output folder {output} holds the input {location}")
+def _noted_names(spark: SparkSession, folder: str) -> DataFrame | None:
+    names = Location(spark, folder) / "_names"
+    if not names.exists():
+        return None
+    return spark.read.schema(_NAMES_SCHEMA).parquet(literal_pattern(names))

@@ -1,9 +1,10 @@
 """Small file operations on whichever file system a path names: local, HDFS or an object store."""
 
 import re
+from collections.abc import Iterable
 from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +37,11 @@ class Location:
         """Whether there is a folder here."""
         return self._files.isDirectory(self._path)
 
-    def open_error(self) -> str | None:
-        """Why the file here can't be opened, or None if it can."""
-        try:
-            self._files.open(self._path).close()
-        except Py4JJavaError as error:
-            return str(error.java_exception.toString())
-        return None
+    def unfiltered_file_system(self) -> JavaObject:
+        """The Hadoop file system, without the layer that hides local checksum files."""
+        checksummed = self._spark._jvm.org.apache.hadoop.fs.ChecksumFileSystem
+        hides_some = is_instance_of(self._spark.sparkContext._gateway, self._files, checksummed)
+        return self._files.getRawFileSystem() if hides_some else self._files
 
     def matches(self) -> list["Location"]:
         """The path itself if it exists, otherwise whatever it matches as a glob pattern."""
@@ -86,6 +85,21 @@ class Location:
         return f"file:{local_file.getCanonicalPath()}"
 
 
+def refuse_overlap(output: Location, inputs: Iterable[Location]) -> None:
+    """Raise `ValueError` if writing to `output` could replace one of the `inputs`."""
+    for location in inputs:
+        if output.holds(location):
+            raise ValueError(f"The output folder {output} holds the input {location}")
+
+
+def keep_apart(output: Location, inputs: Iterable[Location]) -> None:
+    """`refuse_overlap`, and refuse an `output` that the next run would read as input too."""
+    for location in inputs:
+        refuse_overlap(output, [location])
+        if location.holds(output):
+            raise ValueError(f"The output folder {output} lies inside the input {location}")
+
+
 def literal_pattern(path: Location | str) -> str:
     """A path with its glob characters escaped, since Spark's readers take patterns."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))

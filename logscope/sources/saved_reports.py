@@ -6,11 +6,12 @@ floating-point numbers such as `1700.0` or `1.0E7`.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.sources.csv_reports import HEADINGS, TEXT_COLUMNS
-from logscope.sources.paths import Location, decoded_path, literal_pattern
+from logscope.sources.files import list_files, read_files, source_path
+from logscope.sources.paths import Location
 
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(?=\.?\d)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?\z"
@@ -35,7 +36,7 @@ def folder_per_report(path: Column) -> tuple[Column, Column]:
 def scan_saved_reports(
     spark: SparkSession, folder: str, layout: Layout = folder_per_report
 ) -> DataFrame:
-    """Every record of every `.csv` member below `folder`. Markers and checksums aren't opened.
+    """Every record of every `.csv` member below `folder`, even if a name starts with `_` or `.`.
 
     A damaged record has a `problem` and keeps its text in `record`. It doesn't disturb its
     neighbours, unless it leaves a quote open. Write the records down before you pick columns from
@@ -45,16 +46,22 @@ def scan_saved_reports(
         layout: Maps a file's path below `folder` to its report and member names.
     """
     root = Location(spark, folder)
+    if not root.is_folder():
+        raise FileNotFoundError(f"There is no folder {root}")
     schema = ", ".join(f"{name} string" for name in (*HEADINGS, "unparsed"))
-    path = F.substr(decoded_path("_metadata.file_path"), F.lit(len(str(root).rstrip("/")) + 2))
+    path = F.substr(source_path("_metadata.file_path"), F.lit(len(str(root).rstrip("/")) + 2))
     report_name, member_name = layout(path)
-    fields = (
-        spark.read.options(recursiveFileLookup=True, **_DIALECT)
-        .csv(literal_pattern(root), schema, columnNameOfCorruptRecord="unparsed")
-        .where(member_name.endswith(".csv"))
-        .withColumns({"report_name": report_name, "member_name": member_name})
-        .fillna("", list(HEADINGS))
-    )
+
+    def read(reader: DataFrameReader, patterns: list[str]) -> DataFrame:
+        return (
+            reader.options(recursiveFileLookup=True, **_DIALECT)
+            .csv(patterns, schema, columnNameOfCorruptRecord="unparsed")
+            .where(member_name.endswith(".csv"))
+            .withColumns({"report_name": report_name, "member_name": member_name})
+        )
+
+    members = [file for file in list_files(spark, root) if file.size and not file.is_bookkeeping]
+    fields = read_files(spark, members, read).fillna("", list(HEADINGS))
     line_text, gap_text = F.col("line_number"), F.col("time_diff_ms")
     line_number = F.when(line_text.rlike(_INTEGER), line_text.try_cast("bigint"))
     problem = (

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_ENTRY = """
+    file_name string, line_number bigint, ts_text string, zone_name string, thread string,
+    ip string, account_id string, log_level string, class_name string, class_line string,
+    message string, collected_at timestamp
+"""
 SCHEMAS = {
     "log_lines": "file_name string, line_number bigint, line_text string, collected_at timestamp",
-    "log_entries": """
-        file_name string, line_number bigint, ts_text string, zone_name string, thread string,
-        ip string, account_id string, log_level string, class_name string, class_line string,
-        message string, collected_at timestamp
-    """,
+    "log_entries": _ENTRY,
+    "lock_entries": _ENTRY,
+    "log_files": "file_path string, content binary",
     "log_uploads": "upload_id bigint, file_name string, uploaded_at timestamp, file_text string",
     "saved_reports": """
         report_name string, member_name string, written_at timestamp, file_text string

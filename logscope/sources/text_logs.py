@@ -1,29 +1,46 @@
 """Plain or compressed text logs, read in parallel with every line numbered within its file."""
 
-import gzip
-import io
 import os.path
 import re
-import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logscope.sources.paths import Location, decoded_path, literal_pattern, path_of
-from logscope.sources.tables import empty_table
-from logscope.workspace import materialize
+from logscope.sources.files import (
+    File,
+    in_groups,
+    list_files,
+    read_files,
+    source_path,
+    source_path_of,
+)
+from logscope.sources.paths import Location, literal_pattern
+from logscope.workspace import materialize, new_folder
 
 Naming = Callable[[Column], Column]
 
 _RAW_SCHEMA = "uri string, split_start bigint, row_id bigint, line_text string"
+_OUTCOME = pa.struct([(name, pa.string()) for name in ("path", "status", "reason")])
 _SPLIT = ["uri", "split_start"]
-_COMPRESSION_SUFFIX = r"\.(gz|bz2|deflate)\z"
+# The extensions that Spark decompresses, in upper or lower case.
+_COMPRESSION_SUFFIXES = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
 _FAILED_READ = re.compile(r"\[(?P<reason>FAILED_READ_FILE[\w.]*)\] [\w ]+ file (?P<uri>\S+)\.\s")
-_MAX_CHECKED_BYTES = 256 << 20
+
+# A group of files has up to this many bytes for every core, which keeps them all busy.
+_GROUP_BYTES_PER_CORE = 1 << 30
+# A file of at most this size unpacks to something that can be loaded whole.
+_TINY_FILE_BYTES = 1 << 10
+# Read as Latin-1, no file holds these marks, so all of it is one CSV field that nobody asks for.
+_AS_ONE_FIELD = {"encoding": "ISO-8859-1", "sep": "Ā", "quote": "ā", "lineSep": "Ă"}
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 # Enough for over 100 TB of text at Spark's default split size.
 _MAX_BROADCAST_SPLITS = 1_000_000
@@ -36,40 +53,57 @@ class LogScan:
     Attributes:
         raw: One row per line: the file's `uri`, the `split_start` of the piece it was read in, a
             `row_id` that counts up within that piece, and the `line_text`.
-        files: The paths of all files that were read, empty ones included.
+        files: One row per input: its `path`, its `status` (`loaded`, `skipped` for markers and
+            checksums, or `unreadable`), and for the last of these the `reason`.
         root: The deepest folder that holds all inputs. Logs are named by their path below it.
-        unreadable: Why each input that is missing or damaged has been left out, by path.
     """
 
     raw: DataFrame
-    files: list[str]
+    files: DataFrame
     root: str
-    unreadable: dict[str, str]
+
+    @property
+    def unreadable(self) -> DataFrame:
+        """The `path` of every input that is missing or damaged, and the `reason`."""
+        return self.files.where("status = 'unreadable'").drop("status")
 
 
-def scan_logs(spark: SparkSession, paths: Sequence[str]) -> LogScan:
+def scan_logs(
+    spark: SparkSession,
+    paths: Sequence[str],
+    *,
+    compressed: tuple[str, ...] | None = None,
+    verify_checksums: bool = True,
+    files_per_group: int = 10_000,
+) -> LogScan:
     """Read files, folders (at any depth) or glob patterns, one row per line, blank ones included.
 
     The text is read once, into a compressed table in the shared folder. Every later step thus sees
     the same lines even if a log is still growing, and can split a gzip file that the scan can't.
-    A file that fails to read is left out whole and reported. As everywhere in Spark, names that
-    start with `_` or `.` are hidden; such a file is reported if it was asked for by name. An empty
-    file has no rows.
+    Names that start with `_` or `.` are read like all others. An empty file has no rows.
+
+    A file that fails to read is left out whole and reported. Files are read in groups, and a
+    failure repeats only its own: one pass finds all its damaged files, and one more reads the rest.
+
+    Args:
+        compressed: If given, only files whose names end in exactly one of these are decompressed.
+        verify_checksums: Whether a local file must agree with a Hadoop `.crc` file beside it.
     """
     matches = {str(path): Location(spark, path).matches() for path in paths}
-    unreadable = {path: "not found" for path, found in matches.items() if not found}
     inputs = _outermost([location for found in matches.values() for location in found])
-    if not inputs:
-        return LogScan(empty_table(spark, _RAW_SCHEMA), [], "", unreadable)
+    missing = [(path, "unreadable", "not found") for path, found in matches.items() if not found]
+    outcomes, folders = [_outcomes(missing)], []
+
+    options = {} if verify_checksums else _WITHOUT_CHECKSUMS
+    group_bytes = _GROUP_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    for group in in_groups(_files_of(spark, inputs), files_per_group, group_bytes):
+        logs = [_marked(f, compressed) for f in group if f.size and not f.is_bookkeeping]
+        folder, damaged = _land(spark, logs, options)
+        folders.append(literal_pattern(folder))
+        outcomes.append(_outcomes([_outcome(file, damaged.get(file.path)) for file in group]))
 
-    patterns = [literal_pattern(location) for location in inputs]
-    strict = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-    text = strict.text(patterns, recursiveFileLookup=True)
-    raw, damaged = _land(text, patterns)
-    listed = set(map(path_of, text.inputFiles()))
-    hidden = {str(i): "hidden name" for i in inputs if str(i) not in listed and not i.is_folder()}
-    files = sorted(listed - damaged.keys())
-    return LogScan(raw, files, _common_folder(inputs), unreadable | hidden | damaged)
+    raw = spark.read.schema(_RAW_SCHEMA).parquet(*folders)
+    return LogScan(raw, spark.createDataFrame(pa.concat_tables(outcomes)), _common_folder(inputs))
 
 
 def number_lines(scan: LogScan, name_of: Naming | None = None) -> DataFrame:
@@ -92,7 +126,7 @@ def number_lines(scan: LogScan, name_of: Naming | None = None) -> DataFrame:
     splits = (
         scan.raw.groupBy(*_SPLIT)
         .agg(F.count("*").alias("lines"), F.min("row_id").alias("first_id"))
-        .withColumn("path", decoded_path("uri"))
+        .withColumn("path", source_path("uri"))
     )
     shifts = _with_name(splits, scan.root, name_of).select(
         *_SPLIT, "file_name", (lines_before + 1 - F.col("first_id")).alias("shift")
@@ -108,43 +142,121 @@ def number_lines(scan: LogScan, name_of: Naming | None = None) -> DataFrame:
 
 def log_names(scan: LogScan, name_of: Naming | None = None) -> DataFrame:
     """The `file_name` of every log that was read, even if it has no line."""
-    files = scan.raw.sparkSession.createDataFrame([(path,) for path in scan.files], "path string")
-    return _with_name(files, scan.root, name_of).select("file_name").distinct()
+    loaded = scan.files.where("status = 'loaded'")
+    return _with_name(loaded, scan.root, name_of).select("file_name").distinct()
 
 
 def read_as_uploads(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Small plain files as rows of `log_uploads`, each uploaded when it was last modified.
+    """Small files as rows of `log_uploads`, each uploaded when it was last modified.
 
-    The id derives from path, time and size, so an unchanged file is the same upload again.
+    The bytes stay as they are, so the store can refuse what isn't UTF-8 text. The id derives from
+    path, time and size, so an unchanged file is the same upload again. An empty file gives no row.
+
+    Raises:
+        FileNotFoundError: If one of `paths` matches nothing.
     """
-    files = spark.read.format("binaryFile").load([*map(str, paths)], recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64("path", "modificationTime", "length").alias("upload_id"),
-        F.substring_index(decoded_path("_metadata.file_path"), "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("uploaded_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
-    )
 
+    def read(reader: DataFrameReader, patterns: list[str]) -> DataFrame:
+        path = source_path("_metadata.file_path")
+        return reader.load(patterns, "binaryFile").select(
+            F.xxhash64(path, "modificationTime", "length").alias("upload_id"),
+            F.substring_index(path, "/", -1).alias("file_name"),
+            F.col("modificationTime").alias("uploaded_at"),
+            F.col("content").cast("string").alias("file_text"),
+        )
 
-def _land(text: DataFrame, patterns: list[str]) -> tuple[DataFrame, dict[str, str]]:
-    """Copy the lines to the shared folder. If a file fails, note why and go on without it."""
-    damaged: dict[str, str] = {}
-    while True:
-        raw = text.where(~decoded_path("_metadata.file_path").isin(list(damaged))).select(
+    inputs = []
+    for path in paths:
+        if not (found := Location(spark, path).matches()):
+            raise FileNotFoundError(f"{path} not found")
+        inputs += found
+    files = [file for file in _files_of(spark, _outermost(inputs)) if not file.is_bookkeeping]
+    return read_files(spark, files, read)
+
+
+def _files_of(spark: SparkSession, inputs: list[Location]) -> Iterator[File]:
+    return (file for top in inputs for file in list_files(spark, top))
+
+
+def _land(spark: SparkSession, files: list[File], options: dict) -> tuple[str, dict[str, str]]:
+    """Copy the lines of one group to a new folder. Returns it, and why any files were left out."""
+
+    def read(reader: DataFrameReader, patterns: list[str]) -> DataFrame:
+        strict = reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False, **options)
+        return strict.text(patterns, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("row_id"),
             F.make_valid_utf8("value").alias("line_text"),
         )
+
+    damaged: dict[str, str] = {}
+    while True:
+        folder = new_folder(spark, "lines")
         try:
-            return materialize(raw, "lines"), damaged
+            read_files(spark, files, read).write.parquet(folder)
+            return folder, damaged
         except (Py4JJavaError, PySparkException) as error:
-            failure = _FAILED_READ.search(str(error))
-            if failure is None or path_of(failure["uri"]) in damaged:
+            found = _vanished(spark, files)
+            if not damaged:
+                found |= _broken(spark, [file for file in files if file.path not in found], options)
+            if failure := _FAILED_READ.search(str(error)):
+                found.setdefault(source_path_of(failure["uri"]), failure["reason"])
+            if found.keys() <= damaged.keys():
                 raise
-            # The first failure sets off a search for others, to save a scan for each of them.
-            damaged = damaged or _damaged_files(text, patterns)
-            damaged.setdefault(path_of(failure["uri"]), failure["reason"])
+            damaged |= found
+            files = [file for file in files if file.path not in damaged]
+
+
+def _vanished(spark: SparkSession, files: list[File]) -> dict[str, str]:
+    """The files that were rotated away since they were listed."""
+    gone = {file.path for file in files}
+    folders = [Location(spark, folder) for folder in {os.path.dirname(path) for path in gone}]
+    remaining = [folder for folder in _outermost(folders) if folder.exists()]
+    gone.difference_update(file.path for file in _files_of(spark, remaining))
+    return dict.fromkeys(gone, "not found")
+
+
+def _broken(spark: SparkSession, files: list[File], options: dict) -> dict[str, str]:
+    """Find, in one parallel pass, the files that can't be read to their end.
+
+    Each file is read as a single record, which a damaged one never completes. A tiny file is loaded
+    whole, since it may rightly unpack to nothing, and any other is streamed. A plain file that
+    would be split isn't probed, as one task would have to read it all; its own failure names it.
+    """
+
+    def intact(some: list[File], file_format: str, **reading) -> DataFrame:
+        def read(reader: DataFrameReader, patterns: list[str]) -> DataFrame:
+            lenient = reader.options(ignoreCorruptFiles=True, ignoreMissingFiles=True, **options)
+            records = lenient.load(patterns, file_format, "value string", **reading)
+            return records.select(source_path("_metadata.file_path"))
+
+        return read_files(spark, some, read)
+
+    probed = [f for f in files if f.size <= _GROUP_BYTES_PER_CORE or _is_compressed(f)]
+    tiny = intact([f for f in probed if f.size <= _TINY_FILE_BYTES], "text", wholetext=True)
+    others = [f for f in probed if f.size > _TINY_FILE_BYTES]
+    streamed = intact(others, "csv", multiLine=True, columnPruning=True, **_AS_ONE_FIELD)
+    whole = {path for (path,) in tiny.union(streamed).distinct().collect()}
+    return {f.path: "damaged or not accessible" for f in probed if f.path not in whole}
+
+
+def _is_compressed(file: File) -> bool:
+    return file.name.lower().endswith(_COMPRESSION_SUFFIXES) and not file.misnamed
+
+
+def _marked(file: File, compressed: tuple[str, ...] | None) -> File:
+    is_plain = compressed is not None and not file.name.endswith(compressed)
+    return file._replace(misnamed=is_plain and _is_compressed(file))
+
+
+def _outcome(file: File, problem: str | None) -> tuple[str, str, str | None]:
+    status = "unreadable" if problem else "skipped" if file.is_bookkeeping else "loaded"
+    return file.path, status, problem
+
+
+def _outcomes(rows: list[tuple]) -> pa.Table:
+    return pa.Table.from_struct_array(pa.array(rows, _OUTCOME))
 
 
 def _with_name(files: DataFrame, root: str, name_of: Naming | None) -> DataFrame:
@@ -154,7 +266,7 @@ def _with_name(files: DataFrame, root: str, name_of: Naming | None) -> DataFrame
 
 def _uncompressed_name(path: Column) -> Column:
     """`app.log` for `app.log.gz`, unless another file would get that name too."""
-    name = F.regexp_replace(path, _COMPRESSION_SUFFIX, "")
+    name = F.regexp_replace(path, rf"({'|'.join(map(re.escape, _COMPRESSION_SUFFIXES))})\z", "")
     namesakes = Window.partitionBy(name)
     return F.when(F.min(path).over(namesakes) == F.max(path).over(namesakes), name).otherwise(path)
 
@@ -171,41 +283,3 @@ def _outermost(locations: list[Location]) -> list[Location]:
 def _common_folder(inputs: list[Location]) -> str:
     prefix = os.path.commonprefix([f"{i}/" if i.is_folder() else str(i) for i in inputs])
     return prefix[: prefix.rfind("/") + 1]
-
-
-def _damaged_files(text: DataFrame, patterns: list[str]) -> dict[str, str]:
-    """The files that have vanished or may not be opened, and the broken gzip files."""
-    spark = text.sparkSession
-    errors = ((p, Location(spark, p).open_error()) for p in map(path_of, text.inputFiles()))
-    closed = {path: error for path, error in errors if error}
-    remaining = [pattern for pattern in patterns if Location(spark, pattern).matches()]
-    return closed | (_damaged_archives(spark, remaining, list(closed)) if remaining else {})
-
-
-def _damaged_archives(spark: SparkSession, patterns: list[str], skip: list[str]) -> dict[str, str]:
-    """Unpack all gzip files that are small enough to load, in parallel, and list the failures."""
-
-    @F.udf("string", useArrow=False)
-    def damage(content: bytes) -> str | None:
-        try:
-            with gzip.open(io.BytesIO(content)) as archive:
-                while archive.read(1 << 20):
-                    pass
-        except (OSError, EOFError, zlib.error) as error:
-            return f"damaged gzip file: {error}"
-        return None
-
-    archives = spark.read.format("binaryFile").load(
-        patterns,
-        recursiveFileLookup=True,
-        pathGlobFilter="*.gz",
-        ignoreCorruptFiles=True,
-        ignoreMissingFiles=True,
-    )
-    path, is_small = decoded_path("_metadata.file_path"), F.col("length") <= _MAX_CHECKED_BYTES
-    checked = archives.where(is_small & ~path.isin(skip)).select(
-        path.alias("path"),
-        # Marked like this, the check isn't run once more for the filter on its outcome.
-        damage.asNondeterministic()("content").alias("damage"),
-    )
-    return dict(checked.where("damage IS NOT NULL").collect())

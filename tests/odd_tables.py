@@ -4,6 +4,7 @@ It has ties, stuck clocks, gaps exactly at the thresholds, line numbers that spa
 copies, nulls, torn lines, and text on which UTF-16 and code point order disagree.
 """
 
+import gzip
 import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -66,6 +67,7 @@ def write_tables(folder: Path, **tables: list[tuple]) -> Path:
     """Write all tables of a warehouse; those that aren't given are empty."""
     types = {
         "string": pa.string(),
+        "binary": pa.binary(),
         "bigint": pa.int64(),
         "int": pa.int32(),
         "boolean": pa.bool_(),
@@ -112,6 +114,8 @@ def write_odd_tables(folder: Path, seed: int = 0) -> Path:
             for n, at in enumerate(START + timedelta(days=rng.randrange(12)) for _ in range(24))
         ],
         zone_offsets=[("UTC", 0), ("IST", 330), ("PST", -480)],
+        lock_entries=_redelivered(rng, [row for name in _FILES[:9] for row in _locking(rng, name)]),
+        log_files=_dropped_files(rng),
     )
 
 
@@ -170,6 +174,38 @@ def _archived(rng: random.Random, name: str) -> list[tuple]:
     return [(name, n, *event) for n, event in zip(_line_numbers(rng, len(events)), events)]
 
 
+def _locking(rng: random.Random, name: str) -> list[tuple]:
+    steps = ["acquired", "acquired", "released", "released", "requested", "refused", "Acquired"]
+    events = _events(rng, 300)
+    return [
+        (name, number, *event[:-2], f"lock {rng.choice('aaAbc')} {rng.choice(steps)}", event[-1])
+        for number, event in zip(_line_numbers(rng, len(events)), events)
+    ]
+
+
+def _dropped_files(rng: random.Random) -> list[tuple]:
+    """Every kind of intact and damaged content, large and tiny, under plain and hidden names."""
+    contents = {"empty": b"", "empty.gz": b"", "nothing.gz": gzip.compress(b"") * 2}
+    contents |= {"_SUCCESS": b"x", "blank.gz": gzip.compress(b" \n" * 2_000, 0)}
+    for entries in (1, 400):
+        text = "\n".join(_log_text(rng, entries)).encode()
+        packed = gzip.compress(text)
+        variants = {
+            "log": text + b"\r\ncaf\xe9\r\xe2\x82",
+            "log.crc": b"crc\0\0\0\2\0made up!",
+            "GZ": text,
+            "gz": packed + packed,
+            "cut.gz": packed[:-20],
+            "no-trailer.gz": packed[:-3],
+            "checksum.gz": packed[:-8] + bytes(4) + packed[-4:],
+            "tail.gz": packed + b"x",
+            "fake.gz": text,
+        }
+        contents |= {f"{entries}.{ending}": content for ending, content in variants.items()}
+    prefixes = ["", ".", "_spool/a=1/_ [1] 50%+", f"{'long' * 60}/{'name' * 50}"]
+    return [(start + name, content) for start in prefixes for name, content in contents.items()]
+
+
 def _log_text(rng: random.Random, entries: int) -> list[str]:
     lines = rng.choices([*_TEXTS, *_TORN_HEADERS], k=rng.choice([1, 3, 20]))
     for ts, zone, thread, ip, account, level, name, line, message, _ in _events(rng, entries):

@@ -12,6 +12,8 @@ from logscope.plans.process_logs import process_log_files
 from logscope.sources.csv_reports import (
     REPORT_SCHEMA,
     ReportNotFoundError,
+    clear_reports,
+    find_log,
     read_report_csv,
     write_report_csv,
 )
@@ -46,8 +48,8 @@ def test_the_job_summarizes_reports_and_lists_what_it_could_not_use(spark, logs,
         ("torn", 1, None, None, None, "torn"),
     ]
     assert rows(result.rejected_lines) == [("torn", 1, "[04-01-25 10:00", "too_few_fields")]
-    [listed] = tmp_path.glob("out/runs/*/unreadable.json")
-    assert list(json.loads(listed.read_text())) == [f"file:{logs}/broken.gz"]
+    listed = "".join(path.read_text() for path in tmp_path.glob("out/runs/*/unreadable/*.json"))
+    assert json.loads(listed)["path"] == f"file:{logs}/broken.gz"
 
     [report] = tmp_path.glob("out/reports/file_name=app.log/*.csv")
     assert report.read_text().splitlines()[:2] == [
@@ -77,7 +79,8 @@ def test_a_rerun_replaces_only_the_reports_of_its_own_logs(spark, logs, tmp_path
 
 def test_a_run_without_any_readable_input_still_says_so(spark, tmp_path):
     result = process_log_files(spark, [f"{tmp_path}/*.log"], str(tmp_path / "out"))
-    assert (rows(result.summary), result.unreadable) == ([], {f"{tmp_path}/*.log": "not found"})
+    assert rows(result.summary) == []
+    assert rows(result.unreadable) == [(f"{tmp_path}/*.log", "not found")]
 
 
 def test_the_job_never_writes_over_or_among_its_inputs(spark, logs, tmp_path):
@@ -127,3 +130,32 @@ def test_an_export_replaces_earlier_output_but_refuses_its_input(spark, tmp_path
     assert read_report_csv(spark, folder).count() == 6
     export_gap_reports(lines_of(spark, "only a banner"), folder)
     assert read_report_csv(spark, folder, "app.log").count() == 0
+
+
+def test_every_name_gets_a_report_that_reads_back(spark, tmp_path):
+    names = ["", "007", "__HIVE_DEFAULT_PARTITION__", "app.log", "/" * 80, "é" * 41]
+    names += ["n" * 300, "m" + "n" * 299, "/".join(["folder" * 10] * 6)]
+    written = sorted((name, 1, None, *["x"] * 7) for name in names)
+    for _ in range(2):
+        write_report_csv(table(spark, written, f"file_name string, {REPORT_SCHEMA}"), str(tmp_path))
+    assert rows(read_report_csv(spark, str(tmp_path))) == written
+    assert rows(read_report_csv(spark, str(tmp_path), "n" * 300), "file_name") == [("n" * 300,)]
+
+
+def test_a_report_is_found_by_its_report_name_unless_logs_share_that(spark, tmp_path):
+    written = [(name, 1, None, *["x"] * 7) for name in ("app.log", "db.log", "db.txt")]
+    write_report_csv(table(spark, written, f"file_name string, {REPORT_SCHEMA}"), str(tmp_path))
+    assert find_log(spark, str(tmp_path), "app") == "app.log"
+    with pytest.raises(ReportNotFoundError, match="'db.log' or 'db.txt'"):
+        find_log(spark, str(tmp_path), "db")
+
+
+def test_clearing_many_reports_takes_a_few_jobs(spark, tmp_path):
+    written = [(f"{number}.log", 1, None, *["x"] * 7) for number in range(200)]
+    report = table(spark, written, f"file_name string, {REPORT_SCHEMA}")
+    write_report_csv(report, str(tmp_path))
+    tracker = spark.sparkContext.statusTracker()
+    before = max(tracker.getJobIdsForGroup())
+    clear_reports(report.where("file_name <> '7.log'"), str(tmp_path))
+    assert max(tracker.getJobIdsForGroup()) - before < 15
+    assert rows(read_report_csv(spark, str(tmp_path)), "file_name") == [("7.log",)]

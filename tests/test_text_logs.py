@@ -2,14 +2,16 @@
 
 import bz2
 import gzip
+import random
+import zlib
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from logscope.sources.files import read_files
 from logscope.sources.paths import Location
 from logscope.sources.text_logs import number_lines, scan_logs
-from logscope.workspace import materialize
 from tests.builders import BASIC_LOG, rows
 
 NUMBERED = list(enumerate(BASIC_LOG.splitlines(), start=1))
@@ -68,7 +70,7 @@ def test_unreadable_files_are_reported_and_left_out_whole(spark, tmp_path):
 
     scan = scan_logs(spark, [str(tmp_path), f"{tmp_path}/missing.log"])
     assert rows(number_lines(scan)) == [("good.log", 1, "fine")]
-    assert sorted(path.rpartition("/")[2] for path in scan.unreadable) == [
+    assert sorted(path.rpartition("/")[2] for path, _ in rows(scan.unreadable)) == [
         "bit rot 1%.log",
         "cut off.log.gz",
         "fake.log.gz",
@@ -76,24 +78,46 @@ def test_unreadable_files_are_reported_and_left_out_whole(spark, tmp_path):
     ]
 
 
-def test_files_that_vanish_after_the_listing_cost_one_more_scan_in_all(spark, tmp_path):
+@pytest.mark.parametrize("early", [True, False], ids=["before planning", "before reading"])
+def test_files_that_vanish_after_the_listing_cost_one_more_scan_in_all(spark, tmp_path, early):
     paths = [tmp_path / f"app [{number}].log" for number in range(6)]
     for path in paths:
         path.write_text("x")
 
-    def rotate_then_write(lines, label):
+    def rotate_and_read(*arguments):
+        lines = None if early else read_files(*arguments)
         for path in paths[1:]:
             path.unlink(missing_ok=True)
-        return materialize(lines, label)
+        return read_files(*arguments) if early else lines
 
-    with mock.patch("logscope.sources.text_logs.materialize", wraps=rotate_then_write) as scans:
+    with mock.patch("logscope.sources.text_logs.read_files", wraps=rotate_and_read) as reads:
         scan = scan_logs(spark, [str(path) for path in paths])
-    assert (scans.call_count, len(scan.unreadable)) == (2, 5)
+    scans = [call for call in reads.call_args_list if call.args[2] is reads.call_args.args[2]]
+    assert (len(scans), rows(scan.unreadable, "reason")) == (2, [("not found",)] * 5)
     assert rows(number_lines(scan)) == [("app [0].log", 1, "x")]
 
 
-def test_a_hidden_file_that_is_asked_for_is_not_skipped_in_silence(spark, tmp_path):
-    for name, text in {"_debug.log": "x", "empty.log": "", "a 1%+é.log": "x"}.items():
-        (tmp_path / name).write_text(text)
-    scan = scan_logs(spark, [str(path) for path in tmp_path.iterdir()])
-    assert scan.unreadable == {f"file:{tmp_path}/_debug.log": "hidden name"}
+def test_many_damaged_files_repeat_only_their_own_group_and_only_once(spark, tmp_path):
+    text = random.Random(0).randbytes(9_000).hex().encode()
+    codecs = [("gz", gzip.compress), ("bz2", bz2.compress), ("deflate", zlib.compress)] * 20
+    for number, (suffix, compress) in enumerate(codecs):
+        content = compress(text)
+        (tmp_path / f"{number:02}.{suffix}").write_bytes(content[:-99] if number < 20 else content)
+
+    with mock.patch("logscope.sources.text_logs.read_files", wraps=read_files) as reads:
+        scan = scan_logs(spark, [str(tmp_path)], files_per_group=30)
+    failed, probed, again, other_group = (len(c.args[1]) for c in reads.call_args_list if c.args[1])
+    assert (failed, probed, again, other_group) == (30, 30, 10, 30)
+    assert rows(number_lines(scan)) == [(str(n), 1, text.decode()) for n in range(20, 60)]
+
+
+def test_hidden_files_are_read_and_only_bookkeeping_is_skipped(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": 200})
+    (tmp_path / "_spool").mkdir()
+    names = [".old 1%+é.log", "_debug.log", "_spool/app.log", "app.log"]
+    for name in (*names, "_SUCCESS", ".gone.log.crc"):
+        (tmp_path / name).write_text(BASIC_LOG)
+    scan = scan_logs(spark, [str(tmp_path)])
+    assert rows(number_lines(scan)) == [(name, *line) for name in names for line in NUMBERED]
+    assert rows(scan.files, "status") == [("loaded",)] * 4 + [("skipped",)] * 2
+    assert read(spark, tmp_path / "_debug.log").count() == len(NUMBERED)
