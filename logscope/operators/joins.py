@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from logscope.functions.times import period_start
 from logscope.operators.ordering import Ordering, Running, as_column, with_running
 
+_BITS_PER_LEVEL = 4
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
@@ -67,3 +69,36 @@ def asof_join(
         **{name: Running(total.aggregate, name) for name, total in totals.items()},
     )
     return rows.join(states.where("_asked").select(*on, *totals), on, "left")
+
+
+def range_join(
+    points: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    at: Column,
+    start: Column,
+    end: Column,
+) -> DataFrame:
+    """Pair each of `points` with the `intervals` of its keys for which `start <= at < end`.
+
+    Intervals are sorted by length into levels, each with bins 16 times as wide as the one below.
+    An interval enters the few bins that it covers on its own level, and a point looks into its one
+    bin on each level that its keys use. So this is an equi-join for intervals of any length, and a
+    point only meets those that hold it or end within their own length of it.
+
+    Args:
+        at, start, end: Integers. Apart from the keys, the two tables must share no column name.
+    """
+    level = F.col("_level")
+
+    def bin_of(position: Column) -> Column:
+        return F.call_function("shiftright", position.cast("bigint"), level * _BITS_PER_LEVEL)
+
+    length_bits = F.length(F.bin(end - start)) - 1
+    leveled = intervals.where(start < end).withColumn(
+        "_level", F.floor(length_bits / _BITS_PER_LEVEL).cast("int")
+    )
+    binned = leveled.withColumn("_bin", F.explode(F.sequence(bin_of(start), bin_of(end - 1))))
+    probes = lookup_join(points, leveled.select(*keys, level).distinct(), keys)
+    paired = lookup_join(probes.withColumn("_bin", bin_of(at)), binned, ["_bin", "_level", *keys])
+    return paired.where((start <= at) & (at < end)).drop("_level", "_bin")

@@ -10,6 +10,7 @@ import functools
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ _SMALL_INPUT_BYTES_SETTING = "spark.logscope.smallInputBytes"
 _MAX_SLICE_ROWS = 250_000
 _SMALL_INPUT_BYTES = 16 << 20
 _PROBES_PER_SLICE = 100
-_MAX_CROWDED_PERIODS = 4_096
+_SLOTS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -127,17 +128,22 @@ def time_ordering(
     """
     time = F.coalesce("time_ms", F.lit(2**62))
     starts = [period_start(time, length) for length in _PERIODS_MS]
-    crowded = _crowded_periods(rows, keys, parse)
-
-    slices = [starts[0]]
-    for length, start, finer in zip(_PERIODS_MS, starts, starts[1:]):
-        if crowded[length]:
-            slices.append(F.when(start.isin(crowded[length]), finer).otherwise(0))
-
-    flooded = F.col("time_ms").isNull() | time.isin(crowded[1])
+    slots = _crowded_slots(rows, keys, parse)
+
+    # A period is only cut finer if all the periods around it are, which keeps the slices in order.
+    slices, crowded = [starts[0]], F.lit(True)
+    for length, start, finer in zip_longest(_PERIODS_MS, starts, starts[1:]):
+        if not slots[length]:
+            crowded = F.lit(False)
+            break
+        crowded &= _slot(keys, start).isin(slots[length])
+        if finer is not None:
+            slices.append(F.when(crowded, finer).otherwise(0))
+
+    flooded = F.col("time_ms").isNull() | crowded
     slices += [F.when(flooded, F.col(name)).otherwise("") for name in ties]
     slices.append(F.when(flooded, line_block()).otherwise(0))
-    return Ordering(keys, ["time_ms", *ties, "line_number"], slices, piled=bool(crowded[_ONE_LINE]))
+    return Ordering(keys, ["time_ms", *ties, "line_number"], slices, piled=bool(slots[_ONE_LINE]))
 
 
 def with_nearby(
@@ -263,14 +269,14 @@ def _carried_totals(
     )
 
 
-def _crowded_periods(
+def _crowded_slots(
     rows: DataFrame, keys: Sequence[str], parse: Callable[[DataFrame], DataFrame]
 ) -> dict[int, list[int]]:
-    """For each slice length, the starts of the periods in which one group has too many rows.
+    """For each slice length, the `_slot` of every group and period that has too many rows.
 
     The counts are estimated from random probes. They only decide where slices end, never what a
-    query returns. Past the fixed number of periods reported, no other can hold more than about a
-    thousandth of all rows.
+    query returns. However many floods there are, they fill a bounded number of slots and all get
+    cut; a quiet period that shares a slot with one is merely cut finer than it needs.
     """
     settings = rows.sparkSession.conf
     crowded: dict[int, list[int]] = {length: [] for length in (*_PERIODS_MS, _ONE_LINE)}
@@ -288,15 +294,18 @@ def _crowded_periods(
         .groupBy(*keys, "length", start.alias("start"))
         .agg((F.count(start) * rows_per_probe).alias("rows"))
         .where(F.col("rows") > max_rows)
-        # A period sorts before its own parts, so none is cut finer than the period around it.
-        .orderBy(F.desc("rows"), F.desc("length"))
-        .limit(_MAX_CROWDED_PERIODS)
+        .select("length", _slot(keys, F.col("start")))
+        .distinct()
     )
-    for period in periods.collect():
-        crowded[period["length"]].append(period["start"])
+    for length, slot in periods.collect():
+        crowded[length].append(slot)
     return crowded
 
 
+def _slot(keys: Sequence[str], start: Column) -> Column:
+    return F.pmod(F.xxhash64(*keys, start.cast("bigint")), F.lit(_SLOTS))
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size of the largest source behind `rows`, which Spark knows without running a job."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

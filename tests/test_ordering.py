@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from logscope.operators.joins import asof_join
+from logscope.operators.joins import asof_join, range_join
 from logscope.operators.ordering import Running, time_ordering, with_nearby, with_running
 from logscope.operators.ranking import top_k, with_rank
 from tests.builders import rows, table
@@ -90,3 +90,20 @@ def test_asof_join_includes_events_at_the_same_position(spark):
     events = table(spark, [("a", 5), ("a", 1), ("b", 0), (None, 0)], "key string, at int")
     joined = asof_join(asked, events, ["key"], "at", 4, seen=Running.sum(F.lit(1)))
     assert rows(joined) == [(None, 5, None), ("a", 0, None), ("a", 5, 2), ("a", 5, 2), ("a", 99, 2)]
+
+
+def test_every_flood_is_split_however_many_there_are(spark, configure):
+    configure({"spark.logscope.smallInputBytes": 0, "spark.logscope.maxSliceRows": 10})
+    floods = spark.range(5_000 * 30).selectExpr("'a' log", "id line_number", "id * 2000 time_ms")
+    ordering = time_ordering(floods, ["log"])
+    assert ordering.label(floods).groupBy(*ordering.slice_key).count().where("count > 1").isEmpty()
+
+
+def test_range_join_agrees_with_comparing_all_pairs(spark, as_if_huge):
+    rng = random.Random(2)
+    places = [rng.randrange(-(4**size), 4**size) for size in range(25) for _ in range(6)]
+    points = table(spark, [(rng.choice("ab"), at) for at in places], "key string, at bigint")
+    spans = [(rng.choice("ac"), *rng.choices(places[:n], k=2)) for n in range(1, len(places))]
+    intervals = table(spark, spans, "key string, start bigint, end bigint")
+    joined = range_join(points, intervals, ["key"], *map(F.col, ("at", "start", "end")))
+    assert rows(joined) == rows(points.join(intervals, "key").where("start <= at AND at < end"))
