@@ -17,6 +17,7 @@ from logscope.workspace import materialize
 # Counters kept per candidate sought. The sketch's counts are then off by less than a tenth of the
 # share that makes a message heavy.
 _COUNTERS_PER_CANDIDATE = 16
+_MAX_COUNTERS = 1_000_000
 
 
 def message_templates(entries: DataFrame) -> DataFrame:
@@ -115,23 +116,24 @@ def message_field_stats(entries: DataFrame) -> DataFrame:
 def approx_heavy_messages(entries: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The messages that make up at least `min_share` of all entries, without counting every one.
 
-    A frequent-items sketch of fixed size, over hashes of the messages, names at most
-    `2 / min_share` candidates. Only those are then counted, so few texts are ever shuffled.
+    A frequent-items sketch, over hashes of the messages, names the candidates within the scan. Only
+    those are then counted, so few texts are ever shuffled. The sketch sees redelivered rows too,
+    and is made larger in proportion to them; only if it would outgrow Spark's limit do they go
+    first.
     """
-    sought = math.ceil(2 / min_share)
+    total = tally(entries).agg(F.sum("entries")).first()[0] or 0
     digest = F.xxhash64("message").alias("digest")
-    sketch = once(entries, digest).agg(
-        F.count("*").alias("total_entries"),
-        F.call_function(
-            "approx_top_k", F.col("digest"), F.lit(sought), F.lit(sought * _COUNTERS_PER_CANDIDATE)
-        ).alias("top"),
-    )
-    candidates = sketch.select("total_entries", F.explode("top.item").alias("digest"))
+    sketched, rows_per_entry = entries.select(digest), (entries.count() + 1) / (total + 1)
+    if 2 * rows_per_entry / min_share > _MAX_COUNTERS // _COUNTERS_PER_CANDIDATE:
+        sketched, rows_per_entry = once(entries, digest), 1
+    sought = math.ceil(2 * rows_per_entry / min_share)
+    top = F.expr(f"approx_top_k(digest, {sought}, {sought * _COUNTERS_PER_CANDIDATE})")
+    candidates = sketched.agg(top.alias("top")).select(F.explode("top.item").alias("digest"))
     suspects = entries.select("*", digest).join(materialize(candidates, "candidates"), "digest")
     return (
-        tally(suspects, "message", "total_entries")
-        .groupBy("message", "total_entries")
+        tally(suspects, "message")
+        .groupBy("message")
         .agg(F.sum("entries").alias("estimated_count"))
+        .withColumn("total_entries", F.lit(total).cast("bigint"))
         .where(F.col("estimated_count") / F.col("total_entries") >= min_share)
-        .select("message", "estimated_count", "total_entries")
     )
