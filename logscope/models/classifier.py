@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from logscope.workspace import materialize
 
 _FEATURE_SLOTS = 1 << 16
-_MAX_ITERATIONS = 40
+
+# The optimizer stops when its loss settles. Spark wants a limit to its passes, so it gets none that
+# could be reached.
+_TOLERANCE = 1e-6
+_UNLIMITED = 2**31 - 1
 
 
 def feature(name: str, *values: Column | str) -> Column:
@@ -43,7 +47,8 @@ def fit_classifier(examples: DataFrame, label: str, penalty: float) -> PipelineM
         weightCol="count",
         regParam=penalty / total_weight,
         standardization=False,
-        maxIter=_MAX_ITERATIONS,
+        tol=_TOLERANCE,
+        maxIter=_UNLIMITED,
     )
     return Pipeline(stages=[hashing, regression]).fit(weighted)
 

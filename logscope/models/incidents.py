@@ -5,7 +5,8 @@ rates explain. Troubled periods that overlap or touch, in whichever services, fo
 Its suspects are of three kinds, each ranked by a `score` between 0 and 1:
 
 - `service`: by the strength of its evidence and by how early it showed it, as trouble spreads.
-- `release`: what a suspect service was running, discounted by how long it had been running well.
+- `release`: a suspect service's score, shared out by the release under which its extra symptoms
+  were logged, and discounted by how long that had been running well.
 - `call_site`: a suspect service's score, shared out by where its extra symptoms were logged.
 """
 
@@ -14,11 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logscope.analyses.releases import release_periods, with_live_release
+from logscope.analyses.releases import release_periods
 from logscope.functions.levels import is_error
 from logscope.functions.names import service_of
 from logscope.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, period_start, working_gap
 from logscope.operators.counting import sums
+from logscope.operators.joins import lookup_join
+from logscope.operators.ranking import with_rank
 from logscope.operators.sessions import chain_spans
 from logscope.operators.timing import parse_true_times, timeline, with_gaps
 from logscope.sources.tables import CALL_SITE
@@ -40,7 +43,6 @@ class IncidentSettings:
             from raising incidents in a small service.
         onset_half_life_ms: A service that gets into trouble this much later is half as suspect.
         release_half_life_ms: A release that had been live this long is half as suspect.
-        suspects: How many suspects of each kind are named per incident.
     """
 
     period_ms: int = 30 * MINUTE_MS
@@ -49,7 +51,6 @@ class IncidentSettings:
     min_evidence: float = 7.0
     onset_half_life_ms: int = 10 * MINUTE_MS
     release_half_life_ms: int = 12 * HOUR_MS
-    suspects: int = 5
 
 
 def incident_root_causes(
@@ -60,54 +61,46 @@ def incident_root_causes(
 ) -> DataFrame:
     """One row per incident and suspect, with the `errors` and `stalls` that speak against it and
     the number of them that was to be `expected`."""
-    cells = materialize(_symptoms(entries, zone_offsets, settings), "symptoms")
+    cells = materialize(_symptoms(entries, deployments, zone_offsets, settings), "symptoms")
     troubled = materialize(_troubled_periods(cells, settings), "troubled")
     troubled = materialize(troubled.join(_incidents(troubled, settings), "period"), "incidents")
     services = materialize(_suspect_services(troubled, settings), "suspects")
 
-    age_ms = F.greatest(F.col("onset_ms") - F.col("live_from_us") / 1000, F.lit(0))
-    releases = with_live_release(
-        services.withColumn("noticed_ms", F.col("onset_ms") + settings.period_ms - 1),
-        release_periods(deployments),
-        "noticed_ms",
-    ).withColumn("score", F.col("score") * _halved(age_ms, settings.release_half_life_ms))
-
     suspects = services.withColumn("suspect_kind", F.lit("service"))
+    releases = _suspect_releases(cells, troubled, services, settings)
     sites = _suspect_sites(cells, troubled, services)
     for kind, rows in (("release", releases), ("call_site", sites)):
         suspects = suspects.unionByName(
             rows.withColumn("suspect_kind", F.lit(kind)), allowMissingColumns=True
         )
-    likeliest_first = Window.partitionBy("incident_id", "suspect_kind").orderBy(
-        F.desc("score"), "service", *CALL_SITE
+    who = ["service", "deployment_id", "release_tag", *CALL_SITE]
+    evidence = ["errors", "stalls", "expected", "score"]
+    ranked = with_rank(
+        materialize(suspects.select(*_INCIDENT, "suspect_kind", *who, *evidence), "suspects"),
+        ["incident_id", "suspect_kind"],
+        [-F.col("score"), *who],
+        "suspect_rank",
     )
-    return suspects.select(
-        *_INCIDENT,
-        "suspect_kind",
-        F.row_number().over(likeliest_first).alias("suspect_rank"),
-        "service",
-        "deployment_id",
-        "release_tag",
-        *CALL_SITE,
-        "errors",
-        "stalls",
-        "expected",
-        "score",
-    ).where(F.col("suspect_rank") <= settings.suspects)
-
-
-def _symptoms(entries: DataFrame, zone_offsets: DataFrame, settings: IncidentSettings) -> DataFrame:
-    """Entries, errors and stalls per service, period and call site.
+    return ranked.select(*_INCIDENT, "suspect_kind", "suspect_rank", *who, *evidence)
+
+
+def _symptoms(
+    entries: DataFrame, deployments: DataFrame, zone_offsets: DataFrame, settings: IncidentSettings
+) -> DataFrame:
+    """Entries, errors and stalls per service, period, live `release` and call site.
 
     Services are compared in true time. Where that is unknown, the time of arrival stands in.
     """
     true_ms = F.coalesce("time_ms", F.unix_millis("collected_at"))
-    placed = parse_true_times(entries, zone_offsets).withColumn(
-        "period", period_start(true_ms, settings.period_ms)
-    )
+    placed = parse_true_times(entries, zone_offsets).withColumn("true_ms", true_ms)
+    release = F.struct("live_from_us", "deployment_id", "release_tag")
+    histories = release_periods(deployments).groupBy("service").agg(F.collect_list(release))
+    so_far = F.filter("releases", lambda each: each["live_from_us"] <= F.col("true_ms") * 1000)
     return (
-        with_gaps(timeline(placed, "period", *CALL_SITE, is_error()))
-        .groupBy(service_of(), "period", *CALL_SITE)
+        with_gaps(timeline(placed, service_of(), "true_ms", *CALL_SITE, is_error()))
+        .transform(lookup_join, histories.toDF("service", "releases"), ["service"], "left")
+        .withColumn("period", period_start(F.col("true_ms"), settings.period_ms))
+        .groupBy("service", "period", F.array_max(so_far).alias("release"), *CALL_SITE)
         .agg(
             F.count("*").alias("entries"),
             F.count_if("is_error").alias("errors"),
@@ -176,6 +169,26 @@ def _suspect_services(troubled: DataFrame, settings: IncidentSettings) -> DataFr
     )
 
 
+def _suspect_releases(
+    cells: DataFrame, troubled: DataFrame, services: DataFrame, settings: IncidentSettings
+) -> DataFrame:
+    suspect = ["incident_id", "service"]
+    periods = troubled.selectExpr(*suspect, "period", "expected / entries AS usual_rate")
+    excess = F.greatest(F.col("errors") + F.col("stalls") - F.col("expected"), F.lit(0))
+    share = F.try_divide(excess, F.sum(excess).over(Window.partitionBy(*suspect)))
+    age_ms = F.greatest(F.col("onset_ms") - F.col("live_from_us") / 1000, F.lit(0))
+    blame = F.zeroifnull(share) * _halved(age_ms, settings.release_half_life_ms)
+    return (
+        cells.join(periods, ["service", "period"])
+        .groupBy(*suspect, "release")
+        .agg(*sums("errors", "stalls"), F.expr("sum(entries * usual_rate) AS expected"))
+        .join(services.select(*_INCIDENT, "service", "onset_ms", "score"), suspect)
+        .select("*", "release.*")
+        .withColumn("score", F.col("score") * blame)
+        .where("release IS NOT NULL")
+    )
+
+
 def _suspect_sites(cells: DataFrame, troubled: DataFrame, services: DataFrame) -> DataFrame:
     suspect, site = ["incident_id", "service"], ["service", *CALL_SITE]
     symptoms = F.col("errors") + F.col("stalls")

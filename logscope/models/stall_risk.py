@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logscope.functions.messages import headline, mask_variables
+from logscope.functions.messages import mask_variables
 from logscope.functions.names import pool_of, service_of
 from logscope.functions.times import SECOND_MS, working_gap
 from logscope.models.classifier import feature, fit_classifier, with_probability
@@ -77,7 +77,7 @@ def score_stall_risk(entries: DataFrame, folder: str) -> DataFrame:
 
 def _inputs() -> list[Column | str]:
     """The fields of an entry that the model sees, besides its file and thread."""
-    return [*CALL_SITE, "log_level", F.xxhash64(mask_variables(headline())).alias("template")]
+    return [*CALL_SITE, "log_level", F.xxhash64(mask_variables("message")).alias("template")]
 
 
 def _with_features(entries: DataFrame) -> DataFrame:

@@ -1,15 +1,21 @@
 """Learn message templates, with words as well as numbers for variables, from the logs alone.
 
-Words that hold a digit are variables from the start; masking them turns a headline into a *shape*.
-For other words, the evidence is the call site: a logging statement repeats its constant words in
-all of its shapes, and each value of a variable in only a few. A template learned at some sites then
-serves every message that fits it, also at sites too quiet to reveal their variables.
+Every line of a message counts, those of stack traces too. Words that hold a digit are variables
+from the start; masking them turns a line into a *shape*. Other variables are found in three steps:
+
+1. A logging statement repeats its constant words in all of its shapes, and each value of a variable
+   in only a few. This finds variables that change together.
+2. Templates that differ in a single word are merged, again and again, where that word takes enough
+   values. This finds variables that are fixed at each call site and vary between them.
+3. A template that fits into a learned one gives way to it. This serves rare messages.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logscope.functions.messages import WILDCARD, headline, mask_variables
+from logscope.functions.messages import WILDCARD
 from logscope.operators.counting import once
 from logscope.operators.joins import lookup_join, with_group_totals
 from logscope.operators.ranking import top_k
@@ -18,127 +24,206 @@ from logscope.workspace import materialize
 
 _SEPARATOR = r"[,:;]?[ \t]+|[=/]"
 
-# `is_variable` holds one flag per word.
-_PATTERN = ["layout", "is_variable"]
-_USUAL_PATTERNS = 32
-
 
-def learn_templates(entries: DataFrame, min_variants: int = 3) -> DataFrame:
-    """Every distinct `shape` with its `template` and `variable_positions`, counting words from 1.
+def learn_templates(entries: DataFrame, site_variants: int = 3, variants: int = 5) -> DataFrame:
+    """The `template` of every distinct `shape` of a line.
 
-    A word becomes a variable where one call site shows `min_variants` shapes of a template, or
-    several sites together show as many alternatives.
+    A word becomes a variable where one call site shows `site_variants` values of it, or all sites
+    together show `variants`. A template always keeps at least one constant word.
     """
-    sightings = entries.select(*CALL_SITE, mask_variables(headline()).alias("shape")).distinct()
-    sightings = materialize(sightings.withColumn("id", F.monotonically_increasing_id()), "shapes")
-    shapes = _with_words(sightings.select("shape").distinct())
-
-    numbers = F.transform("words", lambda word: word.contains(WILDCARD))
-    literal = shapes.withColumn("is_variable", numbers).select(
-        "shape", *_PATTERN, _template(), F.lit(0).alias("support")
-    )
-    own = literal.unionByName(_propose_templates(_with_words(sightings), min_variants))
-    own = materialize(own, "templates")
-    known = own.groupBy(*_PATTERN, "template").agg(F.max("support").alias("support"))
-
-    # Besides its own templates, a shape tries those of other sites. It looks them up by their text,
-    # once for each of the usual patterns of variables in its layout.
-    patterns = known.groupBy(*_PATTERN).agg(F.sum(F.col("support") + 1).alias("uses"))
-    usual = top_k(patterns, ["layout"], [-F.col("uses"), "is_variable"], _USUAL_PATTERNS)
-    variables = F.size(_positions("is_variable"))
-    borrowed = (
-        lookup_join(shapes, usual, ["layout"])
-        .where(variables - F.size(_positions(numbers)) <= F.size("words") - variables)
-        .select("shape", *_PATTERN, _template())
-        .transform(lookup_join, known, [*_PATTERN, "template"])
-    )
-    best = top_k(own.unionByName(borrowed), ["shape"], [-F.col("support"), -variables, "template"])
-    return best.select("shape", "template", _positions("is_variable").alias("variable_positions"))
+    site, line = F.xxhash64(*CALL_SITE), F.explode(F.split("message", "\n"))
+    lines = entries.select(site.alias("site"), line.alias("line"))
+    sightings = materialize(lines.select("site", _shape(F.col("line"))).distinct(), "shapes")
+    forms = materialize(_within_sites(sightings, site_variants), "templates")
+    while not (wider := _one_word_wider(forms, site_variants, variants)).isEmpty():
+        forms = materialize(_widened(forms, wider), "templates")
+    forms = _widened(forms, _fitting_learned(forms, variants)).drop("site")
+    return top_k(forms, ["shape"], [_constant_words("template"), "template"])
 
 
 def assign_templates(entries: DataFrame, templates: DataFrame) -> DataFrame:
     """Give every entry its template, out of `templates` that were learned from these entries.
 
-    A stack trace or dump after the headline is one last variable. So an entry's `parameters`, put
-    in place of the wildcards, give its whole message back.
+    An entry's template has a line for each line of its message. Its `parameters`, put in place of
+    the wildcards, give the whole message back; `variable_positions` counts their words from 1.
     """
-    message, positions = F.col("message"), F.col("variable_positions")
-    has_rest = message.contains("\n")
-    rest = F.substr(message, F.instr(message, "\n") + 1)
-    with_rest = {
-        "template": F.concat_ws("\n", "template", F.when(has_rest, WILDCARD)),
-        "variable_positions": F.array_compact(
-            F.array_append(positions, F.when(has_rest, F.size("words")))
+    line = F.struct("index", "template", _words("line").alias("words"))
+    flags = F.transform(
+        F.flatten(F.transform("lines.template", lambda template: _words(template))),
+        lambda word, at: F.when(word == WILDCARD, at + 1),
+    )
+    whole = {
+        "template": F.array_join("lines.template", "\n"),
+        "variable_positions": F.array_compact(flags),
+        "parameters": F.array_compact(
+            F.zip_with(F.flatten("lines.words"), flags, lambda word, at: F.when(at > 0, word))
         ),
     }
     return (
-        once(entries, message)
-        .withColumn("shape", mask_variables(headline()))
+        once(entries, "message")
+        .select(*LINE, F.posexplode(F.split("message", "\n")).alias("index", "line"))
+        .select("*", _shape(F.col("line")))
         .transform(lookup_join, materialize(templates, "assignments"), ["shape"])
-        .withColumn("words", F.array_append(F.split(headline(), _SEPARATOR), rest))
-        .withColumns(with_rest)
-        .select(
-            *LINE,
-            F.substring(F.sha2("template", 256), 1, 16).alias("template_id"),
-            "template",
-            positions,
-            F.transform(positions, lambda at: F.element_at("words", at)).alias("parameters"),
+        .groupBy(*LINE)
+        .agg(F.sort_array(F.collect_list(line)).alias("lines"))
+        .withColumns(whole)
+        .select(*LINE, F.substring(F.sha2("template", 256), 1, 16).alias("template_id"), *whole)
+    )
+
+
+def _within_sites(sightings: DataFrame, min_variants: int) -> DataFrame:
+    """Add a first `template`, with wildcards for the words that few of the site's shapes have."""
+    places = _places(sightings.withColumn("template", F.col("shape")), "site").where("is_constant")
+    same_shape = Window.partitionBy("site", "id")
+    varies = F.max("shapes").over(same_shape) >= min_variants * F.col("shapes")
+    proposals = (
+        with_group_totals(places, ["site", "place"], shapes=F.count("*"))
+        .withColumn("varies", varies)
+        .groupBy("site", "id")
+        .agg(
+            F.collect_set(F.when(F.col("varies"), F.col("index"))).alias("blanks"),
+            F.bit_xor(F.when(F.col("varies"), F.col("blanking"))).alias("blanking"),
         )
+        .where("blanking IS NOT NULL")
+        .withColumn("wider_id", F.col("id").bitwiseXOR(F.col("blanking")))
+    )
+    proposals = with_group_totals(materialize(proposals), ["site", "wider_id"], shapes=F.count("*"))
+    confirmed = proposals.where(F.col("shapes") >= min_variants)
+    template = _blanked(F.col("shape"), lambda _, at: F.array_contains("blanks", at))
+    return (
+        sightings.withColumn("id", _template_id("shape"))
+        .join(confirmed, ["site", "id"], "left")
+        .select("site", "shape", template.alias("template"))
     )
 
 
-def _with_words(shapes: DataFrame) -> DataFrame:
-    """Cut each shape into `words` and `separators`; equal separators make an equal `layout`."""
-    return shapes.withColumns(
-        {
-            "words": F.split("shape", _SEPARATOR),
-            "separators": F.regexp_extract_all("shape", F.lit(_SEPARATOR), 0),
-        }
-    ).withColumn("layout", F.xxhash64("separators"))
+def _one_word_wider(forms: DataFrame, site_variants: int, variants: int) -> DataFrame:
+    """The `wider` form of every `template` that has a word with enough values, the most first."""
+    open_ones = forms.select("site", "template").where(_constant_words("template") > 1).distinct()
+    holes = _places(open_ones, "site").where("is_constant")
+    holes = holes.withColumn("wider_id", F.col("id").bitwiseXOR(F.col("blanking")))
+    values = holes.groupingSets([["wider_id"], ["wider_id", "site"]], "wider_id", "site").agg(
+        F.count_distinct("id").alias("values")
+    )
+    enough = F.col("values") >= F.when(F.isnull("site"), variants).otherwise(site_variants)
+    variable = values.where(enough).groupBy("wider_id").agg(F.max("values").alias("values"))
+    choices = lookup_join(holes, variable, ["wider_id"]).select("id", "index", "values")
+    wider = _blanked(F.col("template"), lambda _, at: at == F.col("index"))
+    return materialize(
+        _with_ids(open_ones)
+        .join(top_k(choices, ["id"], [-F.col("values"), "index"]), "id")
+        .select("template", wider.alias("wider")),
+        "widenings",
+    )
+
 
+def _fitting_learned(forms: DataFrame, variants: int) -> DataFrame:
+    """For every `template` that fits into learned ones, the widest of those as `wider`.
 
-def _propose_templates(sightings: DataFrame, min_variants: int) -> DataFrame:
-    """Shapes with a template that has variable words; its `support` counts their alternatives."""
-    words = sightings.select(
-        "id",
-        F.xxhash64(*CALL_SITE, "layout").alias("statement"),
-        F.posexplode("words").alias("index", "word"),
+    A learned template is first widened at each word where those that nearly fit it show enough
+    values. That joins two variables of which few combinations occur.
+    """
+    templates = materialize(_with_ids(forms), "templates")
+    learned = forms.where("template <> shape").select("template")
+    index = F.get("misfits", 0).alias("index")
+    widened = (
+        _matches(templates, learned.where(_constant_words("template") > 1), misfits=1)
+        .groupBy("wider", index)
+        .agg(F.count_distinct(F.get(_words("template"), index)).alias("other_values"))
+        .where(F.col("other_values") + 1 >= variants)
+        .select(_blanked(F.col("wider"), lambda _, at: at == F.col("index")).alias("template"))
     )
-    is_number, varies = F.col("word").contains(WILDCARD), F.col("varies")
-    same_shape, shapes = Window.partitionBy("id"), F.when(~is_number, F.col("shapes"))
-    # How many values a word's place seems to take. Where no place of a shape takes `min_variants`,
-    # the one that takes the most is still put forward, for other sites to confirm.
-    steadiest = F.max(shapes).over(same_shape)
-    values, most_values = steadiest / shapes, steadiest / F.min(shapes).over(same_shape)
-    enough = F.greatest(F.least(most_values, F.lit(min_variants)), F.lit(2))
-    flags = F.sort_array(F.collect_list(F.struct("index", (is_number | varies).alias("flag"))))
-    patterns = (
-        with_group_totals(words, ["statement", "index", "word"], shapes=F.count("*"))
-        .withColumn("varies", ~is_number & (values >= enough))
-        .groupBy("id")
-        .agg(
-            flags["flag"].alias("is_variable"),
-            F.count_if(varies).alias("variable_words"),
-            F.count_if(~is_number & ~varies).alias("constant_words"),
-        )
-        .where("variable_words BETWEEN 1 AND constant_words")
+    pairs = _matches(templates, materialize(learned.union(widened).distinct()), misfits=0)
+    return top_k(pairs.drop("misfits"), ["template"], [_constant_words("wider"), "wider"])
+
+
+def _matches(templates: DataFrame, patterns: DataFrame, misfits: int) -> DataFrame:
+    """Pair each `template` with the patterns (`wider`) that it fits in all but a few `misfits`.
+
+    It must then have one of the pattern's `misfits + 1` rarest words in place, so only those are
+    looked up.
+    """
+    places = _places(templates).where("is_constant").select("id", "place")
+    anchors = lookup_join(_places(patterns.distinct()), places.groupBy("place").count(), ["place"])
+    rarest = top_k(anchors, ["id"], ["count", "place"], misfits + 1).join(_with_ids(patterns), "id")
+    fits = F.zip_with(_words("template"), _words("wider"), lambda a, b: (a == b) | (b == WILDCARD))
+    missed = F.array_compact(F.transform(fits, lambda fit, at: F.when(~fit, at)))
+    return (
+        lookup_join(places, rarest.selectExpr("place", "template AS wider"), ["place"])
+        .join(templates, "id")
+        .select("template", "wider", missed.alias("misfits"))
+        .where(F.size("misfits") <= misfits)
     )
-    proposals = sightings.join(patterns, "id").select(*CALL_SITE, "shape", *_PATTERN, _template())
-    alternatives = F.count("*") - F.count_distinct(*CALL_SITE)
+
+
+def _widened(forms: DataFrame, wider: DataFrame) -> DataFrame:
+    joined = lookup_join(forms, wider, ["template"], "left")
+    return joined.select("site", "shape", F.coalesce("wider", "template").alias("template"))
+
+
+def _with_ids(forms: DataFrame) -> DataFrame:
+    return forms.select("template").distinct().withColumn("id", _template_id("template"))
+
+
+def _places(templates: DataFrame, *keys: str) -> DataFrame:
+    """A row for each word of each template, without any text.
+
+    `place` is a hash of the word, its `index` and the line's separators. A template's `id` is the
+    XOR of its places, so XOR with `blanking` gives the id that it would have with a wildcard there.
+    """
+    layout, index, word = F.col("layout"), F.col("index"), F.col("word")
+    place = F.xxhash64(layout, index, word)
     return (
-        materialize(proposals, "proposals")
-        .transform(with_group_totals, [*_PATTERN, "template"], support=alternatives)
-        .where(F.col("support") >= min_variants - 1)
-        .drop(*CALL_SITE)
+        templates.withColumns({"id": _template_id("template"), "layout": _layout("template")})
+        .select(*keys, "id", layout, F.posexplode(_words("template")).alias("index", "word"))
+        .select(
+            *keys,
+            "id",
+            index,
+            place.alias("place"),
+            place.bitwiseXOR(F.xxhash64(layout, index, F.lit(WILDCARD))).alias("blanking"),
+            _is_constant(word).alias("is_constant"),
+        )
+    )
+
+
+def _template_id(template: str) -> Column:
+    def of_layout(layout: Column) -> Column:
+        places = F.transform(_words(template), lambda word, at: F.xxhash64(layout, at, word))
+        return F.aggregate(places, F.lit(0).cast("bigint"), lambda all_, one: all_.bitwiseXOR(one))
+
+    return F.transform(F.array(_layout(template)), of_layout)[0]
+
+
+def _shape(line: Column) -> Column:
+    masked = _blanked(line, lambda word, _: word.rlike("[0-9]") | word.contains(WILDCARD))
+    return masked.alias("shape")
+
+
+def _blanked(line: Column, is_variable: Callable[[Column, Column], Column]) -> Column:
+    """The line with a wildcard for every word that `is_variable`, given the word and its index."""
+    words = F.transform(
+        _words(line), lambda word, at: F.when(is_variable(word, at), WILDCARD).otherwise(word)
     )
+    pieces = F.zip_with(words, _separators(line), lambda word, after: F.concat_ws("", word, after))
+    return F.array_join(pieces, "")
+
+
+def _words(line: Column | str) -> Column:
+    return F.split(line, _SEPARATOR)
+
+
+def _separators(line: Column | str) -> Column:
+    return F.regexp_extract_all(line, F.lit(_SEPARATOR), 0)
+
+
+def _layout(line: str) -> Column:
+    return F.xxhash64(_separators(line))
 
 
-def _template() -> Column:
-    """Put a shape's words and separators together again, with wildcards for its variables."""
-    words = F.zip_with("words", "is_variable", lambda w, flag: F.when(flag, WILDCARD).otherwise(w))
-    pieces = F.zip_with(words, "separators", lambda word, after: F.concat_ws("", word, after))
-    return F.array_join(pieces, "").alias("template")
+def _is_constant(word: Column) -> Column:
+    return ~word.isin("", WILDCARD)
 
 
-def _positions(flags: Column | str) -> Column:
-    return F.array_compact(F.transform(flags, lambda flag, index: F.when(flag, index + 1)))
+def _constant_words(template: str) -> Column:
+    return F.size(F.filter(_words(template), _is_constant))

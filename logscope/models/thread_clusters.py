@@ -1,5 +1,7 @@
 """Group threads by how they behave, to tell workers, pollers, timers and troubled ones apart."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -16,6 +18,10 @@ FEATURES = ("volume", "pace", "error_share")
 _ATTEMPTS = 4
 
 
+class LooseClustersWarning(UserWarning):
+    """The threads don't fall into as many tight clusters as were asked for."""
+
+
 def thread_behavior(entries: DataFrame, min_gaps: int = 5) -> DataFrame:
     """For each thread with `min_gaps`: `volume`, the logarithm of its entries; `pace`, that of one
     plus its median gap; and the `error_share` of its entries."""
@@ -62,12 +68,20 @@ def thread_behavior_clusters(entries: DataFrame, clusters: int = 5) -> DataFrame
 
 def _fit(points: DataFrame, clusters: int, total_spread: float) -> KMeansModel:
     """K-means can settle badly, so it starts afresh until it uses all clusters and explains half of
-    the spread. If the points don't allow that, the tightest attempt stands."""
+    the spread. If the points don't allow that, the tightest attempt stands, with a warning."""
     attempts = []
     for seed in range(_ATTEMPTS):
-        k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id")
-        model = k_means.fit(points)
-        if model.summary.trainingCost <= total_spread / 2 and all(model.summary.clusterSizes):
+        k_means = KMeans(k=clusters, seed=seed, maxIter=2**31 - 1, tol=1e-3)
+        model = k_means.setPredictionCol("cluster_id").fit(points)
+        if model.summary.trainingCost <= total_spread / 2 and _clusters_used(model) == clusters:
             return model
         attempts.append(model)
-    return min(attempts, key=lambda attempt: attempt.summary.trainingCost)
+    best = min(attempts, key=lambda attempt: attempt.summary.trainingCost)
+    used, left = _clusters_used(best), best.summary.trainingCost / total_spread
+    problem = f"Threads fill {used} of {clusters} clusters, which leave {left:.0%} of the spread"
+    warnings.warn(problem, LooseClustersWarning, stacklevel=3)
+    return best
+
+
+def _clusters_used(model: KMeansModel) -> int:
+    return sum(size > 0 for size in model.summary.clusterSizes)

@@ -10,9 +10,8 @@ from logscope.workspace import materialize
 
 _HOURS_PER_WEEK = WEEK_MS // HOUR_MS
 
-# Each week counts half as much as the one after it, so those before the last twelve hardly count.
+# Each week counts half as much as the one after it.
 _WEEKLY_DECAY = 0.5
-_HISTORY_WEEKS = 12
 
 # A service that has shrunk is not expected to grow back by more than this factor in one week.
 _MAX_REBOUND = 1.5
@@ -87,8 +86,8 @@ def log_volume_forecast(entries: DataFrame) -> DataFrame:
 
 
 def _whole_weeks(volume: DataFrame, start_ms: int) -> DataFrame:
-    """Every hour (`slot`) of each service's recent weeks, with 0 where it delivered nothing."""
-    weeks = F.least(F.ceil((start_ms - F.min("hour")) / WEEK_MS), F.lit(_HISTORY_WEEKS))
+    """Every hour (`slot`) of all of each service's weeks, with 0 where it delivered nothing."""
+    weeks = F.ceil((start_ms - F.min("hour")) / WEEK_MS)
     return (
         volume.where(F.col("hour") < start_ms)
         .groupBy("service")

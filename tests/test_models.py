@@ -1,5 +1,6 @@
 """Models are accurate on data they haven't seen, and find what a test plants for them."""
 
+import itertools
 import json
 import math
 import random
@@ -8,7 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logscope.models import alert_triage, incidents, queries, stall_risk, templates, volume_forecast
+from logscope.models import (
+    alert_triage,
+    incidents,
+    queries,
+    stall_risk,
+    templates,
+    thread_clusters,
+    volume_forecast,
+)
+from logscope.models.classifier import fit_classifier
 from logscope.sources.tables import LINE, read_entries, read_table
 from tests.builders import at, entry, rows, table
 from tests.compare import sql_rows
@@ -153,7 +163,7 @@ def test_templates_have_words_and_numbers_for_variables(spark):
     given = table(spark, entries, "log_entries")
     assigned = templates.assign_templates(given, templates.learn_templates(given))
     assert rows(assigned, "line_number", "template") == [
-        *enumerate([*truth, "cache hit for key <*>\n<*>"])
+        *enumerate([*truth, "cache hit for key <*>\n\tat a.B()"])
     ]
 
 
@@ -206,3 +216,87 @@ def test_a_bad_release_is_blamed_for_the_incident_that_it_spreads(spark):
         ("release", "db", "bad", None),
         ("service", "db", None, None),
     ]
+
+
+def outage_suspects(spark, minutes, deployments, sites=1):
+    """Two calm days of one service, in which every entry of `minutes` in hour 30 is an error."""
+    entries = [
+        entry(n, n * 60_000, log_level="ERROR", class_line=f"e{n % sites}")
+        if 0 <= n - 30 * 60 < minutes
+        else entry(n, n * 60_000)
+        for n in range(48 * 60)
+    ]
+    return incidents.incident_root_causes(
+        table(spark, entries, "log_entries"),
+        table(spark, deployments, "deployments"),
+        table(spark, [("UTC", 0)], "zone_offsets"),
+    )
+
+
+def test_the_bad_release_is_blamed_and_not_the_fix(spark):
+    times = {"old": 0, "bad": 30 * HOUR - 60_000, "fix": 30 * HOUR + 20 * 60_000}
+    deployments = [(n, "shop", tag, at(ms)) for n, (tag, ms) in enumerate(times.items())]
+    releases = outage_suspects(spark, 20, deployments).where("suspect_kind = 'release'")
+    ranking = rows(releases, "suspect_rank", "release_tag", "score")
+    assert ranking == [(1, "bad", pytest.approx(1, abs=0.01)), (2, "fix", 0)]
+
+
+def test_all_suspects_are_ranked_also_without_a_deployment(spark):
+    ranks = rows(outage_suspects(spark, 24, [], sites=8), "suspect_kind", "suspect_rank")
+    assert ranks == [*(("call_site", rank) for rank in range(1, 9)), ("service", 1)]
+
+
+def test_a_calm_log_has_no_incident(spark):
+    assert outage_suspects(spark, 0, []).isEmpty()
+
+
+def test_the_forecast_counts_every_past_week(spark):
+    history = [("a", hour * HOUR, 10**6 if hour < 168 else 10) for hour in range(20 * 168)]
+    past = table(spark, history, "service string, hour bigint, entries bigint")
+    forecast = volume_forecast.forecast_week(past, 20 * 168 * HOUR).first()["forecast_entries"]
+    assert forecast == pytest.approx(10 + (10**6 - 10) / (2**20 - 1))
+
+
+def test_the_classifier_runs_until_its_loss_settles(spark):
+    rng = random.Random(5)
+    features = [[f"{kind}{int(rng.paretovariate(0.5))}" for kind in "abc"] for _ in range(3_000)]
+    examples = [(each, rng.random() < len(each[0]) / 6) for each in features]
+    model = fit_classifier(table(spark, examples, "features array<string>, y boolean"), "y", 0.01)
+    losses = model.stages[-1].summary.objectiveHistory
+    assert len(losses) > 41 and losses[-1] == pytest.approx(losses[-3], rel=1e-6)
+
+
+def test_threads_that_do_not_fill_the_clusters_are_reported(spark):
+    entries = [entry(n, n * 10 ** (n % 2), thread=f"t{n % 2}") for n in range(20)]
+    with pytest.warns(thread_clusters.LooseClustersWarning, match="2 of 5"):
+        clustered = thread_clusters.thread_behavior_clusters(table(spark, entries, "log_entries"))
+    assert rows(clustered, "cluster_id") == [(0,), (1,)]
+
+
+def test_templates_are_learned_across_call_sites_and_on_later_lines(spark, large_tables):
+    learned = templates.learn_templates(read_entries(spark, large_tables))
+    found = {template for (template,) in rows(learned, "template")}
+    expected = {
+        " sent to topic ": {"<*> sent to topic <*>"},
+        "cache miss for ": {"cache miss for <*> key <*>"},
+        " accepted - next": {"<*> accepted - next: <*>"},
+        "lock <*> ": {"lock <*> acquired", "lock <*> released"},
+        "pick * from": {"  pick * from <*>"},
+    }
+    assert {part: {each for each in found if part in each} for part in expected} == expected
+
+
+def test_a_rare_message_borrows_any_of_many_patterns(spark):
+    def message(name, places, word):
+        return " ".join([name, name, *(word if at in places else name for at in range(10))])
+
+    patterns = enumerate(itertools.combinations(range(10), 2))
+    names = {"k" * (number + 1): places for number, places in patterns}
+    sites = {"ash": "loud", "elm": "loud", "fir": "loud", "yew": "quiet"}
+    entries = [
+        entry(0, 0, class_name=name, class_line=site, message=message(name, places, word))
+        for name, places in names.items()
+        for word, site in sites.items()
+    ]
+    learned = templates.learn_templates(table(spark, entries, "log_entries"))
+    assert set(rows(learned, "template")) == {(message(*each, "<*>"),) for each in names.items()}
