@@ -1,11 +1,12 @@
-"""Questions about clocks: true time across zones, entries out of order, and delivery lag."""
+"""Questions about clocks: true time across zones, entries out of order, delivery lag and skew."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logscope.functions.names import service_of
+from logscope.functions.bitmaps import line_bits, line_word
+from logscope.functions.names import service_of, unrotated_name
 from logscope.functions.times import MINUTE_MS, period_start, utc_date
-from logscope.operators.counting import once, percentile, sum_where
+from logscope.operators.counting import once, percentile, sum_where, sums
 from logscope.operators.joins import lookup_join
 from logscope.operators.ordering import (
     Ordering,
@@ -14,6 +15,7 @@ from logscope.operators.ordering import (
     time_ordering,
     with_running,
 )
+from logscope.operators.ranking import with_rank
 from logscope.operators.timing import parse_true_times, thread_ordering, timeline, with_gaps
 from logscope.sources.tables import LINE
 from logscope.workspace import materialize
@@ -92,3 +94,28 @@ def delivery_lag(
             F.max(lag).alias("max_lag_ms"),
         )
     )
+
+
+def clock_skew(entries: DataFrame, zone_offsets: DataFrame) -> DataFrame:
+    """How far each host's clock is off, positive if it runs fast. Rotated logs count as one host.
+
+    Delivery only ever adds to a lag, so a host's smallest one is the fastest delivery minus its
+    skew. The median of those over all hosts, `usual_lag_ms`, stands for that of a true clock.
+    """
+    lag, smallest = F.unix_millis("collected_at") - F.col("time_ms"), F.col("min_lag_ms")
+    counts = {"entries": None, "known_lags": lag.isNotNull(), "early_entries": lag < 0}
+    hosts = materialize(
+        parse_true_times(entries, zone_offsets)
+        .groupBy("file_name", line_word())
+        .agg(
+            *(F.bit_count(line_bits(condition)).alias(name) for name, condition in counts.items()),
+            F.min(lag).alias("min_lag_ms"),
+        )
+        .groupBy(unrotated_name().alias("host"))
+        .agg(*sums(*counts), F.min(smallest).alias("min_lag_ms")),
+        "hosts",
+    )
+    known = hosts.select(smallest).dropna()
+    ranked = with_rank(known, [], [smallest], "position").withColumn("size", F.lit(known.count()))
+    usual = F.lit(ranked.agg(percentile("min_lag_ms", 50)).first()[0]).cast("bigint")
+    return hosts.withColumns({"usual_lag_ms": usual, "skew_ms": usual - smallest})

@@ -8,6 +8,7 @@ from logscope.analyses import (
     clocks,
     dashboards,
     errors,
+    locks,
     messages,
     raw_lines,
     releases,
@@ -55,6 +56,12 @@ def delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clocks.delivery_lag(read_entries(spark, tables_dir), zone_offsets)
 
 
+def clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each host's clock is off, judged by its smallest delivery lag."""
+    zone_offsets = read_table(spark, tables_dir, "zone_offsets")
+    return clocks.clock_skew(read_entries(spark, tables_dir), zone_offsets)
+
+
 def thread_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every thread's bursts of work."""
     return threads.thread_bursts(read_entries(spark, tables_dir))
@@ -127,7 +134,17 @@ def deadlock_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lock_hold_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long each lock was held, and how often it was never released."""
-    return tasks.lock_hold_times(read_entries(spark, tables_dir))
+    return locks.lock_hold_times(read_entries(spark, tables_dir))
+
+
+def lock_order_inversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pairs of locks that threads take in opposite orders, which can deadlock."""
+    return locks.lock_order_inversions(read_table(spark, tables_dir, "lock_entries"))
+
+
+def lock_wait_blame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The time that threads waited for each lock, charged to the statements that held it."""
+    return locks.lock_wait_blame(read_table(spark, tables_dir, "lock_entries"))
 
 
 def call_site_latency(spark: SparkSession, tables_dir: str) -> DataFrame:

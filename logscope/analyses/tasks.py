@@ -1,14 +1,12 @@
-"""Tasks and locks, as programs announce them in their messages. Task ids hold across files."""
+"""Tasks, as programs announce them in their messages. Task ids hold across files."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logscope.functions.messages import LOCK_EVENT, TASK_BEGIN, TASK_END, TASK_WAIT, captured
-from logscope.functions.names import service_of
+from logscope.functions.messages import TASK_BEGIN, TASK_END, TASK_WAIT, captured
 from logscope.operators.graphs import climb_to_roots, ring_structure
 from logscope.operators.joins import with_group_totals
-from logscope.operators.ordering import time_ordering
-from logscope.operators.timing import parse_timestamps, timeline, with_gaps
+from logscope.operators.timing import parse_timestamps
 from logscope.sources.tables import LINE, THREAD
 from logscope.workspace import materialize
 
@@ -110,31 +108,6 @@ def deadlock_groups(entries: DataFrame) -> DataFrame:
     )
 
 
-def lock_hold_times(entries: DataFrame) -> DataFrame:
-    """Per service and lock, how long it was held and how often acquiring and releasing don't pair.
-
-    An acquisition pairs with its thread's very next message about that lock, if that is a release.
-    """
-    events = timeline(
-        entries.where(F.col("message").rlike(LOCK_EVENT)),
-        captured(LOCK_EVENT, 1).alias("lock_name"),
-        (captured(LOCK_EVENT, 2) == "acquired").alias("acquires"),
-    ).where("time_ms IS NOT NULL")
-    acquires = F.col("acquires")
-    hold_ms = F.when(acquires & ~F.col("next_acquires"), F.col("time_diff_ms"))
-    return (
-        with_gaps(events, time_ordering(events, [*THREAD, "lock_name"]), next_acquires="acquires")
-        .groupBy(service_of(), "lock_name")
-        .agg(
-            F.count(hold_ms).alias("holds"),
-            (F.count_if(acquires) - F.count(hold_ms)).alias("unreleased"),
-            (F.count_if(~acquires) - F.count(hold_ms)).alias("stray_releases"),
-            F.sum(hold_ms).alias("total_hold_ms"),
-            F.max(hold_ms).alias("max_hold_ms"),
-        )
-    )
-
-
 def _parents(entries: DataFrame) -> DataFrame:
     """Every task that began, timed or not, with the lowest parent that it names."""
     return (

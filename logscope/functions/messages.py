@@ -15,6 +15,7 @@ TASK_BEGIN = r"\Abegin task=([A-Za-z0-9]+)(?: parent=([A-Za-z0-9]+))?\z"
 TASK_END = r"\Aend task=([A-Za-z0-9]+) status=([A-Za-z0-9]+)\z"
 TASK_WAIT = r"\Atask=([A-Za-z0-9]+) waits for task=([A-Za-z0-9]+)\z"
 LOCK_EVENT = r"\Alock ([A-Za-z0-9-]+) (acquired|released)\z"
+LOCK_WAIT_EVENT = r"\Alock ([A-Za-z0-9-]+) (requested|acquired|refused)\z"
 
 
 def strip_quotes(text: Column | str) -> Column:
