@@ -11,12 +11,19 @@ from pyspark.sql import DataFrame
 
 from logscope.analyses.raw_lines import search_log_lines
 from logscope.catalog import QUERIES
+from logscope.plans import ingestion, retention
 from logscope.plans.process_logs import process_log_files
-from logscope.plans.requests import answer_file_names
-from logscope.plans.upload_store import store_uploads, stored_files, upload_outcomes
+from logscope.plans.publishing import fetch_report, publish_reports
+from logscope.plans.requests import answer_process_requests, process_requests
+from logscope.plans.upload_store import (
+    refused_uploads,
+    store_uploads,
+    stored_files,
+    upload_outcomes,
+)
 from logscope.session import build_session
-from logscope.sources.csv_reports import read_report_csv, report_folder
-from logscope.sources.tables import LINE, read_lines, read_table
+from logscope.sources.csv_reports import find_log, read_report_csv, report_folder
+from logscope.sources.tables import LINE, read_entries, read_lines, read_table
 from logscope.sources.text_logs import read_as_uploads
 from logscope.streaming.account_sessions import start_account_sessions
 from logscope.streaming.assembly import start_entry_assembly
@@ -60,14 +67,34 @@ def _process(options: argparse.Namespace) -> int:
     )
     result.summary.orderBy("file_name").show(truncate=False, vertical=True)
     print(f"Reports: {result.reports_folder}\nSummary and rejected lines: {result.run_folder}")
-    return EXIT_SKIPPED_INPUTS if result.unreadable else 0
+    if result.unreadable.isEmpty():
+        return 0
+    result.unreadable.show(truncate=False)
+    return EXIT_SKIPPED_INPUTS
 
 
 def _report(options: argparse.Namespace) -> None:
     """Show where a log's CSV report lies, and its first rows."""
     spark = build_session()
-    read_report_csv(spark, options.reports, options.file_name).orderBy("line_number").show()
-    print(report_folder(spark, options.reports, options.file_name))
+    file_name = find_log(spark, options.reports, options.name)
+    read_report_csv(spark, options.reports, file_name).orderBy("line_number").show()
+    print(report_folder(spark, options.reports, file_name))
+
+
+def _ingest(options: argparse.Namespace) -> int:
+    """Load a folder of logs into a table of lines, and account for every file."""
+    store = ingestion.ingest_log_folder(build_session(), options.input, options.output)
+    store.read(ingestion.FILES).groupBy("status").count().orderBy("status").show()
+    return 0 if store.read(ingestion.QUARANTINE).isEmpty() else EXIT_SKIPPED_INPUTS
+
+
+def _expire(options: argparse.Namespace) -> None:
+    """Reduce the old routine entries of an entry store to daily totals."""
+    spark = build_session()
+    if options.tables:
+        retention.store_entries(read_entries(spark, options.tables), options.store)
+    retention.expire_entries(spark, options.store, options.keep_days)
+    retention.retention_totals(spark, options.store).orderBy("collected_day", "service").show()
 
 
 def _upload(options: argparse.Namespace) -> None:
@@ -75,16 +102,27 @@ def _upload(options: argparse.Namespace) -> None:
     spark = build_session()
     uploads = read_as_uploads(spark, options.inputs)
     store_uploads(uploads, options.store)
-    upload_outcomes(spark, options.store).join(uploads, "upload_id", "semi").show(truncate=False)
+    outcomes = upload_outcomes(spark, options.store).join(uploads, "upload_id", "semi")
+    reasons = refused_uploads(spark, options.store).select("upload_id", "refusal")
+    outcomes.join(reasons, "upload_id", "left").show(truncate=False)
 
 
 def _answer(options: argparse.Namespace) -> None:
-    """Summarize files of a log store by name."""
-    uploads = stored_files(build_session(), options.store)
-    answers = answer_file_names(options.file_names, uploads).orderBy("request_id")
+    """Summarize files of a log store by name, and publish their CSV reports."""
+    spark = build_session()
+    requests = process_requests(spark, options.file_names)
+    uploads = stored_files(spark, options.store)
+    publish_reports(requests, uploads, options.store)
+    answers = answer_process_requests(requests, uploads).orderBy("request_id")
     answers.show(len(options.file_names), truncate=False, vertical=True)
 
 
+def _download(options: argparse.Namespace) -> None:
+    """Print the path of the CSV file that a report name stands for in a log store."""
+    by = "file_name" if options.by_file_name else "report_name"
+    print(fetch_report(build_session(), options.store, options.name, by))
+
+
 def _search(options: argparse.Namespace) -> None:
     """Search the collected lines for a text."""
     lines = read_lines(build_session(), options.tables)
@@ -142,9 +180,18 @@ def _parser() -> argparse.ArgumentParser:
     process.add_argument("--single-file", action="store_true", help="write one CSV file per log")
 
     report = command(_report)
-    report.add_argument("file_name")
+    report.add_argument("name", help="a log's file name, or the report name from its summary")
     report.add_argument("--reports", required=True, help="the folder that holds the reports")
 
+    ingest = command(_ingest)
+    ingest.add_argument("input", help="the folder that holds the logs")
+    ingest.add_argument("--output", required=True, help="the folder for the tables")
+
+    expire = command(_expire)
+    expire.add_argument("--store", required=True, help="the folder of the entry store")
+    expire.add_argument("--tables", help="start the store from the entries in this folder")
+    expire.add_argument("--keep-days", type=int, default=14, help="how long routine entries stay")
+
     upload = command(_upload)
     upload.add_argument("inputs", nargs="+", help="plain log files, folders or glob patterns")
     upload.add_argument("--store", required=True, help="the folder of the log store")
@@ -153,6 +200,11 @@ def _parser() -> argparse.ArgumentParser:
     answer.add_argument("file_names", nargs="+")
     answer.add_argument("--store", required=True, help="the folder of the log store")
 
+    download = command(_download)
+    download.add_argument("name", help="the report name that an answer gave out")
+    download.add_argument("--store", required=True, help="the folder of the log store")
+    download.add_argument("--by-file-name", action="store_true", help="take the name as a file's")
+
     search = command(_search, on_tables)
     search.add_argument("text")
     search.add_argument("--context", type=int, default=2, help="lines to show around each hit")

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logscope.plans import entry_archive, gap_table, requests, upload_reports, upload_store
+from logscope.plans import (
+    entry_archive,
+    gap_table,
+    publishing,
+    requests,
+    retention,
+    upload_reports,
+    upload_store,
+)
 from logscope.plans.export_reports import export_gap_reports
 from logscope.sources.csv_reports import read_report_csv
 from logscope.sources.tables import read_entries, read_lines, read_table
@@ -30,6 +38,14 @@ def merge_late_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gap_table.read_gap_table(spark, folder)
 
 
+def expire_archived_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store all entries, let routine ones expire after 14 days, and return the daily totals."""
+    folder = new_folder(spark, "retention")
+    retention.store_entries(read_entries(spark, tables_dir), folder)
+    retention.expire_entries(spark, folder)
+    return retention.retention_totals(spark, folder)
+
+
 def store_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all uploads into a log store, and return what became of each."""
     folder = new_folder(spark, "log-store")
@@ -50,6 +66,14 @@ def answer_process_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.answer_process_requests(backlog, read_table(spark, tables_dir, "log_uploads"))
 
 
+def publish_upload_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the uploads, publish the requested reports, and return what each name fetches."""
+    folder, uploads = new_folder(spark, "log-store"), read_table(spark, tables_dir, "log_uploads")
+    upload_store.store_uploads(uploads, folder)
+    publishing.publish_reports(read_table(spark, tables_dir, "file_requests"), uploads, folder)
+    return publishing.read_published_reports(spark, folder)
+
+
 def answer_download_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved CSV file for every download request, or why there is none."""
     backlog = read_table(spark, tables_dir, "file_requests")

@@ -1,12 +1,15 @@
 """The command line."""
 
+import gzip
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from logscope import cli
 from logscope.sources.store import Store
 from logscope.streaming.account_sessions import SESSIONS
-from tests.builders import BASIC_FINDINGS, BASIC_LOG, arrow_table, entry
+from tests.builders import BASIC_FINDINGS, BASIC_LOG, arrow_table, entry, header
 
 
 @pytest.fixture
@@ -23,8 +26,9 @@ def test_process_then_report(run, tmp_path):
     assert code == cli.EXIT_SKIPPED_INPUTS
     assert all(sentence in printed for sentence in BASIC_FINDINGS)
 
-    code, printed = run("report", "app.log", "--reports", output / "reports")
-    assert code == 0 and "app.Boot" in printed
+    for name in ("app.log", "app"):
+        code, printed = run("report", name, "--reports", output / "reports")
+        assert code == 0 and "app.Boot" in printed
     code, printed = run("report", "other.log", "--reports", output / "reports")
     assert code == cli.EXIT_BAD_REQUEST and "No report for 'other.log'" in printed
 
@@ -39,6 +43,30 @@ def test_upload_then_answer(run, tmp_path):
     assert "nothing had been uploaded as 'other.log'" in printed
 
 
+def test_upload_answer_then_download_by_report_name(run, tmp_path):
+    inbox, store = tmp_path / "inbox", ["--store", tmp_path / "store"]
+    inbox.mkdir()
+    (inbox / "app.log").write_text(header(0, "from the log"))
+    (inbox / "app.txt").write_text(header(0, "from the text"))
+    (inbox / "_packed.gz").write_bytes(gzip.compress(b"x"))
+    assert "not_utf8_text" in run("upload", inbox, *store)[1]
+
+    def download(*words) -> str:
+        return Path(run("download", *words, *store)[1].strip().removeprefix("file:")).read_text()
+
+    assert run("download", "app", *store)[0] == cli.EXIT_BAD_REQUEST
+    run("answer", "app.txt", "app.log", *store)
+    assert "from the log" in download("app")
+    assert "from the text" in download("app.txt", "--by-file-name")
+
+
+def test_ingest_and_expire(run, odd_tables, tmp_path):
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs/app.log").write_text(BASIC_LOG)
+    assert "loaded" in run("ingest", tmp_path / "logs", "--output", tmp_path / "lines")[1]
+    assert "freed_bytes" in run("expire", "--tables", odd_tables, "--store", tmp_path / "kept")[1]
+
+
 def test_commands_on_tables(run, odd_tables, tmp_path):
     assert "slowest_thread" in run("list")[1]
     assert "PoolDrained" in run("search", "pooldrained", "--tables", odd_tables)[1]

@@ -4,13 +4,23 @@ from datetime import date
 
 import pytest
 
-from logscope.plans import entry_archive, gap_table, report_migration, upload_reports, upload_store
+from logscope.plans import (
+    entry_archive,
+    gap_table,
+    publishing,
+    report_migration,
+    retention,
+    upload_reports,
+    upload_store,
+)
 from logscope.plans.requests import answer_file_names
+from logscope.sources.csv_reports import ReportNotFoundError
 from logscope.sources.store import Store
 from tests.builders import BASIC_FINDINGS, BASIC_LOG, MONDAY, at, entry, header, rows, table
-from tests.stops import Stopped, stop_at_commit
+from tests.stops import Stopped, partitions_read, stop_at_commit
 
-WEEK_MS = 7 * 24 * 3_600_000
+DAY_MS = 24 * 3_600_000
+WEEK_MS = 7 * DAY_MS
 
 
 def test_the_store_keeps_the_newest_upload_in_any_order(spark, tmp_path):
@@ -145,3 +155,75 @@ def test_names_are_answered_as_of_the_given_time(spark):
     assert found[-1] == "Log file processed successfully."
     assert missing[:5] == (2, "b.log", None, False, 0)
     assert missing[-1].startswith("Error processing log file: ")
+
+
+def test_equally_large_deliveries_both_land(spark, tmp_path):
+    for first in (1, 3):
+        delivery = [entry(number, number * 100) for number in (first, first + 1)]
+        gap_table.merge_weekly_batches(table(spark, delivery, "log_entries"), f"{tmp_path}/gaps")
+        uploads = [(number, f"{number}.log", at(0), "x") for number in (0, first, 9)]
+        upload_reports.process_uploads(table(spark, uploads, "log_uploads"), f"{tmp_path}/logs", 1)
+    gaps = rows(gap_table.read_gap_table(spark, f"{tmp_path}/gaps"), "line_number", "time_diff_ms")
+    assert gaps == [(1, 100), (2, 100), (3, 100), (4, None)]
+    assert upload_reports.read_summaries(spark, f"{tmp_path}/logs").count() == 4
+
+
+def test_a_very_late_entry_reopens_only_the_days_around_it(spark, tmp_path):
+    def deliver(*days):
+        arrivals = [entry(int(day * 10), int(day * DAY_MS), collected_at=MONDAY) for day in days]
+        gap_table.merge_weekly_batches(table(spark, arrivals, "log_entries"), str(tmp_path))
+
+    deliver(*range(0, 30, 2))
+    with partitions_read(gap_table.GAPS) as days:
+        deliver(3.5, 40)
+    assert {day - MONDAY.timestamp() // 86_400 for day in days} == {2, 4, 28}
+    gaps = dict(rows(gap_table.read_gap_table(spark, str(tmp_path)), "line_number", "time_diff_ms"))
+    assert [gaps[line] / DAY_MS for line in (0, 20, 35, 40, 280)] == [2, 1.5, 0.5, 2, 12]
+
+
+def test_members_with_hidden_names_are_migrated(spark, tmp_path):
+    for member in ("_batch/part.csv", "app/_old.csv", "app/.csv"):
+        (tmp_path / "old" / member).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "old" / member).write_text('"heading"\n"1","","t","t","","INFO","c","1","m"\n')
+    records = report_migration.read_saved_reports(spark, f"{tmp_path}/old", f"{tmp_path}/bad")
+    members = rows(records, "report_name", "member_name")
+    assert members == [("_batch", "part.csv"), ("app", ".csv"), ("app", "_old.csv")]
+
+
+def test_retention_keeps_errors_and_counts_each_expired_entry_once(spark, tmp_path):
+    folder, old = str(tmp_path), [entry(1, 0, log_level="ERROR"), entry(2, 10, message="é")]
+    entries = [*old, *old, entry(3, 60_010), entry(4, DAY_MS), entry(5, 14 * DAY_MS)]
+    retention.store_entries(table(spark, entries, "log_entries"), folder)
+    for after in (False, True):
+        with stop_at_commit(1, after=after), pytest.raises(Stopped):
+            retention.expire_entries(spark, folder)
+    retention.store_entries(table(spark, entries, "log_entries"), folder)
+    retention.expire_entries(spark, folder)
+
+    kept = rows(retention.kept_entries(spark, folder), "line_number", "time_diff_ms")
+    assert kept == [(1, 10), (4, 13 * DAY_MS), (5, None)]
+    first_day = ("shop", date(2026, 1, 5), 1, 2, 10, 60_000, len("étick".encode()))
+    assert rows(retention.retention_totals(spark, folder))[0] == first_day
+    with pytest.raises(ValueError, match="other entries"):
+        retention.store_entries(table(spark, old, "log_entries"), folder)
+
+
+def test_a_report_name_passes_to_the_latest_request_in_any_batches(spark, tmp_path):
+    files = [(1, "a.log", at(0), BASIC_LOG), (2, "a.log", at(5), "")]
+    files.append((3, "a.txt", at(0), header(0)))
+    uploads, folder = table(spark, files, "log_uploads"), str(tmp_path)
+
+    def publish(*requests):
+        asked = [(number, "process", name, at(ms)) for number, name, ms in requests]
+        publishing.publish_reports(table(spark, asked, "file_requests"), uploads, folder)
+        published = publishing.read_published_reports(spark, folder)
+        return rows(published, "report_name", "request_id", "upload_id", "message")
+
+    assert publish((1, "a.log", 1), (2, "a.txt", 1), (3, "a.gone", 2)) == [("a", 2, 3, "tick")]
+    with stop_at_commit(1), pytest.raises(Stopped):
+        publish((4, "a.log", 5))
+    assert publish((4, "a.log", 5)) == publish((9, "a.log", 4)) == [("a", 4, 2, None)]
+    assert len(publishing.fetch_report(spark, folder, "a").read_text().splitlines()) == 1
+    assert "tick" in publishing.fetch_report(spark, folder, "a.txt", "file_name").read_text()
+    with pytest.raises(ReportNotFoundError):
+        publishing.fetch_report(spark, folder, "b")
