@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logscope.llm.columns import let, record, set_aside, text_or_empty, with_fields
+from logscope.llm.columns import let, record, set_aside, text_digest, text_or_empty, with_fields
+from logscope.operators.joins import lookup_join
 from logscope.workspace import materialize
 
 # The most frequent words of each language that can have a reference.
@@ -93,9 +94,14 @@ def drop_low_quality(
     text: str = "text",
     lang: str = "lang",
 ) -> DataFrame:
-    """The rows that `apply_quality_rules` keeps, with all their columns unchanged."""
-    judged = _judged(set_aside(docs, text=text, lang=lang), limits, common_words)
-    return judged.where("kept").select("original.*")
+    """The rows that `apply_quality_rules` keeps, with all their columns unchanged.
+
+    Verdicts find their rows by a digest, so no copy of the texts is left in the shared folder.
+    """
+    rows = set_aside(docs, text=text, lang=lang).withColumn("digest", text_digest("text"))
+    judged = _judged(rows.drop("original"), limits, common_words)
+    rejected = materialize(judged.where("NOT kept").select("digest", "lang").distinct(), "rejected")
+    return lookup_join(rows, rejected, rejected.columns, "anti").select("original.*")
 
 
 def profile_texts(
