@@ -30,7 +30,9 @@ def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Every row stays, even with no text left. One that loses no line, as a null text, is unchanged.
     """
     original, kept = F.col("original"), F.col("kept_text")
-    shortened = original.withField("text", kept).withField("n_chars", F.length(kept).cast("bigint"))
+    shortened = original.withField("text", kept)
+    if "n_chars" in docs.columns:
+        shortened = shortened.withField("n_chars", F.length(kept))
     rewritten = F.when(F.col("n_dropped") > 0, shortened).otherwise(original)
     rows = remove_shared_lines(set_aside(docs, text="text"))
     return rows.select(rewritten.alias("original")).select("original.*")
