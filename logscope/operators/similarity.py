@@ -1,12 +1,14 @@
 """Exact grouping of similar sets, without comparing all pairs."""
 
+import functools
+import itertools
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.operators.graphs import connected_components
-from logscope.operators.joins import lookup_join, with_group_totals
+from logscope.operators.joins import having_keys, lookup_join, with_group_totals
 from logscope.operators.ranking import top_k
 from logscope.workspace import materialize
 
@@ -16,6 +18,8 @@ _SMALL_BUCKET = 64
 # What remains of a larger bucket is compared in tiles of about this many sets, one to a join key.
 _TILE = 1_024
 
+_MEMBER = ("part", "id", "size", "skipped", "component", "largest", "last_tile")
+
 
 def similar_groups(
     sets: DataFrame, threshold: Fraction, small_bucket: int = _SMALL_BUCKET
@@ -28,14 +32,15 @@ def similar_groups(
 
     A bucket is crowded for one of two reasons. It may hold a large family, whose links needn't all
     be found to know that it is connected, so its sets are first checked against one typical member.
-    Or all elements are common, so the bucket is then divided by a second shared element. Only the
+    Or all elements are common, so the bucket is then divided by further shared elements. Only the
     sets that still meet there, and are still apart, are compared. No link that matters is lost.
     """
-    postings = materialize(_postings(sets, threshold), "postings")
+    ordered = materialize(_rarest_first(sets), "sets")
+    postings = materialize(_postings(ordered, threshold), "postings")
     is_small = F.col("bucket") <= small_bucket
-    small, crowded = postings.where(is_small), postings.where(~is_small)
+    small, crowded = (postings.where(which).drop("bucket") for which in (is_small, ~is_small))
 
-    typical = top_k(crowded, ["item"], ["position", "size", "id"])
+    typical = top_k(crowded, ["item"], ["skipped", "size", "id"])
     pairs = _meet(small, small, ["item"], threshold).where("a.id < b.id")
     pairs = pairs.unionByName(_meet(crowded, typical, ["item"], threshold))
     links = materialize(_verified(pairs, sets, threshold), "links")
@@ -43,64 +48,115 @@ def similar_groups(
     if crowded.isEmpty():
         return components
 
-    pairs = _pairs_still_apart(crowded.join(components, "id"), threshold)
+    buckets = crowded.join(components, "id").withColumn("part", F.xxhash64("item"))
+    pairs = _pairs_still_apart(_thinned_out(buckets, ordered, threshold, small_bucket), threshold)
     more_links = materialize(_verified(pairs, sets, threshold), "links")
-    return _components(sets, links.unionByName(more_links))
+    return components if more_links.isEmpty() else _components(sets, links.union(more_links))
+
 
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    elements = sets.select("id", F.explode("items").alias("item"))
+    items = F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("items")
+    return with_group_totals(elements, ["item"], count=F.count("*")).groupBy("id").agg(items)
 
-def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
+
+def _postings(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per set and `item` that could be the first which it shares with a linked set.
 
-    `position` counts from 0, `seconds` could be the next shared one, and `bucket` counts the sets
-    that post the item.
+    `skipped` counts the set's elements before it, and `bucket` the sets that post the item.
     """
-    elements = sets.select("id", F.size("items").alias("size"), F.explode("items").alias("item"))
-    rarest_first = Window.partitionBy("id").orderBy("count", "item")
-    size, remaining = F.col("size"), F.col("size") - F.col("position")
-    later = F.collect_list("item").over(rarest_first.rowsBetween(1, Window.unboundedFollowing))
-    # Where a single shared element can make a link, it stands in for the second.
-    seconds = F.when(_at_least(F.lit(1), size, threshold), F.array_append(later, F.col("item")))
-    leading = (
-        with_group_totals(elements, ["item"], count=F.count("*"))
-        .withColumn("position", F.row_number().over(rarest_first) - 1)
-        .where(_at_least(remaining + 1, size, threshold) & (F.col("count") > 1))
-        .withColumn("seconds", seconds.otherwise(later))
-        .where(_at_least(remaining, size, threshold))
-    )
-    leading = materialize(leading.drop("count"), "leading")
-    return with_group_totals(leading, ["item"], bucket=F.count("*"))
+    sized = ordered.withColumns({"size": F.size("items"), "skipped": F.lit(0)})
+    leading = sized.select("id", "size", F.posexplode(_could_be_next(0, threshold)))
+    leading = leading.toDF("id", "size", "skipped", "item")
+    return with_group_totals(leading, ["item"], bucket=F.count("*")).where("bucket > 1")
+
+
+def _could_be_next(shared: int, threshold: Fraction) -> Column:
+    """The `items` that could follow a number of `shared` ones, without skipping too many."""
+    unshared = 1 - threshold
+    spare = F.expr(f"int(bigint(size) * {unshared.numerator} DIV {unshared.denominator})")
+    return F.slice("items", F.col("skipped") + shared + 1, spare - F.col("skipped") + 1)
 
 
 def _meet(left: DataFrame, right: DataFrame, on: list[str], threshold: Fraction) -> DataFrame:
-    """Pair postings as `a` and `b`, unless too few elements follow the shared one for a link."""
-    posting = F.struct(*left.drop(*on, "seconds", "bucket").columns)
+    """Pair postings as `a` and `b`, unless they have skipped too many elements for a link."""
+    posting = F.struct(*left.drop(*on).columns)
     a, b = left.select(*on, posting.alias("a")), right.select(*on, posting.alias("b"))
-    most_shared = F.expr("least(a.size - a.position, b.size - b.position)")
+    most_shared = F.expr("least(a.size - a.skipped, b.size - b.skipped)")
     smallest_union = F.expr("a.size + b.size") - most_shared
     return lookup_join(a, b, on).where(_at_least(most_shared, smallest_union, threshold))
 
 
-def _pairs_still_apart(crowded: DataFrame, threshold: Fraction) -> DataFrame:
-    """In each divided bucket, pair the sets outside its largest component with all other ones."""
-    part = ["item", "second"]
-    divided = crowded.withColumn("second", F.explode("seconds")).drop("seconds", "bucket")
-    divided = materialize(divided, "divided")
+def _thinned_out(
+    buckets: DataFrame, ordered: DataFrame, threshold: Fraction, small_bucket: int
+) -> DataFrame:
+    """Divide each `part` by one more shared element, until it has few outsiders to compare.
+
+    A part stays whole if its pieces would together need more comparisons than it does.
+    """
+    members, settled = _mixed_parts(buckets), []
+    # A null item stands for sharing nothing more, so that part can't be divided.
+    is_dense = (F.col("outsiders") > small_bucket) & F.isnotnull("item")
+    for shared in itertools.count(1):
+        settled.append(members.where(~is_dense))
+        dense = members.where(is_dense)
+        if dense.isEmpty():
+            return functools.reduce(DataFrame.union, (each.select(*_MEMBER) for each in settled))
+        pieces = _mixed_parts(_divided(dense.join(ordered, "id"), shared, threshold))
+        costs = pieces.select("whole", "outsiders").union(dense.select("part", -F.col("outsiders")))
+        worse = costs.groupBy("whole").agg(F.sum("outsiders").alias("extra")).where("extra > 0")
+        worse = materialize(worse.select("whole"), "parts")
+        settled.append(having_keys(dense, worse.toDF("part")))
+        members = lookup_join(pieces, worse, ["whole"], "anti")
+
+
+def _divided(members: DataFrame, shared: int, threshold: Fraction) -> DataFrame:
+    """If all members of a part go on with the same element, no pair of them skips that."""
+    options = members.withColumn("options", _could_be_next(shared, threshold))
+    first = F.slice("options", 1, 1)
+    could_stop = _at_least(F.lit(shared), F.col("size"), threshold)
+    following = (
+        F.when(F.col("unanimous") & (F.size(first) > 0), first)
+        .when(could_stop, F.array_append("options", F.lit(None)))
+        .otherwise(F.col("options"))
+    )
+    return (
+        with_group_totals(options, ["part"], unanimous=F.min(first) == F.max(first))
+        .select(*_MEMBER, F.posexplode(following).alias("passed", "item"))
+        .selectExpr(
+            "id",
+            "size",
+            "component",
+            "item",
+            "skipped + if(item IS NULL, 0, passed) AS skipped",
+            "part AS whole",
+            "xxhash64(part, item) AS part",
+        )
+    )
+
+
+def _mixed_parts(members: DataFrame) -> DataFrame:
+    """The members of the parts that have `outsiders`, sets outside their `largest` component."""
     parts = (
-        divided.groupBy(*part, "component")
+        members.groupBy("part", "component")
         .count()
-        .groupBy(*part)
+        .groupBy("part")
         .agg(
             F.floor(F.sum("count") / _TILE).alias("last_tile"),
             F.max(F.struct("count", "component"))["component"].alias("largest"),
-            F.count("*").alias("components"),
+            (F.sum("count") - F.max("count")).alias("outsiders"),
         )
     )
-    mixed = materialize(lookup_join(divided, parts.where("components > 1"), part), "mixed")
-    outsiders = mixed.where("component <> largest")
+    return materialize(lookup_join(members, parts.where("outsiders > 0"), ["part"]), "mixed")
+
+
+def _pairs_still_apart(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """In each part, pair the sets outside its largest component with all other ones."""
+    outsiders = members.where("component <> largest")
     pairs = _meet(
         outsiders.withColumn("tile", F.explode(F.sequence(F.lit(0), "last_tile"))),
-        mixed.withColumn("tile", F.pmod(F.xxhash64("id"), F.col("last_tile") + 1)),
-        [*part, "tile"],
+        members.withColumn("tile", F.pmod(F.xxhash64("id"), F.col("last_tile") + 1)),
+        ["part", "tile"],
         threshold,
     )
     return pairs.where("a.component <> b.component")

@@ -5,12 +5,13 @@ import random
 from collections import defaultdict
 from fractions import Fraction
 from unittest import mock
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from logscope.analyses.queries import call_site_rank
-from logscope.operators import graphs
+from logscope.operators import graphs, similarity
 from logscope.operators.similarity import similar_groups
 from logscope.operators.uploads import redundant_uploads
 from logscope.sql_specs import load_specs
@@ -131,6 +132,16 @@ def test_similar_groups_miss_no_link(spark, small_bucket, threshold):
     assert groups(similar_groups(given, threshold, small_bucket)) == undirected_groups(links)
 
 
+def test_unlinked_sets_that_share_their_rarest_elements_are_not_all_compared(spark):
+    rng, count = random.Random(6), 3_000
+    sets = [[-3 * (n % 4) - k for k in (1, 2, 3)] + rng.sample(range(24), 7) for n in range(count)]
+    given = table(spark, list(enumerate(sets)), "id int, items array<int>")
+    with mock.patch.object(similarity, "_verified", wraps=similarity._verified) as verified:
+        similar_groups(given, Fraction(4, 5))
+    within_buckets = 4 * (count // 4) ** 2
+    assert sum(call.args[0].count() for call in verified.call_args_list) < within_buckets / 4
+
+
 @pytest.mark.parametrize("block_bytes", [1, 3, 2_048])
 def test_redundant_uploads_do_not_depend_on_the_block_size(spark, block_bytes):
     rng = random.Random(7)
