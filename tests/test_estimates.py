@@ -70,6 +70,17 @@ def test_heavy_messages_stand_out_among_more_messages_than_the_sketch_holds(spar
     assert heavy == [("", 50_000, 500_000), ("barely", 1_000, 500_000)]
 
 
+@pytest.mark.parametrize("copies", [20, 400])
+def test_redelivered_rows_cannot_crowd_out_a_heavy_message(spark, copies):
+    entries = spark.range(5_000).selectExpr(
+        "'app.log' AS file_name",
+        "id AS line_number",
+        "if(id < 10, 'barely', string(id)) AS message",
+        f"explode(sequence(1, if(id < 3000, 1, {copies}))) AS delivery",
+    )
+    assert rows(approx_heavy_messages(entries)) == [("barely", 10, 5_000)]
+
+
 def test_the_sample_is_a_stable_tenth_of_whole_threads(spark, tables):
     everything = sql_rows(
         tables,
