@@ -7,7 +7,6 @@ absorbed by partial aggregation and by adaptive skew joins.
 """
 
 import functools
-import itertools
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -68,24 +67,29 @@ def climb_to_roots(nodes: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every `id` in an undirected graph with its `component`, the lowest id in it.
 
-    In every pass each node merges into the neighbour that a fresh hash ranks first. The graph
-    shrinks by a constant factor whatever its shape (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
+    Edges point downwards, and a node's lowest neighbour is its parent. Every pass moves the edge to
+    the parent on to the grandparent, and all other edges to the parents of their ends, until only
+    stars are left. That takes about log n passes whatever the graph's shape (Liu and Tarjan,
+    "Simple concurrent labeling algorithms for connected components", 2019).
     """
-    nodes, edges = _numbered(edges)
-    edges, merges = edges.unionByName(_reversed(edges)), []
-    for seed in itertools.count():
-        near = edges.select(F.col("source").alias("node"), F.explode(F.array(*_ENDS)).alias("near"))
-        leader = F.min_by("near", F.xxhash64(F.lit(seed), "near")).alias("leader")
-        merges.append(near.groupBy("node").agg(leader))
-        contracted = _relabeled(edges, merges[-1]).where("source <> target")
-        edges = materialize(contracted.distinct(), "edges")
-        if edges.isEmpty():
-            break
+    given = edges = materialize(edges.select(F.greatest(*_ENDS), F.least(*_ENDS)).toDF(*_ENDS))
+    to_parent = F.col("target") == F.col("at_source")
+    upper = F.when(to_parent, F.col("source")).otherwise(F.col("at_source"))
+    ends = upper, F.coalesce("at_target", "target")
+    moved = True
+    while moved:
+        edges = edges.where("source <> target").select(*_ENDS)
+        parents = edges.groupBy("source").agg(F.min("target"))
+        edges = materialize(
+            _with_ends(edges, parents, "left")
+            .groupBy(F.greatest(*ends).alias("source"), F.least(*ends).alias("target"))
+            .agg(F.bool_or(~to_parent | F.isnotnull("at_target")).alias("moved")),
+            "edges",
+        )
+        moved = not edges.where("moved").isEmpty()
 
-    leaders = functools.reduce(_follow_merges, reversed(merges))
-    members = materialize(nodes.join(leaders, "node"), "members")
-    return with_group_totals(members, ["leader"], component=F.min("id")).select("id", "component")
+    labels = edges.select(*_ENDS).union(given.select("target", "target")).toDF("id", "component")
+    return labels.groupBy("id").agg(F.min("component").alias("component"))
 
 
 def ring_structure(edges: DataFrame) -> DataFrame:
@@ -234,10 +238,10 @@ def _reversed(edges: DataFrame) -> DataFrame:
     return edges.select("target", "source").toDF(*_ENDS)
 
 
-def _with_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
+def _with_ends(edges: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
     """Look up both ends of every edge in two-column `values`, as `at_source` and `at_target`."""
     for end in _ENDS:
-        edges = lookup_join(edges, values.toDF(end, f"at_{end}"), [end])
+        edges = lookup_join(edges, values.toDF(end, f"at_{end}"), [end], how)
     return edges
 
 
@@ -250,8 +254,3 @@ def _trimmed(edges: DataFrame) -> DataFrame:
     """Drop the edges that nothing leads to or that lead nowhere, as no ring can use them."""
     entered = having_keys(edges, _reversed(edges).select("source"))
     return materialize(having_keys(entered, _reversed(edges).select("target")), "edges")
-
-
-def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    followed = lookup_join(earlier, later.toDF("leader", "final"), ["leader"], "left")
-    return followed.select("node", F.coalesce("final", "leader").alias("leader"))
