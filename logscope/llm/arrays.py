@@ -1,9 +1,12 @@
 """NumPy helpers for tasks: hashing words, and passing arrays through Spark as binary values."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_PIECE_BYTES = 2**20
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -27,6 +30,13 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
 
 
+def in_pieces(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """Cut batches into slices of about a megabyte, which keeps all working arrays small."""
+    for batch in batches:
+        step = max(1, len(batch) * _PIECE_BYTES // max(batch.nbytes, 1))
+        yield from (batch[start : start + step] for start in range(0, len(batch), step))
+
+
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value for each run of `values` between neighbouring `bounds`."""
     offsets = np.asarray(bounds, np.int64) * values.itemsize

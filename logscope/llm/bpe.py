@@ -22,8 +22,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logscope.llm.arrays import bounds_of
-from logscope.llm.columns import text_or_empty
+from logscope.llm.arrays import bounds_of, in_pieces
+from logscope.llm.columns import text_or_empty, with_fields
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -98,19 +98,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     A special token written out in a text becomes its id. A null or empty text has no tokens, and
     repeated rows stay repeated.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary._asdict())
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(Vocabulary(**shared.value))
-        for texts in batches:
-            ids, sizes = array("i"), []
-            for value in texts:
-                encoded = encoder.encode(value.as_py())
-                ids.frombytes(encoded)
-                sizes.append(len(encoded) // ids.itemsize)
-            offsets = pa.array(bounds_of(sizes), pa.int32())
-            yield pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32))
+        return map(_Codec(Vocabulary(*shared.value)).encode_all, in_pieces(batches))
 
     return docs.withColumn("token_ids", token_ids(text_or_empty(text)))
 
@@ -121,22 +113,26 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
     Null and unknown ids are skipped, a null list gives the empty text, and bytes that don't form
     UTF-8 become U+FFFD.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+    shared = rows.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens, unknown = pa.array([*shared.value, b""], pa.binary()), len(shared.value)
+        return map(_Codec(Vocabulary(*shared.value)).decode_all, in_pieces(batches))
 
-        def spell(ids: pa.Array) -> str:
-            known = np.minimum(ids.fill_null(-1).to_numpy().astype(np.uint64), unknown)
-            parts = pa.ListArray.from_arrays([0, len(known)], tokens.take(known))
-            return pc.binary_join(parts, b"")[0].as_py().decode(errors="replace")
+    return rows.withColumn("decoded", decoded(token_ids))
 
-        for lists in batches:
-            texts = [spell(ids.values) if ids.is_valid else "" for ids in lists]
-            yield pa.array(texts, pa.string())
 
-    return rows.withColumn("decoded", decoded(token_ids))
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """`encode`, then `decode` those ids, with one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _Codec(Vocabulary(*shared.value))
+        for ids in map(codec.encode_all, in_pieces(batches)):
+            yield pa.StructArray.from_arrays([ids, codec.decode_all(ids)], ["token_ids", "decoded"])
+
+    return with_fields(docs, round_trip(text_or_empty(text)))
 
 
 def merge_short_word(parts: list[int], vocabulary: Vocabulary) -> list[int]:
@@ -176,12 +172,13 @@ def merge_long_word(parts: list[int], vocabulary: Vocabulary) -> list[int]:
     return [part for part in parts if part is not None]
 
 
-class _Encoder(dict):
+class _Codec(dict):
     """Maps words to their ids as packed 32-bit integers, and remembers a bounded number of them."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self._vocabulary = vocabulary
+        self._tokens = pa.array([*vocabulary.tokens, b""], pa.binary())
         recent = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _RECENT_CODE_POINTS)
         self._has_recent = re.compile(f"[{recent[0]}-{recent[-1]}](?<=[{recent}])").search
         self._words = regex.compile(_WORDS.format(letter=r"\p{L}", digit=r"\p{N}"))
@@ -199,7 +196,21 @@ class _Encoder(dict):
         self[word] = ids = array("i", merge_short_word(parts, self._vocabulary)).tobytes()
         return ids
 
-    def encode(self, text: str) -> bytes:
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        encoded = [self._encode(text) for text in texts.to_pylist()]
+        ids = np.frombuffer(b"".join(encoded), np.int32)
+        offsets = bounds_of([len(packed) // ids.itemsize for packed in encoded])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        # As unsigned numbers, null and negative ids are unknown too. They all get the last token.
+        ids = lists.flatten().fill_null(-1).to_numpy().astype(np.uint64)
+        tokens = self._tokens.take(np.minimum(ids, len(self._tokens) - 1))
+        offsets = pa.array(bounds_of(lists.value_lengths().fill_null(0)), pa.int32())
+        spelled = pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), b"").to_pylist()
+        return pa.array([utf8.decode(errors="replace") for utf8 in spelled], pa.string())
+
+    def _encode(self, text: str) -> bytes:
         encoded, words = [], self._older_words if self._has_recent(text) else self._words
         for number, piece in enumerate(self._specials.split(text)):
             if number % 2:

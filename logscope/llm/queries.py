@@ -119,10 +119,9 @@ def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of their ids and of what they decode to."""
-    vocabulary = bpe.load_vocabulary()
-    encoded = bpe.encode(read_corpus_table(spark, tables_dir, "documents"), vocabulary)
+    docs = read_corpus_table(spark, tables_dir, "documents")
     written_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode_and_decode(docs, bpe.load_vocabulary()).select(
         "doc_id",
         _size(F.col("token_ids")).alias("n_tokens"),
         F.sha2(written_ids, 256).alias("ids_sha256"),

@@ -1,14 +1,14 @@
 """Numbers that describe how a text is written, whatever it says."""
 
 import string
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logscope.llm.arrays import hashed_windows, hashed_words
+from logscope.llm.arrays import hashed_windows, hashed_words, in_pieces
 from logscope.llm.columns import text_or_empty
 from logscope.llm.quality_rules import COMMON_WORDS
 
@@ -35,7 +35,6 @@ STATISTICS = (
     "log_word_length",
     "log_byte_entropy",
 )
-_BYTES_AT_ONCE = 2**20
 
 
 def text_statistics(text: Column | str) -> Column:
@@ -49,11 +48,11 @@ def text_statistics(text: Column | str) -> Column:
         members = (list(each.encode()) for each in _BYTE_CLASSES.values())
         classes = np.array([np.bincount(codes, minlength=256) for codes in members], float)
         common = np.unique(hashed_words(pa.array(map(" ".join, COMMON_WORDS.values())))[0])
-        step, rows = max(1, len(texts) * _BYTES_AT_ONCE // max(texts.nbytes, 1)), []
-        for some in (texts[start : start + step] for start in range(0, len(texts), step)):
+        rows = []
+        for some in in_pieces([texts]):
             words, lengths, bounds = hashed_words(some)
             is_common = common[np.searchsorted(common, words) % len(common)] == words
-            for value, own in zip(some, map(slice, *zip(*pairwise(bounds)))):
+            for value, own in zip(some, starmap(slice, pairwise(bounds))):
                 utf8 = value.as_buffer().to_pybytes()
                 rows.append(_describe(utf8, words[own], lengths[own], is_common[own], classes))
         return pa.array(rows, pa.list_(pa.float64()))
