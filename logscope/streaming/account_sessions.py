@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logscope.functions.levels import is_error
 from logscope.functions.times import MINUTE_MS, period_start
+from logscope.operators.joins import lookup_join
 from logscope.operators.sessions import chain_spans
 from logscope.operators.timing import parse_true_times
 from logscope.sources.store import Batch, Table, by_bucket, by_day
@@ -67,7 +68,7 @@ def start_account_sessions(
 
 def _merge(max_pause_ms: int, updated: DataFrame, batch: Batch) -> None:
     updated = batch.write(_ACTIVITY, updated)
-    reach = updated.groupBy("account_id").agg(
+    reach = updated.groupBy("account_id", F.expr(_ACTIVITY.partition).alias("day")).agg(
         F.timestamp_millis(F.min("first_ms") - max_pause_ms).alias("earliest"),
         F.timestamp_millis(F.max("last_ms") + max_pause_ms).alias("latest"),
     )
@@ -75,9 +76,10 @@ def _merge(max_pause_ms: int, updated: DataFrame, batch: Batch) -> None:
     recent = SESSIONS.since(reach, "ended_at", F.col("earliest"))
     outdated = materialize(
         batch.read(SESSIONS, where=recent, partitions=SESSIONS.partitions_of(reach))
-        .join(reach, "account_id")
+        .transform(lookup_join, reach, ["account_id"])
         .where("ended_at >= earliest AND started_at <= latest")
-        .select(*SESSIONS.columns),
+        .select(*SESSIONS.columns)
+        .distinct(),
         "sessions",
     )
 
