@@ -24,8 +24,8 @@ _PARTS = PROSE | frozenset("dd dl dt figure li ol table tbody thead tr ul".split
 # Elements that stay or go together with their list or table.
 _ITEMS = frozenset("dd dt li td th tr".split())
 _LOOSE_PARTS = _PARTS - _ITEMS
-# A marked article of this length is believed, however much other text the page has.
-_SHORT_ARTICLE_CHARS = 300
+# A marked article of this many characters is believed, however much other text the page has.
+_SHORT_ARTICLE = 300
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -78,17 +78,17 @@ def _densest_subtree(nodes: list[Node]) -> Node:
 
     That matters where a short article stands beside longer text that nothing names as furniture.
     """
-    innermost = [
+    wrappers = [
         node
-        for node in nodes
+        for node in nodes[1:]
         if node.wraps_content() and not any(child.wraps_content() for child in node.children)
     ]
-    if innermost and innermost[0].parent:
-        nodes = [node for wrapper in innermost for node in _walk(wrapper)]
-    enough = min(max(map(_own_chars, nodes)) / 4, _SHORT_ARTICLE_CHARS)
-    if any(node.is_article and _own_chars(node) > enough for node in nodes):
-        nodes = [node for node in nodes if node.is_article or node.in_article]
-    return _without_layout(max(nodes, key=lambda node: node.density_sum))
+    titled = [node for wrapper in wrappers for node in _walk(wrapper)]
+    marked = [node for node in nodes if node.is_article or node.in_article]
+    if max(map(_own_chars, marked), default=0) <= min(_own_chars(nodes[0]) / 4, _SHORT_ARTICLE):
+        marked = []
+    both = [node for node in titled if node.is_article or node.in_article]
+    return _without_layout(max(both or titled + marked or nodes, key=lambda n: n.density_sum))
 
 
 def _without_layout(node: Node) -> Node:

@@ -43,6 +43,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class such as `has-sidebar` or `tag-cookies` describes its element instead of naming it.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# A header within an element of such a name is the article's own and not the site's.
+_CONTENT_WORDS = frozenset("article entry post story".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _COMMENTS_HEADING = re.compile(
     r"(?:\d+ |reader )?(?:comments?|replies|kommentare?|commentaires?|comentarios?)(?: ?\(\d+\))?",
@@ -70,6 +72,7 @@ class Node:
         self.children: list[Node] = []
         self.in_link = bool(parent and parent.in_link)
         self.in_article = bool(parent and (parent.in_article or parent.is_article))
+        self.owns_headers = bool(parent and parent.owns_headers)
         self.is_unseen = bool(parent and parent.is_unseen)
         self.is_furniture = self.is_article = self.has_article = self.has_headline = False
         self.chars = self.link_chars = self.tags = self.link_tags = 0
@@ -173,5 +176,7 @@ def _described(tag: str, parent: Node, attributes: dict[str, str]) -> Node:
             for name in f"{node.style_class} {attributes.get('id', '')}".split():
                 words = {word.lower() for word in _NAME_WORDS.findall(name)}
                 names |= set() if words & _DESCRIBING_WORDS else words & _FURNITURE_WORDS
-    node.is_furniture = bool(names - {"header"} if node.in_article else names)
+                node.owns_headers |= bool(words & _CONTENT_WORDS)
+    node.owns_headers |= node.is_article
+    node.is_furniture = bool(names - {"header"} if node.owns_headers else names)
     return node

@@ -50,6 +50,10 @@ LAYOUTS = {
         <div><a href="/buy">Buy now</a></div><div class="b"><p>{TWO}<p>{THREE}</div>""",
     "line_breaks": f"""<table><tr><td>{LINKS}<td><b>{TITLE}</b><br><br>{ONE}<br><br>{TWO}<br><br>
         {THREE}<tr><td>{prose(4, 20)}</table>""",
+    "own_header": f"""<div class="site-header">Site</div><div><div class="post-header">
+        <h1>{TITLE}</h1></div><div class="post-body"><p>{ONE}<p>{TWO}<p>{THREE}</div></div>""",
+    "wordy_masthead": f"""<header><h1>Site</h1><p>{prose(4, 50)}</header>
+        <article>{ARTICLE.replace("h1>", "h2>")}</article>""",
     "fragment": ARTICLE,
 }
 
