@@ -157,10 +157,11 @@ def merge_long_word(parts: list[int], vocabulary: Vocabulary) -> list[int]:
     """The merges of `merge_short_word`, taken from a heap, as its scans take quadratic time."""
     rank_of, parts = vocabulary.ranks.get, [None, *parts, None]
     before, after = array("i", range(-1, len(parts))), array("i", range(1, len(parts) + 1))
-    waiting = [(rank_of(pair), at) for at, pair in enumerate(pairwise(parts))]
-    waiting = sorted(boundary for boundary in waiting if boundary[0] is not None)
+    # A boundary waits as one number that sorts by rank and then by place.
+    size, ranks = len(parts), enumerate(map(rank_of, pairwise(parts)))
+    waiting = sorted(rank * size + at for at, rank in ranks if rank is not None)
     while waiting:
-        rank, at = heapq.heappop(waiting)
+        rank, at = divmod(heapq.heappop(waiting), size)
         right = after[at]
         if rank_of((parts[at], parts[right])) != rank:
             continue
@@ -168,7 +169,7 @@ def merge_long_word(parts: list[int], vocabulary: Vocabulary) -> list[int]:
         after[at], before[after[right]] = after[right], at
         for left in (before[at], at):
             if (rank := rank_of((parts[left], parts[after[left]]))) is not None:
-                heapq.heappush(waiting, (rank, left))
+                heapq.heappush(waiting, rank * size + left)
     return [part for part in parts if part is not None]
 
 
