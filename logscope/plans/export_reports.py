@@ -6,9 +6,10 @@ from logscope.operators.findings import analyze_lines
 from logscope.operators.timing import REPORT_COLUMNS
 from logscope.sources.csv_reports import clear_reports, refuse_own_input, write_report_csv
 from logscope.sources.paths import Location
-from logscope.workspace import materialize
+from logscope.workspace import materialize, scratch_scope
 
 
+@scratch_scope()
 def export_gap_reports(collected: DataFrame, folder: str, *, single_file: bool = False) -> None:
     """Write a report for every log in `collected` that has entries, replacing its earlier one.
 

@@ -7,6 +7,7 @@ from logscope.functions.headers import is_header, is_malformed
 from logscope.sources.paths import Location, keep_apart
 from logscope.sources.store import Batch, Store, Table
 from logscope.sources.text_logs import number_lines, scan_logs
+from logscope.workspace import scratch_scope
 
 _COUNTS = ("line_count", "header_lines", "malformed_lines", "damaged_lines", "clean_bytes")
 
@@ -17,6 +18,7 @@ FILES = Table(
 QUARANTINE = Table("quarantine", "file_path string, reason string")
 
 
+@scratch_scope()
 def ingest_log_folder(spark: SparkSession, source: str, folder: str) -> Store:
     """Make the store in `folder` mirror the plain and `.gz` logs at any depth of `source`.
 

@@ -19,7 +19,7 @@ from logscope.operators.timing import REPORT_COLUMNS
 from logscope.sources.csv_reports import clear_reports, write_report_csv
 from logscope.sources.paths import Location, keep_apart
 from logscope.sources.text_logs import Naming, log_names, number_lines, scan_logs
-from logscope.workspace import materialize, write_table
+from logscope.workspace import materialize, scratch_scope, write_table
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,7 @@ class ProcessedLogs:
     run_folder: str
 
 
+@scratch_scope()
 def process_log_files(
     spark: SparkSession,
     inputs: Sequence[str],

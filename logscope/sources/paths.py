@@ -78,6 +78,10 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"{target} has been written by someone else")
 
+    def remove(self) -> None:
+        """Delete this folder and its content. Only for one that the caller has just made itself."""
+        self._files.delete(self._path, True)
+
     def _resolved(self) -> str:
         if self._files.getUri().getScheme() != "file":
             return self._text

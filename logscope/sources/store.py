@@ -3,7 +3,7 @@
 A batch writes only its changes, to new folders, and then publishes one small commit file that
 lists the folders of every table. Readers go by the latest commit. So a batch takes effect in all
 tables or in none, a stop at any point leaves nothing half done, and a finished batch is known by
-its name and never applied twice. Nothing is overwritten or deleted.
+its name and never applied twice. No file of a store is overwritten or deleted.
 
     <folder>/<table>/<commit number>-<id>/[_partition=<number>/]*.parquet
     <folder>/_commits/<commit number>.json
@@ -28,6 +28,7 @@ from logscope.functions.times import DAY_MS
 from logscope.operators.joins import having_keys
 from logscope.sources.paths import Location, literal_pattern
 from logscope.sources.tables import empty_table
+from logscope.workspace import scratch_scope
 
 # This many folders of one size are merged into one, so a table's folder count grows only with the
 # logarithm of its batches, and so does the number of times a row is rewritten.
@@ -243,7 +244,7 @@ class Store(Snapshot):
         root = Location(spark, folder)
         self._commit = {"version": 0, "batch": "", "tables": {}, "partitions": {}}
         if commits := (root / "_commits").names():
-            self._commit |= json.loads((root / f"_commits/{commits[-1]}").read_text())
+            self._commit = json.loads((root / f"_commits/{commits[-1]}").read_text())
         super().__init__(spark, root, self._commit)
 
     @property
@@ -261,7 +262,8 @@ class Store(Snapshot):
             return False
 
         commit = copy.deepcopy(self._commit) | {"version": self.version + 1, "batch": name}
-        step(Batch(self.spark, self.root, commit))
+        with scratch_scope():
+            step(Batch(self.spark, self.root, commit))
         used = {part for parts in commit["tables"].values() for part in parts}
         commit["partitions"] = {p: live for p, live in commit["partitions"].items() if p in used}
         draft = self.root / f"_drafts/{uuid.uuid4().hex}"

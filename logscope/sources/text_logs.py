@@ -20,7 +20,7 @@ from logscope.sources.files import (
     source_path_of,
 )
 from logscope.sources.paths import Location, literal_pattern
-from logscope.workspace import materialize, new_folder
+from logscope.workspace import materialize, scratch_folder
 
 Naming = Callable[[Column], Column]
 
@@ -192,7 +192,7 @@ def _land(spark: SparkSession, files: list[File], options: dict) -> tuple[str, d
 
     damaged: dict[str, str] = {}
     while True:
-        folder = new_folder(spark, "lines")
+        folder = scratch_folder(spark, "lines")
         try:
             read_files(spark, files, read).write.parquet(folder)
             return folder, damaged

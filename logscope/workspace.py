@@ -3,13 +3,18 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logscope.sources.paths import literal_pattern
+from logscope.sources.paths import Location, literal_pattern
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: ContextVar[list[Location] | None] = ContextVar("scratch_folders", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on this one machine."""
@@ -36,13 +41,33 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/logscope-{application}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A `new_folder` for intermediate data. Inside a `scratch_scope`, it ends with that."""
+    folder = new_folder(spark, label)
+    if (made := _scratch_folders.get()) is not None:
+        made.append(Location(spark, folder))
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a job, the intermediate tables that it made, and nothing else."""
+    token = _scratch_folders.set(made := [])
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder and read it back.
 
     This cuts lineage and survives the loss of any executor. It also tells Spark the true size of
     the rows, so later joins broadcast them exactly when they are small enough.
     """
-    return write_table(rows, new_folder(rows.sparkSession, label))
+    return write_table(rows, scratch_folder(rows.sparkSession, label))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -17,7 +17,7 @@ from logscope.sources.csv_reports import (
     read_report_csv,
     write_report_csv,
 )
-from logscope.workspace import write_table
+from logscope.workspace import materialize, shared_folder, write_table
 from tests.builders import BASIC_FINDINGS, BASIC_LOG, header, lines_of, rows, table
 
 AWKWARD_TEXTS = [
@@ -159,3 +159,11 @@ def test_clearing_many_reports_takes_a_few_jobs(spark, tmp_path):
     clear_reports(report.where("file_name <> '7.log'"), str(tmp_path))
     assert max(tracker.getJobIdsForGroup()) - before < 15
     assert rows(read_report_csv(spark, str(tmp_path)), "file_name") == [("7.log",)]
+
+
+def test_the_job_removes_its_own_intermediate_tables_and_no_others(spark, logs, tmp_path):
+    earlier = materialize(lines_of(spark, BASIC_LOG))
+    before = set(Path(shared_folder(spark)).glob("*/*"))
+    result = process_log_files(spark, [str(logs)], str(tmp_path / "out"))
+    assert set(Path(shared_folder(spark)).glob("*/*")) == before
+    assert rows(result.summary, "line_count") == [(earlier.count(),)]
