@@ -24,13 +24,15 @@ from logscope.workspace import materialize
 
 # Words are made of ASCII letters, digits and everything beyond ASCII.
 _WORD = f"[^{ASCII_SEPARATORS}]+"
+_WINDOW_WORDS = 10
+_MAX_BROADCAST_HASHES = 4_000_000
 
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
-    window_words: int = 10,
-    max_broadcast_hashes: int = 4_000_000,
+    window_words: int = _WINDOW_WORDS,
+    max_broadcast_hashes: int = _MAX_BROADCAST_HASHES,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -49,19 +51,9 @@ def find_contamination(
         `docs` with `n_words`; `hit_spans`, the `first` and `last` word of each stretch of hit
         words, counted from 1; `n_hit`, the words in those; and the sorted `item_ids` that were hit.
     """
-    if window_words < 1:
-        raise ValueError(f"window_words must be at least 1, not {window_words}")
-    ngrams = materialize(_ngrams(benchmark, window_words), "benchmark-ngrams")
-    ngram_count, widths = ngrams.agg(F.count("*"), F.collect_set("width")).first()
-    hashes = ngrams.select("hash")
-    if ngram_count <= max_broadcast_hashes:
-        hashes = F.broadcast(hashes)
-
     document = record(id=F.col(doc_id), digest=text_digest(text))
-    windows = _windows(docs.select(document.alias("document"), _words(text)), sorted(widths))
-    suspects = windows.join(hashes, "hash", "semi").select("document", "first", "ngram")
-    verified = lookup_join(suspects, ngrams.drop("hash"), ["ngram"])
-
+    texts = docs.select(document.alias("document"), _words(text))
+    verified = _verified_hits(texts, benchmark, window_words, max_broadcast_hashes)
     counted = docs.withColumn("n_words", F.regexp_count(text_or_empty(text), F.lit(_WORD)))
     return with_lookup(counted, document, _hits_by_document(verified)).withColumns(
         {
@@ -74,11 +66,23 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", **options
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = _WINDOW_WORDS,
+    max_broadcast_hashes: int = _MAX_BROADCAST_HASHES,
+    text: str = "text",
 ) -> DataFrame:
-    """The rows in which `find_contamination` hits no word, with all their columns unchanged."""
-    marked = find_contamination(set_aside(docs, doc_id=doc_id, text=text), benchmark, **options)
-    return marked.where("n_hit = 0").select("original.*")
+    """The rows in which `find_contamination` hits no word, with all their columns unchanged.
+
+    No text is shuffled, unless more distinct texts are hit than hashes may be broadcast.
+    """
+    rows = set_aside(docs, text=text).withColumn("document", text_digest("text"))
+    texts = rows.select("document", _words("text"))
+    hits = _verified_hits(texts, benchmark, window_words, max_broadcast_hashes)
+    leaked = materialize(hits.select("document").distinct(), "contaminated")
+    if leaked.count() <= max_broadcast_hashes:
+        leaked = F.broadcast(leaked)
+    return rows.join(leaked, "document", "anti").select("original.*")
 
 
 def cut_contaminated_spans(
@@ -102,6 +106,21 @@ def cut_contaminated_spans(
     return marked.select(rewritten.alias("original")).select("original.*")
 
 
+def _verified_hits(
+    texts: DataFrame, benchmark: DataFrame, window_words: int, max_broadcast_hashes: int
+) -> DataFrame:
+    """Each window of a `document`'s `words` that an item has: `first`, `width` and `item_id`."""
+    if window_words < 1:
+        raise ValueError(f"window_words must be at least 1, not {window_words}")
+    ngrams = materialize(_ngrams(benchmark, window_words), "benchmark-ngrams")
+    ngram_count, widths = ngrams.agg(F.count("*"), F.collect_set("width")).first()
+    hashes = ngrams.select("hash")
+    if ngram_count <= max_broadcast_hashes:
+        hashes = F.broadcast(hashes)
+    suspects = _windows(texts, sorted(widths)).join(hashes, "hash", "semi")
+    return lookup_join(suspects.drop("hash", "width"), ngrams.drop("hash"), ["ngram"])
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(lower_ascii(text_or_empty(text)), F.lit(_WORD), 0).alias("words")
 

@@ -100,7 +100,8 @@ def drop_low_quality(
     """
     rows = set_aside(docs, text=text, lang=lang).withColumn("digest", text_digest("text"))
     judged = _judged(rows.drop("original"), limits, common_words)
-    rejected = materialize(judged.where("NOT kept").select("digest", "lang").distinct(), "rejected")
+    # The rejects grow with the corpus, so they aren't broadcast. Hashing them spares sorting texts.
+    rejected = judged.where("NOT kept").select("digest", "lang").distinct().hint("shuffle_hash")
     return lookup_join(rows, rejected, rejected.columns, "anti").select("original.*")
 
 

@@ -45,7 +45,8 @@ def test_hits_by_hand(spark, items, as_if_huge, max_broadcast_hashes):
 
 def test_removing_documents_or_spans(spark, items):
     docs = documents(spark, TEXTS)
-    assert by_id(drop_contaminated(docs, items, window_words=3), "text") == TEXTS[1:4]
+    for max_broadcast_hashes in (100, 0):
+        assert by_id(drop_contaminated(docs, items, 3, max_broadcast_hashes), "text") == TEXTS[1:4]
     cut = cut_contaminated_spans(docs, items, window_words=3)
     assert by_id(cut, "text") == ["(Keep) keep ", *TEXTS[1:4], ""]
 
