@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from logscope.sources.paths import Location, decoded_path, literal_pattern, path
 Reading = Callable[[DataFrameReader, list[str]], DataFrame]
 
 # How Hadoop prints a `FileStatus`.
-_STATUS = re.compile(r"\w+\{path=(.*); isDirectory=(true|false)(?:; length=(\d+))?", re.DOTALL)
+_STATUS = re.compile(r"(?s)\w+\{path=(.*/.*); isDirectory=(true|false)(?:; length=(\d+))?")
 _MOUNTED = r"^viewfs://logscope-\w+/x([0-9a-f]+)"
 _MOUNTS_PER_VIEW = 1_000
 
@@ -61,14 +62,12 @@ def list_files(spark: SparkSession, top: Location) -> Iterator[File]:
     to_paths = spark._jvm.org.apache.hadoop.util.StringUtils.stringToPath
     system, level = top.unfiltered_file_system(), [str(top)]
     while level:
-        folders = to_paths(split("\0".join(level)))
-        listed, level = spark._jvm.scala.Predef.genericWrapArray(system.listStatus(folders)), []
-        for status in sorted(filter(None, listed.mkString("\0").split("\0"))):
-            path, is_folder, size = _STATUS.match(status).groups()
-            if is_folder == "true":
+        statuses, level = system.listStatus(to_paths(split("\0".join(level)))), []
+        for path, is_folder, size in sorted(_described(spark, statuses)):
+            if is_folder:
                 level.append(path)
             else:
-                yield File(path, int(size))
+                yield File(path, size)
 
 
 def read_files(spark: SparkSession, files: Sequence[File], read: Reading) -> DataFrame:
@@ -117,6 +116,17 @@ def in_groups(
         yield group
 
 
+def _described(spark: SparkSession, statuses: JavaArray) -> Iterator[tuple[str, bool, int]]:
+    """Path, kind and size of each status. One that doesn't print them is asked, which is slower."""
+    printed = spark._jvm.scala.Predef.genericWrapArray(statuses).mkString("\0")
+    for at, text in enumerate(filter(None, printed.split("\0"))):
+        if found := _STATUS.match(text):
+            yield found[1], found[2] == "true", int(found[3] or 0)
+        else:
+            status = statuses[at]
+            yield status.getPath().toString(), status.isDirectory(), status.getLen()
+
+
 def _visible_name(file: File) -> str:
     """The whole path in hexadecimal, and the extension, by which Spark picks a codec."""
     extension = "" if file.misnamed else re.search(r"(\.[A-Za-z0-9]+)?\Z", file.name)[0]

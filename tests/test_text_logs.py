@@ -121,3 +121,10 @@ def test_hidden_files_are_read_and_only_bookkeeping_is_skipped(spark, configure,
     assert rows(number_lines(scan)) == [(name, *line) for name in names for line in NUMBERED]
     assert rows(scan.files, "status") == [("loaded",)] * 4 + [("skipped",)] * 2
     assert read(spark, tmp_path / "_debug.log").count() == len(NUMBERED)
+
+
+def test_a_folder_on_another_file_system_is_read_alike(spark, tmp_path):
+    for name in ("_debug.log", "app.log"):
+        (tmp_path / name).write_text("x")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./logs", tmp_path.as_uri())
+    assert rows(read(spark, "viewfs://far/logs")) == [("_debug.log", 1, "x"), ("app.log", 1, "x")]
