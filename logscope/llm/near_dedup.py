@@ -12,17 +12,15 @@ threshold, and a class is a connected component of such links.
 No bucket is capped, and none is gathered in one task.
 """
 
-from itertools import pairwise
+import functools
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logscope.llm.arrays import unpack
 from logscope.llm.columns import record, set_aside, text_digest, text_or_empty, with_lookup
-from logscope.llm.shingle_weights import shingle_vectors
+from logscope.llm.shingle_weights import shingle_vectors, unpacked
 from logscope.llm.weighted_minhash import band_hashes, weighted_jaccard
 from logscope.operators.counting import sums
 from logscope.operators.graphs import connected_components
@@ -113,8 +111,9 @@ def _classes(docs: DataFrame, settings: NearDedupSettings, doc_id: str, text: st
         settings.shingle_words,
         settings.threshold - _ROUNDING,
         settings.block_bytes,
+        functools.partial(band_hashes, bands=settings.bands, rows=settings.rows_per_band),
     )
-    vectors = materialize(vectors.withColumn("buckets", _buckets(settings)), "shingle-vectors")
+    vectors = materialize(vectors, "shingle-vectors")
 
     labeled = _with_family(distinct, _families(vectors, settings))
     totals = labeled.groupBy("family").agg(
@@ -123,17 +122,6 @@ def _classes(docs: DataFrame, settings: NearDedupSettings, doc_id: str, text: st
     return lookup_join(labeled.select("digest", "family"), totals, ["family"])
 
 
-def _buckets(settings: NearDedupSettings) -> Column:
-    bands, rows = settings.bands, settings.rows_per_band
-
-    @F.arrow_udf("array<bigint>")
-    def banded(keys: pa.Array, weights: pa.Array) -> pa.Array:
-        hashes = [band_hashes(*vector, bands, rows) for vector in _unpacked(keys, weights)]
-        return pa.array(hashes, pa.list_(pa.int64()))
-
-    return banded("keys", "weights")
-
-
 def _families(vectors: DataFrame, settings: NearDedupSettings) -> DataFrame:
     """The `family` of every `digest` that is linked to another."""
     members = vectors.select(F.explode("buckets").alias("bucket"), "digest", "shared", "total")
@@ -188,7 +176,7 @@ def _verified(
 
     @F.arrow_udf("double")
     def similarity(*columns: pa.Array) -> pa.Array:
-        sides = zip(_unpacked(*columns[:2]), _unpacked(*columns[2:]))
+        sides = zip(unpacked(*columns[:2]), unpacked(*columns[2:]))
         return pa.array([weighted_jaccard(*one, *other) for one, other in sides], pa.float64())
 
     pairs = worth_comparing(candidates)
@@ -217,8 +205,3 @@ def _with_family(rows: DataFrame, families: DataFrame) -> DataFrame:
 
 def _weighed_text() -> Column:
     return F.struct("digest", "shared", "total")
-
-
-def _unpacked(keys: pa.Array, weights: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    (all_keys, bounds), (all_weights, _) = unpack(keys, np.uint64), unpack(weights, np.float64)
-    return [(all_keys[start:end], all_weights[start:end]) for start, end in pairwise(bounds)]

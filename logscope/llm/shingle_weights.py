@@ -8,6 +8,7 @@ entry per block.
 """
 
 import math
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -24,9 +25,16 @@ _COUNTS = "shard int, block int, first bigint, hashes binary, counts binary"
 _FREQUENCIES = "block int, places binary, frequencies binary"
 _VECTORS = "digest binary, keys binary, weights binary, shared double, total double"
 
+Sketch = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def shingle_vectors(
-    texts: DataFrame, distinct: DataFrame, width: int, min_shared: float, block_bytes: int
+    texts: DataFrame,
+    distinct: DataFrame,
+    width: int,
+    min_shared: float,
+    block_bytes: int,
+    sketch: Sketch,
 ) -> DataFrame:
     """The vector of every distinct text that shares at least `min_shared` of its weight.
 
@@ -38,6 +46,7 @@ def shingle_vectors(
     Args:
         texts: All rows, with `digest`, `text`, and a number `home` that spreads copies evenly.
         distinct: One row per `digest`, with the `home` of one of its copies and its `bytes`.
+        sketch: Gives a vector's `buckets`. Done here, that takes no second Python worker per task.
 
     Returns:
         `digest`; the packed, sorted `keys` and their `weights`; the `shared` and the `total`
@@ -58,12 +67,20 @@ def shingle_vectors(
         return _count_block(width, shard_count, block)
 
     def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _weigh_block(width, text_count, min_shared, block, answers)
+        vectors = _weigh_block(width, text_count, min_shared, block, answers)
+        buckets = [sketch(*vector) for vector in unpacked(vectors["keys"], vectors["weights"])]
+        return vectors.append_column("buckets", pa.array(buckets, pa.list_(pa.int64())))
 
     counts = blocks.groupBy("block").applyInArrow(count, _COUNTS)
     frequencies = counts.groupBy("shard").applyInArrow(_sum_shard, _FREQUENCIES)
     answered = blocks.groupBy("block").cogroup(frequencies.groupBy("block"))
-    return answered.applyInArrow(weigh, _VECTORS)
+    return answered.applyInArrow(weigh, f"{_VECTORS}, buckets array<bigint>")
+
+
+def unpacked(keys: pa.Array, weights: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The keys and weights of each row of `shingle_vectors`."""
+    (all_keys, bounds), (all_weights, _) = unpack(keys, np.uint64), unpack(weights, np.float64)
+    return [(all_keys[start:end], all_weights[start:end]) for start, end in pairwise(bounds)]
 
 
 def _claimed_shingles(
