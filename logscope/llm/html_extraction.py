@@ -46,7 +46,8 @@ def main_text(html: str) -> str:
     """The blocks of a page's article in page order, with an empty line between them.
 
     Character references are decoded, and white space inside a block becomes one space. A line break
-    is such white space, but two in a row end the block.
+    is such white space, but two in a row end the block. A tag or comment that is cut off by the end
+    of the page is dropped.
     """
     body = HtmlTree(html).nodes[0]
     nodes = list(_walk(body))

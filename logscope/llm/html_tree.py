@@ -54,6 +54,7 @@ _MASTHEAD_CHARS = 200
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # More digits than any character's number has; Python refuses to convert thousands of them.
 _OVERLONG_REFERENCE = re.compile(r"&#0*+[0-9]{8,};?|&#0{64,}[0-9]*;?")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 
 
 class Node:
@@ -138,6 +139,10 @@ class HtmlTree(HTMLParser):
 
         Furniture adds nothing. But a wrapper of the headline is no furniture, whatever its name.
         """
+        # Browsers drop a tag or comment that never ends. The base class would take it for text,
+        # and search the rest of the page again from every `<` in it.
+        if _MARKUP_START.match(self.rawdata):
+            self.reset()
         super().close()
         for node in reversed(self.nodes[1:]):
             parent = node.parent

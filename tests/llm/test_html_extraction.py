@@ -83,6 +83,12 @@ def test_blocks_references_and_broken_markup(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", '<a href="', "<!-- ", "</a ", "<?", "<![", "<!x"])
+@pytest.mark.parametrize("times", [1, 50_001])
+def test_markup_that_never_ends_is_no_text(unfinished, times):
+    assert main_text(f"<p>1 < 2 {unfinished * times}") == "1 < 2"
+
+
 def test_composite_density_by_hand():
     body, block, *_ = HtmlTree('<div><p>12345678</p><a href="/">12</a></div><p>1234567890').nodes
     base = math.log(10 / 8 * 2 + 2 / 20 * 10 + math.e)
