@@ -1,7 +1,7 @@
 """A forgiving parse of one web page into a tree, with the page's furniture marked."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from html.parser import HTMLParser
 
@@ -36,20 +36,30 @@ _FURNITURE_ROLES = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment commentlist comments consent cookie cookies copyright disqus footer gdpr header masthead
+    comment comments consent cookie cookies copyright disqus footer gdpr header masthead
     menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended
     related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
     topbar widget""".split()
 )
-# A class such as `has-sidebar` or `tag-cookies` describes its element instead of naming it.
-_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# Such a word may be run together with a place or a kind of box, as in `mainmenu` or `commentbox`.
+_FURNITURE_WORD = re.compile(
+    f"(?:left|main|page|reader|right|site|top|user)?({'|'.join(sorted(_FURNITURE_WORDS))})"
+    "(?:area|bar|box|list|section|wrap|wrapper)?"
+)
+# A class such as `has-sidebar` or `comments-open` describes its element instead of naming it.
+_DESCRIBING_WORDS = frozenset(
+    "category closed disabled enabled has no open tag with without".split()
+)
 # A header within an element of such a name is the article's own and not the site's.
 _CONTENT_WORDS = frozenset("article entry post story".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _COMMENTS_HEADING = re.compile(
-    r"(?:\d+ |reader )?(?:comments?|replies|kommentare?|commentaires?|comentarios?)(?: ?\(\d+\))?",
+    r"(?:\d+ |reader )?(?:comments?|replies|kommentare?|commentaires?|comentarios?)(?: ?\(\d+\))?:?"
+    r"|(?:add|leave|post) a (?:comment|reply)",
     re.IGNORECASE,
 )
+_ADVERT_LABELS = frozenset("advertisement sponsored anzeige werbung publicité publicidad".split())
+_LABEL_TAGS = 3
 _MASTHEAD_CHARS = 200
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # More digits than any character's number has; Python refuses to convert thousands of them.
@@ -93,6 +103,7 @@ class HtmlTree(HTMLParser):
         self.nodes = [Node("body", None)]
         self._open = self.nodes[:]
         self._depths: dict[str, list[int]] = defaultdict(list)
+        self._paragraph_chars: Counter[Node] = Counter()
         self.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
         self.close()
 
@@ -108,6 +119,9 @@ class HtmlTree(HTMLParser):
             self._close_from(ended if ended > shields else 0)
 
         node = _described(tag, self._open[-1], {name: value or "" for name, value in attrs})
+        if tag == "article":
+            # An article that follows the text of the one around it is a comment on that.
+            node.is_furniture |= self._paragraph_chars[self._open_article()] > _MASTHEAD_CHARS
         if not node.is_unseen:
             self.nodes.append(node)
             node.parent.content.append(node)
@@ -127,8 +141,8 @@ class HtmlTree(HTMLParser):
         if not node.is_unseen:
             node.content.append(data)
             node.chars += len(data.strip())
-            if node.tag in HEADINGS and node is node.parent.children[0]:
-                node.parent.is_furniture |= bool(_COMMENTS_HEADING.fullmatch(data.strip()))
+            if node.tag == "p" and not self._depths["header"] and (article := self._open_article()):
+                self._paragraph_chars[article] += len(data.strip())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip `<![...>` as browsers do, where the base class would raise an error."""
@@ -144,9 +158,11 @@ class HtmlTree(HTMLParser):
         if _MARKUP_START.match(self.rawdata):
             self.reset()
         super().close()
+        self._mark_comment_sections()
         for node in reversed(self.nodes[1:]):
             parent = node.parent
             node.link_chars = node.chars if node.in_link else node.link_chars
+            node.is_furniture |= _is_advert_label(node)
             node.is_furniture &= not node.wraps_content()
             if not node.is_furniture:
                 parent.has_headline |= node.has_headline
@@ -156,6 +172,26 @@ class HtmlTree(HTMLParser):
                 parent.tags += node.tags + 1
                 parent.link_tags += node.link_tags + (node.in_link and not parent.in_link)
 
+    def _mark_comment_sections(self) -> None:
+        """A heading that announces comments takes along the box that it opens.
+
+        Further down in a box, it takes what follows it, up to the next heading of its rank.
+        """
+        announced: dict[Node, str] = {}
+        for node in self.nodes[1:]:
+            box = node.parent
+            if node.tag in HEADINGS:
+                if _COMMENTS_HEADING.fullmatch(_text_of(node)):
+                    announced.setdefault(box, node.tag)
+                    box.is_furniture |= node is box.children[0]
+                elif node.tag <= announced.get(box, ""):
+                    del announced[box]
+            node.is_furniture |= box in announced
+
+    def _open_article(self) -> Node | None:
+        depths = self._depths["article"]
+        return self._open[depths[-1]] if depths else None
+
     def _innermost(self, tags: Iterable[str]) -> int:
         return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
 
@@ -164,6 +200,21 @@ class HtmlTree(HTMLParser):
             self._depths[self._open.pop().tag].pop()
 
 
+def _text_of(node: Node) -> str:
+    pieces, waiting = [], node.content[::-1]
+    while waiting:
+        if isinstance(item := waiting.pop(), str):
+            pieces.append(item)
+        elif not item.is_furniture:
+            waiting += reversed(item.content)
+    return " ".join("".join(pieces).split())
+
+
+def _is_advert_label(node: Node) -> bool:
+    is_small_box = node.tag == "div" and node.tags <= _LABEL_TAGS and not node.has_headline
+    return is_small_box and _text_of(node).lower() in _ADVERT_LABELS
+
+
 def _described(tag: str, parent: Node, attributes: dict[str, str]) -> Node:
     node = Node(tag, parent, attributes.get("class", ""))
     role = attributes.get("role", "").lower()
@@ -180,7 +231,8 @@ def _described(tag: str, parent: Node, attributes: dict[str, str]) -> Node:
         if tag not in HEADINGS and parent.tag not in ("pre", "code"):
             for name in f"{node.style_class} {attributes.get('id', '')}".split():
                 words = {word.lower() for word in _NAME_WORDS.findall(name)}
-                names |= set() if words & _DESCRIBING_WORDS else words & _FURNITURE_WORDS
+                if not words & _DESCRIBING_WORDS:
+                    names |= {found[1] for found in map(_FURNITURE_WORD.fullmatch, words) if found}
                 node.owns_headers |= bool(words & _CONTENT_WORDS)
     node.owns_headers |= node.is_article
     node.is_furniture = bool(names - {"header"} if node.owns_headers else names)

@@ -54,6 +54,20 @@ LAYOUTS = {
         <h1>{TITLE}</h1></div><div class="post-body"><p>{ONE}<p>{TWO}<p>{THREE}</div></div>""",
     "wordy_masthead": f"""<header><h1>Site</h1><p>{prose(4, 50)}</header>
         <article>{ARTICLE.replace("h1>", "h2>")}</article>""",
+    "comments_as_articles": f"""<article>{ARTICLE}<section><article><p>{prose(4, 50)}</article>
+        <article><p>{prose(5, 400)}</article></section></article>""",
+    "body_as_inner_article": f"""<article><h1>{TITLE}</h1>
+        <article><p>{ONE}<p>{TWO}</article><article><p>{THREE}</article></article>""",
+    "comments_without_a_box": f"<div>{ARTICLE}<h2>Comments</h2><h3>Newest</h3>{REMARKS}</div>",
+    "comments_heading_in_parts": f"""<article>{ARTICLE}
+        <div><h3><span>6</span> <span>Comments</span></h3>{REMARKS}</div></article>""",
+    "reply_box": f"<main>{ARTICLE}<div><h3>Leave a Reply</h3><p>{prose(4, 20)}</div></main>",
+    "state_in_a_class": f"""<div>{LINKS}</div>
+        <article class="post comments-open">{ARTICLE.replace("h1>", "h2>")}</article>""",
+    "labelled_advert": f"""<article><h1>{TITLE}</h1><p>{ONE}</p>
+        <div><span>Advertisement</span><iframe></iframe></div><p>{TWO}<p>{THREE}</article>""",
+    "names_run_together": f"""<div id="mainmenu">Home News Sport</div><div>{ARTICLE}
+        <div class="commentbox">{prose(4, 60)}</div></div><div id="pagefooter">{prose(5)}</div>""",
     "fragment": ARTICLE,
 }
 
@@ -75,9 +89,11 @@ def test_the_article_is_found_whole_and_alone(layout):
         (f"<div>{LINKS}</div>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"<div>{LINKS}</div><div><p>{ONE}</div><div class='x'>{prose(4, 20)}</div>", ONE),
+        ("<p>An <b>advertisement</b><p>Sponsored", "An advertisement\n\nSponsored"),
+        ("<p>a<h2>Comments</h2><p>b<h2>Sequel</h2><p>c", "a\n\nSequel\n\nc"),
         ("", ""),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_blocks_references_and_broken_markup(page, text):
     assert main_text(page) == text
