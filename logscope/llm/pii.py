@@ -21,6 +21,7 @@ from logscope.llm.feistel import permute
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADICES = (17, 4297)
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
 # Ways to write a date, each with the pattern of its look. Of two readings the earlier one wins.
 _DATE_LAYOUTS = {
     "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
@@ -28,9 +29,15 @@ _DATE_LAYOUTS = {
     "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
     "dd/MM/yyyy": r"\d\d/\d\d/\d{4}",
     "M/d/yyyy": r"\d\d?/\d\d?/\d{4}",
+    "d/M/yyyy": r"\d\d?/\d\d?/\d{4}",
+    "MM-dd-yyyy": r"\d\d-\d\d-\d{4}",
+    "dd-MM-yyyy": r"\d\d-\d\d-\d{4}",
     "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
+    "d.M.yyyy": r"\d\d?\.\d\d?\.\d{4}",
     "MMMM d, yyyy": rf"{_MONTH} \d\d?, \d{{4}}",
     "d MMMM yyyy": rf"\d\d? {_MONTH} \d{{4}}",
+    "MMM d, yyyy": rf"{_SHORT_MONTH} \d\d?, \d{{4}}",
+    "d MMM yyyy": rf"\d\d? {_SHORT_MONTH} \d{{4}}",
 }
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # The country calling codes of one or two digits; all others have three.

@@ -74,6 +74,20 @@ def test_equal_values_stay_linked_across_documents_and_layouts(spark):
     assert not set(new) & set(pseudonyms(spark, texts, key="second key"))
 
 
+def test_unpadded_hyphenated_and_abbreviated_dates_are_replaced_alike(spark):
+    layouts = {
+        "1987-06-15": "%Y-%m-%d",
+        "15/6/1987": "%d/%m/%Y",
+        "15.6.1987": "%d.%m.%Y",
+        "06-15-1987": "%m-%d-%Y",
+        "15-06-1987": "%d-%m-%Y",
+        "Jun 15, 1987": "%b %d, %Y",
+        "15 Jun 1987": "%d %b %Y",
+    }
+    days = set(map(datetime.strptime, pseudonyms(spark, [*layouts]), layouts.values()))
+    assert len(days) == 1 and datetime(1987, 6, 15) not in days
+
+
 def test_different_values_stay_different(spark):
     days = [str(date(1900, 1, 1) + timedelta(days=n)) for n in [*range(0, 73_049, 97), 73_048]]
     new = pseudonyms(spark, [" ".join(days)])[0].split()
