@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from logscope.catalog import QUERIES
-from tests.builders import at, entry, rows
+from tests.builders import at, entry, header, rows
 from tests.odd_tables import write_tables
 
 LOG, DAY, DAY_MS = "shop-1.log", date(2026, 1, 5), 86_400_000
@@ -225,3 +225,115 @@ def test_a_fast_clock_has_a_positive_skew(run):
         ("c.log", 1, 1, 0, 30, 20, -10),
         ("d.log", 1, 0, 0, None, 20, None),
     ]
+
+
+def test_parse_quality_counts_every_line_under_one_kind(run):
+    odd = header(None).replace("INFO ", "NOTES").replace("app.A:1", "app.A:x")
+    texts = ["banner", header(0), "", "é" * 200, "[torn", odd]
+    lines = [(LOG, number, text, at(0)) for number, text in enumerate(texts, start=1)]
+    assert run("parse_quality", log_lines=[*lines, *lines[1:3], ("b.log", 1, "", at(0))]) == [
+        ("b.log", 1, 0, 0, 0, 1, 0, 0, 0, 0, 0),
+        (LOG, 6, 2, 2, 2, 1, 1, 1, 1, 1, 200),
+    ]
+
+
+def test_a_change_of_zone_makes_no_gap(run):
+    entries = [entry(1, 0), entry(2, 330 * 60_000 + 7, zone_name="IST")]
+    entries += [entry(3, 3, zone_name="utc"), entry(4, None), entry(1, 7, file_name="shop-0.log")]
+    assert run("utc_timeline", [*entries, entries[0]]) == [
+        ("shop-0.log", 1, "shop", at(7), 2, None),
+        (LOG, 1, "shop", at(0), 1, 7),
+        (LOG, 2, "shop", at(7), 3, None),
+        (LOG, 3, "shop", None, None, None),
+        (LOG, 4, "shop", None, None, None),
+    ]
+
+
+def test_the_context_of_the_first_of_two_equal_stalls(run):
+    entries = [entry(line, ms) for line, ms in enumerate([*range(7), 106, 206, None], start=1)]
+    context = run("stall_context", [*entries, entries[6], entry(11, 50, thread="other")])
+    assert [(step, line, gap) for _, step, line, _, _, gap, _, _ in context] == [
+        *((step, 7 + step, 1) for step in range(-5, 0)),
+        (0, 7, 100),
+        (1, 8, 100),
+        (2, 9, None),
+    ]
+
+
+def test_a_lineage_ends_at_a_task_that_never_began_but_not_in_a_ring(run):
+    begins = ["a parent=z", "a parent=r", "b parent=a", "c", "s parent=s", "t parent=s", "u "]
+    assert run("task_lineage", script(*((None, "a", f"begin task={b}") for b in begins))) == [
+        ("a", "r", "r", 1, 2),
+        ("b", "a", "r", 2, 2),
+        ("c", None, "c", 0, 1),
+        ("s", "s", None, None, None),
+        ("t", "s", None, None, None),
+    ]
+
+
+def test_a_hold_runs_from_the_last_acquisition_to_its_own_threads_release(run):
+    entries = script(
+        (0, "a", "lock x acquired"),
+        (2, "a", "lock x acquired"),
+        (3, "b", "lock x released"),
+        (4, "a", "lock y acquired"),
+        (7, "a", "lock x released"),
+        (7, "a", "lock x acquired"),
+        (9, "a", "lock x released"),
+        (None, "a", "lock y released"),
+    )
+    assert run("lock_hold_times", entries * 2) == [
+        ("shop", "x", 2, 1, 1, 7, 5),
+        ("shop", "y", 0, 1, 0, None, None),
+    ]
+
+
+def test_a_message_is_new_only_to_a_release_with_entries_before_it(run):
+    entries = script((1, "a", "old 1"), (11, "a", "old 2"), (10, "a", "new 1"), (None, "a", "x"))
+    entries.append(entry(5, 30, message="new v2\nmore", log_level="FATAL"))
+    releases = [(1, "v1", 0), (2, "v2", 10), (3, None, 10), (4, "v4", 20)]
+    deployments = [(number, "shop", tag, at(ms)) for number, tag, ms in releases]
+    new = run("new_messages_by_release", entries, deployments=deployments)
+    assert new == [("shop", "new <*>", 3, None, at(10), 2, 1)]
+
+
+def test_subtotals_count_a_thread_once_and_leave_idleness_out(run):
+    entries = [entry(1, 0), entry(2, 60_000, log_level="WARN", message="é"), entry(3, 120_001)]
+    assert run("level_rollup", [*entries, *entries, entry(4, None, thread="other")]) == [
+        (0, None, None, None, 4, 2, 14, 60_000),
+        (1, "shop", None, None, 4, 2, 14, 60_000),
+        (2, "shop", None, None, 1, 1, 4, 0),
+        (2, "shop", DAY, None, 3, 1, 10, 60_000),
+        (3, "shop", None, "INFO", 1, 1, 4, 0),
+        (3, "shop", DAY, "INFO", 2, 1, 8, 60_000),
+        (3, "shop", DAY, "WARN", 1, 1, 2, 0),
+    ]
+
+
+def test_templates_mask_only_words_with_ascii_digits(run):
+    messages = ["job a1 done\nat 5", "job 22 done", "job 22 done", "job ٣ done", ""]
+    assert run("message_templates", script(*((0, "a", text) for text in messages)) * 2) == [
+        ("", 1, 1, 1, 0, "", 2),
+        ("job <*> done", 3, 2, 1, 38, "job 22 done", 1),
+        ("job ٣ done", 1, 1, 1, 11, "job ٣ done", 3),
+    ]
+
+
+def test_accounts_are_linked_through_addresses_but_never_equal_one(run):
+    calls = [("c", "1"), ("b", "1"), ("b", "2"), ("a", "2"), ("1", "c"), ("d", ""), (None, "1")]
+    entries = [entry(n, None, account_id=account, ip=ip) for n, (account, ip) in enumerate(calls)]
+    assert run("account_ip_clusters", entries * 2) == [
+        ("1", "1", 1, 1, 1),
+        *((account, "a", 3, 2, 4) for account in "abc"),
+    ]
+
+
+def test_messages_are_counted_exactly_as_written(run):
+    entries = script(*((None, "a", text) for text in ["x ", "x", "X", "x", "", "x\ny"]))
+    assert run("message_counts", entries * 2) == [
+        (LOG, "", 1, 5),
+        (LOG, "X", 1, 3),
+        (LOG, "x", 2, 2),
+        (LOG, "x\ny", 1, 6),
+        (LOG, "x ", 1, 1),
+    ]
