@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from logscope.catalog import QUERIES
-from tests.builders import at, entry, header, rows
+from tests.builders import at, entry, header, rows, stamp
 from tests.odd_tables import write_tables
 
 LOG, DAY, DAY_MS = "shop-1.log", date(2026, 1, 5), 86_400_000
@@ -337,3 +337,42 @@ def test_messages_are_counted_exactly_as_written(run):
         (LOG, "x\ny", 1, 6),
         (LOG, "x ", 1, 1),
     ]
+
+
+def test_a_preview_takes_its_next_times_from_entries_that_it_does_not_show(run):
+    shown = run("preview_entries", [entry(line, line) for line in range(1, 23)] * 2)
+    assert shown == [(LOG, n, "main", "INFO", "tick", at(n), at(n + 1)) for n in range(1, 21)]
+
+
+def test_the_context_of_a_hit_goes_by_line_numbers(run):
+    texts = {1: "pooldrained", 4: header(0, thread="w"), 5: "far", 7: "near", 9: "a PoolDrained b"}
+    texts |= {10: "POOLDRAINED", 13: "pool drained"}
+    lines = [(LOG, number, text, at(0)) for number, text in texts.items()]
+    assert run("search_log_lines", log_lines=lines * 2) == [
+        (LOG, 1, texts[1], True, None, None),
+        (LOG, 7, texts[7], False, 4, "w"),
+        (LOG, 9, texts[9], True, 4, "w"),
+        (LOG, 10, texts[10], True, 4, "w"),
+    ]
+
+
+def test_a_filter_on_the_view_leaves_the_gaps_as_they_are(run):
+    steps = [(0, "WARN"), (999, "INFO"), (2_000, "FATAL"), (3_000, "error"), (9_000, "ERROR")]
+    entries = [entry(ms, ms, log_level=level, account_id=None) for ms, level in steps]
+    stalled = run("query_report_view", entries * 2)
+    assert stalled == [(LOG, 2_000, 1_000, stamp(2_000), "main", None, "FATAL", *A, "tick")]
+
+
+def test_a_regression_needs_five_gaps_and_more_than_twice_the_median(run):
+    gaps_by_release = [[10] * 5, [20] * 5, [41] * 5, [90, 90, 99, 99]]
+    entries = [
+        entry(10 * day + step, day * DAY_MS + sum(gaps[:step]))
+        for day, gaps in enumerate(gaps_by_release)
+        for step in range(len(gaps) + 1)
+    ]
+    deployments = [(day, "shop", "v", at(day * DAY_MS)) for day in range(4)]
+    assert run("release_regressions", entries, deployments=deployments) == [
+        (1, *A, "shop", "v", 5, 5, 10, 20, False),
+        (2, *A, "shop", "v", 5, 5, 20, 41, True),
+        (3, *A, "shop", "v", 5, 4, 41, 90, False),
+    ]
