@@ -1,7 +1,8 @@
 """Grouping documents that are exact or near copies of each other.
 
 Two texts are linked if the weighted Jaccard similarity of their TF-IDF shingle vectors reaches a
-threshold, and a class is a connected component of such links.
+threshold, and a class is a connected component of such links. The weights are taken both as they
+are and levelled, so that near copies don't drift apart as their number grows; either makes a link.
 
 1. Exact copies collapse into one text, and every text is weighed (`shingle_weights`).
 2. Consistent weighted samples are banded, and texts that agree in a band share a bucket.
@@ -13,15 +14,17 @@ No bucket is capped, and none is gathered in one task.
 """
 
 import functools
+from collections.abc import Callable
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.llm.columns import record, set_aside, text_digest, text_or_empty, with_lookup
-from logscope.llm.shingle_weights import shingle_vectors, unpacked
-from logscope.llm.weighted_minhash import band_hashes, weighted_jaccard
+from logscope.llm.shingle_weights import WEIGHTINGS, shingle_vectors, unpacked
+from logscope.llm.weighted_minhash import band_hashes, weighted_jaccard, weighted_jaccards
 from logscope.operators.counting import sums
 from logscope.operators.graphs import connected_components
 from logscope.operators.joins import lookup_join
@@ -37,8 +40,9 @@ class NearDedupSettings(NamedTuple):
     Attributes:
         bands, rows_per_band: With the defaults, a pair at the threshold shares no bucket once in
             14,000 times, and one at 0.85 once in a million.
-        block_bytes: About how much text is shingled at once.
-        tile_size: About how many members of an unsettled bucket one task is given.
+        block_bytes: About how much text is shingled at once, or held by one tile.
+        tile_size: About how many members of unsettled buckets one tile holds. A task compares two
+            tiles at a time.
     """
 
     shingle_words: int = 5
@@ -124,65 +128,94 @@ def _classes(docs: DataFrame, settings: NearDedupSettings, doc_id: str, text: st
 
 def _families(vectors: DataFrame, settings: NearDedupSettings) -> DataFrame:
     """The `family` of every `digest` that is linked to another."""
-    members = vectors.select(F.explode("buckets").alias("bucket"), "digest", "shared", "total")
+    size = F.octet_length("keys").alias("bytes")
+    members = vectors.select(
+        F.explode("buckets").alias("bucket"), "digest", "shared", "total", size
+    )
     # The text with the least of its own is likeliest to be what the others were copied from.
-    centrality = record(own=1 - F.col("shared") / F.col("total"), text=_weighed_text())
+    centrality = record(own=1 - F.col("shared")[0] / F.col("total")[0], text=_weighed_text())
     leaders = members.groupBy("bucket").agg(F.min(centrality)["text"].alias("other"))
-    with_leaders = lookup_join(members, leaders, ["bucket"]).where("digest <> other.digest")
-    links = _verified(with_leaders, vectors, settings.threshold)
-    families = _components(links)
+    followers = lookup_join(members, leaders, ["bucket"]).where("digest <> other.digest")
+    followers = materialize(followers, "followers")
+    families = _components(_verified(followers, vectors, settings.threshold))
 
-    across = _across_families(_with_family(members, families), settings)
-    further_links = _verified(across, vectors, settings.threshold, known=with_leaders)
+    cells = _across_families(_with_family(followers.drop("other"), families), settings)
+    further_links = _linked_in_cells(cells, vectors, settings.threshold)
     return families if further_links.isEmpty() else _components(further_links.union(families))
 
 
 def _across_families(members: DataFrame, settings: NearDedupSettings) -> DataFrame:
-    """Pair the members of each bucket with every `other` member that is of another family.
+    """Deal texts into cells, so that any two of one bucket that may link two families share one.
 
-    Only those outside the bucket's largest family need asking. They are copied to each of its
-    tiles.
+    Buckets with the same largest family hold much the same texts, and are cut into tiles together.
+    That family has tiles of its own, numbered below zero, which needn't meet each other. A `cell`
+    is where two tiles meet, so a text is copied once for each tile and not for each text it meets.
     """
     sizes = members.groupBy("bucket", "family").count()
     buckets = sizes.groupBy("bucket").agg(
         F.max(F.struct("count", "family"))["family"].alias("largest"),
-        F.ceil(F.sum("count") / settings.tile_size).alias("tiles"),
         F.count("*").alias("families"),
     )
     unsettled = lookup_join(members, buckets.where("families > 1"), ["bucket"])
+    unsettled = unsettled.withColumn("inside", F.col("family") == F.col("largest"))
     unsettled = materialize(unsettled, "unsettled-buckets")
-    outsiders = unsettled.where("family <> largest").select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-        _weighed_text().alias("other"),
-        F.col("family").alias("other_family"),
-    )
-    tiled = unsettled.withColumn("tile", F.pmod(F.xxhash64("digest"), "tiles"))
-    pairs = tiled.join(outsiders, ["bucket", "tile"])
-    return pairs.where("family = largest OR family < other_family")
 
+    side = ["largest", "inside"]
+    needed = F.greatest(F.count("*") / settings.tile_size, F.sum("bytes") / settings.block_bytes)
+    texts = unsettled.select(*side, "digest", "bytes").distinct()
+    tile_counts = texts.groupBy(*side).agg(F.ceil(needed).alias("tiles"))
+    tile = F.pmod(F.xxhash64("digest"), "tiles") - F.expr("if(inside, tiles, 0)")
+    tiled = lookup_join(unsettled, tile_counts, side).withColumn("tile", tile)
 
-def _verified(
-    candidates: DataFrame, vectors: DataFrame, threshold: float, known: DataFrame | None = None
-) -> DataFrame:
-    """The pairs of a member and its `other` that are similar enough, apart from those `known`."""
+    def over_tile(extreme: Callable[[Column], Column], name: str) -> Column:
+        return F.array(*(extreme(F.col(name)[at]) for at in range(WEIGHTINGS))).alias(name)
 
-    def worth_comparing(pairs: DataFrame) -> DataFrame:
-        common = F.least("shared", "other.shared")
-        at_best = common / (F.col("total") + F.col("other.total") - common)
-        ends = F.least("digest", "other.digest"), F.greatest("digest", "other.digest")
-        possible = pairs.where(at_best >= threshold - _ROUNDING)
-        return possible.select(*ends).toDF("source", "target").distinct()
+    best_cases = tiled.groupBy("bucket", F.col("tile").alias("other_tile")).agg(
+        F.struct(over_tile(F.max, "shared"), over_tile(F.min, "total")).alias("other")
+    )
+    low, high = F.least("tile", "other_tile"), F.greatest("tile", "other_tile")
+    meetings = lookup_join(tiled, best_cases, ["bucket"])
+    meetings = meetings.where((high >= 0) & _may_reach(settings.threshold))
+    cell = record(largest=F.col("largest"), low=low, high=high)
+    return meetings.select(cell.alias("cell"), "tile", "digest", "family").distinct()
+
+
+def _linked_in_cells(cells: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Links that connect the families of all similar texts from the two tiles of each `cell`."""
+
+    def link(texts: pa.Table) -> pa.Table:
+        cell, tiles = texts["cell"][0].as_py(), texts["tile"].to_numpy()
+        sides = [np.flatnonzero(tiles == cell[end]) for end in ("low", "high")]
+        ones, others = sorted(sides, key=len)
+        weighed = unpacked(texts["keys"], texts["weights"])
+        measured = weighted_jaccards([weighed[at] for at in ones], [weighed[at] for at in others])
+        families = texts["family"].combine_chunks().dictionary_encode()
+        names, family_of = families.dictionary, families.indices.to_numpy()
+        roots = np.arange(len(names))
+        for one, similarities in zip(ones, measured):
+            similar = others[similarities.max(axis=0) >= threshold - _ROUNDING]
+            joined = roots[family_of[np.append(similar, one)]]
+            roots[np.isin(roots, joined)] = joined.min()
+        links = pa.table({"source": names, "target": names.take(roots)})
+        return links.filter(roots != np.arange(len(names)))
+
+    packed = lookup_join(cells, vectors.select("digest", "keys", "weights"), ["digest"])
+    links = packed.groupBy("cell").applyInArrow(link, "source binary, target binary")
+    return materialize(links, "further-links")
+
+
+def _verified(candidates: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a member and its `other` that are similar enough."""
 
     @F.arrow_udf("double")
     def similarity(*columns: pa.Array) -> pa.Array:
         sides = zip(unpacked(*columns[:2]), unpacked(*columns[2:]))
-        return pa.array([weighted_jaccard(*one, *other) for one, other in sides], pa.float64())
+        best = [weighted_jaccard(*one, *other).max() for one, other in sides]
+        return pa.array(best, pa.float64())
 
-    pairs = worth_comparing(candidates)
-    if known is not None:
-        pairs = pairs.join(worth_comparing(known), ["source", "target"], "anti")
-    pairs = materialize(pairs, "candidate-pairs")
+    ends = F.least("digest", "other.digest"), F.greatest("digest", "other.digest")
+    pairs = candidates.where(_may_reach(threshold)).select(*ends).toDF("source", "target")
+    pairs = materialize(pairs.distinct(), "candidate-pairs")
     if pairs.isEmpty():
         return pairs
     packed = vectors.select("digest", "keys", "weights")
@@ -193,6 +226,16 @@ def _verified(
     return materialize(links, "links")
 
 
+def _may_reach(threshold: float) -> Column:
+    """Whether a member and its `other` would be similar if all that they share were the same."""
+
+    def at_best(weighting: int) -> Column:
+        common = F.least(F.col("shared")[weighting], F.col("other.shared")[weighting])
+        return common / (F.col("total")[weighting] + F.col("other.total")[weighting] - common)
+
+    return F.greatest(*map(at_best, range(WEIGHTINGS))) >= threshold - _ROUNDING
+
+
 def _components(links: DataFrame) -> DataFrame:
     labeled = links if links.isEmpty() else materialize(connected_components(links), "families")
     return labeled.toDF("digest", "family")

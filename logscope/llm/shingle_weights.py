@@ -23,7 +23,10 @@ _BLOCKS_PER_SHARD = 2
 
 _COUNTS = "shard int, block int, first bigint, hashes binary, counts binary"
 _FREQUENCIES = "block int, places binary, frequencies binary"
-_VECTORS = "digest binary, keys binary, weights binary, shared double, total double"
+_VECTORS = "digest binary, keys binary, weights binary, shared array<double>, total array<double>"
+
+# Every text is weighed with its IDFs as they are, and with them levelled.
+WEIGHTINGS = 2
 
 Sketch = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -43,14 +46,19 @@ def shingle_vectors(
     shared part bounds its weighted Jaccard similarity to any other, so those left out have none
     that reaches `min_shared`.
 
+    The more near copies a text has, the less its shingles weigh, while each copy's edits stay rare
+    and heavy. So there is a second, *levelled* weighting, in which no shingle counts as rarer than
+    the text's median one. Edits then weigh as much as the text around them, however many copies
+    there are, and boilerplate still weighs less.
+
     Args:
         texts: All rows, with `digest`, `text`, and a number `home` that spreads copies evenly.
         distinct: One row per `digest`, with the `home` of one of its copies and its `bytes`.
         sketch: Gives a vector's `buckets`. Done here, that takes no second Python worker per task.
 
     Returns:
-        `digest`; the packed, sorted `keys` and their `weights`; the `shared` and the `total`
-        weight.
+        `digest`; the packed, sorted `keys`; and for each weighting their `weights`, the `shared`
+        and the `total` weight.
     """
     text_count, size = distinct.agg(F.count("*"), F.sum("bytes")).first()
     cores = texts.sparkSession.sparkContext.defaultParallelism
@@ -78,9 +86,11 @@ def shingle_vectors(
 
 
 def unpacked(keys: pa.Array, weights: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The keys and weights of each row of `shingle_vectors`."""
-    (all_keys, bounds), (all_weights, _) = unpack(keys, np.uint64), unpack(weights, np.float64)
-    return [(all_keys[start:end], all_weights[start:end]) for start, end in pairwise(bounds)]
+    """The keys of each row of `shingle_vectors`, and their weights with a row per weighting."""
+    return [
+        (np.frombuffer(own_keys, np.uint64), np.frombuffer(own_weights).reshape(WEIGHTINGS, -1))
+        for own_keys, own_weights in zip(keys.to_pylist(), weights.to_pylist())
+    ]
 
 
 def _claimed_shingles(
@@ -143,23 +153,28 @@ def _weigh_block(
     frequencies = np.ones(len(distinct))
     frequencies[unpack(answers["places"], np.uint32)[0]] = unpack(answers["frequencies"], float)[0]
     frequencies = frequencies[place]
-    weights = term_counts * (1 + np.log((1 + text_count) / (1 + frequencies)))
+    rarities = 1 + np.log((1 + text_count) / (1 + frequencies))
 
     vectors = []
     for digest, (start, end) in zip(digests, pairwise(bounds)):
         is_shared = frequencies[start:end] > 1
-        own_keys, own_weights = keys[start:end][is_shared], weights[start:end][is_shared]
-        shared, unshared = own_weights.sum(), weights[start:end][~is_shared].sum()
+        tf, idf = term_counts[start:end], rarities[start:end]
+        # Unshared shingles are the heaviest, so counting them rules out most texts already.
+        if not is_shared.any() or tf[is_shared].sum() < min_shared * tf.sum():
+            continue
+        weights = tf * np.stack([idf, np.minimum(idf, np.median(np.repeat(idf, tf)))])
+        own_keys, own_weights = keys[start:end][is_shared], weights[:, is_shared]
+        shared, unshared = own_weights.sum(axis=1), weights[:, ~is_shared].sum(axis=1)
         total = shared + unshared
-        if not shared or shared < min_shared * total:
+        if (shared < min_shared * total).all():
             continue
-        if unshared:
+        if unshared.any():
             folded_key = np.frombuffer(digest, np.uint64)[0]
             at = np.searchsorted(own_keys, folded_key)
             own_keys = np.insert(own_keys, at, folded_key)
-            own_weights = np.insert(own_weights, at, unshared)
+            own_weights = np.insert(own_weights, at, unshared, axis=1)
         vectors.append((digest, own_keys.tobytes(), own_weights.tobytes(), shared, total))
 
     packed = [(name, pa.binary()) for name in ("digest", "keys", "weights")]
-    fields = pa.struct([*packed, ("shared", pa.float64()), ("total", pa.float64())])
-    return pa.Table.from_struct_array(pa.array(vectors, fields))
+    summed = [(name, pa.list_(pa.float64())) for name in ("shared", "total")]
+    return pa.Table.from_struct_array(pa.array(vectors, pa.struct([*packed, *summed])))

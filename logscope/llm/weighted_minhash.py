@@ -1,19 +1,44 @@
-"""MinHash for weighted sets, each given as sorted 64-bit `keys` and their positive `weights`."""
+"""MinHash for weighted sets, each given as sorted 64-bit `keys` and their positive `weights`.
+
+`weights` may hold several weightings of the keys, one in each row. Each gets a result of its own.
+"""
+
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from logscope.llm.arrays import GOLDEN_GAMMA, mix
+from logscope.llm.arrays import GOLDEN_GAMMA, bounds_of, mix
 
 _DRAWS_AT_ONCE = 32_768
 
+WeightedSet = tuple[np.ndarray, np.ndarray]
+
 
 def weighted_jaccard(
     keys: np.ndarray, weights: np.ndarray, other_keys: np.ndarray, other_weights: np.ndarray
-) -> float:
+) -> float | np.ndarray:
     """The sum of every key's smaller weight over the sum of its larger one."""
     at = np.minimum(np.searchsorted(other_keys, keys), len(other_keys) - 1)
-    common = np.minimum(weights, other_weights[at])[other_keys[at] == keys].sum()
-    return common / (weights.sum() + other_weights.sum() - common)
+    common = np.minimum(weights, other_weights[..., at])[..., other_keys[at] == keys].sum(axis=-1)
+    return common / (weights.sum(axis=-1) + other_weights.sum(axis=-1) - common)
+
+
+def weighted_jaccards(
+    sets: Sequence[WeightedSet], others: Sequence[WeightedSet]
+) -> Iterator[np.ndarray]:
+    """For each of `sets`, its `weighted_jaccard` with all `others`, along the last axis."""
+    other_keys, other_weights = (np.concatenate(part, axis=-1) for part in zip(*others))
+    starts = bounds_of([len(keys) for keys, _ in others])[:-1]
+    other_totals = np.add.reduceat(other_weights, starts, axis=-1)
+    known, place = np.unique(other_keys, return_inverse=True)
+    for keys, weights in sets:
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        found = known[at] == keys
+        spread = np.zeros((*weights.shape[:-1], len(known)))
+        spread[..., at[found]] = weights[..., found]
+        smaller = spread.take(place, axis=-1)
+        common = np.add.reduceat(np.minimum(smaller, other_weights, out=smaller), starts, axis=-1)
+        yield common / (weights.sum(axis=-1, keepdims=True) + other_totals - common)
 
 
 def consistent_samples(keys: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
@@ -29,19 +54,23 @@ def consistent_samples(keys: np.ndarray, weights: np.ndarray, count: int) -> np.
     for start in range(0, len(keys), step):
         some = slice(start, start + step)
         r, c, beta = _draws(mix(keys[some] ^ seeds))
-        t = np.floor(log_weights[some] / r + beta)
+        t = np.floor(log_weights[..., None, some] / r + beta)
         log_a = np.log(c) - r * (t - beta + 1)
-        best = log_a.argmin(axis=1)
-        picks = keys[some][best] + t[samples, best].astype(np.int64).view(np.uint64) * GOLDEN_GAMMA
-        chosen = np.where(log_a[samples, best] < lowest, picks, chosen)
-        lowest = np.minimum(lowest, log_a[samples, best])
+        best = log_a.argmin(axis=-1)
+        t, log_a = (np.take_along_axis(each, best[..., None], -1)[..., 0] for each in (t, log_a))
+        picks = keys[some][best] + t.astype(np.int64).view(np.uint64) * GOLDEN_GAMMA
+        chosen = np.where(log_a < lowest, picks, chosen)
+        lowest = np.minimum(lowest, log_a)
     return mix(chosen ^ seeds[:, 0])
 
 
 def band_hashes(keys: np.ndarray, weights: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One signed hash for each band of `rows` samples. Hashes of different bands are unrelated."""
+    """One signed hash for each band of `rows` samples. Hashes of different bands are unrelated.
+
+    Those of all weightings come together, and only once where they agree.
+    """
     samples = consistent_samples(keys, weights, bands * rows)
-    return samples.reshape(bands, rows).sum(axis=1).view(np.int64)
+    return np.unique(samples.reshape(-1, rows).sum(axis=1).view(np.int64))
 
 
 def _draws(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 import re
+import statistics
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 
 from logscope.llm.near_dedup import NearDedupSettings, drop_near_duplicates, near_duplicate_classes
 from logscope.llm.queries import near_duplicates
-from logscope.llm.weighted_minhash import consistent_samples, weighted_jaccard
+from logscope.llm.weighted_minhash import consistent_samples, weighted_jaccard, weighted_jaccards
 from tests.builders import rows, table
 from tests.llm.corpora import by_id, documents, edited, prose, stored_texts
 
@@ -24,16 +25,22 @@ def brute_force_classes(texts: list[str]) -> list[int]:
         shingles[text] = Counter(" ".join(words[at : at + 5]) for at in starts)
     frequencies = Counter(shingle for counts in shingles.values() for shingle in counts)
     idf = {key: 1 + math.log((1 + len(shingles)) / (1 + df)) for key, df in frequencies.items()}
-    totals = {text: sum(idf[key] * tf for key, tf in own.items()) for text, own in shingles.items()}
+    as_they_are, levelled = {}, {}
+    for text, own in shingles.items():
+        median = statistics.median(idf[key] for key in own.elements()) if own else 0
+        as_they_are[text] = {key: tf * idf[key] for key, tf in own.items()}
+        levelled[text] = {key: tf * min(idf[key], median) for key, tf in own.items()}
 
     classes = {text: texts.index(text) for text in shingles}
-    for one, other in itertools.combinations(shingles, 2):
-        if min(totals[one], totals[other]) > 0.79 * max(totals[one], totals[other]):
-            both = shingles[one].keys() & shingles[other].keys()
-            common = sum(idf[key] * min(shingles[one][key], shingles[other][key]) for key in both)
-            if common >= 0.8 * (totals[one] + totals[other] - common):
-                low, high = sorted((classes[one], classes[other]))
-                classes = {text: low if old == high else old for text, old in classes.items()}
+    for weights in (as_they_are, levelled):
+        totals = {text: sum(own.values()) for text, own in weights.items()}
+        for one, other in itertools.combinations(shingles, 2):
+            if min(totals[one], totals[other]) > 0.79 * max(totals[one], totals[other]):
+                both = shingles[one].keys() & shingles[other].keys()
+                common = sum(min(weights[one][key], weights[other][key]) for key in both)
+                if round(common / (totals[one] + totals[other] - common), 12) >= 0.8:
+                    low, high = sorted((classes[one], classes[other]))
+                    classes = {text: low if old == high else old for text, old in classes.items()}
     return [classes[text] for text in texts]
 
 
@@ -52,6 +59,17 @@ def test_weighted_jaccard_by_hand():
     assert weighted_jaccard(*one, *other) == 3 / (1 + 4 + 5 + 2)
 
 
+def test_each_weighting_gets_its_own_samples_and_similarities():
+    keys, weights = np.array([1, 2, 9], np.uint64), np.array([[1.0, 4.0, 2.0], [1.0, 2.0, 2.0]])
+    alone = [consistent_samples(keys, row, 50).tolist() for row in weights]
+    assert consistent_samples(keys, weights, 50).tolist() == alone
+
+    other = np.array([2, 3], np.uint64), np.array([[3.0, 5.0], [3.0, 4.0]])
+    assert weighted_jaccard(keys, weights, *other).tolist() == [3 / 12, 2 / 10]
+    (measured,) = weighted_jaccards([(keys, weights)], [other, (keys, weights)])
+    assert measured.tolist() == [[3 / 12, 1], [2 / 10, 1]]
+
+
 def test_classes_match_brute_force(spark, corpus):
     expected = brute_force_classes(stored_texts(corpus))
     assert len(set(expected)) < len(expected)
@@ -73,6 +91,26 @@ def test_no_link_is_lost_in_crowded_buckets(spark, as_if_huge):
     assert by_id(near_duplicate_classes(documents(spark, texts), settings), "class_id") == expected
 
 
+@pytest.mark.parametrize("copies", [30, 600])
+def test_near_copies_stay_together_however_many_there_are(spark, copies):
+    """The edits are made up. Each copy has 131 of the text's 146 shingles, and some edits recur."""
+    draw, text = random.Random(0), prose(0, 150)
+    group = [text]
+    for n in range(copies):
+        group.append(edited(text, *draw.sample(range(5, 145, 5), 3), mark=f"m{n % 40}"))
+    unrelated = [prose(seed, 150) for seed in range(1, 200)]
+
+    classes = by_id(near_duplicate_classes(documents(spark, group + unrelated)), "class_id")
+    assert classes == [0] * len(group) + list(range(len(group), len(group) + len(unrelated)))
+
+
+def test_boilerplate_neither_joins_nor_parts_texts(spark):
+    menu, footer = prose(0, 80), prose(1, 50)
+    texts = [f"{menu} {prose(seed, 100)} {footer}" for seed in range(2, 202)]
+    texts.append(f"{menu} {prose(2, 100)}")
+    assert by_id(near_duplicate_classes(documents(spark, texts)), "class_id") == [*range(200), 0]
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(1, 300), prose(2)
     values = [(5, text), (3, edited(text, 7)), (None, text.upper()), (4, other), (4, other)]
